@@ -56,7 +56,7 @@ def quantile_sweep(
 def fit_without_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median price model with a price level for every body type in place of an intercept."""
     formula = replace(PRICE_MODEL, categories=["body_type"], intercept=False)
-    fitted = regression.quantile_regression(table(spark, data_dir, "listings"), formula, MEDIAN)
+    fitted = regression.quantile_regression(complete_listings(spark, data_dir), formula, MEDIAN)
     terms = by_term(fitted.models, fitted.design.names, ["beta", "beta_pilot", "variance"])
     return terms.selectExpr("term", "beta", "beta_pilot", "sqrt(variance) AS std_error", "bandwidth", "n_rows", "n_pilot")
 
