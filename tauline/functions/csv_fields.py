@@ -1,46 +1,51 @@
 """Quote-aware CSV field handling as Spark SQL fragments. Each takes and returns SQL text.
 
 A comma separates fields when an even number of double quotes follows it. Spark's CSV parser cannot
-report a line's field count or whether a field was quoted, and the cleaner needs both. The patterns are
-possessive, so their cost is linear in the line and long descriptions cannot overflow the stack.
+report a line's field count or whether a field was quoted, and the cleaner needs both. All costs are linear
+in the length of the line, and long descriptions cannot overflow the stack.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 from tauline.functions import sql
 
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 _FIELD = sql.text(r'([^,"]*+(?:"[^"]*+"[^,"]*+)*+),')
-_FIELD_OF_ODD_LINE = sql.text(r'((?:\A[^"]*+")?+[^,"]*+(?:"[^"]*+"[^,"]*+)*+),')
-_QUOTED_SPAN = sql.text(r'"[^"]*+"')
 _DECIMAL = sql.text(r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z")
 _INTEGER = sql.text(r"\A[+-]?+\d++\z")
 
 
-def trimmed(line: str) -> str:
-    """The line without ASCII white space at either end."""
-    return f"btrim({line}, {sql.text(ASCII_WHITE_SPACE)})"
+def trimmed(value: str, ends: str = "BOTH") -> str:
+    """The value without ASCII white space at its ``LEADING`` end, its ``TRAILING`` end or ``BOTH``."""
+    return f"trim({ends} {sql.text(ASCII_WHITE_SPACE)} FROM {value})"
 
 
 def is_blank(line: str) -> str:
-    return f"NOT {line} RLIKE '\\\\S'"
+    return rf"(NOT {line} RLIKE '\\S')"
 
 
 def has_odd_quotes(line: str) -> str:
-    return f"""{_occurrences(line, '"')} % 2 = 1"""
+    return f"size({_cut_at_quotes(line)}) % 2 = 0"
 
 
 def field_count(line: str) -> str:
     """One more than the number of separating commas, also on lines with unbalanced quotes."""
-    outside_quotes = f"regexp_replace({_balanced(line)}, {_QUOTED_SPAN}, '')"
-    return f"({_occurrences(outside_quotes, ',')} + 1)"
+    outside_quotes = f"filter(reverse({_cut_at_quotes(line)}), (piece, i) -> i % 2 = 0)"
+    return f"size(split(array_join({outside_quotes}, ''), ',', -1))"
+
+
+def split_line(line: str) -> str:
+    """A line's fields as an array, each still with its quotes. No line holds a line feed, so those mark the cuts."""
+    marked = r"transform(pieces, (piece, i) -> IF((size(pieces) - i) % 2 = 1, replace(piece, ',', '\n'), piece))"
+    return rf"""transform(array({_cut_at_quotes(line)}), pieces -> split(array_join({marked}, '"'), '\n', -1))[0]"""
 
 
-def split_fields(line: str) -> str:
-    """The line's fields as an array, each still with its quotes."""
-    pattern = f"IF({has_odd_quotes(line)}, {_FIELD_OF_ODD_LINE}, {_FIELD})"
-    return f"regexp_extract_all(concat({line}, ','), {pattern}, 1)"
+def split_record(record: str) -> str:
+    """Like :func:`split_line`, but slower, for text with balanced quotes that may hold line feeds."""
+    return f"regexp_extract_all(concat({record}, ','), {_FIELD}, 1)"
 
 
 def unquoted(field: str) -> str:
@@ -70,10 +75,10 @@ def typed(value: str, type_name: str) -> str:
     return f"try_cast({value} AS {type_name})"
 
 
-def _occurrences(value: str, character: str) -> str:
-    return f"(octet_length({value}) - octet_length(replace({value}, '{character}')))"
+def typed_columns(schema: T.StructType) -> list[str]:
+    """The text columns that ``schema`` names, converted to the types that it gives them."""
+    return [f"{typed(sql.name(field.name), field.dataType.simpleString())} AS {sql.name(field.name)}" for field in schema]
 
 
-def _balanced(line: str) -> str:
-    """Quotes pair up from the end, so a line with an odd number of them starts inside a quoted span."""
-    return f"""IF({has_odd_quotes(line)}, concat('"', {line}), {line})"""
+def _cut_at_quotes(line: str) -> str:
+    return f"""split({line}, '"', -1)"""

@@ -30,7 +30,8 @@ def remove_spaces(value: Column | str) -> Column:
 
 def fill_unknown(value: Column | str, label: str = "unknown") -> Column:
     """The label in place of empty or null text."""
-    return F.coalesce(null_if_empty(value), F.lit(label))
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(value != "", value).otherwise(label)
 
 
 def null_if_empty(value: Column | str) -> Column:
@@ -44,7 +45,12 @@ def recode_values(value: Column | str, old: str, new: str) -> Column:
 
 def erase_pattern(value: Column | str, pattern: str) -> Column:
     """Empty text if the whole value matches the regular expression, else the value."""
-    return F.regexp_replace(value, rf"(?s)\A(?:{pattern})\z", "")
+    return F.regexp_replace(value, whole_match(pattern), "")
+
+
+def whole_match(pattern: str) -> str:
+    """A regular expression that matches only where ``pattern`` matches the whole text."""
+    return rf"(?s)\A(?:{pattern})\z"
 
 
 def month_of_date(value: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tauline.functions import csv_fields, sql, text
 from tauline.operators.statistics import column_name
-from tauline.sources.lines import well_formed
+from tauline.sources.lines import quoted_field, unquoted_field, well_formed
 
 Rule = Callable[[Column | str], Column]
 
@@ -53,7 +53,7 @@ def clean_lines(lines: DataFrame, export: ExportFormat, keep: Sequence[str] = ()
 
     This is a filter and a projection, so it also runs on streams.
     """
-    cleaned = _with_clean_text(well_formed(lines, len(export.header)), export, keep)
+    cleaned = _clean_text(_quoted_columns(lines, export, keep), export, keep)
     values = [f"{csv_fields.typed(name, 'string')} AS {name}" for name in sql.names(export.columns)]
     return cleaned.selectExpr(*sql.names(keep), *values)
 
@@ -63,7 +63,7 @@ def spellings(lines: DataFrame, export: ExportFormat, columns: Sequence[str]) ->
 
     Spellings are counted first, so the rules run once per spelling rather than once per line.
     """
-    raw = sql.array((_raw_value(export, column) for column in columns), "string")
+    raw = sql.array((unquoted_field(export.fields, column) for column in columns), "string")
     stacked = well_formed(lines, len(export.header)).selectExpr(f"posexplode({raw}) AS (slot, raw_value)")
     counted = stacked.groupBy("slot", "raw_value").agg(F.count("*").alias("n_rows"))
     clean = F.get(F.array(*(export.cleaned(column, "raw_value") for column in columns)), "slot")
@@ -75,13 +75,11 @@ def cleaning_audit(lines: DataFrame, export: ExportFormat, numeric: Collection[s
 
     A value is lost if it ends up empty or, in a ``numeric`` column, as text that is not a number.
     """
-    cleaned = _with_clean_text(well_formed(lines, len(export.header)), export, ["fields"])
-    places = sql.array((str(export.fields.index(column)) for column in export.columns), "int")
+    all_columns = sql.array(sql.names(export.columns), "string")
     is_numeric = sql.array((str(column in numeric) for column in export.columns), "boolean")
-    stacked = cleaned.selectExpr("fields", f"posexplode({sql.array(sql.names(export.columns), 'string')}) AS (slot, clean)")
-    pairs = stacked.selectExpr("slot", "clean", f"get(fields, {places}[slot]) AS raw").selectExpr(
-        "slot", "clean", f"{csv_fields.unquoted('raw')} AS raw"
-    )
+    quoted = _quoted_columns(lines, export, []).withColumn("_quoted", F.expr(all_columns))
+    stacked = _clean_text(quoted, export, ["_quoted"]).selectExpr("_quoted", f"posexplode({all_columns}) AS (slot, clean)")
+    pairs = stacked.selectExpr("slot", "clean", f"{csv_fields.unquoted('get(_quoted, slot)')} AS raw")
     every_column = lines.sparkSession.range(0, len(export.columns), 1, 1).selectExpr("int(id) AS slot")
     is_lost = f"clean = '' OR ({is_numeric}[slot] AND {csv_fields.decimal_number('clean')} IS NULL)"
     counts = {
@@ -96,13 +94,18 @@ def cleaning_audit(lines: DataFrame, export: ExportFormat, numeric: Collection[s
     )
 
 
-def _raw_value(export: ExportFormat, column: str) -> str:
-    return csv_fields.unquoted(f"get(fields, {export.fields.index(column)})")
+def _quoted_columns(lines: DataFrame, export: ExportFormat, keep: Sequence[str]) -> DataFrame:
+    columns = [f"{quoted_field(export.fields, column)} AS {sql.name(column)}" for column in export.columns]
+    return well_formed(lines, len(export.header)).selectExpr(*sql.names(keep), *columns)
+
 
+def _clean_text(quoted: DataFrame, export: ExportFormat, keep: Sequence[str]) -> DataFrame:
+    def unquoted(column: str) -> str:
+        value = csv_fields.unquoted(sql.name(column))
+        if column not in export.erased:
+            return value
+        return f"IF({sql.name(column)} RLIKE {sql.text(text.whole_match(export.erased[column]))}, '', {value})"
 
-def _with_clean_text(split: DataFrame, export: ExportFormat, keep: Sequence[str]) -> DataFrame:
-    kept, names = sql.names(keep), sql.names(export.columns)
-    quoted = split.selectExpr(*kept, *(f"get(fields, {export.fields.index(c)}) AS {sql.name(c)}" for c in export.columns))
-    erased = quoted.withColumns({c: text.erase_pattern(sql.name(c), pattern) for c, pattern in export.erased.items()})
-    unquoted = erased.selectExpr(*kept, *(f"{csv_fields.unquoted(name)} AS {name}" for name in names))
-    return unquoted.select(*kept, *map(export.cleaned, export.columns, names)).toDF(*keep, *export.columns)
+    bare = quoted.selectExpr(*sql.names(keep), *(f"{unquoted(c)} AS {sql.name(c)}" for c in export.columns))
+    cleaned = map(export.cleaned, export.columns, sql.names(export.columns))
+    return bare.select(*keep, *cleaned).toDF(*keep, *export.columns)

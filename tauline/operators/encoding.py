@@ -9,7 +9,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +80,13 @@ class Encoding:
         values = sql.array((self.indicator_sql(*indicator) for indicator in self.indicators(drop_last)), "double")
         return self.without_indexes(self.index(df).withColumn(output, F.expr(values)))
 
+    def assemble_vector(self, df: DataFrame, output: str, drop_last: bool = False) -> DataFrame:
+        """Add all indicators as one ``pyspark.ml`` vector, which is sparse wherever that is smaller."""
+        values = {f"_indicator_{n}": self.indicator_sql(*pair) for n, pair in enumerate(self.indicators(drop_last))}
+        spelled_out = self.index(df).selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
+        assembled = VectorAssembler(inputCols=list(values), outputCol=output).transform(spelled_out)
+        return self.without_indexes(assembled).drop(*values)
+
     def _index_sql(self, field: T.StructField) -> str:
         levels = list(self.levels[field.name])
         fallback = str(levels.index(self.others)) if self.others in levels else "int(NULL)"
@@ -123,11 +131,6 @@ def dense_indicators(active: str = "active", n_features: str = "n_features") ->
     return F.expr(f"transform({places}, (unused, place) -> double(array_contains({sql.name(active)}, place)))")
 
 
-def as_vector(df: DataFrame, column: str) -> DataFrame:
-    """Turn an array column into the vector type that ``pyspark.ml`` takes."""
-    return df.withColumn(column, array_to_vector(F.col(sql.name(column))))
-
-
 def expand_features(df: DataFrame, column: str, names: Sequence[str] | int) -> DataFrame:
     """Replace an array or vector column by one column per element. A count in place of names numbers them."""
     names = [f"{column}_{place}" for place in range(names)] if isinstance(names, int) else names

@@ -98,7 +98,7 @@ def _fit_small_groups(rows: DataFrame, taus: Sequence[float], keys: Sequence[str
             n_rows = batch["n_rows"].to_numpy()
             for members, stack in _stacks(batch["cells"], n_rows):
                 for tau, fit in zip(taus, minimise(stack[:, :, 1:], stack[:, :, 0], taus)):
-                    values = [[tau] * len(members), n_rows[members], list(fit.beta), fit.loss_sum / n_rows[members]]
+                    values = [[tau] * len(members), n_rows[members], list(fit.beta), check_loss(fit.residuals, tau).sum(axis=1) / n_rows[members]]
                     yield pa.record_batch([*(batch[key].take(members) for key in keys), *values, fit.rank], arrow_schema)
 
     cells = F.flatten(F.collect_list(F.concat(F.array("y"), "features"))).alias("cells")

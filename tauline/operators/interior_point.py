@@ -1,8 +1,8 @@
 """The in-task step of an exact fit: minimise the check loss over a bounded block of rows.
 
 This is the primal-dual interior-point method of Portnoy and Koenker (1997) with Mehrotra's
-predictor-corrector. It takes a stack of problems at once, ``x`` of shape (problems, rows, terms), so
-that thousands of tiny groups cost a few array operations. Rows of zeros are harmless padding.
+predictor-corrector. It takes a stack of problems at once, so that thousands of tiny groups cost a few
+array operations. Rows of zeros are harmless padding.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_ITERATIONS = 200
-GAP_TOLERANCE = 1e-8
+GAP_TOLERANCE = 1e-9
 RANK_TOLERANCE = 1e-11
+# Matrix products are taken over this many numbers at a time, which keeps them in the processor's cache.
+CACHED_CELLS = 40_000
 
 
 class Solution(NamedTuple):
     """The fits of a stack of problems at one quantile level."""
 
     beta: np.ndarray
-    loss_sum: np.ndarray
+    residuals: np.ndarray
     rank: np.ndarray
 
 
@@ -31,43 +33,45 @@ def check_loss(residuals: np.ndarray, tau: float) -> np.ndarray:
 
 
 def minimise(x: np.ndarray, y: np.ndarray, taus: Sequence[float], near_zero: bool = False) -> list[Solution]:
-    """Solve every problem in the stack at every quantile level.
+    """Solve each problem at each quantile level. ``x`` has the shape (problems, rows, terms).
 
     Dependent terms are allowed: the coefficients stay in the span of the rows. The search starts from
     least squares, or from zero if the caller knows the answer to be ``near_zero``.
     """
-    to_terms, spanned = _orthonormal_basis(x)
-    basis = x @ to_terms
-    start = np.zeros(spanned.shape) if near_zero else _weigh(basis, y)
-    residuals = y - _apply(basis, start)
-    unit = _typical_size(residuals)
+    to_terms, rank = _orthonormalizer(x)
+    basis = to_terms @ x.mT
+    start = np.zeros(basis.shape[:2]) if near_zero else _project(basis, y)
+    offsets = y - _combine(basis, start)
+    unit = _typical_size(offsets)
+    offsets /= unit
     solutions = []
     for tau in taus:
-        position = start + unit * _follow_central_path(basis, residuals / unit, tau)
-        beta = _apply(to_terms, _land_on_rows(basis, y, position, tau, unit))
-        loss_sum = check_loss(y - _apply(x, beta), tau).sum(axis=1)
-        solutions.append(Solution(beta, loss_sum, spanned.sum(axis=1)))
+        move = _land_on_vertex(basis, offsets, _follow_central_path(basis, offsets, tau), tau, rank)
+        beta = _combine(to_terms, start + unit * move)
+        solutions.append(Solution(beta, y - _project(x, beta), rank))
     return solutions
 
 
-def _apply(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def _project(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (matrices @ vectors[:, :, None])[:, :, 0]
 
 
-def _weigh(matrices: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _combine(matrices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (weights[:, None, :] @ matrices)[:, 0, :]
 
 
-def _orthonormal_basis(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix that makes the columns of ``x`` orthonormal or zero, and which of them are not zero."""
+def _orthonormalizer(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Combinations of the terms whose values are orthonormal or all zero, and how many are not zero."""
     _, n_rows, n_terms = x.shape
-    lengths = np.linalg.norm(x, axis=1, keepdims=True)
+    lengths = np.sqrt(np.einsum("bij,bij->bj", x, x))[:, None, :]
     lengths[lengths == 0] = 1
-    scaled = np.pad(x / lengths, ((0, 0), (0, max(n_terms - n_rows, 0)), (0, 0)))
-    _, singular, directions = np.linalg.svd(np.linalg.qr(scaled, mode="r"))
+    triangle, block = np.zeros((len(x), n_terms, n_terms)), max(CACHED_CELLS // n_terms, 4 * n_terms)
+    for first in range(0, n_rows, block):
+        triangle = np.linalg.qr(np.concatenate([triangle, x[:, first : first + block] / lengths], axis=1), mode="r")
+    _, singular, directions = np.linalg.svd(triangle)
     spanned = singular > RANK_TOLERANCE * singular[:, :1]
     stretch = np.divide(1, singular, out=np.zeros_like(singular), where=spanned)
-    return (directions / lengths).mT * stretch[:, None, :], spanned
+    return directions / lengths * stretch[:, :, None], spanned.sum(axis=1)
 
 
 def _typical_size(residuals: np.ndarray) -> np.ndarray:
@@ -77,75 +81,89 @@ def _typical_size(residuals: np.ndarray) -> np.ndarray:
     return np.where(unit > 0, unit, 1.0)[:, None]
 
 
-def _follow_central_path(x: np.ndarray, y: np.ndarray, tau: float) -> np.ndarray:
+def _follow_central_path(basis: np.ndarray, y: np.ndarray, tau: float) -> np.ndarray:
     """Coefficients whose duality gap is negligible. Problems leave the stack as they finish.
 
     A residual is ``over - under``. Its dual weight lies in [0, 1], with ``slack = 1 - weight``. At the
     optimum ``over * slack`` and ``under * weight`` vanish, and the weights meet ``target``.
     """
-    result = np.zeros((len(x), x.shape[2]))
-    unsolved, beta = np.arange(len(x)), result.copy()
+    result = np.zeros(basis.shape[:2])
+    unsolved, beta = np.arange(len(basis)), result.copy()
     over, under = np.maximum(y, 0) + 1, np.maximum(-y, 0) + 1
     weight, slack = np.full(y.shape, 1 - tau), np.full(y.shape, tau)
-    target = _weigh(x, weight)
+    target = _project(basis, weight)
     for _ in range(MAX_ITERATIONS):
-        going = ~((over * slack + under * weight).sum(axis=1) <= GAP_TOLERANCE)
-        if not going.all():
-            result[unsolved[~going]] = beta[~going]
-            if not going.any():
+        solved = _gap(over, under, weight, slack)[:, 0] <= GAP_TOLERANCE
+        if solved.any():
+            result[unsolved[solved]] = beta[solved]
+            if solved.all():
                 return result
-            unsolved, x, target, beta, over, under, weight, slack = (
-                values[going] for values in (unsolved, x, target, beta, over, under, weight, slack)
+            unsolved, basis, target, beta, over, under, weight, slack = (
+                values[~solved] for values in (unsolved, basis, target, beta, over, under, weight, slack)
             )
-        d_beta, d_over, d_under, d_weight = _newton_move(x, tau, target, over, under, weight, slack)
-        beta, over, under = beta + d_beta, over + d_over, under + d_under
-        weight, slack = weight + d_weight, slack - d_weight
+        _take_newton_step(basis, tau, target, beta, over, under, weight, slack)
     raise ArithmeticError(f"the quantile fit at tau={tau} did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _newton_move(x, tau, target, over, under, weight, slack):
-    """One predictor-corrector move, shortened so that all bounded variables stay inside their bounds.
+def _gap(over: np.ndarray, under: np.ndarray, weight: np.ndarray, slack: np.ndarray) -> np.ndarray:
+    return (np.vecdot(over, slack) + np.vecdot(under, weight))[:, None]
+
+
+def _take_newton_step(basis, tau, target, beta, over, under, weight, slack) -> None:
+    """Update the last five arguments by a predictor-corrector step that keeps them inside their bounds.
 
     The two products are steered to the ratio ``tau : 1 - tau``, which they have at the start. Steering
     them to equal values stalls at extreme quantiles of heavy-tailed data.
     """
     over_ratio, under_ratio = over / slack, under / weight
     give = 1 / (over_ratio + under_ratio)
-    scaled = x * np.sqrt(give)[:, :, None]
-    normal = scaled.mT @ scaled
-    ridge = 1e-15 * np.trace(normal, axis1=1, axis2=2) + 1e-100
-    normal += ridge[:, None, None] * np.eye(x.shape[2])
+    normal = _weighted_gram(basis, give)
+    normal += (1e-15 * np.trace(normal, axis1=1, axis2=2) + 1e-100)[:, None, None] * np.eye(normal.shape[1])
 
     def direction(over_goal, under_goal):
         pull = under_goal - over_goal
-        d_beta = np.linalg.solve(normal, (_weigh(x, give * pull + weight) - target)[:, :, None])[:, :, 0]
-        d_weight = give * (pull - _apply(x, d_beta))
+        d_beta = np.linalg.solve(normal, (_project(basis, give * pull + weight) - target)[:, :, None])[:, :, 0]
+        d_weight = give * (pull - _combine(basis, d_beta))
         d_over, d_under = over_goal + over_ratio * d_weight, under_goal - under_ratio * d_weight
-        primal = _step_length(np.minimum(d_over / over, d_under / under))
-        dual = _step_length(np.minimum(d_weight / weight, -d_weight / slack))
+        primal, dual = _step_length(d_over / over, d_under / under), _step_length(d_weight / weight, -d_weight / slack)
         return d_beta, d_over, d_under, d_weight, primal, dual
 
     _, d_over, d_under, d_weight, primal, dual = direction(-over, -under)
-    gap = (over * slack + under * weight).mean(axis=1, keepdims=True)
-    moved = dual * d_weight
-    predicted = (over + primal * d_over) * (slack - moved) + (under + primal * d_under) * (weight + moved)
-    centre = gap * np.maximum((predicted.mean(axis=1, keepdims=True) / gap) ** 3, 1e-4)
+    gap, moved = _gap(over, under, weight, slack), dual * d_weight
+    predicted = _gap(over + primal * d_over, under + primal * d_under, weight + moved, slack - moved)
+    centre = gap / give.shape[1] * np.maximum((predicted / gap) ** 3, 1e-4)
     d_beta, d_over, d_under, d_weight, primal, dual = direction(
         (tau * centre + d_over * d_weight) / slack - over,
         ((1 - tau) * centre - d_under * d_weight) / weight - under,
     )
-    return primal * d_beta, primal * d_over, primal * d_under, dual * d_weight
+    beta += primal * d_beta
+    over += primal * d_over
+    under += primal * d_under
+    weight += dual * d_weight
+    slack -= dual * d_weight
+
 
+def _weighted_gram(basis: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    block = max(CACHED_CELLS // basis.shape[1], 256)
+    parts = (slice(first, first + block) for first in range(0, basis.shape[2], block))
+    return sum((basis[:, :, part] * weights[:, None, part]) @ basis[:, :, part].mT for part in parts)
 
-def _step_length(relative_changes: np.ndarray) -> np.ndarray:
+
+def _step_length(*relative_changes: np.ndarray) -> np.ndarray:
     """The longest step up to 1 that stops just short of taking any variable to zero."""
-    return 0.99 / np.maximum(-relative_changes.min(axis=1, keepdims=True), 0.99)
+    steepest = np.minimum(*(changes.min(axis=1, keepdims=True) for changes in relative_changes))
+    return 0.995 / np.maximum(-steepest, 0.995)
+
 
+def _land_on_vertex(basis: np.ndarray, y: np.ndarray, beta: np.ndarray, tau: float, rank: np.ndarray) -> np.ndarray:
+    """Make the fit pass exactly through its ``rank`` nearest rows, unless that raises the loss.
 
-def _land_on_rows(x: np.ndarray, y: np.ndarray, beta: np.ndarray, tau: float, unit: np.ndarray) -> np.ndarray:
-    """Make the fit pass exactly through the rows it all but touches, unless that raises the loss."""
-    residuals = y - _apply(x, beta)
-    touched = x * (np.abs(residuals) <= 10 * GAP_TOLERANCE * unit)[:, :, None]
-    shift = _apply(np.linalg.pinv(touched.mT @ touched, rtol=1e-13, hermitian=True), _weigh(touched, residuals))
-    rise = (check_loss(residuals - _apply(x, shift), tau) - check_loss(residuals, tau)).sum(axis=1, keepdims=True)
-    return np.where(rise <= GAP_TOLERANCE * unit, beta + shift, beta)
+    It can only where several fits are optimal, and ``beta`` then lies between them.
+    """
+    residuals, n_terms = y - _combine(basis, beta), basis.shape[1]
+    nearest = np.argsort(np.where(basis.any(axis=1), np.abs(residuals), np.inf), axis=1)[:, :n_terms]
+    counted = np.arange(nearest.shape[1]) < rank[:, None]
+    rows = np.take_along_axis(basis, nearest[:, None, :], axis=2) * counted[:, None, :]
+    shift = _combine(np.linalg.pinv(rows, rtol=RANK_TOLERANCE), np.take_along_axis(residuals, nearest, axis=1))
+    rise = (check_loss(residuals - _combine(basis, shift), tau) - check_loss(residuals, tau)).sum(axis=1, keepdims=True)
+    return np.where(rise <= GAP_TOLERANCE, beta + shift, beta)

@@ -99,10 +99,13 @@ def _moments(value: str) -> list[str]:
 
 
 def _summarize(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    pairs = [("string(NULL)", sql.finite_or_null(column)) for column in measures]
-    pairs += [(sql.level_text(df.schema[column]), "0D") for column in categories]
-    cells = ", ".join(f"{slot}, {level}, {value}" for slot, (level, value) in enumerate(pairs))
-    stacked = df.selectExpr(f"stack({len(pairs)}, {cells}) AS (slot, level_name, value)")
+    levels = sql.array(["string(NULL)"] * len(measures) + [sql.level_text(df.schema[c]) for c in categories], "string")
+    values = sql.array([sql.finite_or_null(column) for column in measures] + ["0D"] * len(categories), "double")
+    stacked = (
+        df.selectExpr(f"{levels} AS levels", f"{values} AS values")
+        .selectExpr("levels", "posexplode(values) AS (slot, value)")
+        .selectExpr("slot", f"{'get(levels, slot)' if categories else 'string(NULL)'} AS level_name", "value")
+    )
     if not df.isStreaming:
         every_measure = df.sparkSession.range(0, len(measures), 1, 1).selectExpr("int(id) AS slot")
         stacked = stacked.unionByName(every_measure, allowMissingColumns=True)

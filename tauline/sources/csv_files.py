@@ -20,20 +20,19 @@ def read_csv(
     schema: T.StructType,
     multi_line: bool = False,
     line_end: str | None = None,
-    with_file_id: bool = False,
+    with_file: bool = False,
 ) -> DataFrame:
     """Read files as one table, taking fields by position.
 
     A value that does not fit its column's type is null, and leaves the rest of its row intact. Missing
     fields are null and extra ones are ignored. ``multi_line`` allows line breaks inside quoted fields.
-    ``with_file_id`` puts first a ``file_id``, which is a hash of the file's path.
+    ``with_file`` puts first each row's ``file_name`` and a ``file_id``, which is a hash of that name.
     """
     as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.csv(paths, as_text, header=True, escape='"', multiLine=multi_line, lineSep=line_end)
-    file_id = ["shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS file_id"] if with_file_id else []
-    typed = [f"{csv_fields.typed(sql.name(f.name), f.dataType.simpleString())} AS {sql.name(f.name)}" for f in schema]
-    return text.selectExpr(*file_id, *typed)
+    origin = ["_metadata.file_path AS file_name", "shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS file_id"]
+    return text.selectExpr(*(origin if with_file else []), *csv_fields.typed_columns(schema))
 
 
 def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None) -> None:

@@ -32,28 +32,36 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return number_rows(text, ["block", "place"], ["file_id"]).selectExpr("file_id", "row_no AS line_no", "line")
 
 
-def with_fields(lines: DataFrame, text: str = "line") -> DataFrame:
-    """Add the array ``fields`` of the SQL expression ``text``, with quotes still in place.
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the array ``fields``, with quotes still in place.
 
     The array comes out of a generator because Spark would otherwise copy the split into every later filter.
     """
-    return lines.selectExpr("*", f"explode(array({csv_fields.split_fields(text)})) AS fields")
+    return lines.selectExpr("*", f"explode(array({csv_fields.split_line('line')})) AS fields")
 
 
 def well_formed(lines: DataFrame, n_fields: int) -> DataFrame:
-    """The lines after the header that, once trimmed, have ``n_fields`` fields, with those ``fields``."""
-    return with_fields(lines.where("line_no > 1"), csv_fields.trimmed("line")).where(f"size(fields) = {n_fields}")
+    """The lines after the header that have ``n_fields`` fields, with those ``fields``."""
+    return with_fields(lines.where("line_no > 1")).where(f"size(fields) = {n_fields}")
 
 
-def named_fields(header: Sequence[str], wanted: Sequence[str]) -> list[str]:
-    """SQL for the unquoted values of the ``wanted`` columns of ``fields``. An empty field is empty text."""
-    return [f"{csv_fields.unquoted(f'get(fields, {header.index(name)})')} AS {sql.name(name)}" for name in wanted]
+def quoted_field(header: Sequence[str], column: str) -> str:
+    """SQL for a column's element of ``fields``, as if the line had been trimmed before it was split."""
+    place = header.index(column)
+    field = f"get(fields, {place})"
+    field = csv_fields.trimmed(field, "LEADING") if place == 0 else field
+    return csv_fields.trimmed(field, "TRAILING") if place == len(header) - 1 else field
+
+
+def unquoted_field(header: Sequence[str], column: str) -> str:
+    return csv_fields.unquoted(quoted_field(header, column))
 
 
 def split_records(lines: DataFrame, header: Sequence[str], wanted: Sequence[str] | None = None) -> DataFrame:
     """The well-formed lines with ``line`` replaced by its unquoted fields, or by the ``wanted`` ones."""
     others = [column for column in lines.columns if column != "line"]
-    return well_formed(lines, len(header)).selectExpr(*sql.names(others), *named_fields(header, wanted or header))
+    values = [f"{unquoted_field(header, column)} AS {sql.name(column)}" for column in wanted or header]
+    return well_formed(lines, len(header)).selectExpr(*sql.names(others), *values)
 
 
 def with_field_count(lines: DataFrame) -> DataFrame:
@@ -92,18 +100,16 @@ def multiline_records(lines: DataFrame, header: Sequence[str], wanted: Sequence[
         F.max("line_no").alias("last_line"),
         F.expr(rf"array_join({in_order}, '\n') AS line"),
     )
-    split = with_fields(joined, csv_fields.trimmed("line"))
-    place = ["file_id", "first_line", "last_line"]
-    values = [f"{csv_fields.typed(name, 'string')} AS {name}" for name in sql.names(wanted)]
-    return split.selectExpr(*place, *named_fields(header, wanted)).selectExpr(*place, *values)
+    split = joined.withColumn("fields", F.expr(csv_fields.split_record("line")))
+    values = [f"{csv_fields.typed(unquoted_field(header, c), 'string')} AS {sql.name(c)}" for c in wanted]
+    return split.selectExpr("file_id", "first_line", "last_line", *values)
 
 
 def typed_csv_rows(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """The non-blank lines after the header, typed by position as ``csv_files.read_csv`` types files."""
-    body = with_fields(lines.where(f"line_no > 1 AND NOT ({csv_fields.is_blank('line')})"))
-    text = body.selectExpr(*sql.names(keep), *named_fields(schema.names, schema.names))
-    typed = [f"{csv_fields.typed(sql.name(f.name), f.dataType.simpleString())} AS {sql.name(f.name)}" for f in schema]
-    return text.selectExpr(*sql.names(keep), *typed)
+    body = with_fields(lines.where(f"line_no > 1 AND NOT {csv_fields.is_blank('line')}"))
+    text = [f"{csv_fields.unquoted(f'get(fields, {place})')} AS {n}" for place, n in enumerate(sql.names(schema.names))]
+    return body.selectExpr(*sql.names(keep), *text).selectExpr(*sql.names(keep), *csv_fields.typed_columns(schema))
 
 
 def whitespace_rows(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -111,7 +117,7 @@ def whitespace_rows(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     A file's first non-blank line is its header. Fields are typed by position; unfitting text is null.
     """
-    filled = lines.where(f"NOT ({csv_fields.is_blank('line')})")
+    filled = lines.where(f"NOT {csv_fields.is_blank('line')}")
     headers = filled.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
     fields = F.split(F.expr(csv_fields.trimmed("line")), "[ \t]+")
     typed = [
