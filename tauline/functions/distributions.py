@@ -1,35 +1,29 @@
-"""The normal and Student distributions as JVM expressions, through the Commons Math that ships with Spark."""
+"""The normal and Student distributions as Spark SQL fragments, through the Commons Math that ships with Spark."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Above this many degrees of freedom ``df / (df + t^2)`` is too close to 1 for the incomplete beta
-# function, while the corrected normal tail is right to about ten digits.
+# function, while the corrected normal tail is right to about nine digits.
 LARGE_DEGREES = 1_000_000
 
 
-def normal_density(z: Column) -> Column:
-    return F.exp(z * z / -2) / math.sqrt(2 * math.pi)
+def normal_density(z: str) -> str:
+    return f"(exp(({z}) * ({z}) / -2) / sqrt(2 * pi()))"
 
 
-def normal_quantile(probability: Column) -> Column:
+def normal_quantile(probability: str) -> str:
     """The standard normal quantile; null unless the probability is strictly between 0 and 1."""
-    centred = 2 * probability - 1
-    return F.when(F.abs(centred) < 1, math.sqrt(2) * _special("Erf", "erfInv", centred))
+    centred = f"2 * double({probability}) - 1"
+    return f"IF(abs({centred}) < 1, sqrt(2) * {_special('Erf', 'erfInv', centred)}, NULL)"
 
 
-def two_sided_p_value(t_value: Column, degrees: Column) -> Column:
+def two_sided_p_value(t_value: str, degrees: str) -> str:
     """``P(|T| > |t|)`` under Student's t; null without positive degrees of freedom."""
-    degrees, squared = degrees.cast("double"), t_value * t_value
-    exact = _special("Beta", "regularizedBeta", degrees / (degrees + squared), degrees / 2, F.lit(0.5))
-    near_normal = _special("Erf", "erfc", F.abs(t_value) * (1 - 0.25 / degrees) / F.sqrt(2 + squared / degrees))
-    return F.when(t_value.isNotNull() & (degrees > 0), F.when(degrees > LARGE_DEGREES, near_normal).otherwise(exact))
+    t, df = f"abs({t_value})", f"double({degrees})"
+    exact = _special("Beta", "regularizedBeta", f"{df} / ({df} + {t} * {t}), {df} / 2, 0.5D")
+    near_normal = _special("Erf", "erfc", f"{t} * (1 - 0.25D / {df}) / sqrt(2 + {t} * {t} / {df})")
+    return f"CASE WHEN {t} IS NULL THEN NULL WHEN {df} > {LARGE_DEGREES} THEN {near_normal} WHEN {df} > 0 THEN {exact} END"
 
 
-def _special(class_name: str, method: str, *arguments: Column) -> Column:
-    qualified = F.lit(f"org.apache.commons.math3.special.{class_name}")
-    return F.reflect(qualified, F.lit(method), *arguments).cast("double")
+def _special(class_name: str, method: str, arguments: str) -> str:
+    return f"double(reflect('org.apache.commons.math3.special.{class_name}', '{method}', {arguments}))"

@@ -1,19 +1,13 @@
-"""Algebra on cross-product matrices, held in array columns as their lower triangle, row by row.
-
-The column functions run once per model, never per observation. ``free`` lists the positions of the terms
-that a model estimates; results are zero at the other positions, and null if the matrix is singular.
-"""
+"""Small symmetric matrices. Array columns hold them packed: the lower triangle, row by row."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # A term depends on earlier ones if they leave less than this share of its sum of squares unexplained.
 DEPENDENT_SHARE = 1e-8
@@ -24,47 +18,30 @@ def triangle_size(n_terms: int) -> int:
 
 
 def pack(matrix: np.ndarray) -> np.ndarray:
-    """The lower triangle of a symmetric matrix."""
     return matrix[np.tri(len(matrix), dtype=bool)]
 
 
-def unpack(triangle: np.ndarray) -> np.ndarray:
-    """The symmetric matrix with this lower triangle."""
+def unpack(triangle: Sequence[float]) -> np.ndarray:
     n_terms = math.isqrt(2 * len(triangle))
     lower = np.zeros((n_terms, n_terms))
     lower[np.tri(n_terms, dtype=bool)] = triangle
     return lower + np.tril(lower, -1).T
 
 
-def entry(triangle: Column, i: Column, j: Column) -> Column:
-    """Element (i, j), counted from 0, of a packed matrix."""
-    row = F.greatest(i, j)
-    return F.get(triangle, F.shiftright(row * (row + 1), 1) + F.least(i, j))
-
-
-def unexplained_shares(gram: Column | str) -> Column:
-    """Each term's share of its sum of squares that earlier terms leave unexplained; 0 if it depends on them."""
-    return _per_model(lambda triangle: _unexplained_shares(unpack(triangle)), gram)
-
-
-def inverse(gram: Column | str, free: Column | str) -> Column:
-    """The packed inverse of ``gram``."""
-    return _from_inverse(pack, gram, free)
-
-
-def solve(gram: Column | str, vector: Column | str, free: Column | str) -> Column:
-    """``inverse(gram) * vector``."""
-    return _from_inverse(np.dot, gram, free, vector)
+def entry(triangle: str, i: str, j: str) -> Column:
+    """Element (i, j), counted from 0, of a packed matrix. All three are column names."""
+    return F.expr(f"get({triangle}, shiftright(greatest({i}, {j}) * (greatest({i}, {j}) + 1), 1) + least({i}, {j}))")
 
 
-def sandwich_diagonal(gram: Column | str, filling: Column | str, free: Column | str) -> Column:
-    """The diagonal of ``inverse(gram) * filling * inverse(gram)``."""
-    return _from_inverse(lambda bread, inner: (bread @ unpack(inner) * bread).sum(axis=1), gram, free, filling)
+def unit_diagonal(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cross-products of the terms after scaling each to length 1, and their lengths. Zero terms stay zero."""
+    lengths = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
+    return gram / np.outer(lengths, lengths), lengths
 
 
-def _unexplained_shares(gram: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
-    remaining = gram / np.outer(lengths, lengths)
+def unexplained_shares(gram: np.ndarray) -> np.ndarray:
+    """Each term's share of its sum of squares that earlier terms leave unexplained; 0 if it depends on them."""
+    remaining, _ = unit_diagonal(gram)
     shares = np.zeros(len(gram))
     for term in range(len(gram)):
         if remaining[term, term] >= DEPENDENT_SHARE:
@@ -74,23 +51,12 @@ def _unexplained_shares(gram: np.ndarray) -> np.ndarray:
     return np.minimum(shares, 1)
 
 
-def _from_inverse(compute: Callable[..., np.ndarray], *columns: Column | str) -> Column:
-    def with_inverse(triangle, free, *others):
-        gram, block = unpack(triangle), np.ix_(free, free)
-        if not _unexplained_shares(gram[block]).all():
-            return None
-        lengths = np.sqrt(gram.diagonal()[free])
-        scale = np.outer(lengths, lengths)
-        inverted = np.zeros_like(gram)
-        inverted[block] = np.linalg.inv(gram[block] / scale) / scale
-        return compute(inverted, *others)
-
-    return _per_model(with_inverse, *columns)
-
-
-def _per_model(compute: Callable[..., np.ndarray | None], *columns: Column | str) -> Column:
-    def matrix_algebra(*arguments: pd.Series) -> pd.Series:
-        results = [None if any(value is None for value in row) else compute(*row) for row in zip(*arguments)]
-        return pd.Series(results, dtype=object)
-
-    return F.pandas_udf(matrix_algebra, T.ArrayType(T.DoubleType()))(*columns)
+def inverse(gram: np.ndarray, free: Sequence[int] | None = None) -> np.ndarray | None:
+    """The inverse of the block of the ``free`` terms, by default of all, among zeros. None if it is singular."""
+    block = np.ix_(*[range(len(gram)) if free is None else free] * 2)
+    if not unexplained_shares(gram[block]).all():
+        return None
+    scaled, lengths = unit_diagonal(gram[block])
+    inverted = np.zeros_like(gram)
+    inverted[block] = np.linalg.inv(scaled) / np.outer(lengths, lengths)
+    return inverted

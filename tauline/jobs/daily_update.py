@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tauline.operators.one_step import take_step
 from tauline.operators.scoring import ModelSet
-from tauline.operators.sums import score_entries, sums_from_entries
+from tauline.operators.sums import score_entries
 from tauline.plans.materialize import checkpoint
 from tauline.sources.versions import publish, read_upserted
 
@@ -39,4 +39,4 @@ def daily_models(spark: SparkSession, models: ModelSet, folder: str) -> DataFram
     so_far = F.sum("amount").over(Window.partitionBy("model_id", "slot").orderBy(F.asc_nulls_first("day")))
     running = stored.withColumn("amount", so_far).where("day IS NOT NULL")
     days = stored.where("day IS NOT NULL AND slot = 0").select("day").distinct()
-    return take_step(sums_from_entries(running, models.for_each(days), ["day", *_LABELS]))
+    return take_step(running, models.for_each(days), ["day"], _LABELS)

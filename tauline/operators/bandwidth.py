@@ -9,38 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tauline.functions.distributions import normal_density, normal_quantile
-from tauline.operators.sums import LABELS, residuals_by_model
 from tauline.plans.joins import join_null_safe
 from tauline.plans.quantiles import interpolated_quantiles
 
 # The interquartile range of the standard normal distribution, as both rules state it.
 NORMAL_IQR = 1.34
-# Groups known to be no larger may use Spark's own exact percentile, which gathers a group in one task.
-PERCENTILE_ROWS = 200_000
 
 Rule = Callable[[DataFrame], DataFrame]
 
 
-def residual_spread(residuals: DataFrame, keys: Sequence[str], largest_group: int | None = None) -> DataFrame:
+def residual_spread(residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of ``y`` and ``residual``: ``n_rows``, ``std_dev``, exact ``q1`` and ``q3``, and ``iqr``.
 
     ``std_dev`` is the residuals' sample deviation, and ``response_std_dev`` the population deviation of y.
+    The input is read three times, so it should be cached.
     """
-    grouped = residuals.groupBy(*keys)
-    moments = ["count(*) AS n_rows", "stddev_samp(residual) AS std_dev", "stddev_pop(y) AS response_std_dev"]
-    if largest_group is not None and largest_group <= PERCENTILE_ROWS:
-        spread = grouped.agg(*map(F.expr, [*moments, "percentile(residual, array(0.25D, 0.75D)) AS quantiles"]))
-    else:
-        quartiles = interpolated_quantiles(residuals, "residual", [0.25, 0.75], keys).drop("n_rows")
-        spread = join_null_safe(grouped.agg(*map(F.expr, moments)), quartiles, keys)
-    quartiles = ["quantiles[0] AS q1", "quantiles[1] AS q3", "quantiles[1] - quantiles[0] AS iqr"]
-    return spread.selectExpr("*", *quartiles).drop("quantiles")
+    moments = map(F.expr, ["stddev_samp(residual) AS std_dev", "stddev_pop(y) AS response_std_dev"])
+    quartiles = interpolated_quantiles(residuals, "residual", [0.25, 0.75], keys)
+    spread = join_null_safe(quartiles, residuals.groupBy(*keys).agg(*moments), keys)
+    return spread.selectExpr("*", "quantiles[0] AS q1", "quantiles[1] AS q3", "q3 - q1 AS iqr").drop("quantiles")
 
 
 def silverman(spread: DataFrame) -> DataFrame:
     """Add Silverman's rule-of-thumb ``bandwidth`` to a :func:`residual_spread`; null below two rows."""
-    bandwidth = 0.9 * F.least("std_dev", F.col("iqr") / NORMAL_IQR) * F.pow("n_rows", -0.2)
-    return spread.withColumn("bandwidth", F.when(F.col("n_rows") > 1, bandwidth))
+    bandwidth = f"0.9D * least(std_dev, iqr / {NORMAL_IQR}D) * pow(n_rows, -0.2D)"
+    return spread.selectExpr("*", f"IF(n_rows > 1, {bandwidth}, NULL) AS bandwidth")
 
 
 def hall_sheather(spread: DataFrame) -> DataFrame:
@@ -49,33 +42,14 @@ def hall_sheather(spread: DataFrame) -> DataFrame:
     ``half_width`` is on the probability scale, and ``spread`` turns it into the response's units. The
     bandwidth is null if ``tau +- half_width`` leaves (0, 1).
     """
-    tau, z = F.col("tau"), F.col("_z")
-    curvature = 1.5 * normal_density(z) ** 2 / (2 * z * z + 1)
-    half_width = F.cbrt(F.try_divide(NormalDist().inv_cdf(0.975) ** 2 * curvature, "n_rows"))
-    scale = F.least("response_std_dev", F.col("iqr") / NORMAL_IQR)
-    width = normal_quantile(tau + F.col("half_width")) - normal_quantile(tau - F.col("half_width"))
-    return (
-        spread.withColumn("_z", normal_quantile(tau))
-        .withColumns({"half_width": half_width, "spread": scale})
-        .withColumn("bandwidth", F.col("spread") * width)
-        .drop("_z")
+    curvature = f"1.5D * pow({normal_density('_z')}, 2) / (2 * _z * _z + 1)"
+    parts = spread.selectExpr("*", f"{normal_quantile('tau')} AS _z").selectExpr(
+        "* EXCEPT (_z)",
+        f"cbrt(try_divide({NormalDist().inv_cdf(0.975) ** 2}D * {curvature}, n_rows)) AS half_width",
+        f"least(response_std_dev, iqr / {NORMAL_IQR}D) AS spread",
     )
+    width = f"{normal_quantile('tau + half_width')} - {normal_quantile('tau - half_width')}"
+    return parts.selectExpr("*", f"spread * ({width}) AS bandwidth")
 
 
 RULES: dict[str, Rule] = {"hall_sheather": hall_sheather, "silverman": silverman}
-
-
-def with_bandwidth(
-    rows: DataFrame,
-    models: DataFrame,
-    rule: str,
-    keys: Sequence[str] = (),
-    labels: Sequence[str] = LABELS,
-    largest_group: int | None = None,
-) -> DataFrame:
-    """Add to each model the ``bandwidth`` that the named rule derives from its residuals on ``rows``."""
-    if rule not in RULES:
-        raise ValueError(f"the bandwidth rule must be one of {', '.join(RULES)}, not {rule!r}")
-    identity = [*keys, *labels]
-    spread = residual_spread(residuals_by_model(rows, models, keys, labels), identity, largest_group)
-    return join_null_safe(models, RULES[rule](spread).select(*identity, "bandwidth"), identity, "left")

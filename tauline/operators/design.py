@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tauline.functions import sql
+from tauline.functions import matrices, sql
 from tauline.operators.encoding import Encoding, indexed_levels
 from tauline.operators.levels import level_dictionary
 from tauline.operators.prepare import INTERCEPT, Formula, Scale
@@ -111,7 +111,11 @@ class Preparation:
     @classmethod
     def fit(cls, complete: DataFrame, formula: Formula) -> Preparation:
         """Measure the scales and choose the levels of ``complete`` rows, in one scan."""
-        statistics, counts = profile_columns(complete, formula.numeric_columns, formula.categories)
+        return cls.from_profile(formula, *profile_columns(complete, formula.numeric_columns, formula.categories))
+
+    @classmethod
+    def from_profile(cls, formula: Formula, statistics: DataFrame, counts: DataFrame) -> Preparation:
+        """Choose the levels from the result of ``statistics.profile_columns``."""
         if not formula.categories:
             return cls._of(formula, statistics, None)
         return cls._of(formula, statistics, checkpoint(level_dictionary(counts, formula.keep_top, formula.intercept)))
@@ -146,14 +150,27 @@ def plain_design(response: str, covariates: Sequence[str]) -> Design:
 def by_term(models: DataFrame, names: Sequence[str], arrays: Sequence[str]) -> DataFrame:
     """One row per model and ``term``, with each of the ``arrays`` replaced by that term's element.
 
-    A model that has a ``free`` list gets rows for those terms only.
+    A model that has a ``free`` list gets rows for those terms only. ``n_terms`` counts a model's rows.
     """
-    positions = F.col("free") if "free" in models.columns else F.sequence(F.lit(0), F.lit(len(names) - 1))
+    positions = _positions(models, names)
+    exploded = models.selectExpr("*", f"size({positions}) AS n_terms", f"explode({positions}) AS term_no")
     elements = {array: F.expr(f"get({sql.name(array)}, term_no)") for array in arrays}
-    return models.withColumn("term_no", F.explode(positions)).withColumns({"term": term_name(names), **elements})
+    return exploded.withColumns({"term": _term_name(names, "term_no"), **elements})
+
+
+def by_term_pair(models: DataFrame, names: Sequence[str], matrix: str) -> DataFrame:
+    """One row per model and ordered pair ``term_i``, ``term_j``, with that element of the packed ``matrix``."""
+    positions = _positions(models, names)
+    pairs = models.selectExpr("*", f"explode({positions}) AS i").selectExpr("*", f"explode({positions}) AS j")
+    named = {"term_i": _term_name(names, "i"), "term_j": _term_name(names, "j")}
+    return pairs.withColumns(named | {matrix: matrices.entry(matrix, "i", "j")})
+
+
+def _positions(models: DataFrame, names: Sequence[str]) -> str:
+    return "free" if "free" in models.columns else f"sequence(0, {len(names) - 1})"
 
 
-def term_name(names: Sequence[str], position: str = "term_no") -> Column:
+def _term_name(names: Sequence[str], position: str) -> Column:
     return F.expr(f"{sql.array(map(sql.text, names), 'string')}[{position}]")
 
 

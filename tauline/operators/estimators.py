@@ -8,15 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tauline.operators.bandwidth import silverman
 from tauline.operators.blocks import blocks_contiguous, row_sum
 from tauline.operators.design import Design, by_term, plain_design
 from tauline.operators.exact_fit import fit_exact
 from tauline.operators.one_step import fit_pilot, one_step_update
-from tauline.operators.sampling import DEFAULT_SEED, group_sizes, one_group, pilot_size, sample_fixed_size
+from tauline.operators.sampling import DEFAULT_SEED, pilot_size, pilot_sizes, sample_fixed_size
 from tauline.operators.sums import score_sums
 from tauline.plans.joins import join_null_safe, lookup
 from tauline.plans.materialize import checkpoint, concurrently
 from tauline.plans.ordering import number_rows
+from tauline.plans.sizes import GroupSizes
 
 # Fewer rows than this leave the blocks and the pilot too small to fit.
 MIN_SAMPLE_ROWS = 200
@@ -30,7 +32,7 @@ class Samples:
     design: Design
     row_key: str
     keys: Sequence[str]
-    sizes: DataFrame
+    sizes: GroupSizes
 
     @classmethod
     def of(
@@ -45,11 +47,10 @@ class Samples:
         """Count the samples, and leave out those with fewer than ``min_rows`` complete rows."""
         design = plain_design(response, covariates)
         table = design.formula.complete_rows(df, [*keys, row_key])
-        sizes = group_sizes(table, keys)
-        too_small = sizes.where(F.col("n_rows") < min_rows)
-        if not too_small.isEmpty():
-            table = lookup(table, too_small, keys, "anti")
-        return cls(table, design, row_key, keys, sizes.where(F.col("n_rows") >= min_rows))
+        sizes = GroupSizes.count(table, keys)
+        if sizes.smallest < min_rows:
+            table = lookup(table, sizes.table.where(F.col("n_rows") < min_rows), keys, "anti")
+        return cls(table, design, row_key, keys, sizes.at_least(min_rows))
 
     @property
     def rows(self) -> DataFrame:
@@ -86,10 +87,11 @@ def one_step_slopes(samples: Samples, taus: Sequence[float], seed: int = DEFAULT
     This variant suits centred covariates. It takes Silverman's bandwidth and counts zero residuals as below.
     """
     keys = samples.keys
-    drawn = sample_fixed_size(samples.table, samples.sizes, keys, seed, [samples.row_key])
-    pilot_sizes = samples.sizes.withColumn("n_rows", pilot_size())
-    pilots = fit_pilot(checkpoint(samples.design.matrix(drawn, keys)), taus, keys, "silverman", pilot_sizes)
-    updated = one_step_update(samples.rows, pilots.withColumn("free", F.array_remove("free", 0)), keys, zero_is_below=True)
+    drawn = sample_fixed_size(samples.table, keys, samples.sizes, seed, [samples.row_key])
+    pilot = checkpoint(samples.design.matrix(drawn, keys))
+    starts = fit_pilot(pilot, taus, keys, pilot_sizes(samples.sizes), silverman)
+    slopes_only = starts.withColumn("free", F.expr("sequence(1, size(beta) - 1)"))
+    updated = one_step_update(samples.rows, slopes_only, keys, zero_is_below=True)
     named = updated.withColumns({"beta_pilot": F.col("beta_start"), "pilot_intercept": F.expr("beta_start[0]")})
     return samples.slopes(named, ["beta", "beta_pilot"]).select(
         *keys, "tau", "term", "beta", "beta_pilot", "pilot_intercept", "bandwidth", "n_rows", "n_pilot"
@@ -125,22 +127,16 @@ def pilot_size_sensitivity(
     draw and two scans serve all of them.
     """
     spark, rows = complete.sparkSession, design.matrix(complete)
-    whole = one_group(spark, n_rows)
-
-    def size(factor):
-        return F.least(factor * pilot_size(F.lit(n_rows)), F.lit(n_rows))
+    whole = GroupSizes.one_group(spark, n_rows)
 
     def pilot_losses() -> DataFrame:
-        drawn = checkpoint(
-            design.matrix(sample_fixed_size(complete, whole.withColumn("n_pilot", size(max(factors))), seed=seed), ["draw"])
-        )
-        numbered = number_rows(drawn, ["draw", "y"], largest_group=drawn.count())
-        nested = numbered.withColumn("factor", F.explode(F.lit(list(factors)))).where(F.col("row_no") <= size(F.col("factor")))
-        labels = ["factor", "tau"]
-        updated = one_step_update(rows, fit_pilot(checkpoint(nested), [tau], ["factor"]), labels=labels)
-        updated = checkpoint(updated.withColumnRenamed("loss", "loss_pilot").drop("gram"))
-        losses = score_sums(rows, updated, labels=labels)
-        return checkpoint(losses.selectExpr("factor", "n_pilot", "loss_pilot", "loss AS loss_one_step"))
+        largest = design.matrix(sample_fixed_size(complete, sizes=whole, seed=seed, factor=max(factors)), ["draw"])
+        numbered = number_rows(largest, ["draw", "y"], largest_group=pilot_sizes(whole, max(factors)).largest)
+        nested = numbered.withColumn("factor", F.explode(F.lit(list(factors))))
+        pilots, labels = checkpoint(nested.where(f"row_no <= factor * {pilot_size(n_rows)}L")), ["factor", "tau"]
+        updated = one_step_update(rows, fit_pilot(pilots, [tau], ["factor"]), labels=labels)
+        losses = score_sums(rows, updated.withColumnRenamed("loss", "loss_pilot"), labels=labels)
+        return losses.selectExpr("factor", "n_pilot", "loss_pilot", "loss AS loss_one_step")
 
     losses, exact = concurrently(spark, pilot_losses, lambda: checkpoint(fit_exact(rows, [tau], sizes=whole)))
     return lookup(losses, exact.selectExpr("loss AS loss_global"), [])

@@ -23,20 +23,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tauline.functions import sql
-from tauline.functions.matrices import pack, unpack
-from tauline.operators.interior_point import check_loss, minimise
-from tauline.operators.sampling import group_sizes
+from tauline.functions.matrices import pack, unit_diagonal, unpack
+from tauline.operators.interior_point import Solution, check_loss, minimise
 from tauline.plans.chunks import Model, map_chunks
 from tauline.plans.joins import lookup
-from tauline.plans.materialize import checkpoint
+from tauline.plans.materialize import settle
+from tauline.plans.sizes import GroupSizes
+from tauline.plans.totals import add_up
 
 FIT_SCHEMA = "tau double, n_rows bigint, beta array<double>, loss double, rank int"
+SPREAD_TYPE = "struct<std_dev double, iqr double, response_std_dev double>"
 
 # Numbers per stack of small problems; more than this falls out of the processor's cache.
 STACK_CELLS = 100_000
@@ -66,23 +68,23 @@ def fit_exact(
     rows: DataFrame,
     taus: Sequence[float],
     keys: Sequence[str] = (),
-    sizes: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
     limits: Limits = Limits(),
 ) -> DataFrame:
     """Minimise the check loss of ``y`` on ``features`` over all rows of each group, at each level in ``taus``.
 
     The result has the ``keys``, ``tau``, ``n_rows``, the coefficients ``beta``, their mean ``loss``, and the
-    ``rank`` of the features. Dependent terms are allowed; ``beta`` is then one of several optima. ``sizes``
+    ``rank`` of the features. Dependent terms are allowed; ``beta`` is then one of several optima. A group
+    that is solved whole also gets the ``spread`` of its residuals, which its task has at hand. ``sizes``
     saves a scan if the caller has counted the groups already.
     """
     taus = validate_taus(taus)
     rows = rows.select(*keys, "y", "features")
-    sizes = group_sizes(rows, keys) if sizes is None else sizes.select(*keys, "n_rows")
-    is_large = F.col("n_rows") > limits.whole_group_rows
-    large = sizes.where(is_large)
-    if large.isEmpty():
+    sizes = sizes or GroupSizes.count(rows, keys)
+    if sizes.largest <= limits.whole_group_rows:
         return _fit_small_groups(rows, taus, keys)
-    if sizes.where(~is_large).isEmpty():
+    large = sizes.at_least(limits.whole_group_rows + 1).table.select(*keys, "n_rows")
+    if sizes.smallest > limits.whole_group_rows:
         return _fit_large_groups(rows, taus, keys, large, limits)
     small_fits = _fit_small_groups(lookup(rows, large, keys, "anti"), taus, keys)
     return small_fits.unionByName(_fit_large_groups(lookup(rows, large, keys, "semi"), taus, keys, large, limits))
@@ -90,22 +92,43 @@ def fit_exact(
 
 def _fit_small_groups(rows: DataFrame, taus: Sequence[float], keys: Sequence[str]) -> DataFrame:
     """Fit groups that were counted and found to have at most ``whole_group_rows`` rows."""
-    schema = T.StructType(rows.select(*keys).schema.fields + T.StructType.fromDDL(FIT_SCHEMA).fields)
+    fields = [rows.schema[key] for key in keys] + T.StructType.fromDDL(f"{FIT_SCHEMA}, spread {SPREAD_TYPE}").fields
+    schema = T.StructType(fields)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_rows = batch["n_rows"].to_numpy()
             for members, stack in _stacks(batch["cells"], n_rows):
-                for tau, fit in zip(taus, minimise(stack[:, :, 1:], stack[:, :, 0], taus)):
-                    values = [[tau] * len(members), n_rows[members], list(fit.beta), check_loss(fit.residuals, tau).sum(axis=1) / n_rows[members]]
-                    yield pa.record_batch([*(batch[key].take(members) for key in keys), *values, fit.rank], arrow_schema)
+                groups, x, y = {key: batch[key].take(members) for key in keys}, stack[:, :, 1:], stack[:, :, 0]
+                for tau, fit in zip(taus, minimise(x, y, taus)):
+                    yield pa.record_batch(groups | _fit_columns(fit, tau, y, n_rows[members]), arrow_schema)
 
     cells = F.flatten(F.collect_list(F.concat(F.array("y"), "features"))).alias("cells")
     groups = (rows.repartition(*keys) if keys else rows).groupBy(*keys).agg(F.count("*").alias("n_rows"), cells)
     return groups.where("n_rows > 0").mapInArrow(fit_batches, schema)
 
 
+def _fit_columns(fit: Solution, tau: float, y: np.ndarray, n_rows: np.ndarray) -> dict[str, Sequence]:
+    is_row = np.arange(y.shape[1]) < n_rows[:, None]
+    ordered = np.sort(np.where(is_row, fit.residuals, np.inf))
+    places = (n_rows[:, None] - 1) * [0.25, 0.75]
+    lower, upper = (np.take_along_axis(ordered, end(places).astype(int), axis=1) for end in (np.floor, np.ceil))
+    spread = [
+        np.sqrt(np.var(fit.residuals, axis=1, where=is_row) * n_rows / np.maximum(n_rows - 1, 1)),
+        np.ptp(lower + places % 1 * (upper - lower), axis=1),
+        np.std(y, axis=1, where=is_row),
+    ]
+    return {
+        "tau": np.full(len(y), tau),
+        "n_rows": n_rows,
+        "beta": list(fit.beta),
+        "loss": check_loss(fit.residuals, tau).sum(axis=1) / n_rows,
+        "rank": fit.rank,
+        "spread": list(zip(*spread)),
+    }
+
+
 def _stacks(cells: pa.ListArray, n_rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Groups of similar size, padded to one height. Rows are sorted so that shuffle order has no effect."""
     heights = np.ceil(1.1 ** np.ceil(np.log(n_rows) / math.log(1.1) + 1e-9)).astype(int)
@@ -155,17 +178,21 @@ def _fit_large_groups(
     def refine(summary: pa.Table, model: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([_refined(model.to_pylist()[0], summary)], state_schema)
 
+    def by_model(df: DataFrame) -> GroupedData:
+        # Spark would judge these partitions by their few bytes, and put several long solves into one task.
+        return df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, *identity).groupBy(*identity)
+
     finished = []
     for _ in range(limits.max_scans):
         entries = map_chunks(rows, state, _summarize, "slot int, row binary, amount double", keys, ["tau"])
         # Grouping by the row's bytes also merges copies, so a much repeated row reaches the solver once.
-        summary = entries.groupBy(*identity, "slot", "row").agg(F.sum("amount").alias("amount"))
-        state = checkpoint(summary.groupBy(*identity).cogroup(state.groupBy(*identity)).applyInArrow(refine, state.schema))
+        summary = add_up(entries, [*identity, "row"])
+        state = settle(by_model(summary).cogroup(by_model(state)).applyInArrow(refine, state.schema), keys)
         finished.append(state.where("optimal").select(*keys, *T.StructType.fromDDL(FIT_SCHEMA).names))
         state = state.where("NOT optimal")
         unfinished = state.select(*identity).take(5)
         if not unfinished:
-            return reduce(DataFrame.unionByName, finished)
+            return reduce(DataFrame.union, finished).withColumn("spread", F.lit(None).cast(SPREAD_TYPE))
     examples = [row.asDict() for row in unfinished]
     raise ConvergenceError(f"no proven optimum after {limits.max_scans} scans for {examples}")
 
@@ -246,10 +273,9 @@ def _refined(model: Model, summary: pa.Table) -> Model:
 
 def _metric(gram: np.ndarray, n_rows: int) -> np.ndarray:
     """A whitening matrix for the rows, scaled so that their mean leverage is at most 1."""
-    matrix = unpack(gram)
-    lengths = np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1))
-    spreads, directions = np.linalg.eigh(matrix / np.outer(lengths, lengths))
-    return (directions / lengths[:, None] / np.sqrt(np.maximum(spreads, 1e-14) * len(matrix) / n_rows)).ravel()
+    scaled, lengths = unit_diagonal(unpack(gram) / n_rows)
+    spreads, directions = np.linalg.eigh(scaled)
+    return (directions / lengths[:, None] / np.sqrt(np.maximum(spreads, 1e-14) * len(scaled))).ravel()
 
 
 def _with_radius(model: Model, residuals: np.ndarray, leverage: np.ndarray, distinct_rows: np.ndarray) -> Model:

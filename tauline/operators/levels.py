@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tauline.functions import sql
-from tauline.plans.materialize import checkpoint
 from tauline.plans.ordering import first_per_group, number_rows, running_totals
 
 # The level that stands for all rare and missing values.
@@ -112,7 +111,6 @@ def _by_frequency(count: str) -> list[Column]:
 
 def _with_totals(counts: DataFrame) -> tuple[DataFrame, int]:
     """The counts with their column's ``total``, and the most levels that any column has."""
-    counts = checkpoint(counts)
     per_column = counts.groupBy("column_name").agg(F.sum("n_rows"), F.count("*")).collect()
     totals = ", ".join(f"{sql.text(column)}, {total}L" for column, total, _ in per_column)
     total = F.expr(f"map({totals})[column_name]" if per_column else "bigint(NULL)")

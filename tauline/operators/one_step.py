@@ -11,32 +11,47 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tauline.functions import matrices
-from tauline.operators.bandwidth import with_bandwidth
-from tauline.operators.exact_fit import fit_exact
-from tauline.operators.sampling import group_sizes
-from tauline.operators.sums import LABELS, score_sums, with_free_terms
-from tauline.plans.materialize import checkpoint
+from tauline.functions.matrices import inverse, unpack
+from tauline.operators.bandwidth import Rule, hall_sheather, residual_spread
+from tauline.operators.exact_fit import Limits, fit_exact
+from tauline.operators.sums import LABELS, named_sums, residuals_by_model, score_entries
+from tauline.plans.chunks import Model
+from tauline.plans.joins import join_null_safe
+from tauline.plans.materialize import cached, settle
+from tauline.plans.sizes import GroupSizes
+from tauline.plans.totals import finish_models
+
+STEP_SCHEMA = "beta array<double>, beta_start array<double>, n_rows bigint, density double, loss double"
 
 
 def fit_pilot(
     pilot: DataFrame,
     taus: Sequence[float],
     keys: Sequence[str] = (),
-    rule: str = "hall_sheather",
-    sizes: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
+    rule: Rule = hall_sheather,
+    limits: Limits = Limits(),
 ) -> DataFrame:
-    """Exact fits of each group's pilot, with ``n_pilot`` and the ``bandwidth`` that its residuals give.
+    """A model table of exact fits of each group's pilot, with ``n_pilot``, ``rank`` and the ``bandwidth`` by ``rule``.
 
-    The pilot is read several times, so it should be checkpointed.
+    The pilot may be read several times, so it should be checkpointed.
     """
-    sizes = group_sizes(pilot, keys) if sizes is None else sizes
-    largest = sizes.agg(F.max("n_rows")).collect()[0][0] or 0
-    fits = checkpoint(fit_exact(pilot, taus, keys, sizes).withColumnRenamed("n_rows", "n_pilot").drop("loss"))
-    return checkpoint(with_free_terms(with_bandwidth(pilot, fits, rule, keys, largest_group=largest)))
+    sizes = sizes or GroupSizes.count(pilot, keys)
+    fits, identity = fit_exact(pilot, taus, keys, sizes, limits), [*keys, "tau"]
+
+    def with_bandwidth(described: DataFrame) -> DataFrame:
+        models = rule(described).withColumnRenamed("n_rows", "n_pilot")
+        return settle(models.select(*identity, "beta", "bandwidth", "n_pilot", "rank"), keys)
+
+    if sizes.largest <= limits.whole_group_rows:
+        return with_bandwidth(fits.select("*", "spread.*").drop("spread"))
+    fits = settle(fits.select(*identity, "beta", "rank"), keys)
+    with cached(residuals_by_model(pilot, fits, keys)) as residuals:
+        return with_bandwidth(join_null_safe(fits, residual_spread(residuals, identity), identity))
 
 
 def one_step_update(
@@ -47,21 +62,25 @@ def one_step_update(
     zero_is_below: bool = False,
 ) -> DataFrame:
     """Correct each model over the rows of its group. See :func:`take_step` for the result."""
-    return take_step(score_sums(rows, models, keys, labels, zero_is_below))
+    return take_step(score_entries(rows, models, keys, labels, zero_is_below), models, keys, labels)
 
 
-def take_step(sums: DataFrame) -> DataFrame:
-    """Replace ``beta`` by its correction and keep the old one as ``beta_start``.
+def take_step(
+    entries: DataFrame, models: DataFrame, keys: Sequence[str] = (), labels: Sequence[str] = LABELS
+) -> DataFrame:
+    """Replace ``beta`` by its correction, given the models' ``sums.score_entries``.
 
-    Only the ``free`` terms move. The new ``beta`` is null if their ``gram`` is singular or the density is
-    not positive.
+    The old coefficients become ``beta_start``, and ``n_rows``, ``density`` and ``loss`` describe them. Only
+    ``free`` terms move. The new ``beta`` is null if their cross-products are singular or the density is zero.
     """
-    corrected = "IF(density > 0, zip_with(beta, _direction, (b, d) -> b + d / density), NULL)"
-    return (
-        sums.withColumn("_direction", matrices.solve("gram", "score", "free"))
-        .withColumns({"beta_start": F.col("beta"), "beta": F.expr(corrected)})
-        .drop("_direction")
-    )
+
+    def finish(model: Model, totals: np.ndarray) -> Model:
+        sums = named_sums(model, totals)
+        inverted = inverse(unpack(sums["gram"]), model.get("free")) if sums["density"] else None
+        beta = None if inverted is None else model["beta"] + inverted @ sums["score"] / sums["density"]
+        return sums | {"beta_start": model["beta"], "beta": beta}
+
+    return finish_models(entries, models, finish, STEP_SCHEMA, keys, labels)
 
 
 def repeat_update(
@@ -73,7 +92,6 @@ def repeat_update(
     """
     trace = []
     for step_no in range(n_steps + 1):
-        models = checkpoint(one_step_update(rows, models, keys, labels).drop("gram"))
-        step = [F.lit(step_no).alias("step_no"), F.col("beta_start").alias("beta")]
-        trace.append(models.select(*keys, *labels, *step, "free", "loss"))
-    return reduce(DataFrame.unionByName, trace)
+        models = one_step_update(rows, models, keys, labels)
+        trace.append(models.withColumns({"step_no": F.lit(step_no), "beta": F.col("beta_start")}))
+    return reduce(DataFrame.unionByName, trace).drop("beta_start")

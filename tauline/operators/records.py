@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tauline.functions import sql
+from tauline.functions.distributions import two_sided_p_value
 from tauline.operators.design import Design
-from tauline.operators.inference import p_value
 from tauline.operators.prepare import Formula
 from tauline.operators.statistics import STATISTICS_SCHEMA
 from tauline.plans.ordering import first_per_group
@@ -39,7 +39,8 @@ def model_records(models: DataFrame, design: Design, settings: Mapping[str, obje
     def tests(beta: str, variance: str, n_rows: str) -> Column:
         if variance not in models.columns:
             return F.lit(None).cast("array<double>")
-        return F.zip_with(beta, variance, lambda b, v: p_value(b, v, F.col(n_rows) - len(design.terms)))
+        p_value = two_sided_p_value("try_divide(b, sqrt(v))", f"{n_rows} - {len(design.terms)}")
+        return F.expr(f"zip_with({beta}, {variance}, (b, v) -> {p_value})")
 
     defaults = {
         "model_id": F.expr(f"shiftrightunsigned(xxhash64({now}, tau), 1)"),

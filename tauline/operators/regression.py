@@ -8,23 +8,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tauline.functions import matrices
+from tauline.operators.bandwidth import RULES
 from tauline.operators.design import Design, Preparation
-from tauline.operators.exact_fit import validate_taus
+from tauline.operators.exact_fit import fit_exact, validate_taus
 from tauline.operators.inference import with_covariance, with_sandwich_variance
 from tauline.operators.one_step import fit_pilot, one_step_update
 from tauline.operators.prepare import Formula
-from tauline.operators.sampling import (
-    DEFAULT_SEED,
-    group_sizes,
-    one_group,
-    pilot_size,
-    sample_bernoulli,
-    sample_fixed_size,
-)
-from tauline.operators.statistics import group_scales, standardize_within
+from tauline.operators.sampling import DEFAULT_SEED, pilot_size_sql, pilot_sizes, sample_bernoulli, sample_fixed_size
+from tauline.operators.statistics import group_scales, profile_columns, standardize_within
+from tauline.operators.sums import collinearity
 from tauline.plans.joins import join_null_safe
-from tauline.plans.materialize import checkpoint
+from tauline.plans.materialize import checkpoint, concurrently
+from tauline.plans.sizes import GroupSizes
 
 # A group is fitted only if it has this many rows and its bandwidth is at least this wide.
 MIN_GROUP_ROWS = 60
@@ -46,6 +41,16 @@ class Pilot:
     seed: int = DEFAULT_SEED
     bandwidth_rule: str = "hall_sheather"
 
+    def draw(self, complete: DataFrame, n_rows: int) -> tuple[DataFrame, GroupSizes]:
+        """The pilot of a table of ``n_rows`` rows, computed now, and its size."""
+        if not n_rows:
+            raise UnfittableError("no row has usable values in all model columns")
+        if self.fraction is None:
+            sizes = GroupSizes.one_group(complete.sparkSession, n_rows)
+            return checkpoint(sample_fixed_size(complete, sizes=sizes, seed=self.seed)), pilot_sizes(sizes)
+        drawn = checkpoint(sample_bernoulli(complete, self.fraction, self.seed))
+        return drawn, GroupSizes.count(drawn)
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -71,41 +76,29 @@ def start_fit(
     """Prepare the table, unless a saved ``preparation`` is given, then draw one pilot and fit it at all levels."""
     taus = validate_taus(taus)
     complete = formula.complete_rows(df)
-    n_rows = None if preparation is None else complete.count()
-    preparation = preparation or Preparation.fit(complete, formula)
-    n_rows = preparation.n_rows if n_rows is None else n_rows
-    if not n_rows:
-        raise UnfittableError("no row has usable values in all model columns")
+    if preparation is None:
+        statistics, counts = profile_columns(complete, formula.numeric_columns, formula.categories)
+        preparation, (drawn, sizes) = concurrently(
+            df.sparkSession,
+            lambda: Preparation.from_profile(formula, statistics, counts),
+            lambda: pilot.draw(complete, statistics.first().row_count),
+        )
+    else:
+        drawn, sizes = pilot.draw(complete, complete.count())
     if constant := [measure for measure, scale in preparation.design.scales.items() if not scale.std_dev]:
         raise UnfittableError(f"these measures are constant: {', '.join(constant)}")
-
-    if pilot.fraction is None:
-        sizes = one_group(df.sparkSession, n_rows)
-        drawn = checkpoint(preparation.design.matrix(sample_fixed_size(complete, sizes, seed=pilot.seed)))
-        pilot_sizes = sizes.select(pilot_size().alias("n_rows"))
-    else:
-        drawn = checkpoint(preparation.design.matrix(sample_bernoulli(complete, pilot.fraction, pilot.seed)))
-        pilot_sizes = group_sizes(drawn)
-    models = fit_pilot(drawn, taus, rule=pilot.bandwidth_rule, sizes=pilot_sizes)
-    return Fit(preparation, preparation.design.matrix(complete), drawn, models)
-
-
-def with_pilot_variance(fit: Fit) -> Fit:
-    """Add ``variance_pilot``, the sandwich variances of the pilot fit on its own rows."""
-    models = with_sandwich_variance(fit.pilot, fit.models).withColumnRenamed("variance", "variance_pilot")
-    return replace(fit, models=checkpoint(models))
+    rows, pilot_rows = map(preparation.design.matrix, (complete, drawn))
+    return Fit(preparation, rows, pilot_rows, fit_pilot(pilot_rows, taus, (), sizes, RULES[pilot.bandwidth_rule]))
 
 
 def corrected(fit: Fit) -> Fit:
     """Take the step over all rows, keeping ``beta_pilot``. Fails, naming the cause, if it cannot be taken."""
-    models = checkpoint(one_step_update(fit.rows, fit.models).withColumnRenamed("beta_start", "beta_pilot"))
-    outcomes = models.select("tau", F.isnull("beta").alias("failed")).collect()
-    if not outcomes or any(outcome.failed for outcome in outcomes):
-        shares = models.select(matrices.unexplained_shares("gram")).first()
-        if dependent := [name for name, share in zip(fit.design.names, shares[0] if shares else []) if not share]:
-            raise UnfittableError(f"these terms are constant or depend on earlier ones: {', '.join(dependent)}")
-        raise UnfittableError("the pilot is too small, or fits too exactly, to give a bandwidth at every level")
-    return replace(fit, models=models.drop("gram", "score"))
+    models = one_step_update(fit.rows, fit.models).withColumnRenamed("beta_start", "beta_pilot")
+    if (outcomes := models.select("beta").collect()) and all(outcome.beta for outcome in outcomes):
+        return replace(fit, models=models)
+    if dependent := [row.term for row in collinearity(fit.rows, fit.design.names).collect() if row.dependent]:
+        raise UnfittableError(f"these terms are constant or depend on earlier ones: {', '.join(dependent)}")
+    raise UnfittableError("the pilot is too small, or fits too exactly, to give a bandwidth at every level")
 
 
 def quantile_regression(
@@ -120,8 +113,17 @@ def quantile_regression(
     The table is scanned five times however many levels there are: for statistics and levels, twice for the
     pilot, for the correction, and for the density at the result. Only row hashes and sums are shuffled.
     """
-    fit = corrected(with_pilot_variance(start_fit(df, formula, taus, pilot, preparation)))
-    return replace(fit, models=checkpoint(with_covariance(fit.rows, fit.models).drop("gram", "score")))
+    fit = start_fit(df, formula, taus, pilot, preparation)
+    tested = with_sandwich_variance(fit.pilot, fit.models).withColumnRenamed("variance", "variance_pilot")
+    return replace(fit, models=with_covariance(fit.rows, corrected(replace(fit, models=tested)).models))
+
+
+def exact_regression(df: DataFrame, formula: Formula, taus: Sequence[float]) -> tuple[Preparation, DataFrame]:
+    """Prepare the table and find the models with the least loss on all of its complete rows."""
+    taus, complete = validate_taus(taus), formula.complete_rows(df)
+    preparation = Preparation.fit(complete, formula)
+    sizes = GroupSizes.one_group(df.sparkSession, preparation.n_rows)
+    return preparation, fit_exact(preparation.design.matrix(complete), taus, sizes=sizes)
 
 
 def regression_by_group(
@@ -136,19 +138,20 @@ def regression_by_group(
         raise ValueError("models per group take measures only")
     taus, complete = validate_taus(taus), formula.complete_rows(df, keys)
     design = Design.of(replace(formula, standardize=False))
-    groups = checkpoint(group_scales(complete, formula.measures, keys).withColumn("n_pilot", pilot_size()))
-    eligible = groups.where(F.col("n_rows") >= MIN_GROUP_ROWS)
+    groups = GroupSizes.of(group_scales(complete, formula.measures, keys))
+    eligible = groups.at_least(MIN_GROUP_ROWS)
 
     def matrix(part: DataFrame) -> DataFrame:
-        scaled = standardize_within(part, formula.measures, keys, eligible) if formula.standardize else part
+        scaled = standardize_within(part, formula.measures, keys, eligible.table) if formula.standardize else part
         return design.matrix(scaled, keys)
 
-    drawn = checkpoint(matrix(sample_fixed_size(complete, eligible, keys, seed)))
-    pilots = fit_pilot(drawn, taus, keys, sizes=eligible.select(*keys, F.col("n_pilot").alias("n_rows")))
+    drawn = checkpoint(matrix(sample_fixed_size(complete, keys, eligible, seed)))
+    pilots = fit_pilot(drawn, taus, keys, pilot_sizes(eligible))
     sound = pilots.where((F.col("rank") == len(design.terms)) & (F.col("bandwidth") >= MIN_BANDWIDTH))
     rows = matrix(complete)
-    updated = checkpoint(one_step_update(rows, sound, keys).where("beta IS NOT NULL").drop("gram"))
+    updated = one_step_update(rows, sound, keys).where("beta IS NOT NULL")
     fitted = with_covariance(rows, updated, keys).select(
         *keys, "tau", "beta", F.col("beta_start").alias("beta_pilot"), "bandwidth", "variance", "covariance", "loss"
     )
-    return join_null_safe(groups.withColumn("tau", F.explode(F.lit(taus))), fitted, [*keys, "tau"], "left")
+    wanted = groups.table.withColumns({"n_pilot": F.expr(pilot_size_sql()), "tau": F.explode(F.lit(taus))})
+    return join_null_safe(wanted, fitted, [*keys, "tau"], "left")

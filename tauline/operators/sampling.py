@@ -6,15 +6,16 @@ draws the same rows however the table is ordered or divided, and again when a lo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tauline.functions import sql
 from tauline.plans.joins import lookup
-from tauline.plans.materialize import checkpoint, literal_table
 from tauline.plans.ordering import number_rows
+from tauline.plans.sizes import GroupSizes
 
 DEFAULT_SEED = 1
 
@@ -51,44 +52,42 @@ def sample_bernoulli(
     return df.where(uniform(fingerprint(identity or df.columns, seed)) < fraction)
 
 
-def group_sizes(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The ``keys`` and ``n_rows`` of each group, counted now."""
-    if not keys:
-        return one_group(df.sparkSession, df.count())
-    return checkpoint(df.groupBy(*keys).agg(F.count("*").alias("n_rows")))
+def pilot_size(n_rows: int) -> int:
+    """The whole number nearest to ``sqrt(N) * ln(N)``, which is 655,000 at a billion rows."""
+    return math.floor(math.sqrt(n_rows) * math.log(max(n_rows, 1)) + 0.5)
 
 
-def one_group(spark: SparkSession, n_rows: int) -> DataFrame:
-    """The sizes of a table that is one group of a known size."""
-    return literal_table(spark, [(n_rows,)] if n_rows else [], "n_rows bigint")
+def pilot_size_sql(factor: int = 1) -> str:
+    """``factor`` times the :func:`pilot_size` of the column ``n_rows``, but no more than that column."""
+    return f"least({int(factor)} * floor(sqrt(n_rows) * ln(n_rows) + 0.5D), n_rows)"
 
 
-def pilot_size(n_rows: Column | str = "n_rows") -> Column:
-    """The whole number nearest to ``sqrt(N) * ln(N)``, which is 655,000 at a billion rows."""
-    return F.floor(F.sqrt(n_rows) * F.ln(n_rows) + 0.5)
+def pilot_sizes(sizes: GroupSizes, factor: int = 1) -> GroupSizes:
+    """The sizes of the samples that :func:`sample_fixed_size` draws from groups of the given sizes."""
+    bounds = (min(factor * pilot_size(n_rows), n_rows) for n_rows in (sizes.smallest, sizes.largest))
+    return GroupSizes(sizes.table.withColumn("n_rows", F.expr(pilot_size_sql(factor))), *bounds)
 
 
 def sample_fixed_size(
     df: DataFrame,
-    sizes: DataFrame | None = None,
     keys: Sequence[str] = (),
+    sizes: GroupSizes | None = None,
     seed: int = DEFAULT_SEED,
     row_key: Sequence[str] | None = None,
+    factor: int = 1,
 ) -> DataFrame:
-    """Draw an exact number of rows from each group, every row being equally likely.
+    """Draw exactly ``factor`` times :func:`pilot_size` rows, or all, of each group. Every row is equally likely.
 
-    ``sizes`` gives each group's ``n_rows`` and, optionally, the ``n_pilot`` to draw; by default that is
-    :func:`pilot_size`. The result has an extra column ``draw``: the rows with the lowest draws are again a
-    random sample. With a unique ``row_key`` the table is read once. Without one, copies of a row are first
-    counted by their hash, and the rows are fetched in a second scan.
+    The result has an extra column ``draw``: the rows with the lowest draws are again a random sample. With a
+    unique ``row_key`` the table is read once. Without one, copies of a row are first counted by their hash,
+    and the chosen rows are fetched in a second scan.
     """
-    sizes = group_sizes(df, keys) if sizes is None else sizes
-    if "n_pilot" not in sizes.columns:
-        sizes = sizes.withColumn("n_pilot", pilot_size())
+    sizes = sizes or GroupSizes.count(df, keys)
     # Eight standard deviations of spare candidates make a shortfall less likely than 1e-14.
-    expected = F.expr("n_pilot + 8 * sqrt(n_pilot) + 32")
-    plan = sizes.select(*keys, F.col("n_pilot").alias("_wanted"), (expected / F.col("n_rows")).alias("_rate"))
-    most = int(2 * (sizes.agg(F.max(expected)).collect()[0][0] or 0))
+    wanted = pilot_size_sql(factor)
+    rate = f"({wanted} + 8 * sqrt({wanted}) + 32) / n_rows"
+    plan = sizes.table.selectExpr(*sql.names(keys), f"{wanted} AS _wanted", f"{rate} AS _rate")
+    most = 2 * pilot_sizes(sizes, factor).largest + 200
 
     def lowest_draws(candidates: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
         numbered = number_rows(candidates, ["draw", *tie_breakers], keys, largest_group=most)

@@ -163,14 +163,14 @@ def calibration(residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def residual_density(df: DataFrame, models: ModelSet) -> DataFrame:
     """Per model, the Gaussian ``kernel_sum`` of its residuals and their ``density`` at zero."""
     kernels = [
-        F.sum(normal_density(F.col(f"residual_{n}") / model.bandwidth)).alias(f"sum_{n}")
+        f"sum({normal_density(f'residual_{n} / {sql.number(model.bandwidth)}')}) AS sum_{n}"
         for n, model in enumerate(models.models)
     ]
     cells = ", ".join(
         f"{sql.number(model.tau)}, {sql.number(model.bandwidth)}, n_rows, coalesce(sum_{n}, 0D)"
         for n, model in enumerate(models.models)
     )
-    sums = models.residual_columns(df).agg(F.count("*").alias("n_rows"), *kernels)
+    sums = models.residual_columns(df).selectExpr("count(*) AS n_rows", *kernels)
     by_model = sums.selectExpr(f"stack({len(kernels)}, {cells}) AS (tau, bandwidth, n_rows, kernel_sum)")
     return by_model.withColumn("density", F.expr("try_divide(kernel_sum, n_rows * bandwidth)"))
 

@@ -26,9 +26,9 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name``, ``level_name`` and ``n_rows`` for each level that occurs. Null is a level."""
+    """``column_name``, ``level_name`` and ``n_rows`` for each level that occurs, computed now. Null is a level."""
     counts = stack_levels(df, columns).groupBy("slot", "level_name").agg(F.count("*").alias("n_rows"))
-    return counts.select(column_name(columns), "level_name", "n_rows")
+    return checkpoint(counts.select(column_name(columns), "level_name", "n_rows"))
 
 
 def profile_columns(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> tuple[DataFrame, DataFrame]:

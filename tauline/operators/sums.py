@@ -1,43 +1,34 @@
 """The sums over all rows from which updates and standard errors follow.
 
-Each task reduces its chunks to *entries*, pairs of a ``slot`` and an ``amount``. Spark adds the entries up
-by slot, so merging is spread over tasks however many partitions there are, and entries from different
-days or stream batches can be added in the same way.
+A model table has the ``keys`` of each model's group, ``tau``, the coefficients ``beta`` and a ``bandwidth``.
+``labels`` name the columns that tell a group's models apart. An optional array ``free`` lists the positions
+of the terms that a model estimates, so that models with different terms can share one design matrix.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tauline.functions import matrices, sql
-from tauline.functions.matrices import pack, triangle_size
+from tauline.functions import sql
+from tauline.functions.matrices import pack, triangle_size, unexplained_shares, unpack
 from tauline.functions.residuals import ZERO_RESIDUAL
-from tauline.operators.design import by_term, term_name
 from tauline.operators.interior_point import check_loss
 from tauline.plans.chunks import Model, as_matrix, map_chunks, rechunk
 from tauline.plans.materialize import literal_table
+from tauline.plans.totals import ENTRY_SCHEMA, add_up, finish_models, sum_entries
 
 LABELS = ("tau",)
-
-Totals = Callable[[np.ndarray, np.ndarray, list[Model]], Iterable[Sequence]]
-
-
-def model_table(spark: SparkSession, models: Iterable[tuple[float, Sequence[float], float]]) -> DataFrame:
-    """A model table from triples of ``tau``, ``beta`` and ``bandwidth``."""
-    return literal_table(spark, models, "tau double, beta array<double>, bandwidth double")
-
-
-def with_free_terms(models: DataFrame) -> DataFrame:
-    """Add ``free``, the positions of the terms that a model estimates, unless it is given. The default is all."""
-    if "free" in models.columns:
-        return models
-    return models.withColumn("free", F.expr("transform(beta, (unused, place) -> place)"))
+SUMS_SCHEMA = """
+    n_rows bigint, n_below bigint, kernel_sum double, density double, loss double, score array<double>,
+    gram array<double>
+"""
 
 
 def gram_matrix(df: DataFrame, width: int, column: str = "features") -> DataFrame:
@@ -49,14 +40,16 @@ def gram_matrix(df: DataFrame, width: int, column: str = "features") -> DataFram
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 + triangle_size(width))
         for chunk in rechunk(batches):
-            x = as_matrix(chunk[0])
+            lists = chunk[0].filter(pc.equal(pc.list_value_length(chunk[0]), width))
+            x = as_matrix(lists) if len(lists) else np.zeros((0, width))
             x = x[np.isfinite(x).all(axis=1)]
             totals += np.append(len(x), pack(x.T @ x))
         yield pa.record_batch({"slot": np.arange(len(totals), dtype=np.int32), "amount": totals})
 
-    lists = df.selectExpr(sql.name(column)).where(f"size({sql.name(column)}) = {width}")
-    merged = _gather(lists.mapInArrow(entries, "slot int, amount double"), df.sparkSession.range(0, 1, 1, 1), [])
-    return _cut(merged, ["n_rows"], {"gram": str(triangle_size(width))}).selectExpr("bigint(n_rows) n_rows", "gram")
+    zeros = df.sparkSession.range(0, 1 + triangle_size(width), 1, 1).selectExpr("int(id)", "0D")
+    added = add_up(df.selectExpr(sql.name(column)).mapInArrow(entries, ENTRY_SCHEMA).union(zeros))
+    totals = added.agg(F.expr("sort_array(collect_list(struct(slot, amount))).amount AS totals"))
+    return totals.selectExpr("bigint(totals[0]) AS n_rows", f"slice(totals, 2, {triangle_size(width)}) AS gram")
 
 
 def collinearity(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -64,18 +57,9 @@ def collinearity(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A term is ``dependent`` if next to nothing is left; it then takes no part in explaining later terms.
     """
-    shares = gram_matrix(rows, len(names)).select(matrices.unexplained_shares("gram").alias("unexplained"))
-    return by_term(shares, names, ["unexplained"]).selectExpr(
-        "term", "term_no", "unexplained", "unexplained = 0 AS dependent"
-    )
-
-
-def by_term_pair(models: DataFrame, names: Sequence[str], matrix: str) -> DataFrame:
-    """One row per model and ordered pair ``term_i``, ``term_j``, with that element of the packed ``matrix``."""
-    positions = F.col("free") if "free" in models.columns else F.sequence(F.lit(0), F.lit(len(names) - 1))
-    pairs = models.withColumn("i", F.explode(positions)).withColumn("j", F.explode(positions))
-    element = matrices.entry(F.col(matrix), F.col("i"), F.col("j"))
-    return pairs.withColumns({"term_i": term_name(names, "i"), "term_j": term_name(names, "j"), matrix: element})
+    shares = unexplained_shares(unpack(gram_matrix(rows, len(names)).first().gram))
+    report = zip(names, range(len(names)), shares, shares == 0)
+    return literal_table(rows.sparkSession, report, "term string, term_no int, unexplained double, dependent boolean")
 
 
 def score_sums(
@@ -91,7 +75,8 @@ def score_sums(
     ``n_below``, ``gram = sum(x x')``, ``score = sum(x (tau - [e < 0]))``, ``kernel_sum = sum(phi(e / h))``,
     the residuals' ``density`` at zero and the mean check ``loss``. ``zero_is_below`` makes the test ``e <= 0``.
     """
-    return sums_from_entries(score_entries(rows, models, keys, labels, zero_is_below), models, [*keys, *labels])
+    entries = score_entries(rows, models, keys, labels, zero_is_below)
+    return finish_models(entries, models, named_sums, SUMS_SCHEMA, keys, labels)
 
 
 def score_entries(
@@ -101,54 +86,34 @@ def score_entries(
     labels: Sequence[str] = LABELS,
     zero_is_below: bool = False,
 ) -> DataFrame:
-    """The added-up entries behind :func:`score_sums`, for jobs that store or stream them."""
+    """The entries behind :func:`score_sums`, for jobs that store or stream them. :func:`named_sums` reads them."""
 
-    def totals(x: np.ndarray, y: np.ndarray, group: list[Model]) -> Iterator[Sequence]:
+    def amounts(x: np.ndarray, y: np.ndarray, group: list[Model]) -> Iterator[np.ndarray]:
         gram = pack(x.T @ x)
         for model in group:
-            residuals = snapped_residuals(x, y, model)
+            residuals, tau, bandwidth = snapped_residuals(x, y, model), model["tau"], model["bandwidth"]
             below = residuals <= 0 if zero_is_below else residuals < 0
-            kernel_sum = np.exp(-0.5 * (residuals / model["bandwidth"]) ** 2).sum() if model["bandwidth"] else 0
-            loss_sum = check_loss(residuals, model["tau"]).sum()
-            yield [len(y), below.sum(), kernel_sum / math.sqrt(2 * math.pi), loss_sum], (model["tau"] - below) @ x, gram
-
-    return _entries(rows, models, totals, keys, labels)
-
-
-def sums_from_entries(entries: DataFrame, models: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The result of :func:`score_sums` from one entry per model and slot."""
-    arrays = {"score": "size(beta)", "gram": _TRIANGLE}
-    sums = _cut(_gather(entries, models, identity), ["n_rows", "n_below", "kernel_sum", "loss"], arrays)
-    return with_free_terms(sums).withColumns(
-        {
-            "n_rows": F.expr("bigint(n_rows)"),
-            "n_below": F.expr("bigint(n_below)"),
-            "loss": F.expr("try_divide(loss, n_rows)"),
-            "density": F.expr("try_divide(kernel_sum, n_rows * bandwidth)"),
-        }
-    )
+            kernel_sum = np.exp(-0.5 * (residuals / bandwidth) ** 2).sum() / math.sqrt(2 * math.pi) if bandwidth else 0
+            scalars = [len(y), below.sum(), kernel_sum, check_loss(residuals, tau).sum()]
+            yield np.concatenate([scalars, (tau - below) @ x, gram])
 
+    return sum_entries(rows, essentials(models, keys, labels), amounts, keys, labels)
 
-def sandwich_sums(
-    rows: DataFrame, models: DataFrame, keys: Sequence[str] = (), labels: Sequence[str] = LABELS
-) -> DataFrame:
-    """Add ``n_rows``, ``gram``, the Epanechnikov ``density`` at zero, and ``filling = sum(w x x')``.
-
-    The weight w is ``tau^2`` for a positive residual and ``(1 - tau)^2`` otherwise.
-    """
-
-    def totals(x: np.ndarray, y: np.ndarray, group: list[Model]) -> Iterator[Sequence]:
-        gram = pack(x.T @ x)
-        for model in group:
-            residuals, tau, bandwidth = snapped_residuals(x, y, model), model["tau"], model["bandwidth"]
-            kernel_sum = np.maximum(0.75 * (1 - (residuals / bandwidth) ** 2), 0).sum() if bandwidth else 0
-            above = x[residuals > 0]
-            yield [len(y), kernel_sum], gram, (1 - tau) ** 2 * gram + (2 * tau - 1) * pack(above.T @ above)
 
-    merged = _gather(_entries(rows, models, totals, keys, labels), models, [*keys, *labels])
-    sums = _cut(merged, ["n_rows", "density"], {"gram": _TRIANGLE, "filling": _TRIANGLE})
-    finished = {"n_rows": F.expr("bigint(n_rows)"), "density": F.expr("try_divide(density, n_rows * bandwidth)")}
-    return with_free_terms(sums).withColumns(finished)
+def named_sums(model: Model, totals: np.ndarray) -> Model:
+    """The columns of :func:`score_sums` from a model's added-up entries."""
+    n_terms = len(model["beta"] or ())
+    totals = totals if len(totals) else np.zeros(4 + n_terms + triangle_size(n_terms))
+    (n_rows, n_below, kernel_sum, loss_sum), score, gram = np.split(totals, [4, 4 + n_terms])
+    return {
+        "n_rows": int(n_rows),
+        "n_below": int(n_below),
+        "kernel_sum": kernel_sum,
+        "density": kernel_sum / (n_rows * model["bandwidth"]) if n_rows and model["bandwidth"] else None,
+        "loss": loss_sum / n_rows if n_rows else None,
+        "score": score,
+        "gram": gram,
+    }
 
 
 def residuals_by_model(
@@ -168,38 +133,6 @@ def snapped_residuals(x: np.ndarray, y: np.ndarray, model: Model) -> np.ndarray:
     return np.where(np.abs(residuals) < ZERO_RESIDUAL, 0.0, residuals)
 
 
-_TRIANGLE = "shiftright(size(beta) * (size(beta) + 1), 1)"
-
-
-def _entries(
-    rows: DataFrame, models: DataFrame, totals: Totals, keys: Sequence[str], labels: Sequence[str]
-) -> DataFrame:
-    def work(x: np.ndarray, y: np.ndarray, group: list[Model]):
-        for model, parts in zip(group, totals(x, y, group)):
-            amounts = np.concatenate(parts, dtype=np.float64)
-            yield model, {"slot": np.arange(len(amounts), dtype=np.int32), "amount": amounts}
-
-    needed = models.select(*dict.fromkeys([*keys, *labels, "tau", "beta", "bandwidth"]))
-    partial = map_chunks(rows, needed, work, "slot int, amount double", keys, labels)
-    return partial.groupBy(*keys, *labels, "slot").agg(F.sum("amount").alias("amount"))
-
-
-def _gather(entries: DataFrame, models: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Add ``_totals`` to each model: its amounts in slot order, of which there are about p^2 / 2."""
-    added = entries.groupBy(*identity, "slot").agg(F.expr("struct(slot, sum(amount) AS amount) AS _entry"))
-    carried = models.select(*identity, F.struct("*").alias("_model"))
-    both = added.drop("slot").unionByName(carried, allowMissingColumns=True)
-    gathered = both.groupBy(*identity).agg(
-        F.expr("any_value(_model, true) AS _model"), F.expr("sort_array(collect_list(_entry)).amount AS _totals")
-    )
-    return gathered.select("_model.*", "_totals")
-
-
-def _cut(merged: DataFrame, scalars: Sequence[str], arrays: dict[str, str]) -> DataFrame:
-    """Split ``_totals`` into named numbers, then named arrays of the given lengths. No entries mean zeros."""
-    columns = {name: F.expr(f"coalesce(get(_totals, {slot}), 0D)") for slot, name in enumerate(scalars)}
-    start = str(len(scalars) + 1)
-    for name, length in arrays.items():
-        columns[name] = F.expr(f"IF(size(_totals) > 0, slice(_totals, {start}, {length}), array_repeat(0D, {length}))")
-        start += f" + {length}"
-    return merged.withColumns(columns).drop("_totals")
+def essentials(models: DataFrame, keys: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """Those columns of a model table that a scan needs."""
+    return models.select(*dict.fromkeys([*keys, *labels, "tau", "beta", "bandwidth"]))

@@ -22,9 +22,8 @@ from tauline.plans.joins import SALT, salt_hot_keys
 
 CHUNK_BYTES = 16 * 2**20
 
-# Models travel with the tasks while they hold at most this many numbers, counting p^2 for each.
+# Models travel with the tasks while they hold at most this many numbers, counting 100 + p^2 for each.
 SHIPPED_CELLS = 2**21
-SHIPPED_MODELS = 20_000
 
 Model = dict[str, Any]
 Columns = Mapping[str, Any]
@@ -89,22 +88,22 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _models_by_group(models: DataFrame, keys: Sequence[str]) -> dict[tuple, list[Model]] | None:
     """The models of each group, or None if they are too many to send to every task."""
-    if keys:
-        widths = models.select(F.size("beta")).take(1)
-        limit = min(SHIPPED_MODELS, SHIPPED_CELLS // max(widths[0][0] if widths else 1, 1) ** 2)
-        found = models.take(limit + 1)
-        if len(found) > limit:
-            return None
-    else:
-        found = models.take(SHIPPED_MODELS + 1)
-        if len(found) > SHIPPED_MODELS:
-            raise ValueError(f"at most {SHIPPED_MODELS} models can share the same rows")
+    if not keys:
+        return {(): found} if (found := [model.asDict() for model in models.collect()]) else {}
+    ((n_cells,),) = models.selectExpr("sum(100 + pow(size(beta), 2))").collect()
+    if (n_cells or 0) > SHIPPED_CELLS:
+        return None
     groups = defaultdict(list)
-    for row in found:
-        groups[tuple(row[key] for key in keys)].append(row.asDict())
+    for model in models.toArrow().to_pylist():
+        groups[_group_of(model, keys)].append(model)
     return dict(groups)
 
 
+def _group_of(row: Mapping[str, Any], keys: Sequence[str]) -> tuple:
+    """A row's keys as a dictionary key. As in Spark, NaN equals NaN."""
+    return tuple(row[key] if row[key] == row[key] else "NaN" for key in keys)
+
+
 def _interleave(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows and models in one table, sorted so that a group's models come just before its rows."""
     salted_rows, salted_models = salt_hot_keys(rows, models.select(*keys, F.struct("*").alias("_model")), keys)
@@ -120,7 +119,7 @@ def _separate_models(
     for chunk in chunks:
         known = dict(list(known.items())[-1:])
         for model in chunk["_model"].drop_null().to_pylist():
-            group = known.setdefault(tuple(model[key] for key in keys), {})
+            group = known.setdefault(_group_of(model, keys), {})
             group[tuple(model[label] for label in labels)] = model
         rows = chunk.drop_columns("_model").filter(chunk["_model"].is_null())
         yield rows, {group: list(models.values()) for group, models in known.items()}
@@ -135,9 +134,9 @@ def _split_by_group(chunk: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tupl
         return
     numbered = chunk.select(keys).append_column("_row", pa.array(np.arange(len(chunk))))
     groups = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
-    for group, members in zip(zip(*(groups[key].to_pylist() for key in keys)), groups["_row_list"]):
+    for group, members in zip(groups.select(keys).to_pylist(), groups["_row_list"]):
         positions = members.values.to_numpy()
-        yield group, x[positions], y[positions]
+        yield _group_of(group, keys), x[positions], y[positions]
 
 
 def _as_batch(results: list[tuple[Model, Columns]], identity: Sequence[str], schema: pa.Schema) -> pa.RecordBatch:

@@ -41,6 +41,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def settle(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Compute a table that has a few rows per group. Without ``keys`` that is a few in all, which become literals."""
+    return checkpoint(models) if keys else models.sparkSession.createDataFrame(models.toArrow(), models.schema)
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder as Parquet. This is the better choice for whole tables.
 
@@ -72,9 +77,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large input is never shuffled."""
+    """Give every core a share of a scan that has far too few splits. A large input is returned as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | T.StructType) -> DataFrame:

@@ -17,7 +17,6 @@ from tauline.operators.inference import with_sandwich_variance, with_t_tests
 from tauline.operators.prepare import Formula, project_columns
 from tauline.operators.records import coefficient_table, model_records
 from tauline.operators.regression import Pilot
-from tauline.operators.sampling import one_group
 from tauline.plans.joins import lookup
 from tauline.plans.materialize import staged
 from tauline.queries.ingest import csv_scan_typed
@@ -85,9 +84,7 @@ def fit_each_file(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def global_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price model fitted exactly on all complete listings: the yardstick for the cheaper estimators."""
-    complete = complete_listings(spark, data_dir)
-    preparation = Preparation.fit(complete, PRICE_MODEL)
-    fits = fit_exact(preparation.design.matrix(complete), OUTER_TAUS, sizes=one_group(spark, preparation.n_rows))
+    preparation, fits = regression.exact_regression(table(spark, data_dir, "listings"), PRICE_MODEL, OUTER_TAUS)
     return by_term(fits, preparation.design.names, ["beta"]).select("tau", "term", "beta", "loss", "n_rows")
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tauline.functions import matrices
 from tauline.jobs import daily_update
 from tauline.operators import bandwidth, blocks, inference, one_step, scoring, sums
-from tauline.operators.design import by_term
-from tauline.plans.materialize import checkpoint
+from tauline.operators.design import by_term, by_term_pair
 from tauline.queries.categories import EMBEDDING_WIDTH
 from tauline.queries.tables import complete_feed, complete_listings, output_folder, price_models, table
 
@@ -25,7 +24,7 @@ ZERO_SCORE = 1e-6
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum over the listings of each product of two terms of the median model."""
     rows, _, names = _inputs(spark, data_dir, MEDIAN)
-    pairs = sums.by_term_pair(sums.gram_matrix(rows, len(names)), names, "gram")
+    pairs = by_term_pair(sums.gram_matrix(rows, len(names)), names, "gram")
     return pairs.selectExpr("term_i", "term_j", "gram AS total")
 
 
@@ -33,7 +32,7 @@ def gram_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower triangle of the cross-product matrix of the usable embeddings."""
     gram = sums.gram_matrix(table(spark, data_dir, "embeddings"), EMBEDDING_WIDTH, "embedding")
     pairs = gram.selectExpr("*", f"explode(sequence(0, {EMBEDDING_WIDTH - 1})) AS i")
-    total = matrices.entry(F.col("gram"), F.col("i"), F.col("j")).alias("total")
+    total = matrices.entry("gram", "i", "j").alias("total")
     return pairs.selectExpr("*", "explode(sequence(0, i)) AS j").select("i", "j", total, "n_rows")
 
 
@@ -92,7 +91,7 @@ def multi_step_update(spark: SparkSession, data_dir: str, n_steps: int = 5) -> D
 def coefficient_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covariance of each pair of updated median coefficients, also on the asymptotic scale."""
     models, names = _updated_with_covariance(spark, data_dir, MEDIAN)
-    pairs = sums.by_term_pair(models, names, "covariance")
+    pairs = by_term_pair(models, names, "covariance")
     return pairs.selectExpr("term_i", "term_j", "covariance", "n_rows * covariance AS asymptotic_covariance")
 
 
@@ -138,4 +137,4 @@ def _updated_with_covariance(
     spark: SparkSession, data_dir: str, taus: Sequence[float] | None = None
 ) -> tuple[DataFrame, list[str]]:
     rows, models, names = _inputs(spark, data_dir, taus)
-    return inference.with_covariance(rows, checkpoint(one_step.one_step_update(rows, models))), names
+    return inference.with_covariance(rows, one_step.one_step_update(rows, models)), names

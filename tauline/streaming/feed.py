@@ -16,7 +16,7 @@ from tauline.operators.one_step import take_step
 from tauline.operators.prepare import Formula, is_complete
 from tauline.operators.scoring import ModelSet, band_names, calibration, quantile_bands
 from tauline.operators.statistics import describe_columns
-from tauline.operators.sums import LABELS, score_entries, sums_from_entries
+from tauline.operators.sums import score_entries
 from tauline.streaming.runs import appending, first_deliveries, replacing
 
 KEY = "feed_id"
@@ -57,7 +57,7 @@ def one_step_stream(feed: DataFrame, models: ModelSet, output: str) -> DataStrea
     rows = models.design.matrix(first_deliveries(models.formula.complete_rows(feed, [KEY]), KEY))
 
     def coefficients(entries: DataFrame) -> DataFrame:
-        stepped = take_step(sums_from_entries(entries, models.table(entries.sparkSession), LABELS))
+        stepped = take_step(entries, models.table(entries.sparkSession))
         return by_term(stepped, models.design.names, ["beta"]).select("tau", "term", "beta", "density", "n_rows")
 
     return replacing(score_entries(rows, models.table(feed.sparkSession)), output, "coefficients", coefficients)
