@@ -29,8 +29,10 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
-def number(value: float) -> str:
+def number(value: float | None) -> str:
     """A double literal that keeps every digit."""
+    if value is None:
+        return "double(NULL)"
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
@@ -50,6 +52,12 @@ def records(rows: Iterable[Mapping], fields: str) -> str:
     return f"from_json({text(json.dumps(list(rows)))}, {text(f'array<struct<{fields}>>')})"
 
 
+def as_rows(rows: Iterable[Iterable[str]], columns: str) -> str:
+    """A generator that turns lists of expressions, aggregates included, into one row each."""
+    listed = [", ".join(row) for row in rows]
+    return f"stack({len(listed)}, {', '.join(listed)}) AS ({columns})"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     return " AND ".join(conditions) or "true"
 

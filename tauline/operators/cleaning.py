@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tauline.functions import csv_fields, sql, text
-from tauline.operators.statistics import column_name
+from tauline.operators.statistics import column_name, stack
 from tauline.sources.lines import quoted_field, unquoted_field, well_formed
 
 Rule = Callable[[Column | str], Column]
@@ -75,12 +75,10 @@ def cleaning_audit(lines: DataFrame, export: ExportFormat, numeric: Collection[s
 
     A value is lost if it ends up empty or, in a ``numeric`` column, as text that is not a number.
     """
-    all_columns = sql.array(sql.names(export.columns), "string")
-    is_numeric = sql.array((str(column in numeric) for column in export.columns), "boolean")
-    quoted = _quoted_columns(lines, export, []).withColumn("_quoted", F.expr(all_columns))
-    stacked = _clean_text(quoted, export, ["_quoted"]).selectExpr("_quoted", f"posexplode({all_columns}) AS (slot, clean)")
-    pairs = stacked.selectExpr("slot", "clean", f"{csv_fields.unquoted('get(_quoted, slot)')} AS raw")
-    every_column = lines.sparkSession.range(0, len(export.columns), 1, 1).selectExpr("int(id) AS slot")
+    names, is_numeric = sql.names(export.columns), sql.array((str(c in numeric) for c in export.columns), "boolean")
+    quoted = _quoted_columns(lines, export, []).selectExpr("*", *(f"{n} AS _quoted_{i}" for i, n in enumerate(names)))
+    before = quoted.columns[len(names) :]
+    stacked = stack(_clean_text(quoted, export, before), {"clean": names, "raw": before}, padded=True)
     is_lost = f"clean = '' OR ({is_numeric}[slot] AND {csv_fields.decimal_number('clean')} IS NULL)"
     counts = {
         "n_rows": "count(raw)",
@@ -88,7 +86,7 @@ def cleaning_audit(lines: DataFrame, export: ExportFormat, numeric: Collection[s
         "n_changed": "count_if(raw != clean)",
         "n_lost": f"count_if(raw != '' AND ({is_lost}))",
     }
-    grouped = pairs.unionByName(every_column, allowMissingColumns=True).groupBy("slot")
+    grouped = stacked.withColumn("raw", F.expr(csv_fields.unquoted("raw"))).groupBy("slot")
     return grouped.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items())).select(
         column_name(export.columns), *counts
     )

@@ -84,10 +84,10 @@ def fit_exact(
     if sizes.largest <= limits.whole_group_rows:
         return _fit_small_groups(rows, taus, keys)
     large = sizes.at_least(limits.whole_group_rows + 1).table.select(*keys, "n_rows")
+    fits = _fit_large_groups(rows, taus, keys, large, limits)
     if sizes.smallest > limits.whole_group_rows:
-        return _fit_large_groups(rows, taus, keys, large, limits)
-    small_fits = _fit_small_groups(lookup(rows, large, keys, "anti"), taus, keys)
-    return small_fits.unionByName(_fit_large_groups(lookup(rows, large, keys, "semi"), taus, keys, large, limits))
+        return fits
+    return fits.unionByName(_fit_small_groups(lookup(rows, large, keys, "anti", computed=True), taus, keys))
 
 
 def _fit_small_groups(rows: DataFrame, taus: Sequence[float], keys: Sequence[str]) -> DataFrame:
@@ -184,7 +184,8 @@ def _fit_large_groups(
 
     finished = []
     for _ in range(limits.max_scans):
-        entries = map_chunks(rows, state, _summarize, "slot int, row binary, amount double", keys, ["tau"])
+        open_rows = lookup(rows, state.select(*keys), keys, "semi", computed=True) if keys else rows
+        entries = map_chunks(open_rows, state, _summarize, "slot int, row binary, amount double", keys, ["tau"])
         # Grouping by the row's bytes also merges copies, so a much repeated row reaches the solver once.
         summary = add_up(entries, [*identity, "row"])
         state = settle(by_model(summary).cogroup(by_model(state)).applyInArrow(refine, state.schema), keys)

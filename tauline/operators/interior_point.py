@@ -145,8 +145,9 @@ def _take_newton_step(basis, tau, target, beta, over, under, weight, slack) -> N
 
 def _weighted_gram(basis: np.ndarray, weights: np.ndarray) -> np.ndarray:
     block = max(CACHED_CELLS // basis.shape[1], 256)
-    parts = (slice(first, first + block) for first in range(0, basis.shape[2], block))
-    return sum((basis[:, :, part] * weights[:, None, part]) @ basis[:, :, part].mT for part in parts)
+    roots = np.sqrt(weights)[:, None, :]
+    parts = (basis[:, :, at : at + block] * roots[:, :, at : at + block] for at in range(0, basis.shape[2], block))
+    return sum(part @ part.mT for part in parts)
 
 
 def _step_length(*relative_changes: np.ndarray) -> np.ndarray:

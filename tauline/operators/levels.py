@@ -37,8 +37,8 @@ def top_k_levels(counts: DataFrame, k: int) -> DataFrame:
 def select_top_levels(counts: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """For each column and ``keep_top`` threshold, the levels that would be kept and how much would be lumped."""
     ranked, _ = _rank(counts)
-    choices = ", ".join(f"{sql.number(share)}, {_is_kept(sql.exact_number(share))}" for share in thresholds)
-    judged = ranked.selectExpr("*", f"stack({len(thresholds)}, {choices}) AS (keep_top, kept)")
+    choices = [[sql.number(share), _is_kept(sql.exact_number(share))] for share in thresholds]
+    judged = ranked.selectExpr("*", sql.as_rows(choices, "keep_top, kept"))
     return judged.groupBy("column_name", "keep_top").agg(
         F.expr("sort_array(collect_list(IF(kept, struct(place, level_name), NULL))).level_name AS kept_levels"),
         F.expr("count_if(NOT kept AND level_name IS NOT NULL) AS n_dropped"),

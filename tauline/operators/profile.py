@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tauline.functions import sql
 from tauline.functions.text import format_bytes
 from tauline.operators.sampling import DEFAULT_SEED, copies_drawn, fingerprint
-from tauline.operators.statistics import column_name, stack_levels, statistics_of
+from tauline.operators.statistics import column_name, stack, stack_levels, statistics_of
 from tauline.plans.quantiles import discrete_quantiles
 
 # Population skewness and kurtosis of ``value``. The kurtosis is not the excess: a normal sample has 3.
@@ -25,21 +25,16 @@ def missing_value_attrition(df: DataFrame, columns: Sequence[str], positive: Seq
     flags = [f"NOT {sql.is_usable(df.schema[c], c in positive)} AS bad_{n}" for n, c in enumerate(columns)]
     slots = range(len(columns))
     flagged = df.selectExpr(*flags).selectExpr("*", " + ".join(f"int(bad_{n})" for n in slots) + " AS n_bad")
-    cells = ", ".join(
-        f"{sql.text(column)}, count_if(bad_{n}), count_if(bad_{n} AND n_bad = 1)" for n, column in enumerate(columns)
-    )
+    rows = [[sql.text(columns[n]), f"count_if(bad_{n})", f"count_if(bad_{n} AND n_bad = 1)"] for n in slots]
     return flagged.selectExpr(
-        f"stack({len(columns)}, {cells}) AS (column_name, n_unusable, n_only)",
-        "count(*) AS n_rows",
-        "count_if(n_bad = 0) AS n_complete",
+        sql.as_rows(rows, "column_name, n_unusable, n_only"), "count(*) AS n_rows", "count_if(n_bad = 0) AS n_complete"
     )
 
 
 def skewness_kurtosis(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The shape of each column's finite values on the ``raw`` scale, and of the positive ones on the ``log`` scale."""
     finite = [sql.finite_or_null(column) for column in columns]
-    values = _stack_values(df, finite + [f"ln({value})" for value in finite])
-    shapes = _with_every_slot(values, 2 * len(columns)).groupBy("slot")
+    shapes = stack(df, {"value": finite + [f"ln({value})" for value in finite]}, padded=True).groupBy("slot")
     return shapes.agg(F.count("value").alias("n_values"), *map(F.expr, _SHAPE)).select(
         column_name([*columns, *columns]),
         F.expr(f"IF(slot < {len(columns)}, 'raw', 'log') AS scale"),
@@ -56,21 +51,21 @@ def histograms(df: DataFrame, n_bins: Mapping[str, int | None]) -> DataFrame:
     bins. Two scans serve all columns.
     """
     columns = list(n_bins)
-    values = _stack_values(df, [sql.finite_or_null(column) for column in columns]).where("value IS NOT NULL")
+    values = stack(df, {"value": [sql.finite_or_null(column) for column in columns]}).where("value IS NOT NULL")
     summary = ["count(*) AS n", "min(value) AS lo", "max(value) - min(value) AS span", *_SHAPE]
     found = {row.slot: row.asDict() for row in values.groupBy("slot").agg(*map(F.expr, summary)).collect()}
     for slot, facts in found.items():
         facts["k"] = n_bins[columns[slot]] or (facts["n"] - 1).bit_length() + 1
 
     def of_slot(fact: str) -> str:
-        known = [found.get(slot, {}).get(fact) for slot in range(len(columns))]
-        return sql.array(("double(NULL)" if value is None else sql.number(value) for value in known), "double") + "[slot]"
+        return f"array({', '.join(sql.number(found.get(slot, {}).get(fact)) for slot in range(len(columns)))})[slot]"
 
     k, lo, span = of_slot("k"), of_slot("lo"), of_slot("span")
-    bin_no = f"int(least(greatest(ceil(try_divide({k} * (value - {lo}), {span})), 1), {k}))"
-    every_bin = _slots(df, len(columns)).selectExpr("slot", f"explode(sequence(1, int({k})))", "0L")
-    counts = values.selectExpr("slot", f"{bin_no} AS bin_no", "1L AS n_rows").union(every_bin)
-    return counts.groupBy("slot", "bin_no").agg(F.sum("n_rows").alias("n_rows")).select(
+    bin_no = F.expr(f"int(least(greatest(ceil(try_divide({k} * (value - {lo}), {span})), 1), {k})) AS bin_no")
+    slots = df.sparkSession.range(0, len(columns), 1, 1).toDF("slot")
+    every_bin = slots.selectExpr("slot", f"explode(sequence(1, int({k})))", "0L")
+    counts = values.groupBy("slot", bin_no).count().union(every_bin).groupBy("slot", "bin_no")
+    return counts.agg(F.sum("count").alias("n_rows")).select(
         column_name(columns),
         "bin_no",
         F.expr(f"{lo} + (bin_no - 1) * {span} / {k} AS lower_edge"),
@@ -82,26 +77,29 @@ def histograms(df: DataFrame, n_bins: Mapping[str, int | None]) -> DataFrame:
 
 def table_footprint(df: DataFrame, percents: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """The rows and logical bytes of nested repeatable samples of the table, from one scan."""
-    sized = df.select(fingerprint(df.columns, seed).alias("hash"), F.expr(sql.row_bytes(df.schema)).alias("size"))
-    distinct = sized.groupBy("hash", "size").count().withColumn("sample_pct", F.explode(F.lit(list(percents))))
-    taken = distinct.select("sample_pct", "size", copies_drawn(F.col("count"), "hash", F.col("sample_pct") / 100).alias("n"))
-    every_percent = _slots(df, 1).select(F.explode(F.lit(list(percents))), F.lit(0), F.lit(0))
-    totals = taken.union(every_percent).groupBy("sample_pct").agg(F.expr("sum(n) n_rows"), F.expr("sum(n * size) n_bytes"))
+    sized = df.selectExpr(f"{fingerprint(df.columns, seed)} AS hash", f"{sql.row_bytes(df.schema)} AS size")
+    taken = {percent: copies_drawn("count", "hash", f"{percent} / 100") for percent in percents}
+    rows = [[str(percent), f"zeroifnull(sum({n}))", f"zeroifnull(sum({n} * size))"] for percent, n in taken.items()]
+    totals = sized.groupBy("hash", "size").count().selectExpr(sql.as_rows(rows, "sample_pct, n_rows, n_bytes"))
     return totals.withColumn("size_text", format_bytes(F.col("n_bytes")))
 
 
 def statistics_drift(df: DataFrame, saved: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How far each column has moved from its saved statistics, in units of the saved deviation."""
-    cells = []
-    for row in statistics_of(saved, columns):
-        value, mean, std_dev = sql.name(row.column_name), sql.number(row.mean), sql.number(row.std_dev or 0)
-        cells.append(
-            f"{sql.text(row.column_name)}, {row.row_count}L, count(*), try_divide(avg({value}) - {mean}, {std_dev}), "
-            f"try_divide(stddev_samp({value}), {std_dev}), "
-            f"count_if({value} < {sql.number(row.min_value)} OR {value} > {sql.number(row.max_value)})"
-        )
+
+    def compared(old: Row) -> list[str]:
+        value, unit = sql.name(old.column_name), sql.number(old.std_dev)
+        return [
+            sql.text(old.column_name),
+            f"{old.row_count}L",
+            "count(*)",
+            f"try_divide(avg({value}) - {sql.number(old.mean)}, {unit})",
+            f"try_divide(stddev_samp({value}), {unit})",
+            f"count_if({value} < {sql.number(old.min_value)} OR {value} > {sql.number(old.max_value)})",
+        ]
+
     names = "column_name, saved_count, current_count, mean_shift, spread_ratio, n_outside"
-    return df.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS ({names})")
+    return df.selectExpr(sql.as_rows(map(compared, statistics_of(saved, columns)), names))
 
 
 def quantiles_by_level(df: DataFrame, value: str, categories: Sequence[str], taus: Sequence[float]) -> DataFrame:
@@ -115,10 +113,12 @@ def approx_level_cardinality(df: DataFrame, columns: Sequence[str], precision: i
 
     Values are hashed first because the sketch would skip the empty string.
     """
-    levels = _with_every_slot(stack_levels(df, columns), len(columns))
-    sketch = f"hll_sketch_agg(IF(level_name IS NULL, NULL, xxhash64(level_name)), {precision})"
-    counts = ["count(level_name) AS n_values", f"least(hll_sketch_estimate({sketch}), count(level_name)) AS n_levels"]
-    return levels.groupBy("slot").agg(*map(F.expr, counts)).select(column_name(columns), "n_values", "n_levels")
+    rows = []
+    for column in columns:
+        level = sql.level_text(df.schema[column])
+        sketch = f"hll_sketch_agg(IF({level} IS NULL, NULL, xxhash64({level})), {precision})"
+        rows.append([sql.text(column), f"count({level})", f"least(hll_sketch_estimate({sketch}), count({level}))"])
+    return df.selectExpr(sql.as_rows(rows, "column_name, n_values, n_levels"))
 
 
 def approx_frequent_levels(df: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
@@ -127,21 +127,9 @@ def approx_frequent_levels(df: DataFrame, columns: Sequence[str], min_share: flo
     Each task keeps one fixed-size frequent-items sketch per column, so a long tail is never shuffled.
     ``n_rows`` is off by less than a fifth of ``min_share`` of all rows.
     """
-    sketch = F.expr(f"approx_top_k(level_name, {int(2 / min_share)}, {int(20 / min_share)}) AS top")
-    found = stack_levels(df, columns).groupBy("slot").agg(F.count("*").alias("total"), sketch)
+    sizes = f"{int(2 / min_share)}, {int(20 / min_share)}"
+    sketches = ", ".join(f"approx_top_k({sql.level_text(df.schema[column])}, {sizes})" for column in columns)
+    found = df.selectExpr("count(*) AS total", f"posexplode(array({sketches})) AS (slot, top)")
     items = found.selectExpr("slot", "total", "inline(top) AS (level_name, n_rows)")
     frequent = items.where(f"level_name IS NOT NULL AND n_rows >= {sql.number(0.75 * min_share)} * total")
     return frequent.select(column_name(columns), "level_name", "n_rows")
-
-
-def _stack_values(df: DataFrame, values: Sequence[str]) -> DataFrame:
-    return df.selectExpr(f"posexplode({sql.array(values, 'double')}) AS (slot, value)")
-
-
-def _slots(df: DataFrame, n_slots: int) -> DataFrame:
-    return df.sparkSession.range(0, n_slots, 1, 1).selectExpr("int(id) AS slot")
-
-
-def _with_every_slot(stacked: DataFrame, n_slots: int) -> DataFrame:
-    """Add a null value for each slot, so that every column is reported even for an empty table."""
-    return stacked.unionByName(_slots(stacked, n_slots), allowMissingColumns=True)

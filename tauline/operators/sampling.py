@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tauline.functions import sql
@@ -20,24 +20,24 @@ from tauline.plans.sizes import GroupSizes
 DEFAULT_SEED = 1
 
 
-def fingerprint(columns: Sequence[str], seed: int) -> Column:
-    """A seeded 64-bit hash of the columns. Spark's hash skips nulls, so their places are hashed as well."""
+def fingerprint(columns: Sequence[str], seed: int) -> str:
+    """SQL for a seeded 64-bit hash of the columns. Spark's hash skips nulls, so their places are hashed as well."""
     parts = ", ".join(f"{name}, isnull({name})" for name in sql.names(columns))
-    return F.expr(f"xxhash64({int(seed)}L, {parts})")
+    return f"xxhash64({int(seed)}L, {parts})"
 
 
-def uniform(hashed: Column | str) -> Column:
-    """A number in [0, 1) from a 64-bit hash."""
-    return F.shiftrightunsigned(hashed, 11) / float(2**53)
+def uniform(hashed: str) -> str:
+    """SQL for a number in [0, 1) from a 64-bit hash."""
+    return f"(shiftrightunsigned({hashed}, 11) / {2**53}D)"
 
 
-def copies_drawn(copies: Column, hashed: Column | str, rate: Column | float) -> Column:
-    """How many of a row's identical ``copies`` a sample at ``rate`` takes.
+def copies_drawn(copies: str, hashed: str, rate: str) -> str:
+    """SQL for how many of a row's identical ``copies`` a sample at ``rate`` takes.
 
     Copy j, from 0, draws ``(j + u) / copies``. Every copy is thus taken with the right probability, and a
     row that fills a third of the table fills a third of the sample rather than all or none of it.
     """
-    return F.least(F.ceil(copies * rate - uniform(hashed)), copies)
+    return f"least(ceil({copies} * ({rate}) - {uniform(hashed)}), {copies})"
 
 
 def sample_bernoulli(
@@ -49,7 +49,7 @@ def sample_bernoulli(
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"a sampling fraction must lie between 0 and 1, not {fraction}")
-    return df.where(uniform(fingerprint(identity or df.columns, seed)) < fraction)
+    return df.where(f"{uniform(fingerprint(identity or df.columns, seed))} < {sql.number(fraction)}")
 
 
 def pilot_size(n_rows: int) -> int:
@@ -94,17 +94,18 @@ def sample_fixed_size(
         return numbered.where("row_no <= _wanted")
 
     if row_key:
-        drawn = lookup(df, plan, keys).withColumn("draw", uniform(fingerprint(row_key, seed)))
+        drawn = lookup(df, plan, keys, computed=True).withColumn("draw", F.expr(uniform(fingerprint(row_key, seed))))
         return lowest_draws(drawn.where("draw < _rate"), row_key).selectExpr(*sql.names(df.columns), "draw")
 
-    hashed = df.withColumn("_hash", fingerprint(df.columns, seed))
-    distinct = lookup(hashed.groupBy(*keys, "_hash").agg(F.count("*").alias("_copies")), plan, keys)
-    candidates = _one_row_per_draw(distinct, copies_drawn(F.col("_copies"), "_hash", F.col("_rate")))
+    hashed = df.withColumn("_hash", F.expr(fingerprint(df.columns, seed)))
+    counted = hashed.groupBy(*keys, "_hash").agg(F.count("*").alias("_copies"))
+    distinct = lookup(counted, plan, keys, computed=True)
+    candidates = _one_row_per_draw(distinct, copies_drawn("_copies", "_hash", "_rate"))
     picks = lowest_draws(candidates, ["_hash"]).groupBy(*keys, "_hash", "_copies").agg(F.count("*").alias("_taken"))
     fetched = lookup(hashed, picks, [*keys, "_hash"]).distinct()
-    return _one_row_per_draw(fetched, F.col("_taken")).selectExpr(*sql.names(df.columns), "draw")
+    return _one_row_per_draw(fetched, "_taken").selectExpr(*sql.names(df.columns), "draw")
 
 
-def _one_row_per_draw(distinct: DataFrame, taken: Column) -> DataFrame:
-    copies = distinct.where(taken > 0).withColumn("_copy", F.explode(F.sequence(F.lit(0), taken - 1)))
-    return copies.withColumn("draw", (F.col("_copy") + uniform("_hash")) / F.col("_copies"))
+def _one_row_per_draw(distinct: DataFrame, taken: str) -> DataFrame:
+    copies = distinct.where(f"{taken} > 0").selectExpr("*", f"explode(sequence(0, {taken} - 1)) AS _copy")
+    return copies.selectExpr("*", f"(_copy + {uniform('_hash')}) / _copies AS draw")

@@ -18,7 +18,7 @@ from tauline.operators.design import Design, Term
 from tauline.operators.encoding import indexed_levels
 from tauline.operators.prepare import Formula, is_complete
 from tauline.operators.records import percent
-from tauline.operators.statistics import statistics_of
+from tauline.operators.statistics import stack, statistics_of
 from tauline.plans.materialize import cached, checkpoint, concurrently, literal_table
 from tauline.plans.ordering import first_per_group
 from tauline.plans.quantiles import discrete_quantiles
@@ -118,9 +118,12 @@ class ModelSet:
 
     def stacked(self, residual_columns: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """:meth:`residual_columns` as one row per model, with ``model_id``, ``tau`` and ``residual``."""
-        cells = ", ".join(f"{m.model_id}L, {sql.number(m.tau)}, residual_{n}" for n, m in enumerate(self.models))
-        stack = f"stack({len(self.models)}, {cells}) AS (model_id, tau, residual)"
-        return residual_columns.selectExpr(*sql.names(keep), "y", stack)
+        cells = {
+            "residual": [f"residual_{n}" for n in range(len(self.models))],
+            "model_id": [f"{model.model_id}L" for model in self.models],
+            "tau": [sql.number(model.tau) for model in self.models],
+        }
+        return stack(residual_columns, cells, [*keep, "y"])
 
     def residuals(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         return self.stacked(self.residual_columns(df, keep), keep)
@@ -162,16 +165,11 @@ def calibration(residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def residual_density(df: DataFrame, models: ModelSet) -> DataFrame:
     """Per model, the Gaussian ``kernel_sum`` of its residuals and their ``density`` at zero."""
-    kernels = [
-        f"sum({normal_density(f'residual_{n} / {sql.number(model.bandwidth)}')}) AS sum_{n}"
-        for n, model in enumerate(models.models)
-    ]
-    cells = ", ".join(
-        f"{sql.number(model.tau)}, {sql.number(model.bandwidth)}, n_rows, coalesce(sum_{n}, 0D)"
-        for n, model in enumerate(models.models)
-    )
-    sums = models.residual_columns(df).selectExpr("count(*) AS n_rows", *kernels)
-    by_model = sums.selectExpr(f"stack({len(kernels)}, {cells}) AS (tau, bandwidth, n_rows, kernel_sum)")
+    rows = []
+    for n, model in enumerate(models.models):
+        kernel = normal_density(f"residual_{n} / {sql.number(model.bandwidth)}")
+        rows.append([sql.number(model.tau), sql.number(model.bandwidth), "count(*)", f"zeroifnull(sum({kernel}))"])
+    by_model = models.residual_columns(df).selectExpr(sql.as_rows(rows, "tau, bandwidth, n_rows, kernel_sum"))
     return by_model.withColumn("density", F.expr("try_divide(kernel_sum, n_rows * bandwidth)"))
 
 

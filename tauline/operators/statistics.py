@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Works on streams too, where a column gets its row once any input has arrived.
     """
-    return _summarize(df, columns, ()).drop("level_name", "is_measure")
+    values = stack(df, {"value": [sql.finite_or_null(column) for column in columns]}, padded=not df.isStreaming)
+    return _summarize(values, columns).drop("slot")
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,15 +34,39 @@ def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile_columns(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The results of :func:`describe_columns` and :func:`level_counts`, computed now from one scan."""
-    summary = checkpoint(_summarize(df, measures, categories))
-    counts = summary.where("NOT is_measure").selectExpr("column_name", "level_name", "row_count AS n_rows")
-    return summary.where("is_measure").drop("level_name", "is_measure"), counts
+    cells = {
+        "value": [sql.finite_or_null(column) for column in measures] + ["0D"] * len(categories),
+        "level_name": ["NULL"] * len(measures) + [sql.level_text(df.schema[column]) for column in categories],
+    }
+    # A null key would send the measures, padding included, past the aggregate's fast hash table.
+    level = F.expr(f"IF(slot < {len(measures)}, '', level_name)")
+    stacked = stack(df, cells, padded=True).withColumn("level_name", level)
+    summary = checkpoint(_summarize(stacked, [*measures, *categories], "level_name"))
+    counts = summary.where(f"slot >= {len(measures)} AND row_count > 0")
+    return (
+        summary.where(f"slot < {len(measures)}").drop("slot", "level_name"),
+        counts.selectExpr("column_name", "level_name", "row_count AS n_rows"),
+    )
+
+
+def stack(df: DataFrame, cells: Mapping[str, Sequence[str]], keep: Sequence[str] = (), padded: bool = False) -> DataFrame:
+    """One row per input row and ``slot``. Each named column takes that slot's SQL expression from ``cells``.
+
+    Grouping the result by slot summarizes any number of columns with one small aggregate. ``padded`` adds a
+    row of nulls to every slot, so that all are reported even for an empty table.
+    """
+    arrays = df.selectExpr(*sql.names(keep), *(f"{sql.array(row, 'void')} AS {name}" for name, row in cells.items()))
+    first, *others = cells
+    if padded:
+        nulls = [f"array_repeat(NULL, {len(cells[first])}) AS {name}" for name in cells]
+        arrays = arrays.unionByName(df.sparkSession.range(0, 1, 1, 1).selectExpr(*nulls), allowMissingColumns=True)
+    exploded = arrays.selectExpr(*sql.names(keep), *others, f"posexplode_outer({first}) AS (slot, {first})")
+    return exploded.withColumns({name: F.expr(f"get({name}, slot)") for name in others})
 
 
-def stack_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column, with the column's position ``slot`` and its ``level_name``."""
-    levels = sql.array((sql.level_text(df.schema[column]) for column in columns), "string")
-    return df.selectExpr(f"posexplode({levels}) AS (slot, level_name)", *sql.names(keep))
+def stack_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), padded: bool = False) -> DataFrame:
+    """:func:`stack` with each column's value as the text ``level_name``."""
+    return stack(df, {"level_name": [sql.level_text(df.schema[column]) for column in columns]}, keep, padded)
 
 
 def column_name(columns: Sequence[str]) -> Column:
@@ -62,21 +87,17 @@ def scales_from(statistics: Iterable[Row], columns: Sequence[str]) -> dict[str,
     described = {row.column_name: row for row in statistics}
     if missing := [column for column in columns if column not in described]:
         raise ValueError(f"the statistics lack the columns {', '.join(missing)}")
-    rows = [described[column] for column in columns]
-    return {
-        row.column_name: Scale(row.mean or 0.0, row.std_dev if row.std_dev and row.min_value < row.max_value else None)
-        for row in rows
-    }
+    return {column: Scale(described[column].mean or 0.0, described[column].std_dev or None) for column in columns}
 
 
 def standardize_within(df: DataFrame, columns: Sequence[str], keys: Sequence[str], scales: DataFrame) -> DataFrame:
-    """Standardize ``columns`` by the :func:`group_scales` of each row's group. Constant columns become 0."""
+    """Standardize ``columns`` by the computed :func:`group_scales` of each row's group. Constant columns become 0."""
     scaled = {
-        column: f"IF(scales[{i}].min_value < scales[{i}].max_value, "
-        f"({sql.name(column)} - scales[{i}].mean) / scales[{i}].std_dev, 0D) AS {sql.name(column)}"
+        column: f"coalesce(try_divide({sql.name(column)} - scales[{i}].mean, scales[{i}].std_dev), 0D) "
+        f"AS {sql.name(column)}"
         for i, column in enumerate(columns)
     }
-    joined = lookup(df, scales.select(*keys, "scales"), keys)
+    joined = lookup(df, scales.select(*keys, "scales"), keys, computed=True)
     return joined.selectExpr(*(scaled.get(column, sql.name(column)) for column in df.columns))
 
 
@@ -90,25 +111,15 @@ def group_scales(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) ->
 
 
 def _moments(value: str) -> list[str]:
+    """The deviation of a constant is exactly 0 here, where merging partial sums could leave a trace of noise."""
     return [
         f"avg({value}) AS mean",
-        f"stddev_samp({value}) AS std_dev",
+        f"stddev_samp({value}) * int(min({value}) < max({value})) AS std_dev",
         f"double(min({value})) AS min_value",
         f"double(max({value})) AS max_value",
     ]
 
 
-def _summarize(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    levels = sql.array(["string(NULL)"] * len(measures) + [sql.level_text(df.schema[c]) for c in categories], "string")
-    values = sql.array([sql.finite_or_null(column) for column in measures] + ["0D"] * len(categories), "double")
-    stacked = (
-        df.selectExpr(f"{levels} AS levels", f"{values} AS values")
-        .selectExpr("levels", "posexplode(values) AS (slot, value)")
-        .selectExpr("slot", f"{'get(levels, slot)' if categories else 'string(NULL)'} AS level_name", "value")
-    )
-    if not df.isStreaming:
-        every_measure = df.sparkSession.range(0, len(measures), 1, 1).selectExpr("int(id) AS slot")
-        stacked = stacked.unionByName(every_measure, allowMissingColumns=True)
-    summary = stacked.groupBy("slot", "level_name").agg(*map(F.expr, ["count(value) AS row_count", *_moments("value")]))
-    is_measure = (F.col("slot") < len(measures)).alias("is_measure")
-    return summary.select(column_name([*measures, *categories]), "*", is_measure).drop("slot")
+def _summarize(stacked: DataFrame, columns: Sequence[str], *also_by: str) -> DataFrame:
+    summary = stacked.groupBy("slot", *also_by).agg(*map(F.expr, ["count(value) AS row_count", *_moments("value")]))
+    return summary.select(column_name(columns), "*")

@@ -21,16 +21,18 @@ SIGHTINGS_OF_HOT_KEY = 50
 MAX_HOT_KEYS = 2000
 
 
-def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", computed: bool = False
+) -> DataFrame:
     """Join ``rows`` to a ``side`` that has a few rows per key. Null keys match each other.
 
-    The side is computed once and measured. It is broadcast if small; otherwise both tables are shuffled,
-    with the hot keys of ``rows`` salted. Without keys the side has at most one row, which becomes literals.
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    The side is checkpointed, unless it is ``computed`` already, and measured. It is broadcast if small;
+    otherwise both tables are shuffled, with the hot keys of ``rows`` salted. Without keys the side has at most
+    one row, which becomes literals. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     if not keys:
         return _with_only_row(rows, side, how)
-    side = side if side.isLocal() else checkpoint(side)
+    side = side if computed else checkpoint(side)
     if _size_in_bytes(side) <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(side), keys, how)
     salted_rows, salted_side = salt_hot_keys(rows, side, keys)

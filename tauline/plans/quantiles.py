@@ -46,22 +46,20 @@ def order_statistics(df: DataFrame, value: str, ranks: Sequence[str], keys: Sequ
     and a group without any other value has no row.
     """
     values = df.selectExpr(*sql.names(keys), f"double({sql.name(value)}) AS _value").where(sql.is_finite("_value"))
-    wanted = ", ".join(f"named_struct('slot', {slot}, 'rank', bigint({rank}))" for slot, rank in enumerate(ranks))
     bucket = _log_bucket(COARSE)
-    histogram = (
-        values.groupBy(*keys, bucket.alias("_bucket"))
-        .agg(F.count("*").alias("_count"))
-        .withColumn("n_rows", F.sum("_count").over(Window.partitionBy(*keys)))
-        .withColumn("_wanted", F.expr(f"array({wanted})"))
-    )
-    located = checkpoint(_locate(histogram, keys))
-    if not located.where(F.col("_count") > ordering.WINDOW_ROWS).isEmpty():
-        located = _narrow(values, located, keys, bucket, _log_bucket(FINE))
+    histogram = values.groupBy(*keys, bucket.alias("_bucket")).agg(_count())
+    sized = _with_before(histogram, keys).withColumn("n_rows", F.sum("_count").over(Window.partitionBy(*keys)))
+    wanted = sql.array((f"bigint({rank})" for rank in ranks), "bigint")
+    located = checkpoint(_holding_rank(sized.selectExpr("*", f"posexplode({wanted}) AS (_slot, _rank)")))
+    if not located.where(f"_count > {ordering.WINDOW_ROWS}").isEmpty():
+        located = checkpoint(_narrow(values, located, keys, bucket, _log_bucket(FINE)))
         bucket = _log_bucket(FINE)
     found = _narrow(values, located, keys, bucket, F.col("_value"))
-    slots = found.select(*keys, "n_rows", F.explode("_wanted.slot").alias("_slot"), "_bucket")
-    in_order = F.sort_array(F.collect_list(F.struct("_slot", "_bucket")))
-    return slots.groupBy(*keys, "n_rows").agg(in_order["_bucket"].alias("values"))
+    return found.groupBy(*keys, "n_rows").agg(F.expr("sort_array(collect_list(struct(_slot, _bucket)))._bucket AS values"))
+
+
+def _count() -> Column:
+    return F.expr("count(*) AS _count")
 
 
 def _log_bucket(resolution: int) -> Column:
@@ -70,18 +68,18 @@ def _log_bucket(resolution: int) -> Column:
 
 
 def _narrow(values: DataFrame, located: DataFrame, keys: Sequence[str], outer: Column, inner: Column) -> DataFrame:
-    """Count the ``inner`` buckets of each located ``outer`` bucket, and locate the ranks among them."""
-    parents = located.select(*keys, F.col("_bucket").alias("_parent"), "n_rows", "_wanted")
-    inside = lookup(values.withColumn("_parent", outer), parents, [*keys, "_parent"])
-    counts = inside.groupBy(*keys, "_parent", "n_rows", "_wanted", inner.alias("_bucket")).agg(
-        F.count("*").alias("_count")
-    )
-    return _locate(counts, [*keys, "_parent"])
-
-
-def _locate(counts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Keep the buckets that hold a wanted rank, with those ranks now counted from the bucket's start."""
-    before = F.sum("_count").over(Window.partitionBy(*scope).orderBy("_bucket")) - F.col("_count")
-    rebased = "transform(_wanted, w -> named_struct('slot', w.slot, 'rank', w.rank - _before))"
-    held = F.expr(f"filter({rebased}, w -> w.rank >= 1 AND w.rank <= _count)")
-    return counts.withColumn("_before", before).withColumn("_wanted", held).where("size(_wanted) > 0")
+    """Count the ``inner`` buckets of each rank's ``outer`` bucket, and locate the rank among them."""
+    parents = located.selectExpr(*sql.names(keys), "_bucket AS _outer", "n_rows", "_slot", "_rank")
+    inside = lookup(values.withColumn("_outer", outer), parents, [*keys, "_outer"], computed=True)
+    scope = [*keys, "n_rows", "_slot", "_rank"]
+    return _holding_rank(_with_before(inside.groupBy(*scope, inner.alias("_bucket")).agg(_count()), scope))
+
+
+def _with_before(counts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    so_far = F.sum("_count").over(Window.partitionBy(*scope).orderBy("_bucket"))
+    return counts.withColumn("_before", so_far - F.col("_count"))
+
+
+def _holding_rank(buckets: DataFrame) -> DataFrame:
+    """Keep the bucket that holds each rank, with the rank now counted from the bucket's start."""
+    return buckets.withColumn("_rank", F.expr("_rank - _before")).where("_rank >= 1 AND _rank <= _count")

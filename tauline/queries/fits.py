@@ -117,7 +117,8 @@ def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = table(spark, data_dir, "listings")
     trained = regression.corrected(regression.start_fit(listings, PRICE_MODEL, OUTER_TAUS))
     arrivals = complete_feed(spark, data_dir, ["listing_id"]).where("listing_id IS NOT NULL")
-    unseen = lookup(arrivals, listings.select("listing_id").distinct(), ["listing_id"], "anti").distinct()
+    known = lookup(listings.select("listing_id"), arrivals.select("listing_id").distinct(), ["listing_id"], "semi")
+    unseen = lookup(arrivals, known.distinct(), ["listing_id"], "anti").distinct()
     judged = scoring.validate(listings, unseen, scoring.ModelSet.from_fit(trained.design, trained.models))
     return judged.selectExpr("tau", f"{trained.preparation.n_rows}L AS n_train", "n_test", "coverage", "loss", "baseline_loss")
 
