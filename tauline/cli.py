@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tauline.jobs import clean, fit
 from tauline.listings import CATEGORIES, EXPORT, MEASURES_MODEL, PRICE_MODEL, SCHEMA, TAUS
 from tauline.operators import records, scoring
-from tauline.operators.exact_fit import ConvergenceError, validate_taus
+from tauline.operators.exact_fit import validate_taus
 from tauline.operators.prepare import project_columns
 from tauline.operators.regression import Pilot, UnfittableError
 from tauline.operators.sampling import DEFAULT_SEED
+from tauline.operators.screening import ConvergenceError
 from tauline.plans.materialize import staged
 from tauline.queries import categories, cleaning, fits, ingest, preparation, profiling, scores, streams, study, updates
 from tauline.session import tuned
@@ -95,7 +96,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write each listing's fitted price quantiles under the newest saved models."""
     models = scoring.ModelSet.from_records(records.current_models(load_models(spark, f"{options.fitted}/models")))
     bands = scoring.quantile_bands(_read_listings(spark, options), models)
-    return publish(project_columns(bands, ["listing_id", "price", *scoring.band_names(models), "crossed"]), options.output)
+    columns = ["listing_id", "price", *scoring.band_names(models), "crossed"]
+    return publish(project_columns(bands, columns), options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

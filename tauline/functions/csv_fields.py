@@ -77,7 +77,8 @@ def typed(value: str, type_name: str) -> str:
 
 def typed_columns(schema: T.StructType) -> list[str]:
     """The text columns that ``schema`` names, converted to the types that it gives them."""
-    return [f"{typed(sql.name(field.name), field.dataType.simpleString())} AS {sql.name(field.name)}" for field in schema]
+    types = {sql.name(field.name): field.dataType.simpleString() for field in schema}
+    return [f"{typed(name, type_name)} AS {name}" for name, type_name in types.items()]
 
 
 def _cut_at_quotes(line: str) -> str:

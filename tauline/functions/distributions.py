@@ -22,7 +22,7 @@ def two_sided_p_value(t_value: str, degrees: str) -> str:
     t, df = f"abs({t_value})", f"double({degrees})"
     exact = _special("Beta", "regularizedBeta", f"{df} / ({df} + {t} * {t}), {df} / 2, 0.5D")
     near_normal = _special("Erf", "erfc", f"{t} * (1 - 0.25D / {df}) / sqrt(2 + {t} * {t} / {df})")
-    return f"CASE WHEN {t} IS NULL THEN NULL WHEN {df} > {LARGE_DEGREES} THEN {near_normal} WHEN {df} > 0 THEN {exact} END"
+    return f"IF({t} IS NOT NULL AND {df} > 0, IF({df} > {LARGE_DEGREES}, {near_normal}, {exact}), NULL)"
 
 
 def _special(class_name: str, method: str, arguments: str) -> str:

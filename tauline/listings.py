@@ -87,6 +87,7 @@ FEED_SCHEMA = T.StructType(
 # The share of rows that a category's kept levels may cover, and the quantile levels of a full sweep.
 KEEP_TOP = dict.fromkeys(CATEGORIES, 0.5) | {"exterior_color": 0.3}
 TAUS = (0.1, 0.25, 0.5, 0.75, 0.9)
+MEDIAN = (0.5,)
 
 PRICE_MODEL = Formula("price", MEASURES, CATEGORIES, KEEP_TOP)
 MEASURES_MODEL = Formula("price", MEASURES)

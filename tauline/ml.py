@@ -46,7 +46,8 @@ class CategoryEncoder(_EncoderParams, Estimator):
 
     def _fit(self, dataset: DataFrame) -> CategoryEncoderModel:
         keep_top, drop_last, others = map(self.getOrDefault, ("keepTop", "dropLast", "others"))
-        dictionary = checkpoint(level_dictionary(level_counts(dataset, self.getInputCols()), keep_top, drop_last, others))
+        counts = level_counts(dataset, self.getInputCols())
+        dictionary = checkpoint(level_dictionary(counts, keep_top, drop_last, others))
         model = CategoryEncoderModel(levels=Encoding.from_dictionary(dictionary, self.getInputCols()).levels)
         model.dictionary = dictionary
         return self._copyValues(model)
@@ -71,7 +72,9 @@ class CategoryEncoderModel(_EncoderParams, Model):
         return assemble(self._encoding(), dataset, self.getOutputCol(), self.getOrDefault("dropLast"))
 
 
-class QuantileRegression(Estimator, HasLabelCol, HasFitIntercept, HasSeed, DefaultParamsReadable, DefaultParamsWritable):
+class QuantileRegression(
+    Estimator, HasLabelCol, HasFitIntercept, HasSeed, DefaultParamsReadable, DefaultParamsWritable
+):
     """Fits linear models of the label's quantiles by a pilot and one correction over all rows."""
 
     measureCols = _param("measureCols", "numeric covariates", TypeConverters.toListString)

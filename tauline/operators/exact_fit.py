@@ -1,53 +1,37 @@
 """Exact quantile fits of any number of groups of any size.
 
-Small groups are shuffled once and solved many at a time. A large group, such as a whole table, never
-reaches one task. Its loss is linear in every row whose residual keeps its sign, so only the rows near the
-current fit matter one by one (Portnoy and Koenker 1997). Each scan therefore sends to the solver
-
-* all rows within a ``radius`` of the fit,
-* a weighted sample of the others, thinner with distance, and
-* one summed row that makes the slope of the loss exact.
-
-If the solution moves by less than the radius, no other row can have changed sign, which proves it optimal
-for the whole group. Otherwise the next scan starts from it, about thirty times closer. Three to six scans
-are usual, and the rows stay where they are.
+Groups are counted first. Small ones are shuffled once and solved many at a time. Large ones stay where they
+are and go through ``screening``, so no task ever holds one.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tauline.functions import sql
-from tauline.functions.matrices import pack, unit_diagonal, unpack
 from tauline.operators.interior_point import Solution, check_loss, minimise
-from tauline.plans.chunks import Model, map_chunks
+from tauline.operators.screening import fit_by_screening
+from tauline.plans.chunks import opaque_rows
 from tauline.plans.joins import lookup
-from tauline.plans.materialize import settle
 from tauline.plans.sizes import GroupSizes
-from tauline.plans.totals import add_up
 
-FIT_SCHEMA = "tau double, n_rows bigint, beta array<double>, loss double, rank int"
 SPREAD_TYPE = "struct<std_dev double, iqr double, response_std_dev double>"
+FIT_SCHEMA = f"tau double, n_rows bigint, beta array<double>, loss double, rank int, spread {SPREAD_TYPE}"
 
-# Numbers per stack of small problems; more than this falls out of the processor's cache.
+# Small groups are padded by up to this factor, so that groups of similar size can be solved as one stack.
+PADDING = 1.1
+# Numbers per stack; more than this falls out of the processor's cache.
 STACK_CELLS = 100_000
 
 
-class ConvergenceError(ArithmeticError):
-    """A fit could not be shown to be optimal within the allowed number of scans."""
-
-
 @dataclass(frozen=True)
 class Limits:
     """Bounds on one task's work. They change how a fit is computed, never its loss."""
@@ -84,7 +68,8 @@ def fit_exact(
     if sizes.largest <= limits.whole_group_rows:
         return _fit_small_groups(rows, taus, keys)
     large = sizes.at_least(limits.whole_group_rows + 1).table.select(*keys, "n_rows")
-    fits = _fit_large_groups(rows, taus, keys, large, limits)
+    screened = fit_by_screening(rows, taus, keys, large, limits.sample_cells, limits.max_scans)
+    fits = screened.withColumn("spread", F.lit(None).cast(SPREAD_TYPE))
     if sizes.smallest > limits.whole_group_rows:
         return fits
     return fits.unionByName(_fit_small_groups(lookup(rows, large, keys, "anti", computed=True), taus, keys))
@@ -92,8 +77,7 @@ def fit_exact(
 
 def _fit_small_groups(rows: DataFrame, taus: Sequence[float], keys: Sequence[str]) -> DataFrame:
     """Fit groups that were counted and found to have at most ``whole_group_rows`` rows."""
-    fields = [rows.schema[key] for key in keys] + T.StructType.fromDDL(f"{FIT_SCHEMA}, spread {SPREAD_TYPE}").fields
-    schema = T.StructType(fields)
+    schema = T.StructType([rows.schema[key] for key in keys] + T.StructType.fromDDL(FIT_SCHEMA).fields)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,189 +93,32 @@ def _fit_small_groups(rows: DataFrame, taus: Sequence[float], keys: Sequence[str
     return groups.where("n_rows > 0").mapInArrow(fit_batches, schema)
 
 
+def _stacks(cells: pa.ListArray, n_rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of similar size, padded to one height. Rows are sorted so that shuffle order has no effect."""
+    heights = np.ceil(PADDING ** (np.floor(np.log(n_rows) / math.log(PADDING)) + 1)).astype(int)
+    width = len(cells[0]) // n_rows[0]
+    for height in np.unique(heights):
+        alike = np.flatnonzero(heights == height)
+        for members in np.array_split(alike, min(len(alike), math.ceil(len(alike) * height * width / STACK_CELLS))):
+            stack = np.zeros((len(members), height, width))
+            for layer, member in zip(stack, members):
+                group = cells[member].values.to_numpy().reshape(-1, width)
+                layer[: len(group)] = group[np.argsort(opaque_rows(group))]
+            yield members, stack
+
+
 def _fit_columns(fit: Solution, tau: float, y: np.ndarray, n_rows: np.ndarray) -> dict[str, Sequence]:
     is_row = np.arange(y.shape[1]) < n_rows[:, None]
     ordered = np.sort(np.where(is_row, fit.residuals, np.inf))
     places = (n_rows[:, None] - 1) * [0.25, 0.75]
     lower, upper = (np.take_along_axis(ordered, end(places).astype(int), axis=1) for end in (np.floor, np.ceil))
-    spread = [
-        np.sqrt(np.var(fit.residuals, axis=1, where=is_row) * n_rows / np.maximum(n_rows - 1, 1)),
-        np.ptp(lower + places % 1 * (upper - lower), axis=1),
-        np.std(y, axis=1, where=is_row),
-    ]
+    std_dev = np.sqrt(np.var(fit.residuals, axis=1, where=is_row) * n_rows / np.maximum(n_rows - 1, 1))
+    iqr = np.ptp(lower + places % 1 * (upper - lower), axis=1)
     return {
         "tau": np.full(len(y), tau),
         "n_rows": n_rows,
         "beta": list(fit.beta),
         "loss": check_loss(fit.residuals, tau).sum(axis=1) / n_rows,
         "rank": fit.rank,
-        "spread": list(zip(*spread)),
+        "spread": list(zip(std_dev, iqr, np.std(y, axis=1, where=is_row))),
     }
-
-
-def _stacks(cells: pa.ListArray, n_rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of similar size, padded to one height. Rows are sorted so that shuffle order has no effect."""
-    heights = np.ceil(1.1 ** np.ceil(np.log(n_rows) / math.log(1.1) + 1e-9)).astype(int)
-    width = len(cells[0]) // n_rows[0]
-    for height in np.unique(heights):
-        alike = np.flatnonzero(heights == height)
-        for members in np.array_split(alike, min(len(alike), math.ceil(len(alike) * height * width / STACK_CELLS))):
-            stack = np.zeros((len(members), height, width))
-            for layer, member in zip(stack, members):
-                layer[: n_rows[member]] = _from_bytes(np.sort(_as_bytes(cells[member].values.to_numpy(), width)))
-            yield members, stack
-
-
-def _as_bytes(cells: np.ndarray, width: int) -> np.ndarray:
-    """Each row of ``width`` doubles as one opaque value, for sorting and grouping."""
-    return np.ascontiguousarray(cells).reshape(-1).view(f"V{8 * width}")
-
-
-def _from_bytes(rows: np.ndarray) -> np.ndarray:
-    return rows.view(np.float64).reshape(len(rows), -1)
-
-
-def _fit_large_groups(
-    rows: DataFrame, taus: Sequence[float], keys: Sequence[str], sizes: DataFrame, limits: Limits
-) -> DataFrame:
-    """Refine all fits of all large groups together, with one scan per step."""
-    n_terms = rows.select(F.size("features")).first()[0]
-    sample_rows = f"greatest(least(8 * sqrt({n_terms} * n_rows), {limits.sample_cells / n_terms}), {200 * n_terms})"
-    state = sizes.selectExpr(
-        *sql.names(keys),
-        f"explode({sql.array(map(sql.number, taus), 'double')}) AS tau",
-        "n_rows",
-        f"array_repeat(0D, {n_terms}) AS beta",
-        "double(NULL) AS loss",
-        "int(NULL) AS rank",
-        f"double({sample_rows}) AS sample_rows",
-        "CAST(NULL AS array<double>) AS metric",
-        "0D AS radius",
-        "double('inf') AS noise",
-        "true AS thin_ties",
-        "0 AS scans",
-        "false AS optimal",
-    )
-    state_schema = to_arrow_schema(state.schema)
-    identity = [*keys, "tau"]
-
-    def refine(summary: pa.Table, model: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([_refined(model.to_pylist()[0], summary)], state_schema)
-
-    def by_model(df: DataFrame) -> GroupedData:
-        # Spark would judge these partitions by their few bytes, and put several long solves into one task.
-        return df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, *identity).groupBy(*identity)
-
-    finished = []
-    for _ in range(limits.max_scans):
-        open_rows = lookup(rows, state.select(*keys), keys, "semi", computed=True) if keys else rows
-        entries = map_chunks(open_rows, state, _summarize, "slot int, row binary, amount double", keys, ["tau"])
-        # Grouping by the row's bytes also merges copies, so a much repeated row reaches the solver once.
-        summary = add_up(entries, [*identity, "row"])
-        state = settle(by_model(summary).cogroup(by_model(state)).applyInArrow(refine, state.schema), keys)
-        finished.append(state.where("optimal").select(*keys, *T.StructType.fromDDL(FIT_SCHEMA).names))
-        state = state.where("NOT optimal")
-        unfinished = state.select(*identity).take(5)
-        if not unfinished:
-            return reduce(DataFrame.union, finished).withColumn("spread", F.lit(None).cast(SPREAD_TYPE))
-    examples = [row.asDict() for row in unfinished]
-    raise ConvergenceError(f"no proven optimum after {limits.max_scans} scans for {examples}")
-
-
-def _leverage(x: np.ndarray, metric: Sequence[float] | None) -> np.ndarray:
-    """How far a move of length 1, as ``metric`` measures it, can shift each row's residual. The mean is at most 1."""
-    if metric is None:
-        return np.ones(len(x))
-    shifts = x @ np.reshape(metric, (x.shape[1], -1))
-    return np.sqrt(np.einsum("ij,ij->i", shifts, shifts))
-
-
-def _chances(model: Model, residuals: np.ndarray, leverage: np.ndarray) -> np.ndarray:
-    """Each row's chance of reaching the solver: 1 within the radius, and falling with distance beyond it.
-
-    Rows that lie on the fit are all taken, unless there are so many that ``thin_ties`` is set. Before the
-    first fit every row counts as such a tie, which makes the first sample uniform.
-    """
-    distances = np.abs(residuals)
-    nearness = np.full(len(residuals), 0.0 if model["thin_ties"] else 1e100)
-    np.divide(model["radius"], distances, out=nearness, where=distances > model["noise"])
-    base_rate = model["sample_rows"] / model["n_rows"] / (4 if model["scans"] else 1)
-    return np.minimum(leverage * np.maximum(nearness, base_rate), 1)
-
-
-def _summarize(x: np.ndarray, y: np.ndarray, group: list[Model]):
-    """One chunk's part of a scan: the sampled rows with their weights, and the sums that the sample misses."""
-    leverage = _leverage(x, group[0]["metric"])
-    # Reweighting by leverage tends to the Lewis weights (Cohen and Peng 2015), under which even a term
-    # that only a handful of rows have is well sampled.
-    reweighted = x / np.sqrt(np.maximum(leverage, 1e-100))[:, None]
-    gram = pack(reweighted.T @ reweighted)
-    draws = np.random.default_rng([zlib.crc32(y.tobytes() + gram.tobytes()), group[0]["scans"]]).random(len(y))
-    for model in group:
-        residuals = y - x @ model["beta"]
-        chances = _chances(model, residuals, leverage)
-        taken = np.flatnonzero(draws < chances)
-        weights = 1 / chances[taken]
-        missed = np.ones(len(y))
-        missed[taken] -= weights
-        signs = np.where(np.abs(residuals) > model["noise"], model["tau"] - (residuals < 0), 0)
-        scalars = [missed @ check_loss(residuals, model["tau"]), np.abs(y).sum()]
-        sums = np.concatenate([scalars, (missed * signs) @ x, gram])
-        yield model, {"slot": np.arange(len(sums)), "row": [None] * len(sums), "amount": sums}
-        sample = _as_bytes(np.column_stack([y[taken], x[taken]]), x.shape[1] + 1).tolist()
-        yield model, {"slot": np.full(len(taken), -1), "row": sample, "amount": weights}
-
-
-def _refined(model: Model, summary: pa.Table) -> Model:
-    """Solve the reduced problem of one scan, test the result for optimality, and plan the next scan."""
-    summary = summary.sort_by([("slot", "ascending"), ("row", "ascending")])
-    tau, n_rows, n_terms = model["tau"], model["n_rows"], len(model["beta"])
-    sample = np.frombuffer(b"".join(summary["row"].drop_null().to_pylist())).reshape(-1, n_terms + 1)
-    weights, (missed_loss, y_size), missed_slope, gram = np.split(
-        summary["amount"].to_numpy(), np.cumsum([len(sample), 2, n_terms])
-    )
-    x, residuals = sample[:, 1:], sample[:, 0] - sample[:, 1:] @ model["beta"]
-
-    # The summed row lies so far above the fit that it stays there unless the loss would fall below zero.
-    height = 2 * (missed_loss + weights @ check_loss(residuals, tau)) / tau if model["scans"] else 0.0
-    reduced_x = np.vstack([x * weights[:, None], missed_slope / tau])
-    (fit,) = minimise(reduced_x[None], np.append(residuals * weights, height)[None], [tau], model["scans"] > 0)
-    move = fit.beta[0]
-    moved = residuals - x @ move
-
-    optimal = False
-    if model["scans"]:
-        length = np.linalg.norm(np.linalg.solve(np.reshape(model["metric"], (n_terms, -1)), move))
-        stood_still = np.abs(x @ move).max(initial=0) <= model["noise"]
-        stayed_inside = length <= model["radius"] and missed_slope @ move <= 0.75 * tau * height
-        optimal = bool(stayed_inside and (stood_still or not model["thin_ties"]))
-    loss = max(missed_loss - missed_slope @ move + weights @ check_loss(moved, tau), 0) / n_rows
-    refined = model | {"beta": model["beta"] + move, "loss": loss, "rank": fit.rank[0], "optimal": optimal}
-    refined |= {"scans": model["scans"] + 1, "noise": 1e-12 * y_size / n_rows, "metric": _metric(gram, n_rows)}
-    stands_for = 1 / _chances(model, residuals, _leverage(x, model["metric"]))
-    return _with_radius(refined, moved, _leverage(x, refined["metric"]), np.where(weights < 1.5 * stands_for, weights, 1))
-
-
-def _metric(gram: np.ndarray, n_rows: int) -> np.ndarray:
-    """A whitening matrix for the rows, scaled so that their mean leverage is at most 1."""
-    scaled, lengths = unit_diagonal(unpack(gram) / n_rows)
-    spreads, directions = np.linalg.eigh(scaled)
-    return (directions / lengths[:, None] / np.sqrt(np.maximum(spreads, 1e-14) * len(scaled))).ravel()
-
-
-def _with_radius(model: Model, residuals: np.ndarray, leverage: np.ndarray, distinct_rows: np.ndarray) -> Model:
-    """Choose the widest radius whose next sample is expected to hold at most ``sample_rows`` distinct rows.
-
-    ``distinct_rows`` estimates how many each sampled row stands for. Any fit passes through as many rows as
-    it has terms; only further ties show that a whole part of the group lies on it.
-    """
-    tied = np.abs(residuals) <= model["noise"]
-    other_ties = np.sort(distinct_rows[tied])[: -len(model["beta"])].sum()
-    model = model | {"thin_ties": bool(other_ties > model["sample_rows"]), "radius": 1e100}
-    residuals, leverage, distinct_rows = residuals[~tied], leverage[~tied], distinct_rows[~tied]
-    step = 1e100
-    for _ in range(20):
-        expected = distinct_rows @ _chances(model, residuals, leverage)
-        model["radius"] = model["radius"] / step if expected > model["sample_rows"] else min(model["radius"] * step, 1e100)
-        step = math.sqrt(step)
-    return model

@@ -100,7 +100,7 @@ def level_drift(counts: DataFrame, dictionary: DataFrame, others: str = OTHERS)
         "level_name",
         "n_rows",
         F.try_divide("n_rows", F.sum("n_rows").over(per_column)).alias("share"),
-        F.try_divide("n_saved", F.sum("n_saved").over(per_column)).alias("saved_share"),
+        F.zeroifnull(F.try_divide("n_saved", F.sum("n_saved").over(per_column))).alias("saved_share"),
         "n_unseen",
     )
 

@@ -24,4 +24,5 @@ def unpivot_methods(
 
 def pivot_methods(df: DataFrame, keys: Sequence[str], methods: Sequence[str], label: str, value: str) -> DataFrame:
     """The reverse of :func:`unpivot_methods`: one column per method, null where a method has no row."""
-    return df.groupBy(*keys).agg(*(F.max(F.when(F.col(label) == method, F.col(value))).alias(method) for method in methods))
+    columns = [F.max(F.when(F.col(label) == method, F.col(value))).alias(method) for method in methods]
+    return df.groupBy(*keys).agg(*columns)

@@ -49,7 +49,9 @@ def profile_columns(df: DataFrame, measures: Sequence[str], categories: Sequence
     )
 
 
-def stack(df: DataFrame, cells: Mapping[str, Sequence[str]], keep: Sequence[str] = (), padded: bool = False) -> DataFrame:
+def stack(
+    df: DataFrame, cells: Mapping[str, Sequence[str]], keep: Sequence[str] = (), padded: bool = False
+) -> DataFrame:
     """One row per input row and ``slot``. Each named column takes that slot's SQL expression from ``cells``.
 
     Grouping the result by slot summarizes any number of columns with one small aggregate. ``padded`` adds a

@@ -86,6 +86,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return cells.reshape(len(lists), -1)
 
 
+def opaque_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row of a matrix as one value made of its bytes, for sorting and grouping."""
+    return np.ascontiguousarray(matrix).view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
+
+
 def _models_by_group(models: DataFrame, keys: Sequence[str]) -> dict[tuple, list[Model]] | None:
     """The models of each group, or None if they are too many to send to every task."""
     if not keys:

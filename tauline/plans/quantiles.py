@@ -55,7 +55,8 @@ def order_statistics(df: DataFrame, value: str, ranks: Sequence[str], keys: Sequ
         located = checkpoint(_narrow(values, located, keys, bucket, _log_bucket(FINE)))
         bucket = _log_bucket(FINE)
     found = _narrow(values, located, keys, bucket, F.col("_value"))
-    return found.groupBy(*keys, "n_rows").agg(F.expr("sort_array(collect_list(struct(_slot, _bucket)))._bucket AS values"))
+    in_order = F.expr("sort_array(collect_list(struct(_slot, _bucket)))._bucket AS values")
+    return found.groupBy(*keys, "n_rows").agg(in_order)
 
 
 def _count() -> Column:

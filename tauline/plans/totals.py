@@ -50,11 +50,13 @@ def finish_models(
     are only a few models, whose totals are collected. Models of groups are finished on the executors.
     """
     added = T.StructType.fromDDL(schema)
-    output = T.StructType([field for field in models.schema.toNullable() if field.name not in added.names] + added.fields)
+    kept = [field for field in models.schema.toNullable() if field.name not in added.names]
+    output = T.StructType(kept + added.fields)
     arrow_output = to_arrow_schema(output)
 
     def finished(pairs: Iterable[tuple[Model, Sequence[float]]]) -> pa.Table:
-        return pa.Table.from_pylist([model | finish(model, np.asarray(totals)) for model, totals in pairs], arrow_output)
+        results = [model | finish(model, np.asarray(totals)) for model, totals in pairs]
+        return pa.Table.from_pylist(results, arrow_output)
 
     def finish_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,7 +75,8 @@ def _gather(entries: DataFrame, models: DataFrame, identity: Sequence[str]) -> D
 
 
 def _collect(entries: DataFrame, models: DataFrame, labels: Sequence[str]) -> Iterator[tuple[Model, list[float]]]:
-    grouped = entries.toArrow().sort_by("slot").group_by(list(labels), use_threads=False).aggregate([("amount", "list")])
+    in_order = entries.toArrow().sort_by("slot")
+    grouped = in_order.group_by(list(labels), use_threads=False).aggregate([("amount", "list")])
     totals = {tuple(group[label] for label in labels): group["amount_list"] for group in grouped.to_pylist()}
     for model in models.collect():
         yield model.asDict(), totals.get(tuple(model[label] for label in labels), [])

@@ -30,7 +30,8 @@ def cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_levels(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The most frequent values of each category and of the wide text columns."""
-    return levels.top_k_levels(statistics.level_counts(table(spark, data_dir, "listings"), CATEGORIES + WIDE_COLUMNS), k)
+    counts = statistics.level_counts(table(spark, data_dir, "listings"), CATEGORIES + WIDE_COLUMNS)
+    return levels.top_k_levels(counts, k)
 
 
 def select_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def encoding_store(spark: SparkSession, data_dir: str, output: str | None = None
 def lump_rare_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's categories with rare and missing values lumped, and the number of each resulting level."""
     indexed = encoding.index_levels(*_with_own_dictionary(spark, data_dir), CATEGORIES)
-    return indexed.selectExpr("listing_id", *CATEGORIES, f"array({', '.join(map(index_column, CATEGORIES))}) level_indexes")
+    return indexed.select("listing_id", *CATEGORIES, F.array(*map(index_column, CATEGORIES)).alias("level_indexes"))
 
 
 def index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,9 @@ def index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.index_levels(*_with_own_dictionary(spark, data_dir), CATEGORIES).drop(*CATEGORIES)
 
 
-def encode_categoricals(spark: SparkSession, data_dir: str, output: str | None = None, dense: bool = False) -> DataFrame:
+def encode_categoricals(
+    spark: SparkSession, data_dir: str, output: str | None = None, dense: bool = False
+) -> DataFrame:
     """Fit the encoding to all listings, save its dictionary as ``levels``, and give each listing's indicators.
 
     They come as the places of the 1s or, with ``dense``, as a full array.
@@ -85,7 +88,8 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named indicator column for each saved level of the wheel system and the body type but the baseline."""
     columns = ["wheel_system", "body_type"]
     saved = Encoding.from_dictionary(table(spark, data_dir, "saved_levels"), columns)
-    return saved.one_hot(table(spark, data_dir, "listings").select("listing_id", *columns), drop_last=True).drop(*columns)
+    listings = table(spark, data_dir, "listings").select("listing_id", *columns)
+    return saved.one_hot(listings, drop_last=True).drop(*columns)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ TOP_K_LEVELS = f"""
 
 SELECT_TOP_LEVELS = f"""
     WITH {_ranked("listings")}
-    SELECT column_name, tenths / 10 AS keep_top, coalesce(list(level_name ORDER BY place) FILTER (kept), []) AS kept_levels,
+    SELECT column_name, tenths / 10 AS keep_top,
+           coalesce(list(level_name ORDER BY place) FILTER (kept), []) AS kept_levels,
            count(level_name) FILTER (NOT kept) AS n_dropped,
            CAST(coalesce(sum(n_rows) FILTER (NOT kept), 0) AS BIGINT) AS lumped_rows
     FROM (SELECT *, {_kept("tenths")} AS kept FROM (SELECT *, unnest([3, 5, 9, 10]) AS tenths FROM ranked))

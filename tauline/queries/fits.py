@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tauline.jobs import clean, fit
-from tauline.listings import EXPORT, MEASURES_MODEL, PRICE_MODEL, SCHEMA, TAUS
+from tauline.listings import EXPORT, MEASURES_MODEL, MEDIAN, PRICE_MODEL, SCHEMA, TAUS
 from tauline.operators import estimators, regression, scoring
 from tauline.operators.design import Design, Preparation, by_term
 from tauline.operators.exact_fit import fit_exact
@@ -22,7 +22,6 @@ from tauline.plans.materialize import staged
 from tauline.queries.ingest import csv_scan_typed
 from tauline.queries.tables import complete_feed, complete_listings, output_folder, table
 
-MEDIAN = [0.5]
 OUTER_TAUS = (0.1, 0.5, 0.9)
 SELLER_MODEL = Formula("price", ["mileage", "horsepower", "year"], standardize=False)
 LINE_VALUE_MODEL = Formula("line_value", ["l_quantity", "l_discount"])
@@ -57,7 +56,7 @@ def fit_without_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     formula = replace(PRICE_MODEL, categories=["body_type"], intercept=False)
     fitted = regression.quantile_regression(complete_listings(spark, data_dir), formula, MEDIAN)
     terms = by_term(fitted.models, fitted.design.names, ["beta", "beta_pilot", "variance"])
-    return terms.selectExpr("term", "beta", "beta_pilot", "sqrt(variance) AS std_error", "bandwidth", "n_rows", "n_pilot")
+    return with_t_tests(terms).select("term", "beta", "beta_pilot", "std_error", "bandwidth", "n_rows", "n_pilot")
 
 
 def pilot_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,8 @@ def grouped_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = SELLER_MODEL.complete_rows(table(spark, data_dir, "listings"), ["sp_id"])
     fits = fit_exact(Design.of(SELLER_MODEL).matrix(complete, ["sp_id"]), MEDIAN, ["sp_id"])
     slopes = [f"beta[{place}] AS beta_{measure}" for place, measure in enumerate(SELLER_MODEL.measures, start=1)]
-    return fits.selectExpr("sp_id", "n_rows", f"IF(loss < {ZERO_LOSS}, 0D, loss) AS loss", "beta[0] AS intercept", *slopes)
+    loss = f"IF(loss < {ZERO_LOSS}, 0D, loss) AS loss"
+    return fits.selectExpr("sp_id", "n_rows", loss, "beta[0] AS intercept", *slopes)
 
 
 def archives_to_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -120,7 +120,7 @@ def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     known = lookup(listings.select("listing_id"), arrivals.select("listing_id").distinct(), ["listing_id"], "semi")
     unseen = lookup(arrivals, known.distinct(), ["listing_id"], "anti").distinct()
     judged = scoring.validate(listings, unseen, scoring.ModelSet.from_fit(trained.design, trained.models))
-    return judged.selectExpr("tau", f"{trained.preparation.n_rows}L AS n_train", "n_test", "coverage", "loss", "baseline_loss")
+    return judged.selectExpr("tau", f"{trained.preparation.n_rows}L AS n_train", "* EXCEPT (tau)")
 
 
 def line_value_median_fit(spark: SparkSession, data_dir: str) -> DataFrame:

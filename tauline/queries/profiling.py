@@ -53,7 +53,8 @@ def skewness_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms, skewness and kurtosis of price and log price, which show why the logarithm is modelled."""
     prices = prepare.log_response(complete_listings(spark, data_dir), "price", "log_price")
-    return profile.histograms(prices, {"price": PRICE_BINS, "log_price": None}).withColumnRenamed("column_name", "scale")
+    bins = profile.histograms(prices, {"price": PRICE_BINS, "log_price": None})
+    return bins.withColumnRenamed("column_name", "scale")
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:

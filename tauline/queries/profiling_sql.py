@@ -72,9 +72,12 @@ SKEWNESS_KURTOSIS = f"""
 
 PRICE_SHAPE_REPORT = f"""
     WITH {COMPLETE},
-    vals AS (SELECT 'price' AS column_name, price AS v FROM complete UNION ALL SELECT 'log_price', ln(price) FROM complete),
+    vals AS (
+        SELECT 'price' AS column_name, price AS v FROM complete UNION ALL SELECT 'log_price', ln(price) FROM complete
+    ),
     shapes AS (
-        SELECT column_name, {_SHAPE} FROM (SELECT *, v - avg(v) OVER (PARTITION BY column_name) AS d FROM vals) GROUP BY 1
+        SELECT column_name, {_SHAPE}
+        FROM (SELECT *, v - avg(v) OVER (PARTITION BY column_name) AS d FROM vals) GROUP BY 1
     ),
     {_bins("CASE WHEN column_name = 'price' THEN 500 ELSE ceil(log2(count(*)) + 1) END")}
     SELECT column_name AS scale, * EXCLUDE (column_name) FROM bins JOIN shapes USING (column_name)
@@ -88,7 +91,8 @@ HISTOGRAM = f"""
 
 PRICE_QUANTILES_BY_LEVEL = f"""
     WITH {COMPLETE}
-    SELECT column_name, level_name, n_rows, {each("prices[({0} * n_rows + 99) // 100] AS price_{0}", (10, 25, 50, 75, 90))}
+    SELECT column_name, level_name, n_rows,
+           {each("prices[({0} * n_rows + 99) // 100] AS price_{0}", (10, 25, 50, 75, 90))}
     FROM (
         SELECT column_name, level_name, count(*) AS n_rows, list(price ORDER BY price) AS prices
         FROM ({levels_of("complete", keep="price,")}) GROUP BY 1, 2

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tauline.listings import CATEGORIES, MEASURES, PRICE_MODEL, TAUS
+from tauline.listings import CATEGORIES, MEASURES, MEDIAN, PRICE_MODEL, TAUS
 from tauline.operators import records, scoring
 from tauline.operators.design import Preparation
 from tauline.operators.prepare import drop_incomplete
@@ -27,7 +27,7 @@ def coefficients_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's fitted median price, its residual on the log scale, and whether it lies below."""
-    scored = scoring.predict_residuals(table(spark, data_dir, "listings"), price_models(spark, data_dir, [0.5]))
+    scored = scoring.predict_residuals(table(spark, data_dir, "listings"), price_models(spark, data_dir, MEDIAN))
     return scored.selectExpr("listing_id", "price", "fitted", "exp(fitted) AS fitted_price", "residual", "is_below")
 
 
@@ -60,5 +60,5 @@ def underpriced_listings(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 def approx_residual_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every seller, approximate quartiles of their log prices' distance from the fitted median."""
-    residuals = price_models(spark, data_dir, [0.5]).residuals(table(spark, data_dir, "listings"), ["sp_id"])
+    residuals = price_models(spark, data_dir, MEDIAN).residuals(table(spark, data_dir, "listings"), ["sp_id"])
     return scoring.approx_residual_quartiles(residuals, ["sp_id"])

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tauline.listings import EXPORT, PRICE_MODEL
+from tauline.listings import EXPORT, MEDIAN, PRICE_MODEL
 from tauline.queries.tables import output_folder, price_models, stream
 from tauline.sources.versions import read_latest
 from tauline.streaming import feed
@@ -31,7 +31,7 @@ def stream_score_listings(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_one_step_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the one-step median estimate current over all listings that have arrived."""
-    output, median = output_folder(spark, output), price_models(spark, data_dir, [0.5])
+    output, median = output_folder(spark, output), price_models(spark, data_dir, MEDIAN)
     catch_up(feed.one_step_stream(stream(spark, data_dir, "listing_feed"), median, output))
     return read_latest(spark, f"{output}/coefficients").drop("tau")
 

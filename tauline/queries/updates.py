@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tauline.functions import matrices
 from tauline.jobs import daily_update
+from tauline.listings import MEDIAN
 from tauline.operators import bandwidth, blocks, inference, one_step, scoring, sums
 from tauline.operators.design import by_term, by_term_pair
 from tauline.queries.categories import EMBEDDING_WIDTH
 from tauline.queries.tables import complete_feed, complete_listings, output_folder, price_models, table
 
-MEDIAN = [0.5]
 # Smaller p-values say nothing more, and are reported as 0.
 SMALLEST_P_VALUE = 1e-10
 # A score this close to zero is what is left of adding up terms that cancel.
@@ -72,7 +72,8 @@ def bandwidth_silverman(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bandwidth_hall_sheather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bandwidth that the fitting job would derive from each saved model's residuals."""
-    return bandwidth.hall_sheather(_spread(spark, data_dir)).select("tau", "n_rows", "half_width", "spread", "bandwidth")
+    widths = bandwidth.hall_sheather(_spread(spark, data_dir))
+    return widths.select("tau", "n_rows", "half_width", "spread", "bandwidth")
 
 
 def one_step_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def one_step_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_step_update(spark: SparkSession, data_dir: str, n_steps: int = 5) -> DataFrame:
     """How the median coefficients and their loss settle when the step is repeated."""
     rows, models, names = _inputs(spark, data_dir, MEDIAN)
-    return by_term(one_step.repeat_update(rows, models, n_steps), names, ["beta"]).select("step_no", "term", "beta", "loss")
+    steps = one_step.repeat_update(rows, models, n_steps)
+    return by_term(steps, names, ["beta"]).select("step_no", "term", "beta", "loss")
 
 
 def coefficient_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,8 @@ def sandwich_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     saved, listings = price_models(spark, data_dir), table(spark, data_dir, "listings")
     widths = bandwidth.hall_sheather(scoring.spread_by_model(listings, saved)).select("model_id", "bandwidth")
     models = saved.with_bandwidths(dict(widths.collect())).table(spark)
-    terms = by_term(inference.with_sandwich_variance(saved.matrix(listings), models), saved.design.names, ["beta", "variance"])
+    described = inference.with_sandwich_variance(saved.matrix(listings), models)
+    terms = by_term(described, saved.design.names, ["beta", "variance"])
     return inference.with_t_tests(terms, SMALLEST_P_VALUE).select("tau", "term", "beta", "std_error", "p_value")
 
 

@@ -7,11 +7,14 @@ from tauline.queries.tables_sql import CURRENT_MODELS, scored
 _MEDIAN = f"(SELECT * FROM {CURRENT_MODELS} WHERE tau = 0.5)"
 _KERNEL = "exp(-((e / bandwidth) ^ 2) / 2) / sqrt(2 * pi())"
 _SCORE = "sum(x * (tau - CAST(e <= -1e-9 AS DOUBLE)))"
-_TERMS_WITH_RESIDUALS = "term_values JOIN (SELECT row_no, model_id, listing_id, e FROM residuals) USING (row_no, model_id)"
+_TERMS_WITH_RESIDUALS = """
+    term_values JOIN (SELECT row_no, model_id, listing_id, e FROM residuals) USING (row_no, model_id)
+"""
 
 GRAM_MATRIX = f"""
     WITH {scored(models=_MEDIAN)}, used AS MATERIALIZED (SELECT row_no, term, x FROM {_TERMS_WITH_RESIDUALS})
-    SELECT a.term AS term_i, b.term AS term_j, sum(a.x * b.x) AS total FROM used a JOIN used b USING (row_no) GROUP BY ALL
+    SELECT a.term AS term_i, b.term AS term_j, sum(a.x * b.x) AS total
+    FROM used a JOIN used b USING (row_no) GROUP BY ALL
 """
 
 GRAM_MATRIX_WIDE = """
@@ -33,15 +36,17 @@ QUANTILE_SCORE = f"""
 
 RESIDUAL_DENSITY = f"""
     WITH {scored()}
-    SELECT tau, bandwidth, count(*) AS n_rows, sum({_KERNEL}) AS kernel_sum, kernel_sum / (n_rows * bandwidth) AS density
+    SELECT tau, bandwidth, count(*) AS n_rows, sum({_KERNEL}) AS kernel_sum,
+           kernel_sum / (n_rows * bandwidth) AS density
     FROM residuals GROUP BY tau, bandwidth
 """
 
 BLOCK_COMPONENTS = f"""
     WITH {scored(models=_MEDIAN)},
     used AS MATERIALIZED (
-        SELECT *, CASE WHEN regexp_full_match(listing_id, '[0-9]{{1,18}}') THEN TRY_CAST(listing_id AS BIGINT) ELSE 0 END
-                  % (SELECT (count(*) + 9999) // 10000 FROM residuals) AS block_id
+        SELECT *,
+               CASE WHEN regexp_full_match(listing_id, '[0-9]{{1,18}}') THEN TRY_CAST(listing_id AS BIGINT) ELSE 0 END
+               % (SELECT (count(*) + 9999) // 10000 FROM residuals) AS block_id
         FROM {_TERMS_WITH_RESIDUALS}
     ),
     products AS (
@@ -51,8 +56,10 @@ BLOCK_COMPONENTS = f"""
     scores AS (SELECT block_id, term_no, count(*) AS n, {_SCORE} AS s, sum({_KERNEL}) AS k FROM used GROUP BY 1, 2)
     SELECT block_id, n_rows, gram, score, kernel_sum
     FROM (SELECT block_id, list(total ORDER BY i, j) AS gram FROM products GROUP BY 1)
-    JOIN (SELECT block_id, max(n) AS n_rows, list(s ORDER BY term_no) AS score, max(k) AS kernel_sum FROM scores GROUP BY 1)
-    USING (block_id)
+    JOIN (
+        SELECT block_id, max(n) AS n_rows, list(s ORDER BY term_no) AS score, max(k) AS kernel_sum
+        FROM scores GROUP BY 1
+    ) USING (block_id)
 """
 
 RESIDUAL_SPREAD = f"""

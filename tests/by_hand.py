@@ -47,10 +47,12 @@ class Terms:
     def saved(cls, data_dir: str) -> Terms:
         stats = read(data_dir, "saved_stats").set_index("column_name")
         indexed = read(data_dir, "saved_levels").dropna().sort_values("level_index")
-        return cls(stats["mean"], stats.std_dev, {c: list(indexed.level_name[indexed.column_name == c]) for c in CATEGORIES})
+        levels = {column: list(indexed.level_name[indexed.column_name == column]) for column in CATEGORIES}
+        return cls(stats["mean"], stats.std_dev, levels)
 
     def values(self, rows: pd.DataFrame, drop_last: bool = True) -> pd.DataFrame:
-        x = {"Intercept": pd.Series(1.0, rows.index)} | {m: (rows[m] - self.mean[m]) / self.std_dev[m] for m in MEASURES}
+        x = {"Intercept": pd.Series(1.0, rows.index)}
+        x |= {m: (rows[m] - self.mean[m]) / self.std_dev[m] for m in MEASURES}
         for column, levels in self.levels.items():
             text = rows[column].astype(str)
             lumped = text.where(text.isin(levels), OTHERS)

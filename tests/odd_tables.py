@@ -17,7 +17,8 @@ ODD_NUMBERS = [None, math.nan, math.inf, -math.inf]
 ODD_FIELDS = [
     *("", " ", "--", "1--2 in", " 12.5 in", "18.5gal", "-.5e1 x", "+3.", "nan", "1d", "0x1F", " 7 ", "1e5"),
     *('""', '"a,b"', '"say ""hi"", now"', 'x"y"z', " lead", "A;B", "4 WD", "4wd", "ÉCRU", "2020-9", "20200905", "a\rb"),
-    *('"[\'A\', \'B\']"', "['A']", '"90 hp @ 5,000 RPM"', "90 hp @ 900 RPM", '"90 lb-ft @ 1,200 RPM"', '"9 hp @ 5,0 RPM"'),
+    *('"[\'A\', \'B\']"', "['A']", '"90 hp @ 5,000 RPM"', "90 hp @ 900 RPM"),
+    *('"90 lb-ft @ 1,200 RPM"', '"9 hp @ 5,0 RPM"'),
 ]
 ODD_TIMINGS = ["", " \t", "probe s n", "1\t2.5\t10", "2 NA 20 x", "3 1e0 +30 -4 5 6", "4 2. 99999999999999999999", "5"]
 

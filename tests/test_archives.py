@@ -32,7 +32,8 @@ def unzipped(data_dir) -> pd.DataFrame:
         if zipfile.is_zipfile(io.BytesIO(archive.content)):
             with zipfile.ZipFile(io.BytesIO(archive.content)) as file:
                 member = io.BytesIO(file.read(file.namelist()[0]))
-            found += [(archive.archive_id, n, line.strip().decode(errors="replace")) for n, line in enumerate(member, 1)]
+            lines = (line.strip().decode(errors="replace") for line in member)
+            found += [(archive.archive_id, line_no, line) for line_no, line in enumerate(lines, start=1)]
     return pd.DataFrame(found, columns=["file_id", "line_no", "line"])
 
 
@@ -74,7 +75,8 @@ def test_the_cleaning_job_writes_rows_log_and_ledger(spark, data_dir, unzipped,
     assert sum(entry.n_kept for entry in ledger) == rows.count()
     for entry in ledger:
         n_lines, own = (unzipped.file_id == entry.archive_id).sum(), bad.line_no[bad.file_id == entry.archive_id]
-        assert (entry.status, entry.n_lines) == ({0: "unreadable", 1: "empty"}.get(n_lines, "cleaned"), max(n_lines - 1, 0))
+        assert entry.status == {0: "unreadable", 1: "empty"}.get(n_lines, "cleaned")
+        assert entry.n_lines == max(n_lines - 1, 0)
         assert (entry.n_bad, entry.first_bad_line) == (len(own), min(own, default=None))
 
 

@@ -77,7 +77,8 @@ def test_malformed_lines_carry_a_running_total(spark, monkeypatch, window_rows):
 
 def test_records_are_recovered_across_piece_boundaries(spark, monkeypatch):
     monkeypatch.setattr(lines, "LINES_PER_PIECE", 2)
-    texts = ['odd "header', ' 1,"a,\r', "", 'b ""c""",x ', "2,whole,y", '3,"too', 'many",z,z', '4,"never closed,', "5,,"]
+    texts = ['odd "header', ' 1,"a,\r', "", 'b ""c""",x ', "2,whole,y"]
+    texts += ['3,"too', 'many",z,z', '4,"never closed,', "5,,"]
     found = lines.multiline_records(file_of(spark, *texts), ["id", "note", "tag"], ["id", "note", "tag"])
     assert found.collect() == [(1, 2, 4, "1", 'a,\n\nb "c"', "x")]
 

@@ -6,8 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from tauline.operators.exact_fit import ConvergenceError, Limits, fit_exact
+from tauline.operators.exact_fit import Limits, fit_exact
 from tauline.operators.interior_point import minimise
+from tauline.operators.one_step import fit_pilot
+from tauline.operators.screening import ConvergenceError
 from tauline.plans import chunks, joins
 from tests import by_hand
 from tests.frames import frame
@@ -84,6 +86,14 @@ def test_a_whole_table_gives_the_same_fit_by_either_route(spark):
         assert (residuals < 0).sum() <= 0.9 * len(y) and (residuals > 0).sum() <= 0.1 * len(y)
 
 
+@pytest.mark.parametrize("limits", [Limits(), SMALL_TASKS], ids=["whole", "screened"])
+def test_a_pilot_of_any_size_gets_the_same_bandwidth(spark, limits):
+    x, y = awkward_problems()[None]
+    (model,) = fit_pilot(frame(spark, y=y, features=x), [0.25], limits=limits).collect()
+    assert model.n_pilot == len(y)
+    assert model.bandwidth == approx(by_hand.hall_sheather(y, y - x @ by_hand.simplex_fit(x, y, 0.25), 0.25))
+
+
 def test_an_unproven_fit_is_reported_and_not_returned(spark):
     x, y = awkward_problems()[None]
     with pytest.raises(ConvergenceError, match="0.5"):

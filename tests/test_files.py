@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from tauline.sources import csv_files, lines, versions
 from tests.frames import frame
 
-TEXTS = [" a ", 'q"r', '"', '""', "a,b", "x\\", '\\"', "l\nm", "l\r\nm", "l\rm", "end\r", "\n", "#c", "null", "é😀", "\t", "a\0b"]
+TEXTS = [" a ", 'q"r', '"', '""', "a,b", "x\\", '\\"', "#c", "null", "é😀"]
+TEXTS += ["l\nm", "l\r\nm", "l\rm", "end\r", "\n", "\t", "a\0b"]
 NUMBERS = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, 1e21]
 
 
@@ -37,7 +38,8 @@ def test_files_and_line_tables_are_typed_alike(spark, tmp_path):
     (tmp_path / "2.csv").write_text("a,b,c\nq,1d,-3.\n")
     expected = {('x "y", z', 100.0, None), (" A ", None, None), (None, None, 0.5), ("q", None, -3.0)}
     paths = [str(path) for path in tmp_path.iterdir()]
-    for table in (csv_files.read_csv(spark, paths, schema), lines.typed_csv_rows(lines.read_lines(spark, paths), schema, [])):
+    from_lines = lines.typed_csv_rows(lines.read_lines(spark, paths), schema, [])
+    for table in (csv_files.read_csv(spark, paths, schema), from_lines):
         assert sorted(map(repr, map(tuple, table.collect()))) == sorted(map(repr, expected))
 
 

@@ -111,7 +111,8 @@ def test_line_value_fits(spark, odd_dir):
         return ((measures - measures.mean()) / measures.std()).assign(Intercept=1.0)
 
     used = lines[np.isfinite(lines.value) & (lines.value > 0)]
-    assert excess_loss_of_step(fits.line_value_median_fit(spark, odd_dir).toPandas(), design(used), np.log(used.value)) <= 2 / 3
+    median = fits.line_value_median_fit(spark, odd_dir).toPandas()
+    assert excess_loss_of_step(median, design(used), np.log(used.value)) <= 2 / 3
     used = used.dropna(subset="l_returnflag")
     flags = {f"l_returnflag_{f}": (used.l_returnflag == f) * 1.0 for f in used.l_returnflag.value_counts().index[:-1]}
     for tau, got in fits.quantile_regression(spark, odd_dir).toPandas().groupby("tau"):
@@ -168,5 +169,6 @@ def test_holdout_validation(spark, odd_dir, rows):
     for row in result:
         constant = np.quantile(np.log(rows.price), row.tau, method="inverted_cdf")
         assert (row.n_train, row.n_test) == (len(rows), len(test))
-        assert row.baseline_loss == approx(by_hand.loss(np.ones((len(test), 1)), np.log(test.price), [constant], row.tau))
+        baseline_loss = by_hand.loss(np.ones((len(test), 1)), np.log(test.price), [constant], row.tau)
+        assert row.baseline_loss == approx(baseline_loss)
         assert row.loss <= 0.65 * row.baseline_loss and abs(row.coverage - row.tau) <= 0.2

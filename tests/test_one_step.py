@@ -65,7 +65,8 @@ def test_each_group_meets_its_own_models(spark, monkeypatch, models_are):
         monkeypatch.setattr(chunks, "SHIPPED_CELLS", 0)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5000)
     random = np.random.default_rng(0)
-    group, x, y = np.maximum(random.integers(-30, 40, 60_000), 0), random.normal(size=(60_000, 3)), random.normal(size=60_000)
+    group = np.maximum(random.integers(-30, 40, 60_000), 0)
+    x, y = random.normal(size=(60_000, 3)), random.normal(size=60_000)
     models = frame(spark, group=np.repeat(np.arange(-1, 30), 2), tau=[0.2, 0.7] * 31, beta=random.normal(size=(62, 3)))
     rows = frame(spark, group=group, y=y, features=x)
     updated = one_step.one_step_update(rows, models.withColumn("bandwidth", F.lit(0.3)), ["group"]).collect()
@@ -73,7 +74,8 @@ def test_each_group_meets_its_own_models(spark, monkeypatch, models_are):
     for model in updated:
         own = group == model.group
         assert model.n_rows == own.sum()
-        assert model.beta == (approx(by_hand.one_step(x[own], y[own], model.beta_start, model.tau, 0.3)) if own.any() else None)
+        expected = approx(by_hand.one_step(x[own], y[own], model.beta_start, model.tau, 0.3)) if own.any() else None
+        assert model.beta == expected
 
 
 def test_rows_are_summed_where_they_lie(four_rows, start):

@@ -50,7 +50,8 @@ def test_a_side_without_keys_becomes_literals(spark):
     rows, side = spark.range(3), frame(spark, total=[7])
     assert "Join" not in plan_of(joins.lookup(rows, side, []))
     assert {row.total for row in joins.lookup(rows, side, []).collect()} == {7}
-    assert [joins.lookup(rows, side.limit(0), [], how).count() for how in ("inner", "left", "semi", "anti")] == [0, 3, 0, 3]
+    for how, n_rows in {"inner": 0, "left": 3, "semi": 0, "anti": 3}.items():
+        assert joins.lookup(rows, side.limit(0), [], how).count() == n_rows
 
 
 def test_row_numbers_and_running_totals(spark, skewed, route):
@@ -65,7 +66,8 @@ def test_row_numbers_and_running_totals(spark, skewed, route):
 
 def test_quantiles_are_exact(spark, skewed, route):
     levels, rows = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0], frame(spark, **skewed)
-    for compute, method in ((quantiles.discrete_quantiles, "inverted_cdf"), (quantiles.interpolated_quantiles, "linear")):
+    methods = {"inverted_cdf": quantiles.discrete_quantiles, "linear": quantiles.interpolated_quantiles}
+    for method, compute in methods.items():
         result = compute(rows, "value", levels, ["key"]).collect()
         assert len(result) == 4
         for key, n_rows, found in result:

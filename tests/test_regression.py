@@ -28,7 +28,8 @@ FORMULA = Formula("cost", ["a.b", "x 2"], ["kind"], log_response=False)
 def known() -> pd.DataFrame:
     random = np.random.default_rng(0)
     a, b, kind = random.normal(size=6000), random.normal(size=6000), random.choice(["it's", "p/q"], 6000, p=[0.7, 0.3])
-    return pd.DataFrame({"a.b": a, "x 2": b, "kind": kind, "cost": 1 + 2 * a + 3 * (kind == "it's") + random.normal(size=6000)})
+    cost = 1 + 2 * a + 3 * (kind == "it's") + random.normal(size=6000)
+    return pd.DataFrame({"a.b": a, "x 2": b, "kind": kind, "cost": cost})
 
 
 @pytest.fixture(scope="module")
@@ -60,10 +61,11 @@ def test_a_restarted_sweep_on_reordered_rows_equals_an_unbroken_one(spark, table
 def test_a_stored_model_scores_new_rows_by_itself(spark, known, saved, output):
     save_models(saved, output)
     models = scoring.ModelSet.from_records(load_models(spark, output, [0.5]))
-    new = frame(spark, **{"a.b": [1.0, 1.0, np.nan], "x 2": [known["x 2"].mean()] * 3, "kind": ["it's", "unseen", "p/q"]})
+    new = {"a.b": [1.0, 1.0, np.nan], "x 2": [known["x 2"].mean()] * 3, "kind": ["it's", "unseen", "p/q"]}
     intercept, slope, _, effect = models.models[0].beta
     base = intercept + slope * (1 - known["a.b"].mean()) / known["a.b"].std()
-    assert [row.cost_50 for row in scoring.quantile_bands(new, models).collect()] == [approx(base + effect), approx(base), None]
+    scored = scoring.quantile_bands(frame(spark, **new), models).collect()
+    assert [row.cost_50 for row in scored] == [approx(base + effect), approx(base), None]
 
 
 def test_saving_a_model_again_replaces_only_that_model(spark, saved, output):

@@ -57,4 +57,5 @@ def test_processing_a_day_again_replaces_its_sums(spark, small_dir, output):
     rows = tables.complete_listings(spark, small_dir)
     for day, n_rows in (("2024-01-02", 10), ("2024-01-01", 700), ("2024-01-02", 30)):
         daily_update.store_daily_sums(rows.limit(n_rows).withColumn("day", F.to_date(F.lit(day))), median, output)
-    assert [model.n_rows for model in daily_update.daily_models(spark, median, output).orderBy("day").collect()] == [700, 730]
+    by_day = daily_update.daily_models(spark, median, output).orderBy("day").collect()
+    assert [model.n_rows for model in by_day] == [700, 730]

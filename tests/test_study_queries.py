@@ -45,7 +45,8 @@ def check_one_step(got: pd.DataFrame, rows: pd.DataFrame, pilot_ids: pd.Series,
 
 
 def pilot_ids(spark, data_dir, keys) -> pd.Series:
-    return sample_fixed_size(tables.table(spark, data_dir, "study_samples"), keys=keys, row_key=["row_id"]).toPandas().row_id
+    samples = tables.table(spark, data_dir, "study_samples")
+    return sample_fixed_size(samples, keys=keys, row_key=["row_id"]).toPandas().row_id
 
 
 def test_one_shot_average(spark, data_dir, samples):
@@ -56,7 +57,8 @@ def test_one_shot_average(spark, data_dir, samples):
 
 
 def test_one_step_slopes(spark, data_dir, samples):
-    result, drawn = study.one_step_slopes(spark, data_dir).toPandas().sort_values("term"), pilot_ids(spark, data_dir, [])
+    result = study.one_step_slopes(spark, data_dir).toPandas().sort_values("term")
+    drawn = pilot_ids(spark, data_dir, [])
     assert len(result) == 18
     assert result.beta_pilot[result.tau == 0.5].values == approx(1, abs=15 / math.sqrt(len(drawn)))
     for tau, got in result.groupby("tau"):
@@ -76,7 +78,8 @@ def test_compare_estimators(spark, data_dir, samples):
 
 def test_estimator_study_agrees_with_the_slopes_that_it_writes(spark, data_dir, output):
     result = study.estimator_study(spark, data_dir, output).toPandas().set_index(["sample_size", "tau", "layout"])
-    conditions = read_latest(spark, f"{output}/slopes").toPandas().query("n_rows > 500").groupby(["n_rows", "tau", "layout"])
+    written = read_latest(spark, f"{output}/slopes").toPandas()
+    conditions = written.query("n_rows > 500").groupby(["n_rows", "tau", "layout"])
     assert len(result) == len(conditions) > 0
     for condition, slopes in conditions:
         mse = ((slopes.set_index("term").filter(like="beta_") - 1) ** 2).groupby("term").mean()

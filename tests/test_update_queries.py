@@ -80,7 +80,8 @@ def test_coefficient_pvalues(spark, odd_dir, models):
 def test_bandwidth_hall_sheather(spark, odd_dir, models):
     result = updates.bandwidth_hall_sheather(spark, odd_dir).toPandas().set_index("tau")
     for tau, model in models.items():
-        assert result.bandwidth[tau] == approx(by_hand.hall_sheather(model.y, model.y - model.x @ model.beta, tau), 1e-10)
+        expected = by_hand.hall_sheather(model.y, model.y - model.x @ model.beta, tau)
+        assert result.bandwidth[tau] == approx(expected, rel=1e-10)
 
 
 def test_sandwich_inference(spark, odd_dir, models):
@@ -95,12 +96,12 @@ def test_sandwich_inference(spark, odd_dir, models):
 
 def test_each_day_equals_an_update_from_scratch(spark, odd_dir, rows, feed):
     result = updates.incremental_daily_update(spark, odd_dir).toPandas()
-    everything = by_hand.current_models(odd_dir, pd.concat([rows, feed], ignore_index=True))[0.5]
+    model = by_hand.current_models(odd_dir, pd.concat([rows, feed], ignore_index=True))[0.5]
     assert set(result.received_on) == set(feed.received_at.dt.date)
     for day, got in result.groupby("received_on"):
         known = np.append(np.ones(len(rows), bool), feed.received_at.dt.date <= day)
-        expected = by_hand.one_step(everything.x[known], everything.y[known], everything.beta, 0.5, everything.bandwidth)
-        assert in_term_order(got, everything).beta.values == approx(expected, abs=1e-10)
+        expected = by_hand.one_step(model.x[known], model.y[known], model.beta, 0.5, model.bandwidth)
+        assert in_term_order(got, model).beta.values == approx(expected, abs=1e-10)
         assert set(got.n_rows) == {known.sum()}
 
 
