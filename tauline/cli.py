@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from tauline.operators.sampling import DEFAULT_SEED
 from tauline.operators.screening import ConvergenceError
 from tauline.plans.materialize import staged
 from tauline.queries import categories, cleaning, fits, ingest, preparation, profiling, scores, streams, study, updates
-from tauline.session import tuned
+from tauline.session import start_session
 from tauline.sources.archives import read_zip_files
 from tauline.sources.csv_files import read_csv
 from tauline.sources.model_store import load_models
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
         return
-    spark = tuned(SparkSession.builder.appName(f"tauline {options.command}").getOrCreate())
+    spark = start_session(f"tauline {options.command}")
     try:
         options.run(spark, options).show(SHOWN_ROWS, truncate=60)
     except (UnfittableError, ConvergenceError, FileNotFoundError) as error:
@@ -55,7 +56,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn zipped exports into clean CSV files. Archives that are done already are skipped."""
-    clean.clean_archives(read_zip_files(spark, options.input), EXPORT, options.output)
+    for paths in batched(options.input, options.commit_every or len(options.input)):
+        clean.clean_archives(read_zip_files(spark, paths), EXPORT, options.output)
     ledger = clean.read_ledger(spark, options.output).selectExpr("status", "1 AS archives", "n_kept", "n_bad")
     return ledger.groupBy("status").sum().toDF(*ledger.columns)
 
@@ -64,9 +66,9 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit, test and save the price model at one or more quantile levels."""
     formula = replace(PRICE_MODEL, categories=options.categories, intercept=not options.no_intercept)
     listings = _read_listings(spark, options, formula.columns)
-    saved = fit.load_preparation(spark, formula, options.preparation) if options.preparation else None
+    model = fit.load_design(spark, formula, options.preparation) if options.preparation else formula
     job, pilot = fit.sweep if options.resume else fit.fit_and_save, Pilot(options.pilot_fraction, options.seed)
-    fitted = job(listings, formula, options.tau, options.output, pilot, saved, options.asymptotic)
+    fitted = job(listings, model, options.tau, options.output, pilot, options.asymptotic)
     return records.coefficient_table(fitted).drop("model_id")
 
 
@@ -146,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **shared[option])
         return subparser
 
-    command("clean", _clean, "input", "--output")
+    intake = command("clean", _clean, "input", "--output")
+    intake.add_argument("--commit-every", type=int, metavar="N", help="save progress after every N input paths")
     fitting = command("fit", _fit, *listings, "--tau", "--seed")
     fitting.add_argument("--pilot-fraction", type=float, nargs="?", const=0.01, help="default: sqrt(N) ln(N) rows")
     fitting.add_argument("--preparation", help="output folder of an earlier fit whose statistics and levels to reuse")

@@ -48,6 +48,18 @@ class Design:
         terms += [Term(name, *indicator) for name, indicator in named]
         return cls(formula, terms, statistics, levels)
 
+    @classmethod
+    def load(cls, formula: Formula, statistics: DataFrame, dictionary: DataFrame | None) -> Design:
+        """The design that saved side tables define. Fails, naming them, if they lack some of the model's columns."""
+        design = cls.of(formula, *_side_rows(formula, statistics, dictionary))
+        for table, rows, needed in (
+            ("statistics lack", design.statistics, formula.measures),
+            ("level dictionary lacks", design.levels, formula.categories),
+        ):
+            if missing := [column for column in needed if all(row.column_name != column for row in rows)]:
+                raise ValueError(f"the {table} the columns {', '.join(missing)}")
+        return design
+
     @property
     def names(self) -> list[str]:
         return [term.name for term in self.terms]
@@ -102,7 +114,7 @@ class Design:
 
 @dataclass(frozen=True)
 class Preparation:
-    """A design together with the two side tables that it was made from."""
+    """A freshly made design together with the two side tables from which it can be loaded again."""
 
     design: Design
     statistics: DataFrame
@@ -116,25 +128,10 @@ class Preparation:
     @classmethod
     def from_profile(cls, formula: Formula, statistics: DataFrame, counts: DataFrame) -> Preparation:
         """Choose the levels from the result of ``statistics.profile_columns``."""
-        if not formula.categories:
-            return cls._of(formula, statistics, None)
-        return cls._of(formula, statistics, checkpoint(level_dictionary(counts, formula.keep_top, formula.intercept)))
-
-    @classmethod
-    def load(cls, formula: Formula, statistics: DataFrame, dictionary: DataFrame | None) -> Preparation:
-        """Reuse saved side tables. Fails, naming them, if they lack some of the model's columns."""
-        preparation = cls._of(formula, statistics, dictionary)
-        scales_from(preparation.design.statistics, formula.measures)
-        indexed = {row.column_name for row in preparation.design.levels}
-        if missing := [column for column in formula.categories if column not in indexed]:
-            raise ValueError(f"the level dictionary lacks the columns {', '.join(missing)}")
-        return preparation
-
-    @classmethod
-    def _of(cls, formula: Formula, statistics: DataFrame, dictionary: DataFrame | None) -> Preparation:
-        levels = indexed_levels(dictionary, formula.categories) if dictionary is not None else []
-        design = Design.of(formula, statistics_of(statistics, formula.numeric_columns), levels)
-        return cls(design, statistics, dictionary)
+        dictionary = None
+        if formula.categories:
+            dictionary = checkpoint(level_dictionary(counts, formula.keep_top, formula.intercept))
+        return cls(Design.of(formula, *_side_rows(formula, statistics, dictionary)), statistics, dictionary)
 
     @property
     def n_rows(self) -> int:
@@ -166,6 +163,11 @@ def by_term_pair(models: DataFrame, names: Sequence[str], matrix: str) -> DataFr
     return pairs.withColumns(named | {matrix: matrices.entry(matrix, "i", "j")})
 
 
+def _side_rows(formula: Formula, statistics: DataFrame, dictionary: DataFrame | None) -> tuple[list[Row], list[Row]]:
+    levels = [] if dictionary is None else indexed_levels(dictionary, formula.categories)
+    return statistics_of(statistics, formula.numeric_columns), levels
+
+
 def _positions(models: DataFrame, names: Sequence[str]) -> str:
     return "free" if "free" in models.columns else f"sequence(0, {len(names) - 1})"
 

@@ -52,17 +52,17 @@ class Encoding:
         return [f"{column}_{level}" for column, level in self.indicators(drop_last)]
 
     def index(self, df: DataFrame) -> DataFrame:
-        """Add ``<column>_index`` for each category; null for an unknown value if nothing was lumped."""
+        """Add a working column with each category's level number; null for an unknown value if nothing was lumped."""
         return df.selectExpr("*", *(f"{self._index_sql(df.schema[c])} AS {_index_name(c)}" for c in self.levels))
 
     def without_indexes(self, df: DataFrame) -> DataFrame:
-        return df.drop(*map(index_column, self.levels))
+        return df.drop(*map(_working_index, self.levels))
 
     def indicator_sql(self, column: str, level: str) -> str:
         """SQL for one indicator over the columns that :meth:`index` adds."""
         if level not in self.levels[column]:
             return "0D"
-        return f"IF({_index_name(column)} = {self.levels[column].index(level)}, 1D, 0D)"
+        return f"double({_index_name(column)} <=> {self.levels[column].index(level)})"
 
     def effect_sql(self, column: str, effects: Mapping[str, float]) -> str:
         """SQL that picks the number given for a row's level, or 0, over the columns that :meth:`index` adds."""
@@ -108,7 +108,8 @@ def indexed_levels(dictionary: DataFrame, columns: Sequence[str]) -> list[Row]:
 
 def index_levels(df: DataFrame, dictionary: DataFrame, columns: Sequence[str], others: str = OTHERS) -> DataFrame:
     """Replace each category by its level after lumping, and add that level's number as ``<column>_index``."""
-    return _lump_and_index(df, dictionary, columns, others)[0]
+    indexed, _ = _lump_and_index(df, dictionary, columns, others)
+    return indexed.withColumnsRenamed({_working_index(column): index_column(column) for column in columns})
 
 
 def encode_sparse(
@@ -122,7 +123,7 @@ def encode_sparse(
         for column, width, offset in zip(columns, widths, accumulate(widths, initial=0))
     ]
     sparse = {"n_features": F.lit(sum(widths)), "active": F.array_compact(F.expr(sql.array(places, "int")))}
-    return indexed.withColumns(sparse).drop(*map(index_column, columns))
+    return indexed.withColumns(sparse).drop(*map(_working_index, columns))
 
 
 def dense_indicators(active: str = "active", n_features: str = "n_features") -> Column:
@@ -140,8 +141,12 @@ def expand_features(df: DataFrame, column: str, names: Sequence[str] | int) -> D
     return df.selectExpr(*sql.names(other for other in df.columns if other != column), *elements)
 
 
+def _working_index(column: str) -> str:
+    return f"_index_of_{column}"
+
+
 def _index_name(column: str) -> str:
-    return sql.name(index_column(column))
+    return sql.name(_working_index(column))
 
 
 def _indexed(dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -183,5 +188,5 @@ def _lump_and_index_by_joins(
         )
         df = lookup(df.withColumn(column, F.expr(sql.level_text(df.schema[column]))), side, [column], "left")
         level = F.when(index.isNotNull(), F.col(sql.name(column))).otherwise(others)
-        df = df.withColumns({column: level, index_column(column): F.coalesce(index, F.lit(fallback))})
+        df = df.withColumns({column: level, _working_index(column): F.coalesce(index, F.lit(fallback))})
     return df, n_levels

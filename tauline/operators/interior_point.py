@@ -14,6 +14,7 @@ import numpy as np
 
 MAX_ITERATIONS = 200
 GAP_TOLERANCE = 1e-9
+ROUGH_GAP_PER_ROW = 0.03
 RANK_TOLERANCE = 1e-11
 # Matrix products are taken over this many numbers at a time, which keeps them in the processor's cache.
 CACHED_CELLS = 40_000
@@ -46,7 +47,7 @@ def minimise(x: np.ndarray, y: np.ndarray, taus: Sequence[float], near_zero: boo
     offsets /= unit
     solutions = []
     for tau in taus:
-        move = _land_on_vertex(basis, offsets, _follow_central_path(basis, offsets, tau), tau, rank)
+        move = _land_on_vertex(basis, offsets, _solve(basis, offsets, tau), tau, rank)
         beta = _combine(to_terms, start + unit * move)
         solutions.append(Solution(beta, y - _project(x, beta), rank))
     return solutions
@@ -81,8 +82,35 @@ def _typical_size(residuals: np.ndarray) -> np.ndarray:
     return np.where(unit > 0, unit, 1.0)[:, None]
 
 
-def _follow_central_path(basis: np.ndarray, y: np.ndarray, tau: float) -> np.ndarray:
-    """Coefficients whose duality gap is negligible. Problems leave the stack as they finish.
+def _solve(basis: np.ndarray, y: np.ndarray, tau: float) -> np.ndarray:
+    """Optimal coefficients. Most rows' signs are settled after a few steps, so the rest are taken without them.
+
+    Those rows are replaced by their sum on either side of the fit, which is exact if none changes sides.
+    """
+    _, n_terms, n_rows = basis.shape
+    n_near = n_rows // 8
+    if n_near < 1000 + 8 * n_terms:
+        return _follow_central_path(basis, y, tau, GAP_TOLERANCE)
+    rough = _follow_central_path(basis, y, tau, ROUGH_GAP_PER_ROW * tau * (1 - tau) * n_rows)
+    residuals = y - _combine(basis, rough)
+    leverage = np.sqrt(np.einsum("bij,bij->bj", basis, basis))
+    by_distance = np.argsort(np.divide(np.abs(residuals), leverage, out=np.full(y.shape, np.inf), where=leverage > 0))
+    while True:
+        near, sides = by_distance[:, :n_near], np.where(residuals < 0, -1.0, 1.0)
+        np.put_along_axis(sides, near, 0, axis=1)
+        summing = np.stack([sides < 0, sides > 0], axis=2).astype(float)
+        reduced_basis, reduced_y = (
+            np.concatenate([np.take_along_axis(rows, near[:, None, :], axis=2), rows @ summing], axis=2)
+            for rows in (basis, residuals[:, None, :])
+        )
+        move = _follow_central_path(reduced_basis, reduced_y[:, 0], tau, GAP_TOLERANCE)
+        if (sides * (residuals - _combine(basis, move))).min() >= -GAP_TOLERANCE / n_rows:
+            return rough + move
+        n_near *= 3
+
+
+def _follow_central_path(basis: np.ndarray, y: np.ndarray, tau: float, tolerance: float) -> np.ndarray:
+    """Coefficients whose duality gap is within the tolerance. Problems leave the stack as they finish.
 
     A residual is ``over - under``. Its dual weight lies in [0, 1], with ``slack = 1 - weight``. At the
     optimum ``over * slack`` and ``under * weight`` vanish, and the weights meet ``target``.
@@ -93,7 +121,7 @@ def _follow_central_path(basis: np.ndarray, y: np.ndarray, tau: float) -> np.nda
     weight, slack = np.full(y.shape, 1 - tau), np.full(y.shape, tau)
     target = _project(basis, weight)
     for _ in range(MAX_ITERATIONS):
-        solved = _gap(over, under, weight, slack)[:, 0] <= GAP_TOLERANCE
+        solved = _gap(over, under, weight, slack)[:, 0] <= tolerance
         if solved.any():
             result[unsolved[solved]] = beta[solved]
             if solved.all():

@@ -54,41 +54,38 @@ class Pilot:
 
 @dataclass(frozen=True)
 class Fit:
-    """Models with the preparation, the design matrix ``rows`` and the ``pilot`` that they come from."""
+    """Models with the design, the design matrix ``rows`` and the ``pilot`` that they come from.
 
-    preparation: Preparation
+    ``preparation`` holds the new side tables, and is None if a saved design was used.
+    """
+
+    design: Design
+    preparation: Preparation | None
     rows: DataFrame
     pilot: DataFrame
     models: DataFrame
 
-    @property
-    def design(self) -> Design:
-        return self.preparation.design
 
-
-def start_fit(
-    df: DataFrame,
-    formula: Formula,
-    taus: Sequence[float],
-    pilot: Pilot = Pilot(),
-    preparation: Preparation | None = None,
-) -> Fit:
-    """Prepare the table, unless a saved ``preparation`` is given, then draw one pilot and fit it at all levels."""
+def start_fit(df: DataFrame, model: Formula | Design, taus: Sequence[float], pilot: Pilot = Pilot()) -> Fit:
+    """Draw one pilot and fit it at all levels. A formula is prepared on ``df`` first; a design is used as it is."""
     taus = validate_taus(taus)
-    complete = formula.complete_rows(df)
-    if preparation is None:
-        statistics, counts = profile_columns(complete, formula.numeric_columns, formula.categories)
+    if isinstance(model, Design):
+        design, preparation, complete = model, None, model.formula.complete_rows(df)
+        drawn, sizes = pilot.draw(complete, complete.count())
+    else:
+        complete = model.complete_rows(df)
+        statistics, counts = profile_columns(complete, model.numeric_columns, model.categories)
         preparation, (drawn, sizes) = concurrently(
             df.sparkSession,
-            lambda: Preparation.from_profile(formula, statistics, counts),
+            lambda: Preparation.from_profile(model, statistics, counts),
             lambda: pilot.draw(complete, statistics.first().row_count),
         )
-    else:
-        drawn, sizes = pilot.draw(complete, complete.count())
-    if constant := [measure for measure, scale in preparation.design.scales.items() if not scale.std_dev]:
+        design = preparation.design
+    if constant := [measure for measure, scale in design.scales.items() if not scale.std_dev]:
         raise UnfittableError(f"these measures are constant: {', '.join(constant)}")
-    rows, pilot_rows = map(preparation.design.matrix, (complete, drawn))
-    return Fit(preparation, rows, pilot_rows, fit_pilot(pilot_rows, taus, (), sizes, RULES[pilot.bandwidth_rule]))
+    pilot_rows = design.matrix(drawn)
+    models = fit_pilot(pilot_rows, taus, sizes=sizes, rule=RULES[pilot.bandwidth_rule])
+    return Fit(design, preparation, design.matrix(complete), pilot_rows, models)
 
 
 def corrected(fit: Fit) -> Fit:
@@ -101,19 +98,13 @@ def corrected(fit: Fit) -> Fit:
     raise UnfittableError("the pilot is too small, or fits too exactly, to give a bandwidth at every level")
 
 
-def quantile_regression(
-    df: DataFrame,
-    formula: Formula,
-    taus: Sequence[float],
-    pilot: Pilot = Pilot(),
-    preparation: Preparation | None = None,
-) -> Fit:
+def quantile_regression(df: DataFrame, model: Formula | Design, taus: Sequence[float], pilot: Pilot = Pilot()) -> Fit:
     """Fit, correct and test the model at every level in ``taus``.
 
     The table is scanned five times however many levels there are: for statistics and levels, twice for the
     pilot, for the correction, and for the density at the result. Only row hashes and sums are shuffled.
     """
-    fit = start_fit(df, formula, taus, pilot, preparation)
+    fit = start_fit(df, model, taus, pilot)
     tested = with_sandwich_variance(fit.pilot, fit.models).withColumnRenamed("variance", "variance_pilot")
     return replace(fit, models=with_covariance(fit.rows, corrected(replace(fit, models=tested)).models))
 

@@ -38,6 +38,7 @@ from tauline.plans.materialize import settle
 from tauline.plans.totals import add_up
 
 UNBOUNDED = 1e100
+MIN_ROWS_PER_TERM = 200
 
 
 class ConvergenceError(ArithmeticError):
@@ -119,11 +120,10 @@ class Search:
 
 def _first_searches(sizes: DataFrame, taus: Sequence[float], n_terms: int, sample_cells: int) -> DataFrame:
     """Before the first fit every row counts as a tie, which makes the first sample uniform."""
-    sample_rows = f"greatest(least(8 * sqrt({n_terms} * n_rows), {sample_cells // n_terms}), {200 * n_terms})"
-    return sizes.selectExpr(
+    wanted = f"greatest(8 * sqrt({n_terms} * n_rows), {20 * n_terms} / (tau * (1 - tau)))"
+    return sizes.selectExpr("*", f"explode({sql.array(map(sql.number, taus), 'double')}) AS tau").selectExpr(
         "*",
-        f"explode({sql.array(map(sql.number, taus), 'double')}) AS tau",
-        f"{sample_rows} AS sample_rows",
+        f"greatest(least({wanted}, {sample_cells // n_terms}), {MIN_ROWS_PER_TERM * n_terms}) AS sample_rows",
         "0 AS scans",
         f"array_repeat(0D, {n_terms}) AS beta",
         "double(NULL) AS loss",

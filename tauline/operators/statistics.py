@@ -93,12 +93,12 @@ def scales_from(statistics: Iterable[Row], columns: Sequence[str]) -> dict[str,
 
 
 def standardize_within(df: DataFrame, columns: Sequence[str], keys: Sequence[str], scales: DataFrame) -> DataFrame:
-    """Standardize ``columns`` by the computed :func:`group_scales` of each row's group. Constant columns become 0."""
-    scaled = {
-        column: f"coalesce(try_divide({sql.name(column)} - scales[{i}].mean, scales[{i}].std_dev), 0D) "
-        f"AS {sql.name(column)}"
-        for i, column in enumerate(columns)
-    }
+    """Standardize ``columns`` by the computed :func:`group_scales` of each row's group.
+
+    A column becomes 0 where it is constant, or so large that its statistics overflow.
+    """
+    ratios = (f"try_divide({sql.name(c)} - scales[{i}].mean, scales[{i}].std_dev)" for i, c in enumerate(columns))
+    scaled = {column: f"coalesce(nanvl({z}, 0D), 0D) AS {sql.name(column)}" for column, z in zip(columns, ratios)}
     joined = lookup(df, scales.select(*keys, "scales"), keys, computed=True)
     return joined.selectExpr(*(scaled.get(column, sql.name(column)) for column in df.columns))
 

@@ -39,9 +39,9 @@ def fit_price_model(
 
 def fit_with_saved_preparation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit the median with the saved statistics and levels, so that it stays comparable with earlier models."""
-    saved = Preparation.load(PRICE_MODEL, table(spark, data_dir, "saved_stats"), table(spark, data_dir, "saved_levels"))
+    saved = Design.load(PRICE_MODEL, table(spark, data_dir, "saved_stats"), table(spark, data_dir, "saved_levels"))
     listings = table(spark, data_dir, "listings")
-    return _report(fit.fit_and_save(listings, PRICE_MODEL, MEDIAN, output_folder(spark, output), preparation=saved))
+    return _report(fit.fit_and_save(listings, saved, MEDIAN, output_folder(spark, output)))
 
 
 def quantile_sweep(

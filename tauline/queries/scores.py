@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tauline.listings import CATEGORIES, MEASURES, MEDIAN, PRICE_MODEL, TAUS
 from tauline.operators import records, scoring
-from tauline.operators.design import Preparation
+from tauline.operators.design import Design
 from tauline.operators.prepare import drop_incomplete
 from tauline.queries.tables import output_folder, price_models, table, with_side_tables
 from tauline.sources.model_store import load_models, save_models
@@ -15,8 +15,8 @@ from tauline.sources.model_store import load_models, save_models
 def model_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every saved model with the statistics and levels that it needs, and list the terms as loaded."""
     folder = f"{output_folder(spark, output)}/models"
-    saved = Preparation.load(PRICE_MODEL, table(spark, data_dir, "saved_stats"), table(spark, data_dir, "saved_levels"))
-    save_models(records.with_preparation(table(spark, data_dir, "saved_models"), saved.design), folder)
+    saved = Design.load(PRICE_MODEL, table(spark, data_dir, "saved_stats"), table(spark, data_dir, "saved_levels"))
+    save_models(records.with_preparation(table(spark, data_dir, "saved_models"), saved), folder)
     return records.term_definitions(load_models(spark, folder))
 
 

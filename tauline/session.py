@@ -10,6 +10,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
+    # Iterative fits repeat the same few hundred generated classes, and Spark keeps only a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def start_session(app_name: str) -> SparkSession:
+    """The running session, or a new one on the master that ``spark-submit`` names."""
+    return tuned(SparkSession.getActiveSession() or _new_session(app_name))
+
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Apply those recommended settings that the application has not chosen itself."""
@@ -17,3 +29,7 @@ def tuned(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def _new_session(app_name: str) -> SparkSession:
+    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()

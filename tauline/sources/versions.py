@@ -32,10 +32,12 @@ def finished_versions(spark: SparkSession, folder: str, last_table: str = ".") -
 
 def latest_version(spark: SparkSession, folder: str) -> str:
     """The newest finished version. A path without any versions is taken to hold the data itself."""
-    if not _version_numbers(spark, folder):
+    paths = [_version_path(folder, number) for number in _version_numbers(spark, folder)]
+    if not paths:
         return folder
-    if finished := finished_versions(spark, folder):
-        return finished[-1]
+    for path in reversed(paths):
+        if _exists(spark, f"{path}/_SUCCESS"):
+            return path
     raise FileNotFoundError(f"{folder} holds no finished version")
 
 
@@ -53,16 +55,22 @@ def read_latest(spark: SparkSession, folder: str, schema: str | T.StructType | N
 
 def read_all(spark: SparkSession, folder: str, table: str, schema: str | T.StructType, last_table: str) -> DataFrame:
     """The rows of one ``table`` over all finished versions, for folders in which versions add up."""
-    return spark.read.schema(schema).parquet(*(f"{p}/{table}" for p in finished_versions(spark, folder, last_table)))
+    return spark.read.schema(schema).parquet(*(f"{path}/{table}" for path in _readable(spark, folder, last_table)))
 
 
 def read_upserted(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
     """For each key, its row in the newest version that has one."""
     reader = spark.read.schema(f"{schema}, version int").option("basePath", folder)
-    rows = reader.parquet(*finished_versions(spark, folder))
+    rows = reader.parquet(*_readable(spark, folder))
     return first_per_group(rows, 1, [F.desc("version")], keys).select(T.StructType.fromDDL(schema).names)
 
 
+def _readable(spark: SparkSession, folder: str, last_table: str = ".") -> list[str]:
+    if finished := finished_versions(spark, folder, last_table):
+        return finished
+    raise FileNotFoundError(f"{folder} holds no finished version")
+
+
 def _version_path(folder: str, number: int) -> str:
     return f"{folder.rstrip('/')}/version={number:06d}"
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pytest import approx
 
+from tauline.operators import screening
 from tauline.plans import joins, materialize, ordering, quantiles
 from tests.compare import assert_same_rows
 from tests.frames import frame, plan_of
@@ -82,6 +87,11 @@ def test_order_statistics_tell_apart_extreme_and_neighbouring_doubles(spark, rou
     assert result["values"] == values
 
 
+def test_task_code_needs_no_copy_of_the_package(tmp_path):
+    load = "import pickle, sys; sys.modules['tauline'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(screening.advance), cwd=tmp_path, check=True)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file,) = materialize.staged(spark.range(0, 3, 1, 1)).inputFiles()
     assert materialize.shared_folder(spark).removeprefix("file:") in file

@@ -38,8 +38,13 @@ def table(spark, known):
 
 
 @pytest.fixture(scope="module")
-def saved(table, tmp_path_factory):
-    return fit.fit_and_save(table, FORMULA, [0.25, 0.5], str(tmp_path_factory.mktemp("fitted")))
+def folder(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("fitted"))
+
+
+@pytest.fixture(scope="module")
+def saved(table, folder):
+    return fit.fit_and_save(table, FORMULA, [0.25, 0.5], folder)
 
 
 def test_the_true_coefficients_are_recovered(saved):
@@ -58,6 +63,15 @@ def test_a_restarted_sweep_on_reordered_rows_equals_an_unbroken_one(spark, table
     assert load_models(spark, f"{output}/models").count() == 2
 
 
+def test_saved_side_tables_fix_the_terms_of_a_later_fit(spark, table, saved, folder):
+    design = fit.load_design(spark, FORMULA, folder)
+    assert design.names == [entry.term for entry in saved.first().terms]
+    assert design.scales["a.b"].mean == approx(table.selectExpr("avg(`a.b`)").first()[0])
+    for wider in (replace(FORMULA, measures=["a.b", "age"]), replace(FORMULA, categories=["kind", "age"])):
+        with pytest.raises(ValueError, match="the columns age"):
+            fit.load_design(spark, wider, folder)
+
+
 def test_a_stored_model_scores_new_rows_by_itself(spark, known, saved, output):
     save_models(saved, output)
     models = scoring.ModelSet.from_records(load_models(spark, output, [0.5]))
@@ -100,12 +114,13 @@ def test_an_unfittable_model_is_rejected_with_its_cause(table, change, message):
 
 def test_over_many_groups_the_step_beats_the_pilot_and_intervals_cover(spark):
     random = np.random.default_rng(1)
-    group = np.concatenate([np.repeat(np.arange(200), 2000), [-1] * 59, [-2] * 500, [-3] * 500])
+    group = np.concatenate([np.repeat(np.arange(200), 2000), [-1] * 59, [-2] * 500, [-3] * 500, [-4] * 500])
     x = np.where(group == -2, 7.0, random.normal(size=len(group)))
-    rows = frame(spark, group=group, x=x, cost=x + random.normal(size=len(group)) * (group != -3))
+    cost = x + random.normal(size=len(group)) * (group != -3)
+    rows = frame(spark, group=group, x=np.where(group == -4, 1e307 * np.abs(x), x), cost=cost)
     formula = replace(FORMULA, measures=["x"], categories=[])
     models = regression.regression_by_group(rows, formula, [0.5], ["group"]).collect()
-    assert {model.group for model in models if model.beta is None} == {-1, -2, -3}
+    assert {model.group for model in models if model.beta is None} == {-1, -2, -3, -4}
     fitted = [(m.beta[1], m.beta_pilot[1], m.variance[1], m.scales[0].std_dev) for m in models if m.beta]
     slope, pilot_slope, variance, truth = np.array(fitted).T
     assert np.mean((slope - truth) ** 2) < 0.4 * np.mean((pilot_slope - truth) ** 2)
