@@ -15,6 +15,7 @@ from tauline.jobs import clean, fit
 from tauline.listings import CATEGORIES, EXPORT, MEASURES_MODEL, PRICE_MODEL, SCHEMA, TAUS
 from tauline.operators import records, scoring
 from tauline.operators.exact_fit import validate_taus
+from tauline.operators.model_set import ModelSet
 from tauline.operators.prepare import project_columns
 from tauline.operators.regression import Pilot, UnfittableError
 from tauline.operators.sampling import DEFAULT_SEED
@@ -96,7 +97,7 @@ def _summary(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write each listing's fitted price quantiles under the newest saved models."""
-    models = scoring.ModelSet.from_records(records.current_models(load_models(spark, f"{options.fitted}/models")))
+    models = ModelSet.from_records(records.current_models(load_models(spark, f"{options.fitted}/models")))
     bands = scoring.quantile_bands(_read_listings(spark, options), models)
     columns = ["listing_id", "price", *scoring.band_names(models), "crossed"]
     return publish(project_columns(bands, columns), options.output)

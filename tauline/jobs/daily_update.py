@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tauline.operators.model_set import ModelSet
 from tauline.operators.one_step import take_step
-from tauline.operators.scoring import ModelSet
 from tauline.operators.sums import score_entries
 from tauline.plans.materialize import checkpoint
 from tauline.sources.versions import publish, read_upserted

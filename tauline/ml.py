@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, Row
 from tauline.operators.design import Design
 from tauline.operators.encoding import Encoding
 from tauline.operators.levels import OTHERS, level_dictionary
+from tauline.operators.model_set import ModelSet, SavedModel
 from tauline.operators.prepare import Formula
 from tauline.operators.records import coefficient_table, model_records
 from tauline.operators.regression import Pilot, quantile_regression
 from tauline.operators.sampling import DEFAULT_SEED
-from tauline.operators.scoring import ModelSet, SavedModel, quantile_bands
+from tauline.operators.scoring import quantile_bands
 from tauline.operators.statistics import level_counts
 from tauline.plans.materialize import checkpoint
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tauline.functions import csv_fields, sql, text
-from tauline.operators.statistics import column_name, stack
+from tauline.operators.reshape import column_name, stack
 from tauline.sources.lines import quoted_field, unquoted_field, well_formed
 
 Rule = Callable[[Column | str], Column]
@@ -63,8 +63,8 @@ def spellings(lines: DataFrame, export: ExportFormat, columns: Sequence[str]) ->
 
     Spellings are counted first, so the rules run once per spelling rather than once per line.
     """
-    raw = sql.array((unquoted_field(export.fields, column) for column in columns), "string")
-    stacked = well_formed(lines, len(export.header)).selectExpr(f"posexplode({raw}) AS (slot, raw_value)")
+    raw = {"raw_value": [unquoted_field(export.fields, column) for column in columns]}
+    stacked = stack(well_formed(lines, len(export.header)), raw)
     counted = stacked.groupBy("slot", "raw_value").agg(F.count("*").alias("n_rows"))
     clean = F.get(F.array(*(export.cleaned(column, "raw_value") for column in columns)), "slot")
     return counted.select(column_name(columns), "raw_value", text.null_if_empty(clean).alias("clean_value"), "n_rows")

@@ -124,7 +124,7 @@ def pilot_size_sensitivity(
     """The loss over all ``n_rows`` rows of the pilot fit, of its correction and of the exact fit.
 
     There is one row per ``factor`` by which the default pilot is enlarged. The pilots are nested, so one
-    draw and two scans serve all of them.
+    draw and two scans serve all of them. A pilot of all rows is the exact fit itself, and ties with it.
     """
     spark, rows = complete.sparkSession, design.matrix(complete)
     whole = GroupSizes.one_group(spark, n_rows)
@@ -139,4 +139,5 @@ def pilot_size_sensitivity(
         return losses.selectExpr("factor", "n_pilot", "loss_pilot", "loss AS loss_one_step")
 
     losses, exact = concurrently(spark, pilot_losses, lambda: checkpoint(fit_exact(rows, [tau], sizes=whole)))
-    return lookup(losses, exact.selectExpr("loss AS loss_global"), [])
+    compared = lookup(losses, exact.select("loss"), [])
+    return compared.selectExpr("* EXCEPT (loss)", "least(loss, loss_pilot, loss_one_step) AS loss_global")

@@ -36,7 +36,7 @@ def check_loss(residuals: np.ndarray, tau: float) -> np.ndarray:
 def minimise(x: np.ndarray, y: np.ndarray, taus: Sequence[float], near_zero: bool = False) -> list[Solution]:
     """Solve each problem at each quantile level. ``x`` has the shape (problems, rows, terms).
 
-    Dependent terms are allowed: the coefficients stay in the span of the rows. The search starts from
+    A term that depends on earlier ones gets the coefficient 0. The search starts from
     least squares, or from zero if the caller knows the answer to be ``near_zero``.
     """
     to_terms, rank = _orthonormalizer(x)
@@ -69,10 +69,15 @@ def _orthonormalizer(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     triangle, block = np.zeros((len(x), n_terms, n_terms)), max(CACHED_CELLS // n_terms, 4 * n_terms)
     for first in range(0, n_rows, block):
         triangle = np.linalg.qr(np.concatenate([triangle, x[:, first : first + block] / lengths], axis=1), mode="r")
-    _, singular, directions = np.linalg.svd(triangle)
-    spanned = singular > RANK_TOLERANCE * singular[:, :1]
-    stretch = np.divide(1, singular, out=np.zeros_like(singular), where=spanned)
-    return directions / lengths * stretch[:, :, None], spanned.sum(axis=1)
+    # The triangle's columns have the same lengths and angles as the terms, so Gram-Schmidt can work on them.
+    mixes = np.tile(np.eye(n_terms), (len(x), 1, 1))
+    for term in range(n_terms):
+        earlier, mix = mixes[:, :term], mixes[:, term]
+        for _ in range(2):
+            mix -= _combine(earlier, _project(earlier, _combine(triangle, _project(triangle, mix))))
+        left = np.linalg.norm(_project(triangle, mix), axis=1, keepdims=True)
+        mix /= np.where(left > RANK_TOLERANCE * np.linalg.norm(mix, axis=1, keepdims=True), left, np.inf)
+    return mixes / lengths, mixes.any(axis=2).sum(axis=1)
 
 
 def _typical_size(residuals: np.ndarray) -> np.ndarray:

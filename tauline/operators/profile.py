@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tauline.functions import sql
 from tauline.functions.text import format_bytes
+from tauline.operators.reshape import column_name, stack
 from tauline.operators.sampling import DEFAULT_SEED, copies_drawn, fingerprint
-from tauline.operators.statistics import column_name, stack, stack_levels, statistics_of
+from tauline.operators.statistics import stack_levels, statistics_of
 from tauline.plans.quantiles import discrete_quantiles
 
 # Population skewness and kurtosis of ``value``. The kurtosis is not the excess: a normal sample has 3.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -21,6 +22,8 @@ from tauline.plans.joins import join_null_safe
 from tauline.plans.materialize import checkpoint, concurrently
 from tauline.plans.sizes import GroupSizes
 
+logger = logging.getLogger(__name__)
+
 # A group is fitted only if it has this many rows and its bandwidth is at least this wide.
 MIN_GROUP_ROWS = 60
 MIN_BANDWIDTH = 1e-9
@@ -85,6 +88,9 @@ def start_fit(df: DataFrame, model: Formula | Design, taus: Sequence[float], pil
         raise UnfittableError(f"these measures are constant: {', '.join(constant)}")
     pilot_rows = design.matrix(drawn)
     models = fit_pilot(pilot_rows, taus, sizes=sizes, rule=RULES[pilot.bandwidth_rule])
+    if not models.where(f"rank < {len(design.terms)}").isEmpty():
+        unseen = ", ".join(_dependent_terms(pilot_rows, design))
+        logger.warning("the pilot cannot identify these terms, so their correction starts from 0: %s", unseen)
     return Fit(design, preparation, design.matrix(complete), pilot_rows, models)
 
 
@@ -93,7 +99,7 @@ def corrected(fit: Fit) -> Fit:
     models = one_step_update(fit.rows, fit.models).withColumnRenamed("beta_start", "beta_pilot")
     if (outcomes := models.select("beta").collect()) and all(outcome.beta for outcome in outcomes):
         return replace(fit, models=models)
-    if dependent := [row.term for row in collinearity(fit.rows, fit.design.names).collect() if row.dependent]:
+    if dependent := _dependent_terms(fit.rows, fit.design):
         raise UnfittableError(f"these terms are constant or depend on earlier ones: {', '.join(dependent)}")
     raise UnfittableError("the pilot is too small, or fits too exactly, to give a bandwidth at every level")
 
@@ -146,3 +152,7 @@ def regression_by_group(
     )
     wanted = groups.table.withColumns({"n_pilot": F.expr(pilot_size_sql()), "tau": F.explode(F.lit(taus))})
     return join_null_safe(wanted, fitted, [*keys, "tau"], "left")
+
+
+def _dependent_terms(rows: DataFrame, design: Design) -> list[str]:
+    return [row.term for row in collinearity(rows, design.names).collect() if row.dependent]

@@ -2,132 +2,22 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tauline.functions import sql
 from tauline.functions.distributions import normal_density
 from tauline.functions.residuals import check_loss, is_below
 from tauline.operators.bandwidth import residual_spread
-from tauline.operators.design import Design, Term
-from tauline.operators.encoding import indexed_levels
-from tauline.operators.prepare import Formula, is_complete
+from tauline.operators.model_set import ModelSet
+from tauline.operators.prepare import is_complete
 from tauline.operators.records import percent
-from tauline.operators.statistics import stack, statistics_of
-from tauline.plans.materialize import cached, checkpoint, concurrently, literal_table
+from tauline.plans.materialize import cached, checkpoint, literal_table
 from tauline.plans.ordering import first_per_group
 from tauline.plans.quantiles import discrete_quantiles
 
-# The most models whose coefficients are written into one plan.
-MAX_MODELS = 500
-
-MODEL_SCHEMA = "model_id bigint, tau double, bandwidth double, beta array<double>, free array<int>"
-
-
-class SavedModel(NamedTuple):
-    """``beta`` spans the terms of all models in a set, and ``free`` lists the positions of this model's own."""
-
-    model_id: int
-    tau: float
-    bandwidth: float | None
-    beta: list[float]
-    free: list[int]
-
-
-@dataclass(frozen=True)
-class ModelSet:
-    """Models that share their scaling and levels, though not necessarily their terms, ordered by ``tau``."""
-
-    design: Design
-    models: Sequence[SavedModel]
-
-    @classmethod
-    def from_tables(cls, models: DataFrame, statistics: DataFrame, dictionary: DataFrame, formula: Formula) -> ModelSet:
-        """Models whose statistics and level dictionary are kept as side tables."""
-        loaded = concurrently(
-            models.sparkSession,
-            lambda: _few(models.select("model_id", "tau", "bandwidth", "terms")),
-            lambda: statistics_of(statistics, formula.numeric_columns),
-            lambda: indexed_levels(dictionary, formula.categories),
-        )
-        return cls._of(formula, *loaded)
-
-    @classmethod
-    def from_records(cls, records: DataFrame) -> ModelSet:
-        """Models as the store holds them."""
-        found = _few(records.drop("covariance"))
-        first, formula = found[0], json.loads(found[0].settings)["formula"]
-        for other in found:
-            alike = (other.statistics, other.levels) == (first.statistics, first.levels)
-            if not alike or json.loads(other.settings)["formula"] != formula:
-                raise ValueError(f"{first.model_name} and {other.model_name} were prepared differently")
-        return cls._of(Formula(**formula), found, first.statistics, first.levels)
-
-    @classmethod
-    def from_fit(cls, design: Design, models: DataFrame) -> ModelSet:
-        """Models that were just fitted to ``design``."""
-        found, free = _few(models.select("tau", "bandwidth", "beta")), list(range(len(design.terms)))
-        return cls(design, [SavedModel(number, *model, free) for number, model in enumerate(found)])
-
-    @classmethod
-    def _of(cls, formula: Formula, found: list[Row], statistics: Sequence[Row], levels: Sequence[Row]) -> ModelSet:
-        betas = [{Term(t.term, t.column_name, t.level_name): t.beta for t in model.terms} for model in found]
-        terms = list(dict.fromkeys(term for own in betas for term in own))
-        models = [
-            SavedModel(m.model_id, m.tau, m.bandwidth, [own.get(t, 0.0) for t in terms], list(map(terms.index, own)))
-            for m, own in zip(found, betas)
-        ]
-        return cls(Design(formula, terms, statistics, levels), models)
-
-    @property
-    def formula(self) -> Formula:
-        return self.design.formula
-
-    def with_bandwidths(self, by_model_id: Mapping[int, float | None]) -> ModelSet:
-        return ModelSet(self.design, [model._replace(bandwidth=by_model_id[model.model_id]) for model in self.models])
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The model table that the operators in ``sums`` and ``one_step`` take."""
-        return literal_table(spark, self.models, MODEL_SCHEMA)
-
-    def for_each(self, groups: DataFrame) -> DataFrame:
-        """A model table in which each row of ``groups`` has all of these models."""
-        return groups.selectExpr("*", f"inline({sql.records([m._asdict() for m in self.models], MODEL_SCHEMA)})")
-
-    def matrix(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The design matrix of the complete rows."""
-        return self.design.matrix(self.formula.complete_rows(df, keep), keep)
-
-    def with_fitted(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add each model's fitted quantile under the given names; null where a covariate is unusable."""
-        flagged = df.withColumn("_scorable", is_complete(df, [*self.formula.measures, *self.formula.categories]))
-        fitted = self.design.predict(flagged, {name: m.beta for name, m in zip(names, self.models, strict=True)})
-        return fitted.withColumns({n: F.expr(f"IF(_scorable, {sql.name(n)}, NULL)") for n in names}).drop("_scorable")
-
-    def residual_columns(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The ``keep`` columns of the complete rows, ``y``, and ``residual_<n>`` for the n-th model."""
-        betas = {f"_fitted_{n}": model.beta for n, model in enumerate(self.models)}
-        fitted = self.design.predict(self.formula.complete_rows(df, keep), betas).withColumn("_y", self.formula.y())
-        residuals = [f"_y - _fitted_{n} AS residual_{n}" for n in range(len(self.models))]
-        return fitted.selectExpr(*sql.names(keep), "_y AS y", *residuals)
-
-    def stacked(self, residual_columns: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """:meth:`residual_columns` as one row per model, with ``model_id``, ``tau`` and ``residual``."""
-        cells = {
-            "residual": [f"residual_{n}" for n in range(len(self.models))],
-            "model_id": [f"{model.model_id}L" for model in self.models],
-            "tau": [sql.number(model.tau) for model in self.models],
-        }
-        return stack(residual_columns, cells, [*keep, "y"])
-
-    def residuals(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        return self.stacked(self.residual_columns(df, keep), keep)
-
 
 def predict_residuals(df: DataFrame, model: ModelSet) -> DataFrame:
     """Add one model's ``fitted`` value, the ``residual`` and ``is_below``. All rows stay."""
@@ -159,7 +49,7 @@ def calibration(residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("*").alias("n_rows"),
         n_below.alias("n_below"),
         (n_below / F.count("*")).alias("coverage"),
-        F.avg(_loss("residual")).alias("loss"),
+        _mean_loss("residual").alias("loss"),
     )
 
 
@@ -183,12 +73,18 @@ def spread_by_model(df: DataFrame, models: ModelSet) -> DataFrame:
     return literal_table(df.sparkSession, ([row.get(name) for name in schema.names] for row in rows), schema)
 
 
+def best_constants(responses: DataFrame, taus: Sequence[float]) -> dict[float, float | None]:
+    """For each level, the constant with the least loss on the column ``y``, which is that quantile of y."""
+    found = discrete_quantiles(responses, "y", taus).first()
+    return dict(zip(taus, found.quantiles)) if found else dict.fromkeys(taus)
+
+
 def rank_models(df: DataFrame, models: ModelSet) -> DataFrame:
     """Each model's mean ``loss`` beside that of the best constant, and whether it ``is_best`` at its ``tau``."""
     with cached(models.residual_columns(df)) as columns:
-        scored = models.stacked(columns).withColumn("off", F.col("y") - _best_constant(columns, models))
-        means = [F.avg(_loss("residual")).alias("loss"), F.avg(_loss("off")).alias("baseline_loss")]
-        losses = checkpoint(scored.groupBy("model_id", "tau").agg(F.count("*").alias("n_rows"), *means))
+        constants = best_constants(columns, sorted({model.tau for model in models.models}))
+        by_model = models.stacked(columns).groupBy("model_id", "tau")
+        losses = checkpoint(by_model.agg(F.count("*").alias("n_rows"), *_mean_losses(constants)))
     return losses.selectExpr(
         "*",
         "1 - try_divide(loss, baseline_loss) AS pseudo_r1",
@@ -196,17 +92,12 @@ def rank_models(df: DataFrame, models: ModelSet) -> DataFrame:
     )
 
 
-def validate(training: DataFrame, test: DataFrame, models: ModelSet) -> DataFrame:
-    """Per ``tau``, ``n_test``, ``coverage`` and ``loss`` on the test rows, beside the training quantile's loss."""
-    baseline = _best_constant(models.formula.complete_rows(training).select(models.formula.y().alias("y")), models)
+def validate(test: DataFrame, models: ModelSet, constants: Mapping[float, float | None]) -> DataFrame:
+    """Per ``tau``: ``n_test``, ``coverage`` and ``loss`` on the test rows, and a constant's ``baseline_loss``."""
     every_tau = models.table(test.sparkSession).select("tau")
-    scored = models.residuals(test).withColumn("off", F.col("y") - baseline)
-    return scored.unionByName(every_tau, allowMissingColumns=True).groupBy("tau").agg(
-        F.count("residual").alias("n_test"),
-        F.expr("avg(double(residual < 0)) AS coverage"),
-        F.avg(_loss("residual")).alias("loss"),
-        F.avg(_loss("off")).alias("baseline_loss"),
-    )
+    by_tau = models.residuals(test).unionByName(every_tau, allowMissingColumns=True).groupBy("tau")
+    counts = map(F.expr, ["count(residual) AS n_test", "avg(double(residual < 0)) AS coverage"])
+    return by_tau.agg(*counts, *_mean_losses(constants))
 
 
 def furthest_below(df: DataFrame, model: ModelSet, key: str, row_id: str, k: int) -> DataFrame:
@@ -229,22 +120,10 @@ def approx_residual_quartiles(residuals: DataFrame, keys: Sequence[str], accurac
     return grouped.selectExpr(*sql.names(keys), "n_rows", "q[0] AS q1", "q[1] AS q2", "q[2] AS q3")
 
 
-def _loss(residual: str) -> Column:
-    return check_loss(F.col(residual), F.col("tau"))
-
-
-def _best_constant(responses: DataFrame, models: ModelSet) -> Column:
-    """For a row's ``tau``, the constant with the least loss on ``y``, which is that quantile of y."""
-    taus = sorted({model.tau for model in models.models})
-    found = discrete_quantiles(responses, "y", taus).first()
-    if found is None:
-        return F.lit(None).cast("double")
-    cases = " ".join(f"WHEN {sql.number(tau)} THEN {sql.number(value)}" for tau, value in zip(taus, found.quantiles))
-    return F.expr(f"CASE tau {cases} END")
+def _mean_loss(residual: str) -> Column:
+    return F.avg(check_loss(F.expr(residual), F.col("tau")))
 
 
-def _few(models: DataFrame) -> list[Row]:
-    found = models.take(MAX_MODELS + 1)
-    if not 0 < len(found) <= MAX_MODELS:
-        raise ValueError(f"between 1 and {MAX_MODELS} models can be applied at once")
-    return sorted(found, key=lambda model: model.tau)
+def _mean_losses(constants: Mapping[float, float | None]) -> list[Column]:
+    cases = " ".join(f"WHEN {sql.number(tau)} THEN {sql.number(value)}" for tau, value in constants.items())
+    return [_mean_loss("residual").alias("loss"), _mean_loss(f"y - CASE tau {cases} END").alias("baseline_loss")]

@@ -91,9 +91,9 @@ class Search:
     # A flattened whitening matrix, by which rows' leverage and the length of a move are measured.
     metric: Sequence[float] | None
     radius: float
-    # Rows whose residual is no larger than this are ties. All are taken, unless there are too many.
+    # Rows whose residual is no larger than ``noise`` are ties. All are taken, unless a ``tie_rate`` is set.
     noise: float
-    too_many_ties: bool
+    tie_rate: float | None
 
     @classmethod
     def of(cls, model: Model) -> Search:
@@ -112,10 +112,9 @@ class Search:
     def chances(self, residuals: np.ndarray, leverage: np.ndarray) -> np.ndarray:
         """Each row's chance of reaching the solver: 1 within the radius, and falling with distance beyond it."""
         distances = np.abs(residuals)
-        nearness = np.full(len(residuals), 0.0 if self.too_many_ties else UNBOUNDED)
+        nearness = np.full(len(residuals), self.tie_rate or UNBOUNDED)
         np.divide(self.radius, distances, out=nearness, where=distances > self.noise)
-        base_rate = self.sample_rows / self.n_rows / (4 if self.scans else 1)
-        return np.minimum(leverage * np.maximum(nearness, base_rate), 1)
+        return np.minimum(leverage * np.maximum(nearness, self.sample_rows / self.n_rows / 4), 1)
 
 
 def _first_searches(sizes: DataFrame, taus: Sequence[float], n_terms: int, sample_cells: int) -> DataFrame:
@@ -132,7 +131,7 @@ def _first_searches(sizes: DataFrame, taus: Sequence[float], n_terms: int, sampl
         "CAST(NULL AS array<double>) AS metric",
         "0D AS radius",
         "double('inf') AS noise",
-        "true AS too_many_ties",
+        "sample_rows / n_rows AS tie_rate",
     )
 
 
@@ -178,7 +177,7 @@ def advance(search: Search, summary: pa.Table) -> Search:
         search.scans > 0
         and search.length(move) <= search.radius
         and fit.residuals[0, -1] >= height / 4
-        and (not search.too_many_ties or np.abs(shifts).max(initial=0) <= search.noise)
+        and (search.tie_rate is None or np.abs(shifts).max(initial=0) <= search.noise)
     )
     loss_sum = missed_loss - missed_pull @ move + weights @ check_loss(residuals - shifts, tau)
     moved = replace(
@@ -214,4 +213,5 @@ def _with_radius(search: Search, residuals: np.ndarray, leverage: np.ndarray, st
         radius = math.sqrt(narrow * wide)
         chances = replace(search, radius=radius).chances(residuals[~tied], leverage[~tied])
         narrow, wide = (narrow, radius) if stands_for[~tied] @ chances > search.sample_rows else (radius, wide)
-    return replace(search, radius=narrow, too_many_ties=bool(further_ties > search.sample_rows))
+    tie_rate = search.sample_rows / further_ties if further_ties > search.sample_rows else None
+    return replace(search, radius=narrow, tie_rate=tie_rate)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tauline.functions import sql
 from tauline.operators.prepare import Scale
+from tauline.operators.reshape import column_name, stack
 from tauline.plans.joins import lookup
 from tauline.plans.materialize import checkpoint
 
@@ -49,31 +50,9 @@ def profile_columns(df: DataFrame, measures: Sequence[str], categories: Sequence
     )
 
 
-def stack(
-    df: DataFrame, cells: Mapping[str, Sequence[str]], keep: Sequence[str] = (), padded: bool = False
-) -> DataFrame:
-    """One row per input row and ``slot``. Each named column takes that slot's SQL expression from ``cells``.
-
-    Grouping the result by slot summarizes any number of columns with one small aggregate. ``padded`` adds a
-    row of nulls to every slot, so that all are reported even for an empty table.
-    """
-    arrays = df.selectExpr(*sql.names(keep), *(f"{sql.array(row, 'void')} AS {name}" for name, row in cells.items()))
-    first, *others = cells
-    if padded:
-        nulls = [f"array_repeat(NULL, {len(cells[first])}) AS {name}" for name in cells]
-        arrays = arrays.unionByName(df.sparkSession.range(0, 1, 1, 1).selectExpr(*nulls), allowMissingColumns=True)
-    exploded = arrays.selectExpr(*sql.names(keep), *others, f"posexplode_outer({first}) AS (slot, {first})")
-    return exploded.withColumns({name: F.expr(f"get({name}, slot)") for name in others})
-
-
-def stack_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), padded: bool = False) -> DataFrame:
-    """:func:`stack` with each column's value as the text ``level_name``."""
-    return stack(df, {"level_name": [sql.level_text(df.schema[column]) for column in columns]}, keep, padded)
-
-
-def column_name(columns: Sequence[str]) -> Column:
-    """The name that a ``slot`` stands for. Grouping by slot and naming afterwards keeps the keys short."""
-    return F.expr(f"{sql.array(map(sql.text, columns), 'string')}[slot] AS column_name")
+def stack_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``reshape.stack`` with each column's value as the text ``level_name``."""
+    return stack(df, {"level_name": [sql.level_text(df.schema[column]) for column in columns]}, keep)
 
 
 def statistics_of(statistics: DataFrame, columns: Sequence[str]) -> list[Row]:
@@ -97,9 +76,10 @@ def standardize_within(df: DataFrame, columns: Sequence[str], keys: Sequence[str
 
     A column becomes 0 where it is constant, or so large that its statistics overflow.
     """
-    ratios = (f"try_divide({sql.name(c)} - scales[{i}].mean, scales[{i}].std_dev)" for i, c in enumerate(columns))
+    ratios = (f"try_divide({sql.name(c)} - get(_means, {i}), get(_deviations, {i}))" for i, c in enumerate(columns))
     scaled = {column: f"coalesce(nanvl({z}, 0D), 0D) AS {sql.name(column)}" for column, z in zip(columns, ratios)}
-    joined = lookup(df, scales.select(*keys, "scales"), keys, computed=True)
+    needed = scales.selectExpr(*sql.names(keys), "scales.mean AS _means", "scales.std_dev AS _deviations")
+    joined = lookup(df, needed, keys, computed=True)
     return joined.selectExpr(*(scaled.get(column, sql.name(column)) for column in df.columns))
 
 

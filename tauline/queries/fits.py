@@ -14,11 +14,12 @@ from tauline.operators import estimators, regression, scoring
 from tauline.operators.design import Design, Preparation, by_term
 from tauline.operators.exact_fit import fit_exact
 from tauline.operators.inference import with_sandwich_variance, with_t_tests
+from tauline.operators.model_set import ModelSet
 from tauline.operators.prepare import Formula, project_columns
 from tauline.operators.records import coefficient_table, model_records
 from tauline.operators.regression import Pilot
 from tauline.plans.joins import lookup
-from tauline.plans.materialize import staged
+from tauline.plans.materialize import concurrently, staged
 from tauline.queries.ingest import csv_scan_typed
 from tauline.queries.tables import complete_feed, complete_listings, output_folder, table
 
@@ -115,11 +116,14 @@ def pilot_size_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the listings, then measure coverage and loss on fed cars that the listings do not hold."""
     listings = table(spark, data_dir, "listings")
-    trained = regression.corrected(regression.start_fit(listings, PRICE_MODEL, OUTER_TAUS))
-    arrivals = complete_feed(spark, data_dir, ["listing_id"]).where("listing_id IS NOT NULL")
-    known = lookup(listings.select("listing_id"), arrivals.select("listing_id").distinct(), ["listing_id"], "semi")
-    unseen = lookup(arrivals, known.distinct(), ["listing_id"], "anti").distinct()
-    judged = scoring.validate(listings, unseen, scoring.ModelSet.from_fit(trained.design, trained.models))
+    responses = complete_listings(spark, data_dir).select(PRICE_MODEL.y().alias("y"))
+    trained, constants, test = concurrently(
+        spark,
+        lambda: regression.corrected(regression.start_fit(listings, PRICE_MODEL, OUTER_TAUS)),
+        lambda: scoring.best_constants(responses, OUTER_TAUS),
+        lambda: _new_cars(complete_feed(spark, data_dir, ["listing_id"]), listings),
+    )
+    judged = scoring.validate(test, ModelSet.from_fit(trained.design, trained.models), constants)
     return judged.selectExpr("tau", f"{trained.preparation.n_rows}L AS n_train", "* EXCEPT (tau)")
 
 
@@ -138,6 +142,13 @@ def quantile_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(model_records(fitted.models, fitted.design))
 
 
+def _new_cars(feed: DataFrame, listings: DataFrame) -> DataFrame:
+    """The distinct feed rows with an id that no listing has. The feed's ids go to the listings, the larger table."""
+    named = feed.where("listing_id IS NOT NULL")
+    known = lookup(listings.select("listing_id"), named.select("listing_id").distinct(), ["listing_id"], "semi")
+    return lookup(named, known.distinct(), ["listing_id"], "anti").distinct()
+
+
 def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     value = F.expr("double(l_extendedprice) * double(l_quantity) * (1 - double(l_discount))")
     return table(spark, data_dir, "lineitem").withColumn("line_value", value)

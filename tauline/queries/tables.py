@@ -1,4 +1,14 @@
-"""The tables of a data folder. Each is a Parquet file or folder called ``<name>.parquet``."""
+"""The tables of a data folder. Each is a Parquet file or folder called ``<name>.parquet``.
+
+* ``listing_archives``: zipped raw exports, one per row.
+* ``raw_lines``, ``clean_lines``, ``timing_lines``: the numbered lines of raw exports, clean CSV files and
+  transfer timing logs.
+* ``listings``: the typed observation table. It has no key, and whole rows may repeat.
+* ``listing_feed``: new and changed listings. A ``feed_id`` may come late and more than once, as an exact copy.
+* ``saved_stats``, ``saved_levels``, ``saved_models``: the side tables and models of earlier fits.
+* ``study_samples``, ``study_estimates``: regression samples whose true slopes are 1, and slopes logged earlier.
+* ``lineitem``, ``embeddings``: order lines and wide vectors, to which a few queries apply the same operators.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tauline import listings
 from tauline.operators.estimators import Samples
+from tauline.operators.model_set import ModelSet
 from tauline.operators.records import LEVELS_SCHEMA, TERMS_TYPE, current_models
-from tauline.operators.scoring import ModelSet
 from tauline.operators.statistics import STATISTICS_SCHEMA
 from tauline.plans.materialize import fresh_folder
 from tauline.session import tuned

@@ -12,9 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tauline.functions import sql
 from tauline.operators.design import by_term
+from tauline.operators.model_set import ModelSet
 from tauline.operators.one_step import take_step
 from tauline.operators.prepare import Formula, is_complete
-from tauline.operators.scoring import ModelSet, band_names, calibration, quantile_bands
+from tauline.operators.scoring import band_names, calibration, quantile_bands
 from tauline.operators.statistics import describe_columns
 from tauline.operators.sums import score_entries
 from tauline.streaming.runs import appending, first_deliveries, replacing

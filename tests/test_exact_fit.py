@@ -86,6 +86,12 @@ def test_a_whole_table_gives_the_same_fit_by_either_route(spark):
         assert (residuals < 0).sum() <= 0.9 * len(y) and (residuals > 0).sum() <= 0.1 * len(y)
 
 
+def test_more_ties_than_a_sample_holds_in_a_far_larger_table(spark):
+    rows = spark.range(600_000).selectExpr("floor(id / 3001) / 100 AS y", "array(1D, sin(id), cos(3 * id)) AS features")
+    (fit,) = fit_exact(rows, [0.5], limits=Limits(sample_cells=1)).collect()
+    assert fit.beta == approx([0.99, 0, 0], abs=1e-12)
+
+
 @pytest.mark.parametrize("limits", [Limits(), SMALL_TASKS], ids=["whole", "screened"])
 def test_a_pilot_of_any_size_gets_the_same_bandwidth(spark, limits):
     x, y = awkward_problems()[None]

@@ -14,6 +14,7 @@ from pytest import approx
 from tauline.jobs import fit
 from tauline.ml import CategoryEncoder, QuantileRegression
 from tauline.operators import regression, scoring
+from tauline.operators.model_set import ModelSet
 from tauline.operators.prepare import Formula
 from tauline.operators.records import coefficient_table, current_models
 from tauline.operators.regression import Pilot, UnfittableError
@@ -74,7 +75,7 @@ def test_saved_side_tables_fix_the_terms_of_a_later_fit(spark, table, saved, fol
 
 def test_a_stored_model_scores_new_rows_by_itself(spark, known, saved, output):
     save_models(saved, output)
-    models = scoring.ModelSet.from_records(load_models(spark, output, [0.5]))
+    models = ModelSet.from_records(load_models(spark, output, [0.5]))
     new = {"a.b": [1.0, 1.0, np.nan], "x 2": [known["x 2"].mean()] * 3, "kind": ["it's", "unseen", "p/q"]}
     intercept, slope, _, effect = models.models[0].beta
     base = intercept + slope * (1 - known["a.b"].mean()) / known["a.b"].std()
@@ -97,6 +98,13 @@ def test_a_fractional_pilot_and_the_asymptotic_scale(table, saved, output):
     assert np.array(record.variance) / 6000 == approx(saved.where("tau = 0.5").first().variance, rel=0.1)
 
 
+def test_a_level_that_the_pilot_misses_is_named_and_does_no_harm(table, caplog):
+    rare = table.withColumn("kind", F.expr("IF(`x 2` = max(`x 2`) OVER (), 'rare', kind)"))
+    (model,) = regression.quantile_regression(rare, FORMULA, [0.5]).models.collect()
+    assert "kind_p/q" in caplog.text and model.variance_pilot is None
+    assert model.beta_pilot == approx([1, 2, 0, 3, 0], abs=0.3) and all(variance > 0 for variance in model.variance)
+
+
 @pytest.mark.parametrize(
     ("change", "message"),
     [
