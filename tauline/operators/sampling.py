@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tauline.functions import sql
+from tauline.plans import ordering
 from tauline.plans.joins import lookup
-from tauline.plans.ordering import number_rows
 from tauline.plans.sizes import GroupSizes
 
 DEFAULT_SEED = 1
@@ -83,14 +83,16 @@ def sample_fixed_size(
     and the chosen rows are fetched in a second scan.
     """
     sizes = sizes or GroupSizes.count(df, keys)
-    # Eight standard deviations of spare candidates make a shortfall less likely than 1e-14.
     wanted = pilot_size_sql(factor)
+    # Eight standard deviations of spare candidates make a shortfall less likely than 1e-14.
     rate = f"({wanted} + 8 * sqrt({wanted}) + 32) / n_rows"
     plan = sizes.table.selectExpr(*sql.names(keys), f"{wanted} AS _wanted", f"{rate} AS _rate")
-    most = 2 * pilot_sizes(sizes, factor).largest + 200
+    most = pilot_sizes(sizes, factor).largest
 
     def lowest_draws(candidates: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
-        numbered = number_rows(candidates, ["draw", *tie_breakers], keys, largest_group=most)
+        if not keys and most <= ordering.WINDOW_ROWS:
+            return candidates.orderBy("draw", *tie_breakers).limit(most)
+        numbered = ordering.number_rows(candidates, ["draw", *tie_breakers], keys, largest_group=2 * most + 200)
         return numbered.where("row_no <= _wanted")
 
     if row_key:
