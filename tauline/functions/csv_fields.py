@@ -34,17 +34,25 @@ def has_odd_quotes(line: str) -> str:
 def field_count(line: str) -> str:
     """One more than the number of separating commas, also on lines with unbalanced quotes."""
     outside_quotes = f"filter(reverse({_cut_at_quotes(line)}), (piece, i) -> i % 2 = 0)"
-    return f"size(split(array_join({outside_quotes}, ''), ',', -1))"
+    return f"size(split(concat_ws('', {outside_quotes}), ',', -1))"
 
 
 def split_line(line: str) -> str:
-    """A line's fields as an array, each still with its quotes. No line holds a line feed, so those mark the cuts."""
-    marked = r"transform(pieces, (piece, i) -> IF((size(pieces) - i) % 2 = 1, replace(piece, ',', '\n'), piece))"
-    return rf"""transform(array({_cut_at_quotes(line)}), pieces -> split(array_join({marked}, '"'), '\n', -1))[0]"""
+    """A line's fields as an array, to be read with :func:`field_at`.
+
+    No line holds a line feed, so line feeds stand in for the quoted commas while the line is cut.
+    """
+    masked = r"transform(pieces, (piece, i) -> IF((size(pieces) - i) % 2 = 0, replace(piece, ',', '\n'), piece))"
+    return f"""split(transform(array({_cut_at_quotes(line)}), pieces -> concat_ws('"', {masked}))[0], ',', -1)"""
+
+
+def field_at(fields: str, place: int | str) -> str:
+    """One field of a split line, still with its quotes; null if the line is too short."""
+    return rf"replace(get({fields}, {place}), '\n', ',')"
 
 
 def split_record(record: str) -> str:
-    """Like :func:`split_line`, but slower, for text with balanced quotes that may hold line feeds."""
+    """The fields, with their quotes, of text that has balanced quotes and may hold line feeds."""
     return f"regexp_extract_all(concat({record}, ','), {_FIELD}, 1)"
 
 

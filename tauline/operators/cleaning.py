@@ -53,7 +53,7 @@ def clean_lines(lines: DataFrame, export: ExportFormat, keep: Sequence[str] = ()
 
     This is a filter and a projection, so it also runs on streams.
     """
-    cleaned = _clean_text(_quoted_columns(lines, export, keep), export, keep)
+    cleaned = _clean_text(lines, export, keep)
     values = [f"{csv_fields.typed(name, 'string')} AS {name}" for name in sql.names(export.columns)]
     return cleaned.selectExpr(*sql.names(keep), *values)
 
@@ -75,10 +75,9 @@ def cleaning_audit(lines: DataFrame, export: ExportFormat, numeric: Collection[s
 
     A value is lost if it ends up empty or, in a ``numeric`` column, as text that is not a number.
     """
-    names, is_numeric = sql.names(export.columns), sql.array((str(c in numeric) for c in export.columns), "boolean")
-    quoted = _quoted_columns(lines, export, []).selectExpr("*", *(f"{n} AS _quoted_{i}" for i, n in enumerate(names)))
-    before = quoted.columns[len(names) :]
-    stacked = stack(_clean_text(quoted, export, before), {"clean": names, "raw": before}, padded=True)
+    cells = {"clean": sql.names(export.columns), "raw": [quoted_field(export.fields, c) for c in export.columns]}
+    quoted = stack(_clean_text(lines, export, ["fields"]), cells, padded=True)
+    is_numeric = sql.array((str(column in numeric) for column in export.columns), "boolean")
     is_lost = f"clean = '' OR ({is_numeric}[slot] AND {csv_fields.decimal_number('clean')} IS NULL)"
     counts = {
         "n_rows": "count(raw)",
@@ -86,24 +85,20 @@ def cleaning_audit(lines: DataFrame, export: ExportFormat, numeric: Collection[s
         "n_changed": "count_if(raw != clean)",
         "n_lost": f"count_if(raw != '' AND ({is_lost}))",
     }
-    grouped = stacked.withColumn("raw", F.expr(csv_fields.unquoted("raw"))).groupBy("slot")
+    grouped = quoted.withColumn("raw", F.expr(csv_fields.unquoted("raw"))).groupBy("slot")
     return grouped.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items())).select(
         column_name(export.columns), *counts
     )
 
 
-def _quoted_columns(lines: DataFrame, export: ExportFormat, keep: Sequence[str]) -> DataFrame:
-    columns = [f"{quoted_field(export.fields, column)} AS {sql.name(column)}" for column in export.columns]
-    return well_formed(lines, len(export.header)).selectExpr(*sql.names(keep), *columns)
+def _clean_text(lines: DataFrame, export: ExportFormat, keep: Sequence[str]) -> DataFrame:
+    def bare(column: str) -> str:
+        value = unquoted_field(export.fields, column)
+        if column in export.erased:
+            pattern = sql.text(text.whole_match(export.erased[column]))
+            value = f"IF({quoted_field(export.fields, column)} RLIKE {pattern}, '', {value})"
+        return f"{value} AS {sql.name(column)}"
 
-
-def _clean_text(quoted: DataFrame, export: ExportFormat, keep: Sequence[str]) -> DataFrame:
-    def unquoted(column: str) -> str:
-        value = csv_fields.unquoted(sql.name(column))
-        if column not in export.erased:
-            return value
-        return f"IF({sql.name(column)} RLIKE {sql.text(text.whole_match(export.erased[column]))}, '', {value})"
-
-    bare = quoted.selectExpr(*sql.names(keep), *(f"{unquoted(c)} AS {sql.name(c)}" for c in export.columns))
+    unquoted = well_formed(lines, len(export.header)).selectExpr(*sql.names(keep), *map(bare, export.columns))
     cleaned = map(export.cleaned, export.columns, sql.names(export.columns))
-    return bare.select(*keep, *cleaned).toDF(*keep, *export.columns)
+    return unquoted.select(*keep, *cleaned).toDF(*keep, *export.columns)

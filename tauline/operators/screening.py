@@ -109,6 +109,10 @@ class Search:
     def length(self, move: np.ndarray) -> float:
         return np.linalg.norm(np.linalg.solve(np.reshape(self.metric, (len(move), -1)), move))
 
+    def pulls(self, residuals: np.ndarray) -> np.ndarray:
+        """The slope of each row's loss. Ties pull neither way."""
+        return np.where(np.abs(residuals) > self.noise, self.tau - (residuals < 0), 0)
+
     def chances(self, residuals: np.ndarray, leverage: np.ndarray) -> np.ndarray:
         """Each row's chance of reaching the solver: 1 within the radius, and falling with distance beyond it."""
         distances = np.abs(residuals)
@@ -136,7 +140,10 @@ def _first_searches(sizes: DataFrame, taus: Sequence[float], n_terms: int, sampl
 
 
 def screen(x: np.ndarray, y: np.ndarray, group: list[Model]) -> Iterator[tuple[Model, Columns]]:
-    """One chunk's part of a scan: the sums that the sample misses, and the sampled rows with their weights."""
+    """One chunk's part of a scan: sums over all rows, and the sampled rows with their weights.
+
+    The sums do not depend on the draws, so a rerun task that samples differently does no harm.
+    """
     searches = [Search.of(model) for model in group]
     leverage = searches[0].leverage(x)
     # Reweighting by leverage tends to the Lewis weights (Cohen and Peng 2015), under which even a term
@@ -148,14 +155,11 @@ def screen(x: np.ndarray, y: np.ndarray, group: list[Model]) -> Iterator[tuple[M
         residuals = y - x @ search.beta
         chances = search.chances(residuals, leverage)
         taken = np.flatnonzero(draws < chances)
-        weights = 1 / chances[taken]
-        missed = np.ones(len(y))
-        missed[taken] -= weights
-        pulls = np.where(np.abs(residuals) > search.noise, search.tau - (residuals < 0), 0)
-        sums = np.concatenate([[missed @ check_loss(residuals, search.tau), response_size], (missed * pulls) @ x, gram])
+        loss_sum = check_loss(residuals, search.tau).sum()
+        sums = np.concatenate([[loss_sum, response_size], search.pulls(residuals) @ x, gram])
         yield model, {"slot": np.arange(len(sums)), "row": [None] * len(sums), "amount": sums}
         sample = opaque_rows(np.column_stack([y[taken], x[taken]])).tolist()
-        yield model, {"slot": np.full(len(taken), -1), "row": sample, "amount": weights}
+        yield model, {"slot": np.full(len(taken), -1), "row": sample, "amount": 1 / chances[taken]}
 
 
 def advance(search: Search, summary: pa.Table) -> Search:
@@ -164,11 +168,12 @@ def advance(search: Search, summary: pa.Table) -> Search:
     summary = summary.sort_by([("slot", "ascending"), ("row", "ascending")])
     sample = np.frombuffer(b"".join(summary["row"].drop_null().to_pylist())).reshape(-1, 1 + n_terms)
     cuts = np.cumsum([len(sample), 2, n_terms])
-    weights, (missed_loss, response_size), missed_pull, gram = np.split(summary["amount"].to_numpy(), cuts)
+    weights, (loss_sum, response_size), pull, gram = np.split(summary["amount"].to_numpy(), cuts)
     x, residuals = sample[:, 1:], sample[:, 0] - sample[:, 1:] @ search.beta
+    missed_pull = pull - (weights * search.pulls(residuals)) @ x
 
     # The summed row lies so far above the fit that it stays there unless the loss would fall below zero.
-    height = 2 * (missed_loss + weights @ check_loss(residuals, tau)) / tau if search.scans else 0.0
+    height = 2 * loss_sum / tau if search.scans else 0.0
     reduced_x, reduced_y = np.vstack([x * weights[:, None], missed_pull / tau]), np.append(residuals * weights, height)
     (fit,) = minimise(reduced_x[None], reduced_y[None], [tau], near_zero=search.scans > 0)
     move, shifts = fit.beta[0], x @ fit.beta[0]
@@ -179,7 +184,7 @@ def advance(search: Search, summary: pa.Table) -> Search:
         and fit.residuals[0, -1] >= height / 4
         and (search.tie_rate is None or np.abs(shifts).max(initial=0) <= search.noise)
     )
-    loss_sum = missed_loss - missed_pull @ move + weights @ check_loss(residuals - shifts, tau)
+    loss_sum += weights @ (check_loss(residuals - shifts, tau) - check_loss(residuals, tau)) - missed_pull @ move
     moved = replace(
         search,
         scans=search.scans + 1,

@@ -13,10 +13,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tauline.functions import sql
+from tauline.functions.distributions import normal_density
 from tauline.functions.matrices import pack, triangle_size, unexplained_shares, unpack
 from tauline.functions.residuals import ZERO_RESIDUAL
 from tauline.operators.interior_point import check_loss
@@ -24,6 +26,9 @@ from tauline.plans.chunks import Model, as_matrix, map_chunks, rechunk
 from tauline.plans.materialize import literal_table
 from tauline.plans.totals import ENTRY_SCHEMA, add_up, finish_models, sum_entries
 
+# Spark compiles an aggregate with up to this many sums into one loop.
+MAX_SQL_SUMS = 100
+
 LABELS = ("tau",)
 SUMS_SCHEMA = """
     n_rows bigint, n_below bigint, kernel_sum double, density double, loss double, score array<double>,
@@ -86,7 +91,14 @@ def score_entries(
     labels: Sequence[str] = LABELS,
     zero_is_below: bool = False,
 ) -> DataFrame:
-    """The entries behind :func:`score_sums`, for jobs that store or stream them. :func:`named_sums` reads them."""
+    """The entries behind :func:`score_sums`, for jobs that store or stream them. :func:`named_sums` reads them.
+
+    A few narrow models of a whole table are summed by one SQL aggregate, and all others by matrix products.
+    """
+    models = essentials(models, keys, labels).where("beta IS NOT NULL")
+    few = [] if keys else models.collect()
+    if few and triangle_size(len(few[0].beta)) + len(few) * (4 + len(few[0].beta)) <= MAX_SQL_SUMS:
+        return _score_entries_in_sql(rows, few, models.select(*labels).schema, zero_is_below)
 
     def amounts(x: np.ndarray, y: np.ndarray, group: list[Model]) -> Iterator[np.ndarray]:
         gram = pack(x.T @ x)
@@ -97,7 +109,28 @@ def score_entries(
             scalars = [len(y), below.sum(), kernel_sum, check_loss(residuals, tau).sum()]
             yield np.concatenate([scalars, (tau - below) @ x, gram])
 
-    return sum_entries(rows, essentials(models, keys, labels), amounts, keys, labels)
+    return sum_entries(rows, models, amounts, keys, labels)
+
+
+def _score_entries_in_sql(
+    rows: DataFrame, models: Sequence[Row], labels: T.StructType, zero_is_below: bool
+) -> DataFrame:
+    x = [f"x{place}" for place in range(len(models[0].beta))]
+    gram = [f"sum({x[i]} * {x[j]})" for i in range(len(x)) for j in range(i + 1)]
+    residuals, vectors = [], []
+    for n, model in enumerate(models):
+        fitted = " + ".join(f"{term} * {sql.number(beta)}" for term, beta in zip(x, model.beta))
+        residuals.append(f"y - ({fitted}) AS e{n}")
+        e, tau = f"IF(abs(e{n}) < {sql.number(ZERO_RESIDUAL)}, 0D, e{n})", sql.number(model.tau)
+        below = f"double({e} {'<=' if zero_is_below else '<'} 0)"
+        kernel = normal_density(f"{e} / {sql.number(model.bandwidth)}") if model.bandwidth else "0D"
+        summands = ["1D", below, kernel, f"{e} * ({tau} - {below})", *(f"{term} * ({tau} - {below})" for term in x)]
+        vectors.append(sql.array([*(f"sum({summand})" for summand in summands), *gram], "double"))
+    terms = rows.selectExpr("y", *(f"features[{place}] AS {term}" for place, term in enumerate(x)))
+    totals = terms.selectExpr(*x, *residuals).selectExpr(f"posexplode(array({', '.join(vectors)})) AS (n, amounts)")
+    labelled = sql.records(({label: model[label] for label in labels.names} for model in models), labels.toDDL())
+    entries = totals.selectExpr(f"{labelled}[n] AS model", "posexplode(amounts) AS (slot, amount)")
+    return entries.where("amount IS NOT NULL").select("model.*", "slot", "amount")
 
 
 def named_sums(model: Model, totals: np.ndarray) -> Model:

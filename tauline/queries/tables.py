@@ -27,6 +27,7 @@ from tauline.session import tuned
 from tauline.sources.lines import LINES_SCHEMA
 
 COVARIATES = ["x1", "x2", "x3", "x4", "x5", "x6"]
+STREAM_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 SCHEMAS = {
     "listing_archives": "archive_id bigint, file_name string, content binary",
@@ -52,7 +53,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of files. The path is a pattern so that a single file is accepted too."""
-    return tuned(spark).readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    batch_bytes = spark.sparkContext.defaultParallelism * STREAM_BATCH_BYTES_PER_CORE
+    reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -33,7 +33,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the array ``fields``, with quotes still in place.
+    """Add the split line as ``fields``.
 
     The array comes out of a generator because Spark would otherwise copy the split into every later filter.
     """
@@ -48,7 +48,7 @@ def well_formed(lines: DataFrame, n_fields: int) -> DataFrame:
 def quoted_field(header: Sequence[str], column: str) -> str:
     """SQL for a column's element of ``fields``, as if the line had been trimmed before it was split."""
     place = header.index(column)
-    field = f"get(fields, {place})"
+    field = csv_fields.field_at("fields", place)
     field = csv_fields.trimmed(field, "LEADING") if place == 0 else field
     return csv_fields.trimmed(field, "TRAILING") if place == len(header) - 1 else field
 
@@ -100,15 +100,17 @@ def multiline_records(lines: DataFrame, header: Sequence[str], wanted: Sequence[
         F.max("line_no").alias("last_line"),
         F.expr(rf"array_join({in_order}, '\n') AS line"),
     )
-    split = joined.withColumn("fields", F.expr(csv_fields.split_record("line")))
-    values = [f"{csv_fields.typed(unquoted_field(header, c), 'string')} AS {sql.name(c)}" for c in wanted]
+    split = joined.withColumn("fields", F.expr(csv_fields.split_record(csv_fields.trimmed("line"))))
+    texts = {sql.name(column): csv_fields.unquoted(f"get(fields, {header.index(column)})") for column in wanted}
+    values = [f"{csv_fields.typed(text, 'string')} AS {name}" for name, text in texts.items()]
     return split.selectExpr("file_id", "first_line", "last_line", *values)
 
 
 def typed_csv_rows(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """The non-blank lines after the header, typed by position as ``csv_files.read_csv`` types files."""
     body = with_fields(lines.where(f"line_no > 1 AND NOT {csv_fields.is_blank('line')}"))
-    text = [f"{csv_fields.unquoted(f'get(fields, {place})')} AS {n}" for place, n in enumerate(sql.names(schema.names))]
+    fields = {name: csv_fields.field_at("fields", place) for place, name in enumerate(sql.names(schema.names))}
+    text = [f"{csv_fields.unquoted(field)} AS {name}" for name, field in fields.items()]
     return body.selectExpr(*sql.names(keep), *text).selectExpr(*sql.names(keep), *csv_fields.typed_columns(schema))
 
 

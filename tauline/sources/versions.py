@@ -86,8 +86,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    matches = (_VERSION.fullmatch(status.getPath().getName()) for status in file_system.listStatus(location))
+    file_system, pattern = _locate(spark, f"{folder}/version=*")
+    matches = (_VERSION.fullmatch(status.getPath().getName()) for status in file_system.globStatus(pattern) or ())
     return sorted(int(match[1]) for match in matches if match)

@@ -15,9 +15,9 @@ from tauline.sources.versions import publish
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """One row for each value of the non-null ``key``, however late it comes again.
 
-    Lateness has no bound, so there is no watermark and the state keeps one key per row; large feeds should
-    use the RocksDB state store. Spark does not combine rows before this shuffle, so each task first drops
-    the copies that it sees itself. A row delivered millions of times then burdens no single task.
+    Lateness has no bound, so there is no watermark and the state keeps one key per row; ``session.tuned``
+    puts it on disk. Spark does not combine rows before this shuffle, so each task first drops the copies that
+    it sees itself. A row delivered millions of times then burdens no single task.
     """
 
     def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,7 +56,8 @@ def test_splitting_follows_the_even_quotes_rule_on_any_text(spark):
     chance = random.Random(0)
     texts = ["".join(chance.choices(',,"" aé\\\r', k=chance.randrange(14))) for _ in range(3000)]
     texts.append('a,"' + 'x,""' * 50_000 + '",b')
-    split = frame(spark, line=texts).selectExpr("line", csv_fields.split_line("line"), csv_fields.field_count("line"))
+    all_fields = f"transform(fields, (unused, i) -> {csv_fields.field_at('fields', 'i')})"
+    split = lines.with_fields(frame(spark, line=texts)).selectExpr("line", all_fields, csv_fields.field_count("line"))
     for line, fields, count in split.collect():
         expected, quotes_to_come = [""], line.count('"')
         for character in line:

@@ -20,8 +20,10 @@ def four_rows(spark):
     return frame(spark, y=[1.0, 0.0, 2.0, 5.0], features=[[1.0, float(x)] for x in range(4)])
 
 
-@pytest.fixture
-def start(spark):
+@pytest.fixture(params=["in SQL", "by matrix products"])
+def start(spark, request, monkeypatch):
+    if request.param == "by matrix products":
+        monkeypatch.setattr(sums, "MAX_SQL_SUMS", 0)
     return frame(spark, tau=[0.25], beta=[[0.0, 1.0]], bandwidth=[1.0])
 
 
@@ -80,7 +82,8 @@ def test_each_group_meets_its_own_models(spark, monkeypatch, models_are):
 
 def test_rows_are_summed_where_they_lie(four_rows, start):
     before_first_shuffle = plan_of(sums.score_entries(four_rows, start)).split(") Exchange")[0]
-    assert ") MapInArrow" in before_first_shuffle and "partial_sum" in before_first_shuffle
+    assert "partial_sum" in before_first_shuffle
+    assert (") MapInArrow" in before_first_shuffle) == (sums.MAX_SQL_SUMS == 0)
 
 
 def test_bandwidths_are_null_where_their_rules_do_not_apply(spark):

@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tauline.jobs import daily_update, merge
+from tauline.operators.design import Design
+from tauline.operators.model_set import ModelSet, SavedModel
+from tauline.operators.one_step import one_step_update
+from tauline.operators.prepare import Formula
 from tauline.queries import ingest_sql, streams, tables
+from tauline.sources.versions import read_latest
+from tauline.streaming.feed import one_step_stream
+from tauline.streaming.runs import catch_up
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -42,6 +49,16 @@ def test_a_stream_that_crashes_and_resumes_ends_like_an_unbroken_one(spark, data
     assert_same_rows(query(spark, str(tmp_path), output).collect(), query(spark, data_dir).collect())
 
 
+def test_a_narrow_model_streams_to_the_same_step_as_in_batch(spark, small_dir, output):
+    design = Design.of(Formula("price", ["mileage"], standardize=False))
+    models = ModelSet(design, [SavedModel(1, 0.5, 0.1, [10.0, -1e-6], [0, 1])])
+    catch_up(one_step_stream(tables.stream(spark, small_dir, "listing_feed"), models, output))
+    rows = models.matrix(tables.table(spark, small_dir, "listing_feed").distinct())
+    in_batch = one_step_update(rows, models.table(spark))
+    streamed = read_latest(spark, f"{output}/coefficients").select("term", "beta")
+    assert_same_rows(streamed.collect(), zip(design.names, in_batch.first().beta))
+
+
 def test_feed_batches_may_come_in_any_order_and_twice(spark, odd_dir, output):
     feed = tables.table(spark, odd_dir, "listing_feed")
     for part in (2, 0, 1, 2):
