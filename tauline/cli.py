@@ -33,6 +33,7 @@ SHOWN_ROWS = 300
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and show its result."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -41,12 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     spark = start_session(f"tauline {options.command}")
     try:
-        options.run(spark, options).show(SHOWN_ROWS, truncate=60)
+        options.run(spark, options).show(SHOWN_ROWS, truncate=200)
     except (UnfittableError, ConvergenceError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The ready-made queries by name."""
     return {
         name: query
         for module in QUERY_MODULES
@@ -59,8 +61,9 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn zipped exports into clean CSV files. Archives that are done already are skipped."""
     for paths in batched(options.input, options.commit_every or len(options.input)):
         clean.clean_archives(read_zip_files(spark, paths), EXPORT, options.output)
-    ledger = clean.read_ledger(spark, options.output).selectExpr("status", "1 AS archives", "n_kept", "n_bad")
-    return ledger.groupBy("status").sum().toDF(*ledger.columns)
+    named = "IF(problem IS NULL, '', concat(file_name, ': ', problem)) AS problem"
+    ledger = clean.read_ledger(spark, options.output).selectExpr("status", named, "1 AS archives", "n_kept", "n_bad")
+    return ledger.groupBy("status", "problem").sum().toDF(*ledger.columns).orderBy("status", "problem")
 
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -70,14 +73,14 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     model = fit.load_design(spark, formula, options.preparation) if options.preparation else formula
     job, pilot = fit.sweep if options.resume else fit.fit_and_save, Pilot(options.pilot_fraction, options.seed)
     fitted = job(listings, model, options.tau, options.output, pilot, options.asymptotic)
-    return records.coefficient_table(fitted).drop("model_id")
+    return records.coefficient_table(fitted.orderBy("tau")).drop("model_id")
 
 
 def _fit_exact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit and save the price model with the least possible loss on all rows."""
     listings = _read_listings(spark, options, PRICE_MODEL.columns)
     fitted = fit.fit_exactly_and_save(listings, PRICE_MODEL, options.tau, options.output)
-    return records.coefficient_table(fitted).select("tau", "term", "beta", "loss", "n_rows")
+    return records.coefficient_table(fitted.orderBy("tau")).select("tau", "term", "beta", "loss", "n_rows")
 
 
 def _fit_each(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

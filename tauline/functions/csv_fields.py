@@ -24,10 +24,12 @@ def trimmed(value: str, ends: str = "BOTH") -> str:
 
 
 def is_blank(line: str) -> str:
+    """Whether the line holds nothing but ASCII white space."""
     return rf"(NOT {line} RLIKE '\\S')"
 
 
 def has_odd_quotes(line: str) -> str:
+    """Whether the line opens or closes a quoted field that continues on another line."""
     return f"size({_cut_at_quotes(line)}) % 2 = 0"
 
 

@@ -8,6 +8,7 @@ LARGE_DEGREES = 1_000_000
 
 
 def normal_density(z: str) -> str:
+    """The standard normal density."""
     return f"(exp(({z}) * ({z}) / -2) / sqrt(2 * pi()))"
 
 

@@ -14,14 +14,17 @@ DEPENDENT_SHARE = 1e-8
 
 
 def triangle_size(n_terms: int) -> int:
+    """The length of a packed matrix."""
     return n_terms * (n_terms + 1) // 2
 
 
 def pack(matrix: np.ndarray) -> np.ndarray:
+    """The lower triangle of a symmetric matrix."""
     return matrix[np.tri(len(matrix), dtype=bool)]
 
 
 def unpack(triangle: Sequence[float]) -> np.ndarray:
+    """The symmetric matrix with this lower triangle."""
     n_terms = math.isqrt(2 * len(triangle))
     lower = np.zeros((n_terms, n_terms))
     lower[np.tri(n_terms, dtype=bool)] = triangle

@@ -59,6 +59,7 @@ def as_rows(rows: Iterable[Iterable[str]], columns: str) -> str:
 
 
 def all_of(conditions: Iterable[str]) -> str:
+    """The conjunction of the conditions, which holds if there are none."""
     return " AND ".join(conditions) or "true"
 
 
@@ -79,6 +80,7 @@ def is_usable(field: T.StructField, positive: bool = False) -> str:
 
 
 def finite_or_null(column: str) -> str:
+    """The column as a double, with null for NaN and infinities."""
     value = f"double({name(column)})"
     return f"IF({is_finite(value)}, {value}, NULL)"
 
@@ -100,6 +102,11 @@ def has_level(field: T.StructField, level: str) -> str:
     return f"{level_text(field)} = {text(level)}"
 
 
+def stable_id(*expressions: str) -> str:
+    """A non-negative bigint that is the same for the same values in every run."""
+    return f"shiftrightunsigned(xxhash64({', '.join(expressions)}), 1)"
+
+
 def row_bytes(schema: T.StructType) -> str:
     """The logical size of a row: the UTF-8 length of each string and the width of each other value."""
     return " + ".join(["0L", *(_value_bytes(name(field.name), field.dataType) for field in schema)])

@@ -25,6 +25,7 @@ def leading_token(value: Column | str) -> Column:
 
 
 def remove_spaces(value: Column | str) -> Column:
+    """The text without its spaces. Tabs and no-break spaces stay."""
     return recode_values(value, " ", "")
 
 
@@ -35,6 +36,7 @@ def fill_unknown(value: Column | str, label: str = "unknown") -> Column:
 
 
 def null_if_empty(value: Column | str) -> Column:
+    """Null in place of empty text."""
     return F.nullif(value, F.lit(""))
 
 

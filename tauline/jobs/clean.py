@@ -52,6 +52,7 @@ def read_clean_rows(spark: SparkSession, output: str, schema: T.StructType) -> D
 
 
 def read_skipped_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines with a wrong field count, each with its archive, its number and the archive's running total."""
     return read_all(spark, output, "skipped", SKIPPED_SCHEMA, "ledger")
 
 

@@ -14,6 +14,7 @@ ROWS_PER_BLOCK = 10_000
 
 
 def block_count(n_rows: int, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """How many blocks the rows fill, the last perhaps in part."""
     return -(-n_rows // rows_per_block)
 
 

@@ -37,11 +37,13 @@ class Encoding:
 
     @classmethod
     def from_rows(cls, dictionary: Iterable[Row], columns: Sequence[str], others: str = OTHERS) -> Encoding:
+        """The encoding that the indexed rows of a level dictionary describe."""
         ordered = sorted(dictionary, key=lambda row: row.level_index)
         return cls({c: [row.level_name for row in ordered if row.column_name == c] for c in columns}, others)
 
     @classmethod
     def from_dictionary(cls, dictionary: DataFrame, columns: Sequence[str], others: str = OTHERS) -> Encoding:
+        """Read the indexed levels of a dictionary table. Raises ``TooManyLevelsError`` if they are too many."""
         return cls.from_rows(indexed_levels(dictionary, columns), columns, others)
 
     def indicators(self, drop_last: bool) -> list[tuple[str, str]]:
@@ -49,6 +51,7 @@ class Encoding:
         return [(c, level) for c, levels in self.levels.items() for level in (levels[:-1] if drop_last else levels)]
 
     def indicator_names(self, drop_last: bool) -> list[str]:
+        """The term name of each indicator."""
         return [f"{column}_{level}" for column, level in self.indicators(drop_last)]
 
     def index(self, df: DataFrame) -> DataFrame:
@@ -56,6 +59,7 @@ class Encoding:
         return df.selectExpr("*", *(f"{self._index_sql(df.schema[c])} AS {_index_name(c)}" for c in self.levels))
 
     def without_indexes(self, df: DataFrame) -> DataFrame:
+        """Remove the working columns that :meth:`index` added."""
         return df.drop(*map(_working_index, self.levels))
 
     def indicator_sql(self, column: str, level: str) -> str:
@@ -95,6 +99,7 @@ class Encoding:
 
 
 def index_column(column: str) -> str:
+    """The name of the column that :func:`index_levels` adds for a category."""
     return f"{column}_index"
 
 

@@ -57,6 +57,7 @@ class Samples:
         return self.design.matrix(self.table, self.keys)
 
     def slopes(self, models: DataFrame, arrays: Sequence[str]) -> DataFrame:
+        """``design.by_term`` without the intercept."""
         return by_term(models, self.design.names, arrays).where("term_no > 0")
 
 

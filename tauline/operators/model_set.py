@@ -84,6 +84,7 @@ class ModelSet:
         return self.design.formula
 
     def with_bandwidths(self, by_model_id: Mapping[int, float | None]) -> ModelSet:
+        """The same models with other bandwidths."""
         return ModelSet(self.design, [model._replace(bandwidth=by_model_id[model.model_id]) for model in self.models])
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -121,6 +122,7 @@ class ModelSet:
         return stack(residual_columns, cells, [*keep, "y"])
 
     def residuals(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """One row per complete row and model, as :meth:`stacked` gives them."""
         return self.stacked(self.residual_columns(df, keep), keep)
 
 

@@ -77,7 +77,10 @@ def histograms(df: DataFrame, n_bins: Mapping[str, int | None]) -> DataFrame:
 
 
 def table_footprint(df: DataFrame, percents: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
-    """The rows and logical bytes of nested repeatable samples of the table, from one scan."""
+    """The rows and logical bytes of nested repeatable samples of the table, from one scan.
+
+    Copies of a row are counted by their hash, so a much repeated row does not enter a sample all at once.
+    """
     sized = df.selectExpr(f"{fingerprint(df.columns, seed)} AS hash", f"{sql.row_bytes(df.schema)} AS size")
     taken = {percent: copies_drawn("count", "hash", f"{percent} / 100") for percent in percents}
     rows = [[str(percent), f"zeroifnull(sum({n}))", f"zeroifnull(sum({n} * size))"] for percent, n in taken.items()]

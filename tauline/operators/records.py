@@ -43,7 +43,7 @@ def model_records(models: DataFrame, design: Design, settings: Mapping[str, obje
         return F.expr(f"zip_with({beta}, {variance}, (b, v) -> {p_value})")
 
     defaults = {
-        "model_id": F.expr(f"shiftrightunsigned(xxhash64({now}, tau), 1)"),
+        "model_id": F.expr(sql.stable_id(now, "tau")),
         "saved_at": F.expr(f"TIMESTAMP_NTZ {now}"),
         "p_value": tests("beta", "variance", "n_rows"),
         "p_value_pilot": tests("beta_pilot", "variance_pilot", "n_pilot"),

@@ -107,6 +107,7 @@ class Search:
         return np.sqrt(np.einsum("ij,ij->i", shifts, shifts))
 
     def length(self, move: np.ndarray) -> float:
+        """The length of a change in the coefficients. No residual shifts by more than this times its leverage."""
         return np.linalg.norm(np.linalg.solve(np.reshape(self.metric, (len(move), -1)), move))
 
     def pulls(self, residuals: np.ndarray) -> np.ndarray:

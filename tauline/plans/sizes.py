@@ -21,12 +21,14 @@ class GroupSizes:
 
     @classmethod
     def count(cls, df: DataFrame, keys: Sequence[str] = ()) -> GroupSizes:
+        """Count the rows of each group now. Without keys the table is one group."""
         if not keys:
             return cls.one_group(df.sparkSession, df.count())
         return cls.of(df.groupBy(*keys).agg(F.count("*").alias("n_rows")))
 
     @classmethod
     def one_group(cls, spark: SparkSession, n_rows: int) -> GroupSizes:
+        """The sizes of a whole table whose row count is known."""
         return cls(literal_table(spark, [(n_rows,)] if n_rows else [], "n_rows bigint"), n_rows, n_rows)
 
     @classmethod
@@ -37,4 +39,5 @@ class GroupSizes:
         return cls(table, smallest or 0, largest or 0)
 
     def at_least(self, n_rows: int) -> GroupSizes:
+        """Only the groups with this many rows or more."""
         return GroupSizes(self.table.where(f"n_rows >= {n_rows}"), max(self.smallest, n_rows), self.largest)

@@ -38,6 +38,7 @@ def sum_entries(
 
 
 def add_up(entries: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
+    """One entry per slot and value of the ``identity`` columns."""
     return entries.groupBy(*identity, "slot").agg(F.expr("sum(amount) AS amount"))
 
 

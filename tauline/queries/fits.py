@@ -21,7 +21,7 @@ from tauline.operators.regression import Pilot
 from tauline.plans.joins import lookup
 from tauline.plans.materialize import concurrently, staged
 from tauline.queries.ingest import csv_scan_typed
-from tauline.queries.tables import complete_feed, complete_listings, output_folder, table
+from tauline.queries.tables import complete_feed, complete_listings, listing_archives, output_folder, table
 
 OUTER_TAUS = (0.1, 0.5, 0.9)
 SELLER_MODEL = Formula("price", ["mileage", "horsepower", "year"], standardize=False)
@@ -100,7 +100,7 @@ def grouped_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the zipped exports, unless that is done, then fit and save an exact median model on the measures."""
     output = output_folder(spark, output)
-    clean.clean_archives(table(spark, data_dir, "listing_archives"), EXPORT, f"{output}/intake")
+    clean.clean_archives(listing_archives(spark, data_dir), EXPORT, f"{output}/intake")
     rows = staged(project_columns(clean.read_clean_rows(spark, f"{output}/intake", SCHEMA), MEASURES_MODEL.columns))
     records = fit.fit_exactly_and_save(rows, MEASURES_MODEL, MEDIAN, output)
     return coefficient_table(records).select("term", "beta", "loss", "n_rows")

@@ -10,7 +10,7 @@ from tauline.jobs import clean, merge
 from tauline.listings import EXPORT, SCHEMA
 from tauline.operators import reshape
 from tauline.plans.materialize import spread
-from tauline.queries.tables import output_folder, table
+from tauline.queries.tables import listing_archives, output_folder, table
 from tauline.sources import archives, csv_files, lines
 from tauline.sources.versions import publish
 
@@ -19,7 +19,7 @@ TIMING_SCHEMA = "probe_no bigint, seconds double, sample_size bigint, byte_size
 
 def zip_line_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The numbered lines of every zipped export. Archives that cannot be read are listed in ``unreadable``."""
-    passages = archives.unzip(table(spark, data_dir, "listing_archives"))
+    passages = archives.unzip(listing_archives(spark, data_dir))
     publish(archives.unreadable_archives(passages), f"{output_folder(spark, output)}/unreadable")
     return archives.passage_lines(passages)
 
@@ -27,7 +27,7 @@ def zip_line_scan(spark: SparkSession, data_dir: str, output: str | None = None)
 def clean_listing_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the zipped exports into 48-column CSV files, and return the written rows as text."""
     output = output_folder(spark, output)
-    clean.clean_archives(table(spark, data_dir, "listing_archives"), EXPORT, output)
+    clean.clean_archives(listing_archives(spark, data_dir), EXPORT, output)
     as_text = T.StructType([T.StructField(column, T.StringType()) for column in EXPORT.columns])
     return clean.read_clean_rows(spark, output, as_text)
 
@@ -35,7 +35,7 @@ def clean_listing_archives(spark: SparkSession, data_dir: str, output: str | Non
 def archive_intake_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the archives that are not done yet, and return what each archive has delivered."""
     output = output_folder(spark, output)
-    clean.clean_archives(table(spark, data_dir, "listing_archives"), EXPORT, output)
+    clean.clean_archives(listing_archives(spark, data_dir), EXPORT, output)
     return clean.read_ledger(spark, output).drop("problem")
 
 

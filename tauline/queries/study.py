@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tauline.jobs import study
 from tauline.operators import accuracy, estimators, reshape
+from tauline.operators.estimators import MIN_SAMPLE_ROWS
 from tauline.queries.tables import output_folder, study_samples, table
 from tauline.sources.versions import read_latest
 
@@ -15,22 +16,22 @@ TRUE_SLOPE = 1.0
 
 def one_shot_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slopes of all study rows as the mean of ten block fits, in given and in sorted row order."""
-    return estimators.one_shot_average(study_samples(spark, data_dir), STUDY_TAUS)
+    return estimators.one_shot_average(study_samples(spark, data_dir, min_rows=MIN_SAMPLE_ROWS), STUDY_TAUS)
 
 
 def one_step_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slopes of all study rows from a pilot and one correction that leaves the intercept alone."""
-    return estimators.one_step_slopes(study_samples(spark, data_dir, min_rows=1), STUDY_TAUS)
+    return estimators.one_step_slopes(study_samples(spark, data_dir), STUDY_TAUS)
 
 
 def compare_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global, one-shot, pilot and one-step slopes of every run, in both layouts."""
-    return estimators.compare_estimators(study_samples(spark, data_dir, ["run_id"]), STUDY_TAUS)
+    return estimators.compare_estimators(study_samples(spark, data_dir, ["run_id"], MIN_SAMPLE_ROWS), STUDY_TAUS)
 
 
 def estimator_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit every run, save the slopes, and report each estimator's squared error relative to the global fit."""
-    samples = study_samples(spark, data_dir, ["run_id"])
+    samples = study_samples(spark, data_dir, ["run_id"], MIN_SAMPLE_ROWS)
     return study.run_study(samples, STUDY_TAUS, TRUE_SLOPE, output_folder(spark, output))
 
 

@@ -22,7 +22,7 @@ from tauline.operators.estimators import Samples
 from tauline.operators.model_set import ModelSet
 from tauline.operators.records import LEVELS_SCHEMA, TERMS_TYPE, current_models
 from tauline.operators.statistics import STATISTICS_SCHEMA
-from tauline.plans.materialize import fresh_folder
+from tauline.plans.materialize import fresh_folder, spread
 from tauline.session import tuned
 from tauline.sources.lines import LINES_SCHEMA
 
@@ -59,9 +59,15 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The given folder, or a fresh one in the cluster's shared folder."""
     return output or fresh_folder(spark, "output")
 
 
+def listing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives, which hold far more work than the size of their table suggests."""
+    return spread(table(spark, data_dir, "listing_archives"))
+
+
 def complete_listings(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The price model's columns of the listings that it can use."""
     return listings.PRICE_MODEL.complete_rows(table(spark, data_dir, "listings"), keep)
@@ -84,5 +90,6 @@ def with_side_tables(models: DataFrame, data_dir: str) -> ModelSet:
     return ModelSet.from_tables(models, statistics, levels, listings.PRICE_MODEL)
 
 
-def study_samples(spark: SparkSession, data_dir: str, keys: Sequence[str] = (), **options) -> Samples:
-    return Samples.of(table(spark, data_dir, "study_samples"), "y", COVARIATES, "row_id", keys, **options)
+def study_samples(spark: SparkSession, data_dir: str, keys: Sequence[str] = (), min_rows: int = 1) -> Samples:
+    """The study rows as one regression sample, or as one per value of ``keys``."""
+    return Samples.of(table(spark, data_dir, "study_samples"), "y", COVARIATES, "row_id", keys, min_rows)

@@ -1,7 +1,8 @@
 """Zip archives as numbered lines of text.
 
 A zip member cannot be split, so one task inflates it. That task only cuts the text into passages of whole
-lines. The passages are then dealt out over the cluster, so one huge archive is parsed by all executors.
+lines. Those of a large archive are then dealt out over the cluster, so that all executors parse it. Those of
+small archives stay where they are.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tauline.functions import csv_fields
+from tauline.functions import csv_fields, sql
 
 PASSAGE_SCHEMA = "archive_id bigint, file_name string, first_line bigint, n_lines bigint, text string, problem string"
 PASSAGE_BYTES = 2**18
 PASSAGES_PER_BATCH = 32
 
+# The text of a larger archive is shuffled.
+SHARED_ARCHIVE_BYTES = 2 * 2**20
 # Larger files are streamed from storage inside the task, not loaded into a binary column.
 LOADED_FILE_BYTES = 256 * 2**20
 
@@ -40,7 +43,7 @@ def read_zip_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     The id is a hash of the path, and so the same in every run. ``content`` is null for large files.
     """
     files = spark.read.load(paths if isinstance(paths, str) else list(paths), "binaryFile", pathGlobFilter="*.zip")
-    named = files.selectExpr("shiftrightunsigned(xxhash64(path), 1) AS archive_id", "path AS file_name", "*")
+    named = files.selectExpr(f"{sql.stable_id('path')} AS archive_id", "path AS file_name", "*")
     loaded = named.where(F.col("length") <= LOADED_FILE_BYTES).select("archive_id", "file_name", "content")
     streamed = named.where(F.col("length") > LOADED_FILE_BYTES).select("archive_id", "file_name")
     return loaded.unionByName(streamed, allowMissingColumns=True)
@@ -69,8 +72,10 @@ def unzip(archives: DataFrame) -> DataFrame:
 
     spark = archives.sparkSession
     n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    passages = archives.select("archive_id", "file_name", "content").mapInArrow(inflate, schema)
-    return passages.repartition(n_tasks, "archive_id", "first_line")
+    archives = archives.select("archive_id", "file_name", "content")
+    is_large = F.expr(f"content IS NULL OR octet_length(content) > {SHARED_ARCHIVE_BYTES}")
+    shared = archives.where(is_large).mapInArrow(inflate, schema).repartition(n_tasks, "archive_id", "first_line")
+    return archives.where(~is_large).mapInArrow(inflate, schema).union(shared)
 
 
 def passage_lines(passages: DataFrame) -> DataFrame:
@@ -80,6 +85,7 @@ def passage_lines(passages: DataFrame) -> DataFrame:
 
 
 def unreadable_archives(passages: DataFrame) -> DataFrame:
+    """The archives that :func:`unzip` had to pass over, each with its ``problem``."""
     return passages.where("problem IS NOT NULL").select("archive_id", "file_name", "problem")
 
 

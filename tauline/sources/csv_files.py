@@ -31,7 +31,7 @@ def read_csv(
     as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.csv(paths, as_text, header=True, escape='"', multiLine=multi_line, lineSep=line_end)
-    origin = ["_metadata.file_path AS file_name", "shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS file_id"]
+    origin = ["_metadata.file_path AS file_name", f"{sql.stable_id('_metadata.file_path')} AS file_id"]
     return text.selectExpr(*(origin if with_file else []), *csv_fields.typed_columns(schema))
 
 

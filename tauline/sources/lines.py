@@ -24,7 +24,7 @@ LINES_PER_PIECE = 20_000
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Text files as numbered lines. Large files are read by many tasks. ``file_id`` is a hash of the path."""
     text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n").selectExpr(
-        "shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS file_id",
+        f"{sql.stable_id('_metadata.file_path')} AS file_id",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
         "value AS line",
@@ -54,6 +54,7 @@ def quoted_field(header: Sequence[str], column: str) -> str:
 
 
 def unquoted_field(header: Sequence[str], column: str) -> str:
+    """SQL for a column's value. An empty field is empty text."""
     return csv_fields.unquoted(quoted_field(header, column))
 
 

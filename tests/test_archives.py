@@ -41,9 +41,10 @@ def test_zip_line_scan(spark, data_dir, unzipped):
     assert_same_rows(ingest.zip_line_scan(spark, data_dir).collect(), unzipped.values.tolist())
 
 
-@pytest.mark.parametrize("loaded_bytes", [10**6, 0], ids=["loaded", "streamed"])
-def test_a_folder_of_awkward_archives(spark, tmp_path, monkeypatch, loaded_bytes):
-    monkeypatch.setattr(archives, "LOADED_FILE_BYTES", loaded_bytes)
+@pytest.mark.parametrize("exceeded_limit", [None, "SHARED_ARCHIVE_BYTES", "LOADED_FILE_BYTES"])
+def test_a_folder_of_awkward_archives(spark, tmp_path, monkeypatch, exceeded_limit):
+    if exceeded_limit:
+        monkeypatch.setattr(archives, exceeded_limit, 0)
     monkeypatch.setattr(archives, "PASSAGE_BYTES", 4)
     files = {
         "good 100%": zipped(b"head\r\n\n a\rb \xff\n\n\nlast", b"ignored"),

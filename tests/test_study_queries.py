@@ -76,6 +76,15 @@ def test_compare_estimators(spark, data_dir, samples):
         check_one_step(got.rename(columns={"beta_one_step": "beta"}), run, drawn, tau)
 
 
+def test_short_runs_are_skipped_and_the_last_block_may_be_short(spark, samples, tmp_path):
+    rows = samples[:402].assign(run_id=[1] * 199 + [2] * 203)
+    rows.sample(frac=1, random_state=0).to_parquet(tmp_path / "study_samples.parquet")
+    result = study.compare_estimators(spark, str(tmp_path)).toPandas().sort_values("term")
+    assert set(result.run_id) == {2} and len(result) == 36
+    for (layout, tau), got in result.groupby(["layout", "tau"]):
+        assert got.beta_one_shot.values == approx(one_shot(rows[199:], layout, tau))
+
+
 def test_estimator_study_agrees_with_the_slopes_that_it_writes(spark, data_dir, output):
     result = study.estimator_study(spark, data_dir, output).toPandas().set_index(["sample_size", "tau", "layout"])
     written = read_latest(spark, f"{output}/slopes").toPandas()
