@@ -160,7 +160,7 @@ def least_loss(x, y, tau) -> float:
 def simplex_fit(x, y, tau) -> np.ndarray:
     """The optimum of a problem in general position, by walking downhill from vertex to vertex."""
     x, y = np.asarray(x), np.asarray(y)
-    basis = list(range(x.shape[1]))
+    basis = list(np.unique(x[:, -1], return_index=True)[1][: x.shape[1]])
     while True:
         edges = np.linalg.inv(x[basis])
         beta = edges @ y[basis]

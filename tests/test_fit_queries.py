@@ -57,7 +57,9 @@ def check_pilot(got: pd.DataFrame, x: pd.DataFrame, y: pd.Series, tau: float) ->
     assert by_hand.is_optimal(x, y, beta, tau)
     if "bandwidth" in got:
         assert got.bandwidth.values == approx(bandwidth)
-    if "p_value_pilot" in got:
+    if "p_value_pilot" in got and np.linalg.matrix_rank(x) < len(beta):
+        assert got.p_value_pilot.isna().all()
+    elif "p_value_pilot" in got:
         t_values = beta / by_hand.sandwich_std_error(x, y, beta, tau, bandwidth)
         assert got.p_value_pilot.values == approx(by_hand.t_tail(t_values, len(y) - len(beta)))
 
