@@ -57,25 +57,28 @@ def fit_by_screening(
         (model,) = search.to_pylist()
         return pa.Table.from_pylist([model | vars(advance(Search.of(model), summary))], arrow_schema)
 
-    def by_search(df: DataFrame) -> GroupedData:
-        # Left to itself, Spark would merge these small partitions and put several long solves into one task.
-        return df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, *identity).groupBy(*identity)
-
-    finished = []
+    finished, n_open = [], searches.count()
     for _ in range(max_scans):
         open_rows = lookup(rows, searches.select(*keys), keys, "semi", computed=True) if keys else rows
         entries = map_chunks(open_rows, searches, screen, "slot int, row binary, amount double", keys, ["tau"])
         # Adding up by the row's bytes also merges copies, so a much repeated row reaches the solver once.
         summaries = add_up(entries, [*identity, "row"])
-        searches = settle(by_search(summaries).cogroup(by_search(searches)).applyInArrow(solve, schema), keys)
+        paired = _by_search(summaries, identity, n_open).cogroup(_by_search(searches, identity, n_open))
+        searches = settle(paired.applyInArrow(solve, schema), keys)
         finished.append(searches.where("optimal").select(*identity, "n_rows", "beta", "loss", "rank"))
         searches = searches.where("NOT optimal")
-        if searches.isEmpty():
+        if not (n_open := searches.count()):
             return reduce(DataFrame.union, finished)
     examples = [search.asDict() for search in searches.select(*identity).take(5)]
     raise ConvergenceError(f"no proven optimum after {max_scans} scans for {examples}")
 
 
+def _by_search(df: DataFrame, identity: Sequence[str], n_searches: int) -> GroupedData:
+    """Group into enough partitions that long solves rarely share a task. Going by size, Spark would merge them."""
+    n_tasks = min(8 * n_searches, 4 * df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n_tasks, *identity).groupBy(*identity)
+
+
 @dataclass(frozen=True)
 class Search:
     """Where the fit of one group at one level stands between scans."""
