@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     # HotSpot never compiles a method of more than 8000 bytes. Models and cleaners with dozens of columns
     # exceed that in one fused stage and then run about four times slower than unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Python workers hold a few copies of a batch outside the heap, and ten thousand documents are tens of megabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Removing redeliveries keeps one key per observation for good, which the default store holds on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
