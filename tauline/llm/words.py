@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,8 +23,16 @@ AT_WHITESPACE = word_rule(string.whitespace)
 AT_PUNCTUATION = word_rule(string.whitespace + string.punctuation)
 
 
-def word_hashes(texts: Sequence[bytes], rule: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and the offsets at which each text's words start."""
+class Words(NamedTuple):
+    """The hash and byte length of every word in order, and the offsets at which each text's words start."""
+
+    hashes: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
+
+def split_words(texts: Sequence[bytes], rule: bytes) -> Words:
+    """The words of UTF-8 texts under a :func:`word_rule`."""
     joined = (b" " + b" ".join(texts) + b" " * 8).translate(rule)
     inside = np.frombuffer(joined, np.uint8) != ord(" ")
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -38,7 +47,7 @@ def word_hashes(texts: Sequence[bytes], rule: bytes) -> tuple[np.ndarray, np.nda
     n_more = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
     np.add.at(hashes, word, hash_octets(starts[word] + skipped, lengths[word] - skipped))
-    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+    return Words(hashes, lengths, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))
 
 
 def sequence_hashes(words: np.ndarray, places: Sequence[int]) -> np.ndarray:

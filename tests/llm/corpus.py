@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +33,16 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 def with_clashes(df: DataFrame, *names: str) -> DataFrame:
     """Add columns named like outputs and working columns, and one that must pass through untouched."""
     return df.withColumns({name: F.lit("extra") for name in [*names, "_work_0", "_WORK_1", "id", "count", "a.b"]})
+
+
+def classes_of(linked: np.ndarray) -> list[tuple[int, int]]:
+    """The smallest reachable row and the number of links for each row of a symmetric matrix, by plain search."""
+    linked = linked & ~np.eye(len(linked), dtype=bool)
+    component: dict[int, int] = {}
+    for root in range(len(linked)):
+        waiting = [root]
+        while waiting:
+            if (node := waiting.pop()) not in component:
+                component[node] = root
+                waiting += np.flatnonzero(linked[node]).tolist()
+    return [(component[node], int(links.sum())) for node, links in enumerate(linked)]
