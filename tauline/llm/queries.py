@@ -7,12 +7,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tauline.llm import repeats
+from tauline.llm import cap_filters, jaccard, languages, neighbours, packing, pii, repeats, toxicity, training_order
 from tauline.llm.frames import text_of
-from tauline.queries.tables import table
+from tauline.llm.pieces import PieceTokenizer
+from tauline.llm.pii_labelers import KINDS
+from tauline.plans.materialize import spread
+from tauline.queries.tables import output_folder, table
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    documents = _documents(spark, data_dir)
+    base = F.filter("pii_spans", lambda span: span.base)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return pii.find_pii(documents, pii.fit_pii(documents)).select(
+        "doc_id",
+        *(counted(kind.name) for kind in KINDS if kind.base),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens go in training sequences of 512 to 8,192 tokens."""
+    return packing.pack_documents(_documents(spark, data_dir), PieceTokenizer(spark))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of them are held out of training, to measure accuracy on."""
+    documents = _documents(spark, data_dir).withColumn("held_out", _fold(3) == 1)
+    predicted = languages.identify_languages(documents, languages.fit_languages(documents.where("NOT held_out")))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "family_pred")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    tokenizer = PieceTokenizer(spark)
+    encoded = _documents(spark, data_dir).withColumn("token_ids", tokenizer.encode(F.col("text")))
+    round_trip = tokenizer.decode(F.col("token_ids")).eqNullSafe(F.col("text")).alias("round_trip")
+    return encoded.select("doc_id", F.array_size("token_ids").cast("long").alias("n_tokens"), "token_ids", round_trip)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +67,41 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 other embeddings of largest inner product, for each one whose id is divisible by 20."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return neighbours.OneBitIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, linked by a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard.jaccard_join(table(spark, data_dir, "documents"), n_words=3, threshold=0.9)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter are held out of training, to measure accuracy on."""
+    held_out = _fold(4) == 2
+    model = toxicity.fit_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(_documents(spark, data_dir), model, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class of near copies within its label, linked by a cosine of 0.98."""
+    return cap_filters.near_duplicate_vectors(table(spark, data_dir, "embeddings"), 0.98, label_col="label")
+
+
+def training_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all documents as shuffled sequences of 2,048 token ids, and return where each sequence lies."""
+    documents = table(spark, data_dir, "documents")
+    return training_order.write_training_shards(documents, PieceTokenizer(spark), output_folder(spark, output))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(table(spark, data_dir, "documents"))
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
