@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tauline.llm.arrays import GOLDEN, changes, ranges, rows_of, text_chunks
-from tauline.llm.frames import column, let, spare_name, text_of, with_fields
+from tauline.llm.frames import column, join_totals, let, spare_name, text_of, with_fields
 from tauline.llm.suffix_arrays import Shard
+from tauline.plans.joins import lookup
 from tauline.plans.materialize import Stage, checkpoint, scratch_tables, spread
 
 SHARD_BYTES = 2**18
@@ -94,7 +95,7 @@ def _removed_edges(rows: DataFrame, window: int) -> DataFrame:
         runs = stage(whole.mapInArrow(Anchoring(window, first_length).runs, RUN_SCHEMA))
         sightings = runs.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("n"))
         suspects = stage(
-            runs.join(sightings.where("n > 1"), "anchor", "semi")
+            join_totals(runs, sightings.where("n > 1").select("anchor"), "anchor", "semi")
             .groupBy(*ROW_KEY)
             .agg(F.collect_set(F.struct("anchor", "start", "n_windows")).alias("runs"))
         )
@@ -131,9 +132,9 @@ def _in_bounded_groups(pieces: DataFrame, window: int, anchor_lengths: list[int]
         crowded = checkpoint(distinct.groupBy("anchor").count().where(F.col("count") > PIECES_PER_ANCHOR))
         if crowded.isEmpty():
             break
-        settled.append(distinct.join(crowded, "anchor", "anti"))
-        finer = Anchoring(window, length).pieces
-        recut = distinct.join(crowded, "anchor", "semi").mapInArrow(finer, f"{RUN_SCHEMA}, text binary")
+        settled.append(lookup(distinct, crowded, ["anchor"], "anti", computed=True))
+        coarse = lookup(distinct, crowded, ["anchor"], "semi", computed=True)
+        recut = coarse.mapInArrow(Anchoring(window, length).pieces, f"{RUN_SCHEMA}, text binary")
         distinct = stage(_distinct(recut))
     return reduce(DataFrame.union, [part.select(*Piece._fields) for part in [*settled, distinct]])
 
