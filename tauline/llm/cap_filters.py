@@ -66,8 +66,9 @@ def near_duplicate_vectors(
         passed = nodes.select("node", "stratum", "vector").mapInArrow(filters.passed, Filters.SCHEMA)
         postings = passed.selectExpr("xxhash64(stratum, code, direction) AS key", "node AS group", "false AS several")
         shared = stage(tiles.shared_postings(stage(postings)))
-        blocks = stage(tiles.deal_blocks(nodes.withColumns({"group": F.col("node"), "load": F.lit(0.0)}), shared))
-        items = blocks.select("block", "node", "copies", "stratum", "vector")
+        slim = nodes.selectExpr("node", "node AS group", "1 AS min_shared", "stratum", "0D AS load")
+        blocks = stage(tiles.deal_blocks(slim, shared))
+        items = blocks.select("block", "node").join(nodes.drop("label"), "node")
         links = stage(tiles.compare_tiles(tiles.pair_blocks(blocks, shared), items, partial(_close, threshold)))
 
         placed = rows.join(nodes, ["vector", "label"], "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tauline.llm.frames import join_totals
 from tauline.plans.materialize import checkpoint
 
 
@@ -18,19 +19,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     edges = checkpoint(edges.distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)).distinct())
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))).distinct())
     return edges.toDF("node", "component_id")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge on to the lowest parent of its parent."""
     lowest = _lowest_parents(edges).toDF("parent", "lowest")
-    return edges.join(lowest, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return join_totals(edges, lowest, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and all its other parents, under its lowest parent."""
-    joined = edges.join(_lowest_parents(edges), "node")
+    joined = join_totals(edges, _lowest_parents(edges), "node")
     return joined.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 

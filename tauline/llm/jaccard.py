@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, by the grouped prefix filter of Bouros et al. (2012).
 
-Two sorted sets that are similar enough share a key among their first few, their *prefix*. Documents with the same
-prefix and size look alike to that filter, so they form one group, and only groups are indexed and paired. The
+Two sorted sets that are similar enough share several keys among their first few, their *prefix*. Documents with the
+same prefix and size look alike to that filter, so they form one group, and only groups are indexed and paired. The
 members of the group pairs that pass are then expanded and verified on their whole sets.
 
 Only prefixes leave the scan. Whole sets are computed again for the few documents that have a candidate.
@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from tauline.llm import tiles
 from tauline.llm.arrays import flat_values, list_array, mix, offsets_of, ranges, text_chunks
-from tauline.llm.frames import column, shipped, spare_name, text_of
+from tauline.llm.frames import column, join_totals, shipped, spare_name, text_of
 from tauline.llm.shingles import ShingleOrder
 from tauline.plans.materialize import checkpoint, scratch_tables, spread
 
+# Prefixes are long enough that similar sets must share this many of their keys (Wang et al. 2012). The pairs that
+# share a single key by chance grow with the square of the corpus.
+SHARED_KEYS = 8
 BLOCK_SHINGLES = 2**19
 OVERLAP_COLUMNS = 4096
 
@@ -53,9 +56,9 @@ def drop_near_copies(
     Of rows that repeat an id at most one stays. Rows with a null id cannot be linked and all stay.
     """
     classes, work = _classes(documents, n_words, threshold, id_col, text_col), spare_name(documents)
-    kept = classes.where("id = component_id").select(F.struct("id", "text_hash").alias(work))
-    is_kept = (column(id_col) == kept[work].id) & (F.xxhash64(text_of(text_col)) == kept[work].text_hash)
-    named = documents.join(kept, is_kept, "semi").dropDuplicates([id_col])
+    kept = classes.where("id = component_id").select(F.array("id", "text_hash").alias(work))
+    keyed = documents.withColumn(work, F.array(column(id_col).cast("long"), F.xxhash64(text_of(text_col))))
+    named = keyed.dropDuplicates([work]).join(kept, work, "semi").drop(work)
     return named.union(documents.where(column(id_col).isNull()))
 
 
@@ -83,9 +86,10 @@ def _classes(documents: DataFrame, n_words: int, threshold: float, id_col: str,
         postings = stage(groups).select("group", "several", F.posexplode("prefix").alias("position", "key"))
         shared = stage(tiles.shared_postings(postings))
 
-        rows = stage(_with_nodes(signed))
-        nodes = rows.where("id = node").withColumns(
-            {"stratum": F.floor(F.log2("size")), "load": F.col("size") / BLOCK_SHINGLES}
+        first = F.min(F.struct("text_hash", "size", "group", "digest")).alias("first")
+        rows = stage(_with_nodes(stage(signed.groupBy("id").agg(first).select("id", "first.*"))))
+        nodes = rows.where("id = node").selectExpr(
+            "*", f"{similarity.min_shared} AS min_shared", "int(log2(size)) AS stratum", f"size / {BLOCK_SHINGLES} AS load"
         )
         blocks = stage(tiles.deal_blocks(nodes, shared))
         paired = stage(tiles.pair_blocks(blocks, shared, size="size", reach=similarity.reach))
@@ -96,12 +100,11 @@ def _classes(documents: DataFrame, n_words: int, threshold: float, id_col: str,
         return checkpoint(tiles.with_classes(rows, links).select("id", "text_hash", "size", "component_id", "n_links"))
 
 
-def _with_nodes(signed: DataFrame) -> DataFrame:
-    """One row per id. Documents with equal sets are ``copies`` of one ``node``, named by the smallest of them."""
-    first = F.min(F.struct("text_hash", "size", "group", "digest")).alias("first")
-    rows = signed.groupBy("id").agg(first).select("id", "first.*")
-    nodes = rows.where("size > 0").groupBy("group", "digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    joined = rows.join(nodes, ["group", "digest"], "left")
+def _with_nodes(rows: DataFrame) -> DataFrame:
+    """Documents with equal sets are ``copies`` of one ``node``, which is named by the smallest of them."""
+    alike = rows.where("size > 0").groupBy("group", "digest")
+    nodes = alike.agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    joined = join_totals(rows, nodes, ["group", "digest"], "left")
     return joined.withColumns({"node": F.coalesce("node", "id"), "copies": F.coalesce("copies", F.lit(1))})
 
 
@@ -112,15 +115,21 @@ class Similarity:
     threshold: Fraction
 
     def prefix_length(self, size: np.ndarray) -> np.ndarray:
-        """One more than the number of a set's keys that a similar set may lack."""
+        """The number of a set's keys that a similar set may lack, and ``SHARED_KEYS`` more."""
         above, below = self.threshold.as_integer_ratio()
-        return size * (below - above) // below + 1
+        return np.minimum(size * (below - above) // below + SHARED_KEYS, size)
+
+    @property
+    def min_shared(self) -> str:
+        """SQL for the number of keys that the prefix of a set of this ``size`` shares with that of a similar set."""
+        above, below = self.threshold.as_integer_ratio()
+        return f"least({SHARED_KEYS}, size - size * {below - above} DIV {below})"
 
     @property
     def reach(self) -> str:
-        """SQL for the largest size of a similar set whose first shared key is at ``position`` of this one."""
+        """SQL for the largest size of a similar set for which the key at ``position`` is among the first shared."""
         above, below = self.threshold.as_integer_ratio()
-        return f"(size - position) * {above + below} DIV {above} - size"
+        return f"(size - greatest(position - {SHARED_KEYS - 1}, 0)) * {above + below} DIV {above} - size"
 
     def signatures(self, sets: Sequence[np.ndarray]) -> pa.StructArray:
         """The size, digest and prefix of each set."""
@@ -135,7 +144,8 @@ class Similarity:
         left, right = _Block(left_block), _Block(right_block)
         a, b = left.sizes[left.leaders], right.sizes[right.leaders]
         prefixes = left.heads(left.leaders, self.prefix_length(a)), right.heads(right.leaders, self.prefix_length(b))
-        passed = (_overlaps(*prefixes) > 0) & (below * np.minimum.outer(a, b) >= above * np.maximum.outer(a, b))
+        needed = -(-above * np.maximum.outer(a, b) // below)
+        passed = (np.minimum.outer(a, b) >= needed) & (_overlaps(*prefixes) >= np.minimum(needed, SHARED_KEYS))
 
         linked = passed[np.ix_(left.group, right.group)]
         rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))

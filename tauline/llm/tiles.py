@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tauline.llm.components import connected_components
+from tauline.llm.frames import join_totals
+from tauline.plans.materialize import checkpoint
 
 BLOCK_ITEMS = 256
 
@@ -33,35 +35,39 @@ def shared_postings(postings: DataFrame) -> DataFrame:
     ``several`` tells that the group itself has more than one item.
     """
     crowds = postings.groupBy("key").agg(F.sum(F.col("several").cast("int") + 1).alias("crowd"))
-    return postings.drop("several").join(crowds.where("crowd > 1"), "key")
+    return join_totals(postings.drop("several"), crowds.where("crowd > 1"), "key")
 
 
 def deal_blocks(items: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add a ``block`` to those items ``(node, group, stratum, load)`` whose group shares a key.
+    """Add a ``block`` to those items ``(node, group, min_shared, stratum, load)`` that may have a link.
 
-    Items of different strata never share a block. ``load`` is the share of a block that an item's data fills.
+    An item can link only with one whose group has ``min_shared`` of its keys. Items of different strata never share
+    a block, and ``load`` is the share of a block that an item's data fills.
     """
-    homes = shared.groupBy("group").agg(F.max(F.struct("crowd", "key")).key.alias("home"))
-    housed = items.join(homes, "group").withColumn("home", F.xxhash64("home", "stratum"))
+    homes = shared.groupBy("group").agg(F.max(F.struct("crowd", "key")).key.alias("home"), F.count("*").alias("n"))
+    housed = join_totals(items, homes, "group").where("n >= min_shared")
+    housed = checkpoint(housed.withColumn("home", F.xxhash64("home", "stratum")))
     n_blocks = F.ceil(F.sum(F.greatest("load", F.lit(1 / BLOCK_ITEMS))))
-    sized = housed.join(housed.groupBy("home").agg(n_blocks.alias("n_blocks")), "home")
-    return sized.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks"))).drop("n_blocks")
+    sized = join_totals(housed, housed.groupBy("home").agg(n_blocks.alias("n_blocks")), "home")
+    return sized.select(*items.columns, F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block"))
 
 
 def pair_blocks(blocks: DataFrame, shared: DataFrame, size: str = "0", reach: str = "0") -> DataFrame:
-    """The tiles ``(low, high)`` that may hold a link.
+    """The tiles ``(low, high)`` whose blocks have enough keys in common to hold a link.
 
-    Two blocks are paired by a key that both have, if on each side some posting's ``reach`` is at least the
-    ``size`` of some posting on the other. Both are SQL over the columns of a posting and its item.
+    A common key counts if on each side some posting's ``reach`` is at least the ``size`` of some posting on the
+    other. Both are SQL over the columns of a posting and its item.
     """
-    posted = shared.join(blocks, "group").groupBy("key", "block")
-    bounds = posted.agg(*map(F.expr, [f"min({size}) AS size", f"max({reach}) AS reach", "count(*) AS n_items"]))
+    totals = [f"min({size}) AS size", f"max({reach}) AS reach", "min(min_shared) AS min_shared", "count(*) AS n_items"]
+    bounds = checkpoint(shared.join(blocks, "group").groupBy("key", "block").agg(*map(F.expr, totals)))
     paired = """
         a.key = b.key AND a.size <= b.reach AND b.size <= a.reach
-        AND (a.block < b.block OR a.block = b.block AND least(a.n_items, b.n_items) > 1)
+        AND (a.block < b.block OR a.block = b.block AND a.n_items > 1)
     """
     pairs = bounds.alias("a").join(bounds.alias("b"), F.expr(paired))
-    return pairs.selectExpr("a.block AS low", "b.block AS high").distinct()
+    tiles = pairs.groupBy(F.col("a.block").alias("low"), F.col("b.block").alias("high"))
+    enough = tiles.agg(F.expr("count(*) >= min(greatest(a.min_shared, b.min_shared)) AS enough"))
+    return enough.where("enough").select("low", "high")
 
 
 def compare_tiles(tiles: DataFrame, items: DataFrame, compare: Comparison) -> DataFrame:
@@ -94,7 +100,8 @@ def compare_tiles(tiles: DataFrame, items: DataFrame, compare: Comparison) -> Da
 def with_classes(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to rows that name their ``node`` and its number of ``copies``."""
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    joined = rows.join(totals, "node", "left").join(connected_components(links.select("node", "reaches")), "node", "left")
+    components = connected_components(links.select("node", "reaches"))
+    joined = join_totals(rows, totals.join(components, "node", "left"), "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     return joined.withColumns({"n_links": n_links, "component_id": F.coalesce("component_id", "node")})
 
