@@ -21,12 +21,14 @@ from tauline.llm.frames import column, let, sample_per_class, text_of
 from tauline.llm.pii_labelers import FEATURE_CELLS, KINDS, LABELERS, candidates, running
 from tauline.plans.materialize import scratch_tables
 
-# Before any vote, a candidate is personal with this probability.
+# A candidate on which nobody votes is personal with this probability.
 PRIOR = 0.3
-# Each labeler starts as if it had cast this many votes with this accuracy, and is never held to be worse than chance.
+# Each labeler and each kind start as if seen this many times, and stay within bounds: no labeler is held to be worse
+# than chance, and no kind to be always or never personal.
 PRIOR_VOTES = 20
 PRIOR_ACCURACY = 0.85
 ACCURACY_RANGE = (0.55, 0.995)
+SHARE_RANGE = (0.15, 0.95)
 EM_STEPS = 500
 
 UNVOTED_WEIGHT = 0.25
@@ -34,6 +36,36 @@ TRAINING_STEPS = 300
 RIDGE = 1.0
 
 
+@dataclass(frozen=True)
+class LabelModel:
+    """How often each labeler is right when it votes, and what share of each kind's voted candidates is personal."""
+
+    accuracies: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def prior(cls) -> LabelModel:
+        return cls(np.full(len(LABELERS), PRIOR_ACCURACY), np.full(len(KINDS), PRIOR))
+
+    @classmethod
+    def estimate(cls, kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
+        """Expectation-maximisation (Dawid and Skene 1979), given how often each kind gets each row of votes."""
+        model, counts = cls.prior(), counts * votes.any(axis=1)
+        of_kind = kinds[:, None] == np.arange(len(KINDS))
+        for _ in range(EM_STEPS):
+            personal = counts * model.posterior(kinds, votes)
+            right = personal @ (votes > 0) + (counts - personal) @ (votes < 0)
+            accuracies = (right + PRIOR_VOTES * PRIOR_ACCURACY) / (counts @ (votes != 0) + PRIOR_VOTES)
+            shares = (personal @ of_kind + PRIOR_VOTES * PRIOR) / (counts @ of_kind + PRIOR_VOTES)
+            model = cls(np.clip(accuracies, *ACCURACY_RANGE), np.clip(shares, *SHARE_RANGE))
+        return model
+
+    def posterior(self, kinds: np.ndarray, votes: np.ndarray) -> np.ndarray:
+        """The probability that each candidate is personal."""
+        before = np.where(votes.any(axis=1), self.shares[kinds], PRIOR)
+        return sigmoid(_logit(before) + votes @ _logit(self.accuracies))
+
+
 @dataclass(frozen=True)
 class PiiModel:
     """Each labeler's estimated accuracy, and the span classifier's weights for votes and feature cells."""
@@ -58,14 +90,14 @@ def fit_pii(documents: DataFrame, per_kind: int = 5000, text_col: str = "text")
     with scratch_tables(documents.sparkSession) as stage:
         found = documents.select(F.inline(let(text_of(text_col), candidates)))
         found = stage(found.select(F.col("kind").alias("label"), F.struct("votes", "features").alias("item")))
-        patterns = sorted(found.groupBy("item.votes").count().collect())
-        sample = sorted(sample_per_class(found, per_kind, per_kind * len(KINDS))[0].select("item.*").collect())
-    votes = np.array([votes for votes, _ in patterns]).reshape(-1, len(LABELERS))
-    accuracies = estimate_accuracies(votes, np.array([count for _, count in patterns]))
-    weights = _logit(accuracies), np.zeros(FEATURE_CELLS)
+        patterns = sorted(found.groupBy("label", "item.votes").count().collect())
+        sample = sorted(sample_per_class(found, per_kind, per_kind * len(KINDS))[0].select("label", "item.*").collect())
+    label_model = LabelModel.estimate(*map(np.array, zip(*patterns))) if patterns else LabelModel.prior()
+    weights = _logit(label_model.accuracies), np.zeros(FEATURE_CELLS)
     if sample:
-        weights = _train_classifier(*map(np.array, zip(*sample)), _logit(accuracies))
-    return PiiModel(dict(zip(LABELERS, accuracies.tolist())), *(np.round(part, 6).tolist() for part in weights))
+        weights = _train_classifier(label_model, *map(np.array, zip(*sample)))
+    accuracies = dict(zip(LABELERS, label_model.accuracies.tolist()))
+    return PiiModel(accuracies, *(np.round(part, 6).tolist() for part in weights))
 
 
 def find_pii(documents: DataFrame, model: PiiModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -90,24 +122,15 @@ def mask_pii(documents: DataFrame, model: PiiModel, threshold: float = 0.5, text
     return documents.withColumn(text_col, masked)
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler is right when it votes, given how often each row of votes occurs (Dawid and Skene 1979)."""
-    accuracies = np.full(votes.shape[1], PRIOR_ACCURACY)
-    for _ in range(EM_STEPS):
-        personal = sigmoid(_logit(PRIOR) + votes @ _logit(accuracies))
-        n_right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        estimate = (n_right + PRIOR_VOTES * PRIOR_ACCURACY) / (counts @ (votes != 0) + PRIOR_VOTES)
-        accuracies = np.clip(estimate, *ACCURACY_RANGE)
-    return accuracies
-
-
-def _train_classifier(votes: np.ndarray, cells: np.ndarray, trust: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic regression on the soft labels, by AdaGrad, with vote weights drawn towards the labelers' ``trust``.
+def _train_classifier(
+    label_model: LabelModel, kinds: np.ndarray, votes: np.ndarray, cells: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Logistic regression on the soft labels, by AdaGrad, with vote weights drawn towards those of the label model.
 
     Every example is shown once with its votes and once without. Otherwise the votes would explain the labels
     entirely and the features would learn nothing.
     """
-    labels = np.tile(sigmoid(_logit(PRIOR) + votes @ trust), 2)
+    labels, trust = np.tile(label_model.posterior(kinds, votes), 2), _logit(label_model.accuracies)
     importance = np.tile(np.where(votes.any(axis=1), 1, UNVOTED_WEIGHT), 2) / 2
     votes, cells = np.vstack([votes, 0.0 * votes]), np.vstack([cells, cells])
     start = np.concatenate([trust, np.zeros(FEATURE_CELLS)])

@@ -12,17 +12,18 @@ from tauline.llm.frames import let
 
 LABELERS = ("format", "boundary", "gazetteer", "context")
 CONTEXT_CHARS = 40
-FEATURE_CELLS = 2**13
+CELLS_PER_KIND = 2**10
 NEVER = "^(?!)"
 
-# Gazetteers: common given names, words that make a capitalised phrase the name of a thing, mail providers for
-# private people, shared mailboxes, country calling codes, IBAN countries and the prefixes of well-known access keys.
+# Gazetteers: common given names, titles, words that make a capitalised phrase the name of a thing, mail providers
+# for private people, shared mailboxes, country calling codes, IBAN countries and the prefixes of well-known access keys.
 GIVEN_NAMES = """
     Ahmed Alice Ana Andrew Anna Antonio Barbara Camille Carlos Carmen Charles Chen Claire Daniel David Elena Elizabeth
     Emily Emma Fatima Francisco Hans Isabel James Javier Jean Jennifer John José Juan Julia Jürgen Karen Klaus Laura
     Linda Lucía Luis Manuel Maria Marie Mary María Michael Michel Mohammed Monika Nathalie Nicolas Olivia Patricia
     Paul Peter Pierre Priya Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William Wolfgang
 """
+TITLES = "Dr Frau Herr Madame Monsieur Mr Mrs Ms Prof Señor Señora"
 THING_WORDS = "Avenue Bank City Commons Company Foundation Inc Institute License Ltd Road States Street The University"
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud orange outlook proton protonmail yahoo"
 SHARED_MAILBOXES = "abuse admin contact info no-reply noreply postmaster sales support webmaster"
@@ -103,7 +104,6 @@ KINDS = (
         r"[0-9](?:[ -]?[0-9]){13,}+",
         _passes_luhn,
         cues="amex card carte credit kreditkarte mastercard tarjeta visa",
-        listed="^(?:2[2-7]|3[4-8]|4|5[1-5]|6011|62|65)",
         unlisted="^[01789]",
         base=True,
     ),
@@ -144,14 +144,15 @@ KINDS = (
     ),
     Kind(
         "name",
-        r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}",
+        r"\p{Lu}(?<![\p{L}\p{N}].)REST(?: \p{Lu}REST){1,2}".replace("REST", rf"\p{{Ll}}++(?<!{_any_of(TITLES)})"),
         lambda value: F.lit(None).cast("boolean"),
-        cues="dr frau herr madame monsieur mr mrs ms name nombre señor señora",
+        cues=f"{TITLES.lower()} name nombre",
         listed=f"(?:^| ){_any_of(GIVEN_NAMES)} ",
         unlisted=f"(?:^| ){_any_of(THING_WORDS)}(?: |$)",
         needs="",
     ),
 )
+FEATURE_CELLS = len(KINDS) * CELLS_PER_KIND
 
 
 def candidates(text: Column) -> Column:
@@ -211,14 +212,14 @@ def _describe(number: int, kind: Kind, value: Column, end: Column, gap_before: C
         shape = F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "a"), "[0-9]+", "9")
         neighbours = F.regexp_extract(before, r"(\p{L}++)\P{L}*+\z", 1), F.regexp_extract(after, r"\p{L}+", 0)
         traits = [F.lit(""), shape, F.length(value), F.substring(value, 1, 3), *neighbours]
-        cells = [F.pmod(F.hash(F.lit(f"{kind.name} {n}"), trait), FEATURE_CELLS) for n, trait in enumerate(traits)]
+        cells = [F.pmod(F.hash(F.lit(n), trait), CELLS_PER_KIND) for n, trait in enumerate(traits)]
         return F.struct(
             (end - F.length(value)).alias("start"),
             F.lit(number).alias("kind"),
             end.alias("end"),
             (F.lit(kind.base) & well_formed).alias("base"),
             F.array(*(votes[labeler] for labeler in LABELERS)).alias("votes"),
-            F.array(*cells).alias("features"),
+            F.array(*(number * CELLS_PER_KIND + cell for cell in cells)).alias("features"),
         )
 
     seen = F.struct(
