@@ -26,7 +26,7 @@ from tauline.plans.materialize import checkpoint, scratch_tables
 
 N_PARTS = 4
 MIN_DIMENSION = 64
-LIST_SIZE = 8
+LIST_SIZE = 16
 DECODE_ROWS = 1024
 TRIAL_PAIRS = 4096
 
@@ -120,7 +120,10 @@ class Filters:
 
 
 class ProductCode:
-    """``n_words ** N_PARTS`` random unit directions, and a height at which a typical vector passes ``LIST_SIZE``."""
+    """``n_words ** N_PARTS`` random unit directions, and the height of their caps.
+
+    Lists grow very fast as the height falls, so it is set where one random vector in ten passes ``LIST_SIZE`` filters.
+    """
 
     def __init__(self, dimension: int, n_words: int, seed: tuple[int, int]) -> None:
         random = np.random.default_rng([*seed, dimension])
@@ -129,7 +132,7 @@ class ProductCode:
         words = unit_rows(random.standard_normal((N_PARTS * n_words, part))) / math.sqrt(N_PARTS)
         self.codebooks = words.reshape(N_PARTS, n_words, part)
         scores, _ = self._ranked_words(unit_rows(random.standard_normal((256, N_PARTS * part))))
-        self.height = float(np.median(_last_of_best(scores)))
+        self.height = float(np.quantile(_last_of_best(scores), 0.9))
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and direction number of every filter that a row of unit vectors passes.
