@@ -55,7 +55,7 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         yield slice(first, end), [text or b"" for text in texts[first:end].cast(pa.large_binary()).to_pylist()]
 
 
-def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+def list_array(offsets: Sequence[int] | np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """One list for each run of ``values``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

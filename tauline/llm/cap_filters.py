@@ -68,8 +68,9 @@ def near_duplicate_vectors(
         shared = stage(tiles.shared_postings(stage(postings)))
         slim = nodes.selectExpr("node", "node AS group", "1 AS min_shared", "stratum", "0D AS load")
         blocks = stage(tiles.deal_blocks(slim, shared))
-        items = blocks.select("block", "node").join(nodes.drop("label"), "node")
-        links = stage(tiles.compare_tiles(tiles.pair_blocks(blocks, shared), items, partial(_close, threshold)))
+        paired = stage(tiles.pair_blocks(blocks, shared))
+        items = tiles.in_tiles(blocks.select("block", "node"), paired).join(nodes.drop("label"), "node")
+        links = stage(tiles.compare_tiles(paired, items, partial(_close, threshold)))
 
         placed = rows.join(nodes, ["vector", "label"], "left")
         placed = placed.selectExpr("id", "coalesce(node, id) AS node", "coalesce(copies, 1) AS copies")

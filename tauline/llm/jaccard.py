@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tauline.llm import tiles
-from tauline.llm.arrays import flat_values, list_array, mix, offsets_of, ranges, text_chunks
+from tauline.llm.arrays import changes, flat_values, list_array, mix, offsets_of, ranges, text_chunks
 from tauline.llm.frames import column, join_totals, shipped, spare_name, text_of
 from tauline.llm.shingles import ShingleOrder
 from tauline.plans.materialize import checkpoint, scratch_tables, spread
@@ -93,9 +93,8 @@ def _classes(documents: DataFrame, n_words: int, threshold: float, id_col: str,
         )
         blocks = stage(tiles.deal_blocks(nodes, shared))
         paired = stage(tiles.pair_blocks(blocks, shared, size="size", reach=similarity.reach))
-        needed = blocks.join(paired.selectExpr("explode(array(low, high)) AS block").distinct(), "block", "semi")
-        fetched = needed.join(texts.dropDuplicates(["id", "text_hash"]), ["id", "text_hash"])
-        sets = fetched.select("block", "node", "copies", "group", shingles("text").alias("shingles"))
+        fetched = tiles.in_tiles(blocks, paired).join(texts.dropDuplicates(["id", "text_hash"]), ["id", "text_hash"])
+        sets = fetched.select("block", "travels", "node", "copies", "group", shingles("text").alias("shingles"))
         links = stage(tiles.compare_tiles(paired, stage(sets), similarity.compare))
         return checkpoint(tiles.with_classes(rows, links).select("id", "text_hash", "size", "component_id", "n_links"))
 
@@ -170,7 +169,8 @@ class _Block:
 
 def _overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """How many keys each left set shares with each right one, as a product of indicator matrices."""
-    vocabulary = np.intersect1d(left[0], right[0])
+    distinct = [ordered[changes(ordered)] for ordered in (np.sort(left[0]), np.sort(right[0]))]
+    vocabulary = np.intersect1d(*distinct, assume_unique=True)
     counts = np.zeros((len(left[1]), len(right[1])), np.int64)
     if not len(vocabulary):
         return counts

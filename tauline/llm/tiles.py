@@ -12,19 +12,20 @@ reaches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tauline.llm.arrays import list_array
 from tauline.llm.components import connected_components
 from tauline.llm.frames import join_totals
 from tauline.plans.materialize import checkpoint
 
 BLOCK_ITEMS = 256
+LINK_SCHEMA = "node long, reaches long, n_links long"
 
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
@@ -70,31 +71,35 @@ def pair_blocks(blocks: DataFrame, shared: DataFrame, size: str = "0", reach: st
     return enough.where("enough").select("low", "high")
 
 
+def in_tiles(blocks: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The items whose block is in some tile. It ``travels`` if it is paired with another block."""
+    sides = tiles.selectExpr("explode(array(low, high)) AS block", "low < high AS travels")
+    return blocks.join(sides.groupBy("block").agg(F.max("travels").alias("travels")), "block")
+
+
 def compare_tiles(tiles: DataFrame, items: DataFrame, compare: Comparison) -> DataFrame:
     """``(node, reaches, n_links)`` for each item of each tile in which it has a link.
 
-    ``items`` has ``block``, ``node``, the number of ``copies`` that the node stands for, and whatever ``compare``
-    needs to tell, as a matrix, which items of one block link with which of another.
+    ``items`` are :func:`in_tiles`, with the number of ``copies`` that each node stands for and whatever ``compare``
+    needs to tell, as a matrix, which items of one block link with which of another. A block is compared with itself
+    where it is gathered. To other tiles it travels compressed, which takes little more than one of its near copies.
     """
 
-    def compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        left, right = (tile.filter(pc.equal(tile["block"], block)) for block in key)
-        within = key[0] == key[1]
-        linked = compare(left, right)
-        if within:
-            linked = np.triu(linked, 1) | np.triu(linked, 1).T
-        nodes = np.concatenate([left["node"].to_numpy(), right["node"].to_numpy()])
-        n_links = np.concatenate([linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked])
-        if within:
-            n_links[len(left) :] = 0
-            np.fill_diagonal(linked, True)
-        found = n_links > 0
-        reaches = _smallest_reached(linked, nodes)
-        return pa.table({"node": nodes[found], "reaches": reaches[found], "n_links": n_links[found]})
-
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    filled = sides.join(items, "block").groupBy("low", "high")
-    return filled.applyInArrow(compare_tile, "node long, reaches long, n_links long")
+    def gather(block: pa.Table) -> pa.Table:
+        links = _compare_tile(compare, block, block).to_struct_array()
+        packed = pa.array([_pack(block) if block["travels"][0].as_py() else None], pa.binary())
+        return pa.table({"block": block["block"][:1], "packed": packed, "links": list_array([0, len(links)], links)})
+
+    def compare_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(batch["left"], batch["right"]):
+                yield _compare_tile(compare, *(pa.ipc.open_stream(side.as_buffer()).read_all() for side in pair))
+
+    schema = f"block long, packed binary, links array<struct<{LINK_SCHEMA}>>"
+    gathered = checkpoint(items.groupBy("block").applyInArrow(gather, schema))
+    packed = gathered.where("packed IS NOT NULL").select("block", "packed")
+    pairs = tiles.where("low < high").join(packed.toDF("low", "left"), "low").join(packed.toDF("high", "right"), "high")
+    return gathered.select(F.inline("links")).union(pairs.mapInArrow(compare_pairs, LINK_SCHEMA))
 
 
 def with_classes(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -106,6 +111,27 @@ def with_classes(rows: DataFrame, links: DataFrame) -> DataFrame:
     return joined.withColumns({"n_links": n_links, "component_id": F.coalesce("component_id", "node")})
 
 
+def _pack(block: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(block.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _compare_tile(compare: Comparison, left: pa.Table, right: pa.Table) -> pa.RecordBatch:
+    linked = compare(left, right)
+    if left is right:
+        linked = np.triu(linked, 1)
+        linked |= linked.T
+    nodes = np.concatenate([left["node"].to_numpy(), right["node"].to_numpy()])
+    n_links = np.concatenate([linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked])
+    if left is right:
+        n_links[len(left) :] = 0
+        np.fill_diagonal(linked, True)
+    found, reaches = n_links > 0, _smallest_reached(linked, nodes)
+    return pa.record_batch({"node": nodes[found], "reaches": reaches[found], "n_links": n_links[found]})
+
+
 def _smallest_reached(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Spread the smallest node along the links between the rows and columns of a matrix."""
     n_rows, unlinked = len(linked), np.iinfo(np.int64).max
