@@ -9,9 +9,10 @@ Only prefixes leave the scan. Whole sets are computed again for the few document
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tauline.llm import tiles
 from tauline.llm.arrays import changes, flat_values, list_array, mix, offsets_of, ranges, text_chunks
-from tauline.llm.frames import column, join_totals, shipped, spare_name, text_of
+from tauline.llm.frames import column, join_totals, shipped, spare_name, text_of, with_fields
 from tauline.llm.shingles import ShingleOrder
 from tauline.plans.materialize import checkpoint, scratch_tables, spread
 
@@ -32,20 +33,28 @@ OVERLAP_COLUMNS = 4096
 
 
 def jaccard_join(
-    documents: DataFrame, n_words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    n_words: int = 5,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``n_words``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns one row per integer id: ``n_shingles``, ``component_id`` (the smallest id reachable by links, its own
     included) and ``n_links`` (the other documents linked to it directly). A similarity equal to the threshold links.
+    Counting takes every comparison among a family of distinct near copies. Without ``count_links`` that column is left
+    out, and the members of a large family that are already connected are not compared; the components are the same.
 
     Words lie between ASCII white space, and A-Z is lower-cased. Texts of any length count whole. A text with fewer
     words than a shingle has them all as one; a null or blank text has none and links with nothing. Rows with a
     null id are left out. Rows that repeat an id are one document, with the one of their texts that hashes lowest.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    classes = _classes(documents, n_words, threshold, id_col, text_col)
-    return classes.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "n_links")
+    classes = _classes(documents, n_words, threshold, id_col, text_col, count_links)
+    found = classes.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "n_links")
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(
@@ -55,14 +64,16 @@ def drop_near_copies(
 
     Of rows that repeat an id at most one stays. Rows with a null id cannot be linked and all stay.
     """
-    classes, work = _classes(documents, n_words, threshold, id_col, text_col), spare_name(documents)
+    classes, work = _classes(documents, n_words, threshold, id_col, text_col, count_links=False), spare_name(documents)
     kept = classes.where("id = component_id").select(F.array("id", "text_hash").alias(work))
     keyed = documents.withColumn(work, F.array(column(id_col).cast("long"), F.xxhash64(text_of(text_col))))
     named = keyed.dropDuplicates([work]).join(kept, work, "semi").drop(work)
     return named.union(documents.where(column(id_col).isNull()))
 
 
-def _classes(documents: DataFrame, n_words: int, threshold: float, id_col: str, text_col: str) -> DataFrame:
+def _classes(
+    documents: DataFrame, n_words: int, threshold: float, id_col: str, text_col: str, count_links: bool
+) -> DataFrame:
     if n_words < 1 or not 0 < threshold <= 1:
         raise ValueError("n_words must be positive, and threshold above 0 and at most 1")
     spark, similarity = documents.sparkSession, Similarity(Fraction(threshold).limit_denominator(10**6))
@@ -71,32 +82,48 @@ def _classes(documents: DataFrame, n_words: int, threshold: float, id_col: str,
     scan = spread(texts)
     order = shipped(spark, ShingleOrder.of(scan, n_words))
 
-    @F.arrow_udf("size long, digest long, prefix array<long>")
-    def signature(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([similarity.signatures(list(order().sets(chunk))) for _, chunk in text_chunks(column)])
-
-    @F.arrow_udf("array<long>")
-    def shingles(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_lists(list(order().sets(chunk))) for _, chunk in text_chunks(column)])
-
     with scratch_tables(spark) as stage:
-        signed = scan.select("id", "text_hash", signature("text").alias("set")).select("id", "text_hash", "set.*")
-        signed = stage(signed.withColumn("group", F.xxhash64("size", "prefix")))
+        signed = stage(_signed(scan, order, similarity))
         groups = signed.groupBy("group", "prefix").agg((F.min("digest") != F.max("digest")).alias("several"))
         postings = stage(groups).select("group", "several", F.posexplode("prefix").alias("position", "key"))
         shared = stage(tiles.shared_postings(postings))
 
         first = F.min(F.struct("text_hash", "size", "group", "digest")).alias("first")
         rows = stage(_with_nodes(stage(signed.groupBy("id").agg(first).select("id", "first.*"))))
-        nodes = rows.where("id = node").selectExpr(
-            "*", f"{similarity.min_shared} AS min_shared", "int(log2(size)) AS stratum", f"size / {BLOCK_SHINGLES} AS load"
-        )
-        blocks = stage(tiles.deal_blocks(nodes, shared))
-        paired = stage(tiles.pair_blocks(blocks, shared, size="size", reach=similarity.reach))
-        fetched = tiles.in_tiles(blocks, paired).join(texts.dropDuplicates(["id", "text_hash"]), ["id", "text_hash"])
-        sets = fetched.select("block", "travels", "node", "copies", "group", shingles("text").alias("shingles"))
-        links = stage(tiles.compare_tiles(paired, stage(sets), similarity.compare))
-        return checkpoint(tiles.with_classes(rows, links).select("id", "text_hash", "size", "component_id", "n_links"))
+        traits = f"{similarity.min_shared} AS min_shared", "int(log2(size)) AS stratum", f"size / {BLOCK_SHINGLES} AS load"
+        blocks = stage(tiles.deal_blocks(rows.where("id = node").selectExpr("*", *traits), shared))
+
+        def links_in(dealt: DataFrame, paired: DataFrame) -> DataFrame:
+            sets = stage(_with_sets(tiles.in_tiles(dealt, paired), texts, order))
+            return stage(tiles.compare_tiles(paired, sets, similarity.compare))
+
+        links = []
+        if not count_links and not blocks.where("hub IS NOT NULL").isEmpty():
+            *links, blocks = tiles.settle_crowds(blocks, shared, links_in)
+        links.append(links_in(blocks, stage(tiles.pair_blocks(blocks, shared, size="size", reach=similarity.reach))))
+        classes = tiles.with_classes(rows, reduce(DataFrame.union, links))
+        return checkpoint(classes.select("id", "text_hash", "size", "component_id", "n_links"))
+
+
+def _signed(texts: DataFrame, order: Callable[[], ShingleOrder], similarity: Similarity) -> DataFrame:
+    """In place of each text, the ``size``, ``digest`` and ``prefix`` of its set, and its ``group``."""
+
+    @F.arrow_udf("size long, digest long, prefix array<long>")
+    def signature(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([similarity.signatures(list(order().sets(chunk))) for _, chunk in text_chunks(batch)])
+
+    return with_fields(texts, signature("text")).drop("text").withColumn("group", F.xxhash64("size", "prefix"))
+
+
+def _with_sets(items: DataFrame, texts: DataFrame, order: Callable[[], ShingleOrder]) -> DataFrame:
+    """Fetch the text of each item and turn it into its whole set of ``shingles``."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_lists(list(order().sets(chunk))) for _, chunk in text_chunks(batch)])
+
+    fetched = items.join(texts.dropDuplicates(["id", "text_hash"]), ["id", "text_hash"])
+    return fetched.select("block", "travels", "node", "copies", "group", shingles("text").alias("shingles"))
 
 
 def _with_nodes(rows: DataFrame) -> DataFrame:

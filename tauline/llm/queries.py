@@ -77,7 +77,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, linked by a Jaccard similarity of 0.9 on three-word shingles."""
-    return jaccard.jaccard_join(table(spark, data_dir, "documents"), n_words=3, threshold=0.9)
+    return jaccard.jaccard_join(table(spark, data_dir, "documents"), n_words=3, threshold=0.9, count_links=False)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

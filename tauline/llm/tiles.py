@@ -25,6 +25,8 @@ from tauline.llm.frames import join_totals
 from tauline.plans.materialize import checkpoint
 
 BLOCK_ITEMS = 256
+# A home of more blocks than this is a crowd, whose tiles are worth avoiding.
+CROWD_BLOCKS = 16
 LINK_SCHEMA = "node long, reaches long, n_links long"
 
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
@@ -50,22 +52,46 @@ def deal_blocks(items: DataFrame, shared: DataFrame) -> DataFrame:
     housed = checkpoint(housed.withColumn("home", F.xxhash64("home", "stratum")))
     n_blocks = F.ceil(F.sum(F.greatest("load", F.lit(1 / BLOCK_ITEMS))))
     sized = join_totals(housed, housed.groupBy("home").agg(n_blocks.alias("n_blocks")), "home")
-    return sized.select(*items.columns, F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block"))
+    block, first_block = (F.xxhash64("home", F.pmod(draw, "n_blocks")) for draw in (F.xxhash64("node"), F.lit(0)))
+    hub = F.when(F.col("n_blocks") > CROWD_BLOCKS, first_block)
+    return sized.select(*items.columns, block.alias("block"), hub.alias("hub"))
+
+
+def settle_crowds(
+    blocks: DataFrame, shared: DataFrame, links_in: Callable[[DataFrame, DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Connect most of each crowd in linear time, for callers that need components but not the number of links.
+
+    Each block of a crowd is compared with the crowd's first, its ``hub``, by ``links_in(blocks, tiles)``. Returns
+    those links, and the blocks dealt anew so that each large component has its own. These name it as their
+    ``clan``, and need not be compared with each other.
+    """
+    spokes = blocks.where("hub IS NOT NULL").selectExpr("least(hub, block) AS low", "greatest(hub, block) AS high")
+    links = links_in(blocks, checkpoint(spokes.distinct()))
+    members = connected_components(links.select("node", "reaches")).toDF("node", "clan")
+    large = members.groupBy("clan").count().where(F.col("count") >= BLOCK_ITEMS)
+    items = blocks.drop("block", "hub").join(join_totals(members, large, "clan", "semi"), "node", "left")
+    return links, checkpoint(deal_blocks(items.withColumn("stratum", F.xxhash64("stratum", "clan")), shared))
 
 
 def pair_blocks(blocks: DataFrame, shared: DataFrame, size: str = "0", reach: str = "0") -> DataFrame:
     """The tiles ``(low, high)`` whose blocks have enough keys in common to hold a link.
 
     A common key counts if on each side some posting's ``reach`` is at least the ``size`` of some posting on the
-    other. Both are SQL over the columns of a posting and its item.
+    other. Both are SQL over the columns of a posting and its item. Blocks of one ``clan`` never meet in the join.
     """
     totals = [f"min({size}) AS size", f"max({reach}) AS reach", "min(min_shared) AS min_shared", "count(*) AS n_items"]
-    bounds = checkpoint(shared.join(blocks, "group").groupBy("key", "block").agg(*map(F.expr, totals)))
+    clan = ["clan"] if "clan" in blocks.columns else []
+    seeking = bounds = checkpoint(shared.join(blocks, "group").groupBy("key", "block", *clan).agg(*map(F.expr, totals)))
     paired = """
         a.key = b.key AND a.size <= b.reach AND b.size <= a.reach
         AND (a.block < b.block OR a.block = b.block AND a.n_items > 1)
     """
-    pairs = bounds.alias("a").join(bounds.alias("b"), F.expr(paired))
+    if clan:
+        present = bounds.selectExpr("key", "clan AS sought").distinct()
+        seeking = join_totals(bounds, present, "key").where("clan IS NULL OR clan IS DISTINCT FROM sought")
+        paired += " AND a.sought <=> b.clan"
+    pairs = seeking.alias("a").join(bounds.alias("b"), F.expr(paired))
     tiles = pairs.groupBy(F.col("a.block").alias("low"), F.col("b.block").alias("high"))
     enough = tiles.agg(F.expr("count(*) >= min(greatest(a.min_shared, b.min_shared)) AS enough"))
     return enough.where("enough").select("low", "high")

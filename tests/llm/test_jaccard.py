@@ -49,6 +49,23 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, n_wor
     assert sorted(found.collect()) == by_all_pairs(families(), n_words, percent)
 
 
+def test_a_crowd_of_near_copies_is_connected_without_comparing_all_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ITEMS", 4)
+    compared, compare_tiles = [], tiles.compare_tiles
+
+    def counting(paired, *others):
+        compared.append(paired.count())
+        return compare_tiles(paired, *others)
+
+    monkeypatch.setattr(tiles, "compare_tiles", counting)
+    texts = [f"{prose(0, 40)} end{n}" for n in range(400)]
+    # Each of these is close enough only to the one member of the crowd that it continues.
+    texts += [f"{texts[n]} {prose(n, 4)}" for n in range(1, 400, 100)]
+    found = jaccard.jaccard_join(documents(spark, texts), 3, 0.9, count_links=False)
+    assert sorted(found.collect()) == [row[:3] for row in by_all_pairs(texts, 3, 90)]
+    assert found.where("component_id = 0").count() == len(texts) and sum(compared) < 1000
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     ten, long = " ".join("abcdefghij"), prose(1, 60_000)
     texts = [ten, ten[:-2], ten[:-4], long, long + " end", long[:300_000] + prose(2, 9000)]
@@ -87,4 +104,5 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
 
 def test_the_query_equals_comparing_all_pairs(spark, small_dir):
     texts = [row.text for row in spark.read.parquet(f"{small_dir}/documents.parquet").orderBy("doc_id").collect()]
-    assert sorted(queries.similar_documents(spark, small_dir).collect()) == by_all_pairs(texts, 3, 90)
+    expected = [row[:3] for row in by_all_pairs(texts, 3, 90)]
+    assert sorted(queries.similar_documents(spark, small_dir).collect()) == expected
