@@ -131,6 +131,22 @@ class PieceTokenizer:
 
         return F.when(text.isNotNull(), encode_pieces(text))
 
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of the text's ``token_ids`` and whether they decode to it again, from one Python worker."""
+        model = self.model
+
+        def round_trip(chunk: list[bytes]) -> pa.StructArray:
+            ids, offsets = model().encode(chunk)
+            same = [decoded.encode() == given for decoded, given in zip(model().decode(ids, offsets), chunk)]
+            return pa.StructArray.from_arrays([list_array(offsets, ids), same], ["token_ids", "round_trip"])
+
+        @F.arrow_udf("token_ids array<int>, round_trip boolean")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            checked = pa.concat_arrays([round_trip(chunk) for _, chunk in text_chunks(texts, ENCODE_BYTES)])
+            return pa.StructArray.from_arrays(checked.flatten(), fields=checked.type, mask=texts.is_null())
+
+        return encode_and_decode(text)
+
     def count(self, text: Column) -> Column:
         """The number of the text's ids, which is cheaper than handing them back."""
         model = self.model

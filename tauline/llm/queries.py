@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tauline.llm import cap_filters, jaccard, languages, neighbours, packing, pii, repeats, toxicity, training_order
-from tauline.llm.frames import text_of
+from tauline.llm.frames import text_of, with_fields
 from tauline.llm.pieces import PieceTokenizer
 from tauline.llm.pii_labelers import KINDS
 from tauline.plans.materialize import spread
@@ -50,11 +50,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, and whether they decode to its text."""
-    tokenizer = PieceTokenizer(spark)
-    encoded = _documents(spark, data_dir).withColumn("token_ids", tokenizer.encode(F.col("text")))
-    round_trip = tokenizer.decode(F.col("token_ids")).eqNullSafe(F.col("text")).alias("round_trip")
-    return encoded.select("doc_id", F.array_size("token_ids").cast("long").alias("n_tokens"), "token_ids", round_trip)
+    """Each document's SentencePiece ids, and whether they decode to its text. A null text gives nulls."""
+    encoded = with_fields(_documents(spark, data_dir), PieceTokenizer(spark).encode_checked(F.col("text")))
+    return encoded.selectExpr("doc_id", "bigint(array_size(token_ids)) AS n_tokens", "token_ids", "round_trip")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
