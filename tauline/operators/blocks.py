@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tauline.functions import sql
 from tauline.plans.ordering import number_rows
+from tauline.plans.sizes import GroupSizes
 
 ROWS_PER_BLOCK = 10_000
 
@@ -30,14 +31,26 @@ def blocks_systematic(df: DataFrame, number: Column, n_blocks: int) -> DataFrame
 
 
 def blocks_contiguous(
-    df: DataFrame, order: Sequence[Column | str], n_blocks: int, keys: Sequence[str] = ()
+    df: DataFrame,
+    order: Sequence[Column | str],
+    n_blocks: int,
+    keys: Sequence[str] = (),
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Cut each ordered group into runs of ``ceil(N / n_blocks)`` rows: add ``row_no`` and ``block_id``, from 1.
 
     Only the last block can be shorter. ``ntile`` would even the sizes out instead.
     """
     block_id = F.expr(f"(row_no - 1) DIV ((n_rows + {n_blocks - 1}) DIV {n_blocks}) + 1")
-    return number_rows(df, order, keys).withColumn("block_id", block_id).drop("n_rows")
+    return number_rows(df, order, keys, largest_group).withColumn("block_id", block_id).drop("n_rows")
+
+
+def contiguous_sizes(groups: GroupSizes, n_blocks: int) -> GroupSizes:
+    """The sizes of the blocks that :func:`blocks_contiguous` cuts from groups of the given sizes."""
+    run = f"((n_rows + {n_blocks - 1}) DIV {n_blocks})"
+    blocks = groups.table.selectExpr("*", f"explode(sequence(1L, (n_rows - 1) DIV {run} + 1)) AS block_id")
+    sized = blocks.withColumn("n_rows", F.expr(f"least({run}, n_rows - (block_id - 1) * {run})"))
+    return GroupSizes(sized, max(groups.smallest // n_blocks - n_blocks, 0), block_count(groups.largest, n_blocks))
 
 
 def row_sum(columns: Sequence[str]) -> Column:

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tauline.operators.bandwidth import silverman
-from tauline.operators.blocks import blocks_contiguous, row_sum
+from tauline.operators.blocks import blocks_contiguous, contiguous_sizes, row_sum
 from tauline.operators.design import Design, by_term, plain_design
-from tauline.operators.exact_fit import fit_exact
+from tauline.operators.exact_fit import IN_PLACE, fit_exact
 from tauline.operators.one_step import fit_pilot, one_step_update
 from tauline.operators.sampling import DEFAULT_SEED, pilot_size, pilot_sizes, sample_fixed_size
+from tauline.operators.screening import ConvergenceError
 from tauline.operators.sums import score_sums
 from tauline.plans.joins import join_null_safe, lookup
 from tauline.plans.materialize import checkpoint, concurrently
@@ -22,6 +23,8 @@ from tauline.plans.sizes import GroupSizes
 
 # Fewer rows than this leave the blocks and the pilot too small to fit.
 MIN_SAMPLE_ROWS = 200
+# Two ways of adding up the same loss differ by less than this.
+LOSS_ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
@@ -76,8 +79,10 @@ def one_shot_average(samples: Samples, taus: Sequence[float], n_blocks: int = 10
     sort_keys = F.create_map(F.lit("given"), F.lit(0.0), F.lit("sorted"), row_sum(samples.design.formula.measures))
     layouts = samples.table.select("*", F.explode(sort_keys).alias("layout", "_sort_key"))
     scope = [*samples.keys, "layout"]
-    blocks = blocks_contiguous(layouts, ["_sort_key", samples.row_key], n_blocks, scope)
-    fits = fit_exact(samples.design.matrix(blocks, [*scope, "block_id"]), taus, [*scope, "block_id"])
+    blocks = blocks_contiguous(layouts, ["_sort_key", samples.row_key], n_blocks, scope, samples.sizes.largest)
+    sizes = contiguous_sizes(samples.sizes, n_blocks)
+    sizes = replace(sizes, table=sizes.table.withColumn("layout", F.explode(F.lit(["given", "sorted"]))))
+    fits = fit_exact(samples.design.matrix(blocks, [*scope, "block_id"]), taus, [*scope, "block_id"], sizes)
     slopes = samples.slopes(fits, ["beta"]).groupBy(*scope, "tau", "term")
     return slopes.agg(F.avg("beta").alias("beta"), F.count("*").alias("n_blocks"))
 
@@ -139,6 +144,9 @@ def pilot_size_sensitivity(
         losses = score_sums(rows, updated.withColumnRenamed("loss", "loss_pilot"), labels=labels)
         return losses.selectExpr("factor", "n_pilot", "loss_pilot", "loss AS loss_one_step")
 
-    losses, exact = concurrently(spark, pilot_losses, lambda: checkpoint(fit_exact(rows, [tau], sizes=whole)))
-    compared = lookup(losses, exact.select("loss"), [])
-    return compared.selectExpr("* EXCEPT (loss)", "least(loss, loss_pilot, loss_one_step) AS loss_global")
+    losses, exact = concurrently(spark, pilot_losses, lambda: fit_exact(rows, [tau], sizes=whole, limits=IN_PLACE))
+    compared = lookup(losses, exact.selectExpr("loss AS loss_global"), [])
+    if not compared.where(f"least(loss_pilot, loss_one_step) < loss_global - {LOSS_ROUNDING}").isEmpty():
+        raise ConvergenceError("a cheaper estimator has a lower loss than the exact fit")
+    tied = {name: f"IF({name} < loss_global, loss_global, {name})" for name in ("loss_pilot", "loss_one_step")}
+    return compared.withColumns({name: F.expr(loss) for name, loss in tied.items()})

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tauline.functions import sql
 from tauline.operators.interior_point import Solution, check_loss, minimise
-from tauline.operators.screening import fit_by_screening
+from tauline.operators.screening import first_searches, fit_by_screening
 from tauline.plans.chunks import opaque_rows
 from tauline.plans.joins import lookup
+from tauline.plans.materialize import scratch_tables
 from tauline.plans.sizes import GroupSizes
 
 SPREAD_TYPE = "struct<std_dev double, iqr double, response_std_dev double>"
-FIT_SCHEMA = f"tau double, n_rows bigint, beta array<double>, loss double, rank int, spread {SPREAD_TYPE}"
+PROBLEM_SCHEMA = "tau double, variant int, omitted array<int>"
+FIT_SCHEMA = f"tau double, variant int, n_rows bigint, beta array<double>, loss double, rank int, spread {SPREAD_TYPE}"
 
 # Small groups are padded by up to this factor, so that groups of similar size can be solved as one stack.
 PADDING = 1.1
@@ -37,9 +41,25 @@ class Limits:
     """Bounds on one task's work. They change how a fit is computed, never its loss."""
 
     whole_group_rows: int = 50_000
+    whole_group_cells: int = 4_000_000
     sample_cells: int = 8_000_000
     max_scans: int = 40
 
+    def most_rows(self, n_terms: int) -> int:
+        """The largest group of this width that one task solves whole."""
+        return min(self.whole_group_rows, self.whole_group_cells // (n_terms + 1))
+
+
+# For the fit of a whole table, which is scanned where it lies however small it is.
+IN_PLACE = Limits(whole_group_rows=0)
+
+
+def count_terms(rows: DataFrame) -> int:
+    """The length of ``features``. A design matrix states it, and any other table is asked for a row."""
+    if names := rows.schema["features"].metadata.get("terms"):
+        return len(names)
+    return (rows.select(F.size("features")).first() or [1])[0]
+
 
 def validate_taus(taus: Sequence[float]) -> list[float]:
     """The distinct quantile levels, each of which must lie strictly between 0 and 1."""
@@ -54,6 +74,7 @@ def fit_exact(
     keys: Sequence[str] = (),
     sizes: GroupSizes | None = None,
     limits: Limits = Limits(),
+    variants: Sequence[Sequence[int]] = ((),),
 ) -> DataFrame:
     """Minimise the check loss of ``y`` on ``features`` over all rows of each group, at each level in ``taus``.
 
@@ -61,35 +82,55 @@ def fit_exact(
     ``rank`` of the features. Dependent terms are allowed; ``beta`` is then one of several optima. A group
     that is solved whole also gets the ``spread`` of its residuals, which its task has at hand. ``sizes``
     saves a scan if the caller has counted the groups already.
+
+    Each of ``variants`` lists the places of terms to leave out, and is fitted in the same scans as the others.
+    ``variant`` numbers them from 0.
     """
-    taus = validate_taus(taus)
+    problems = [
+        {"tau": tau, "variant": variant, "omitted": list(omitted)}
+        for tau, (variant, omitted) in product(validate_taus(taus), enumerate(variants))
+    ]
     rows = rows.select(*keys, "y", "features")
-    sizes = sizes or GroupSizes.count(rows, keys)
-    if sizes.largest <= limits.whole_group_rows:
-        return _fit_small_groups(rows, taus, keys)
-    large = sizes.at_least(limits.whole_group_rows + 1).table.select(*keys, "n_rows")
-    screened = fit_by_screening(rows, taus, keys, large, limits.sample_cells, limits.max_scans)
-    fits = screened.withColumn("spread", F.lit(None).cast(SPREAD_TYPE))
-    if sizes.smallest > limits.whole_group_rows:
-        return fits
-    return fits.unionByName(_fit_small_groups(lookup(rows, large, keys, "anti", computed=True), taus, keys))
-
-
-def _fit_small_groups(rows: DataFrame, taus: Sequence[float], keys: Sequence[str]) -> DataFrame:
-    """Fit groups that were counted and found to have at most ``whole_group_rows`` rows."""
+    sizes, n_terms = sizes or GroupSizes.count(rows, keys), count_terms(rows)
+    most_rows = limits.most_rows(n_terms)
+    if sizes.largest <= most_rows:
+        return _fit_small_groups(rows, problems, keys)
+
+    large = sizes.at_least(most_rows + 1).table.select(*keys, "n_rows")
+    posed = large.selectExpr("*", f"inline({sql.records(problems, PROBLEM_SCHEMA)})")
+
+    def screened(large_rows: DataFrame) -> DataFrame:
+        fits = fit_by_screening(large_rows, first_searches(posed, n_terms, limits.sample_cells), keys, limits.max_scans)
+        return fits.withColumn("spread", F.lit(None).cast(SPREAD_TYPE))
+
+    if sizes.smallest > most_rows:
+        return screened(rows)
+    with scratch_tables(rows.sparkSession) as stage:
+        fits = screened(stage(lookup(rows, large, keys, "semi", computed=True)))
+    return fits.unionByName(_fit_small_groups(lookup(rows, large, keys, "anti", computed=True), problems, keys))
+
+
+def _fit_small_groups(rows: DataFrame, problems: Sequence[dict], keys: Sequence[str]) -> DataFrame:
+    """Fit groups that were counted and found to fit a task. A lone group has each problem solved in its own task."""
     schema = T.StructType([rows.schema[key] for key in keys] + T.StructType.fromDDL(FIT_SCHEMA).fields)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_rows = batch["n_rows"].to_numpy()
+            n_rows, own = batch["n_rows"].to_numpy(), problems if keys else [problems[batch["task"][0].as_py()]]
             for members, stack in _stacks(batch["cells"], n_rows):
                 groups, x, y = {key: batch[key].take(members) for key in keys}, stack[:, :, 1:], stack[:, :, 0]
-                for tau, fit in zip(taus, minimise(x, y, taus)):
-                    yield pa.record_batch(groups | _fit_columns(fit, tau, y, n_rows[members]), arrow_schema)
+                for variant, omitted in {problem["variant"]: problem["omitted"] for problem in own}.items():
+                    taus = [problem["tau"] for problem in own if problem["variant"] == variant]
+                    labelled = groups | {"variant": [variant] * len(y)}
+                    for tau, fit in zip(taus, minimise(x * ~np.isin(range(x.shape[2]), omitted), y, taus)):
+                        yield pa.record_batch(labelled | _fit_columns(fit, tau, y, n_rows[members]), arrow_schema)
 
     cells = F.flatten(F.collect_list(F.concat(F.array("y"), "features"))).alias("cells")
     groups = (rows.repartition(*keys) if keys else rows).groupBy(*keys).agg(F.count("*").alias("n_rows"), cells)
+    if not keys:
+        groups = groups.withColumn("task", F.explode(F.lit(list(range(len(problems))))))
+        groups = groups.repartitionById(len(problems), "task") if len(problems) > 1 else groups
     return groups.where("n_rows > 0").mapInArrow(fit_batches, schema)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tauline.functions.matrices import inverse, unpack
 from tauline.operators.bandwidth import Rule, hall_sheather, residual_spread
-from tauline.operators.exact_fit import Limits, fit_exact
+from tauline.operators.exact_fit import Limits, count_terms, fit_exact
 from tauline.operators.sums import LABELS, named_sums, residuals_by_model, score_entries
 from tauline.plans.chunks import Model
 from tauline.plans.joins import join_null_safe
@@ -47,7 +47,7 @@ def fit_pilot(
         models = rule(described).withColumnRenamed("n_rows", "n_pilot")
         return settle(models.select(*identity, "beta", "bandwidth", "n_pilot", "rank"), keys)
 
-    if sizes.largest <= limits.whole_group_rows:
+    if sizes.largest <= limits.most_rows(count_terms(pilot)):
         return with_bandwidth(fits.select("*", "spread.*").drop("spread"))
     fits = settle(fits.select(*identity, "beta", "rank"), keys)
     with cached(residuals_by_model(pilot, fits, keys)) as residuals:

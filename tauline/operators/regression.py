@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tauline.operators.bandwidth import RULES
 from tauline.operators.design import Design, Preparation
-from tauline.operators.exact_fit import fit_exact, validate_taus
+from tauline.operators.exact_fit import IN_PLACE, fit_exact, validate_taus
 from tauline.operators.inference import with_covariance, with_sandwich_variance
 from tauline.operators.one_step import fit_pilot, one_step_update
 from tauline.operators.prepare import Formula
 from tauline.operators.sampling import DEFAULT_SEED, pilot_size_sql, pilot_sizes, sample_bernoulli, sample_fixed_size
 from tauline.operators.statistics import group_scales, profile_columns, standardize_within
 from tauline.operators.sums import collinearity
-from tauline.plans.joins import join_null_safe
+from tauline.plans.joins import join_null_safe, lookup
 from tauline.plans.materialize import checkpoint, concurrently
 from tauline.plans.sizes import GroupSizes
 
@@ -120,7 +120,27 @@ def exact_regression(df: DataFrame, formula: Formula, taus: Sequence[float]) ->
     taus, complete = validate_taus(taus), formula.complete_rows(df)
     preparation = Preparation.fit(complete, formula)
     sizes = GroupSizes.one_group(df.sparkSession, preparation.n_rows)
-    return preparation, fit_exact(preparation.design.matrix(complete), taus, sizes=sizes)
+    return preparation, fit_exact(preparation.design.matrix(complete), taus, sizes=sizes, limits=IN_PLACE)
+
+
+def column_importance(df: DataFrame, formula: Formula, tau: float) -> DataFrame:
+    """For each measure and category, its ``n_terms`` and the least loss with all terms and without those.
+
+    All these exact fits share their rows, levels and scans. A table without complete rows gives no rows.
+    """
+    complete, columns = formula.complete_rows(df), [*formula.measures, *formula.categories]
+    preparation = Preparation.fit(complete, formula)
+    design, sizes = preparation.design, GroupSizes.one_group(df.sparkSession, preparation.n_rows)
+    places = [[place for place, term in enumerate(design.terms) if term.column == column] for column in columns]
+    fits = fit_exact(design.matrix(complete), [tau], sizes=sizes, limits=IN_PLACE, variants=[*places, []])
+    full = fits.where(F.col("variant") == len(columns)).selectExpr("loss AS loss_full")
+    return lookup(fits.where(F.col("variant") < len(columns)), full, []).select(
+        F.lit(columns)[F.col("variant")].alias("column_name"),
+        F.lit([len(own) for own in places])[F.col("variant")].alias("n_terms"),
+        "loss_full",
+        F.col("loss").alias("loss_without"),
+        "n_rows",
+    )
 
 
 def regression_by_group(

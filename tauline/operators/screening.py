@@ -11,8 +11,10 @@ If the solution moves by less than the radius, no other row can have changed sig
 for the whole group. Otherwise the next scan starts from it, ten or more times closer. Three to six scans are
 usual, and only the bounded samples are shuffled.
 
-When more distinct rows lie exactly on the fit than a sample holds, those ties are sampled too, and the fit is
-accepted once a scan leaves it where it was.
+When more distinct rows lie exactly on the fit than a sample holds, as with list prices, each response gets a tiny
+*jitter* that follows from its row's bytes. That parts the ties, so the search goes on as before. Its result is
+moved back onto the true responses of the rows that it touches, and is accepted only if one more scan of all rows
+finds no gap between its loss and the lower bound that the jittered optimum's dual weights give.
 """
 
 from __future__ import annotations
@@ -26,10 +28,8 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tauline.functions import sql
 from tauline.functions.matrices import pack, unit_diagonal, unpack
 from tauline.operators.interior_point import check_loss, minimise
 from tauline.plans.chunks import Columns, Model, map_chunks, opaque_rows
@@ -39,18 +39,19 @@ from tauline.plans.totals import add_up
 
 UNBOUNDED = 1e100
 MIN_ROWS_PER_TERM = 200
+# Rounding noise and the first jitter, as shares of the mean size of the response.
+NOISE = 1e-12
+JITTER = 1e-6
+LABELS = ["tau", "variant"]
 
 
 class ConvergenceError(ArithmeticError):
     """A fit could not be shown to be optimal within the allowed number of scans."""
 
 
-def fit_by_screening(
-    rows: DataFrame, taus: Sequence[float], keys: Sequence[str], sizes: DataFrame, sample_cells: int, max_scans: int
-) -> DataFrame:
-    """Fit the groups listed in ``sizes`` at all levels together. A solver gets about ``sample_cells`` numbers."""
-    identity = [*keys, "tau"]
-    searches = _first_searches(sizes, taus, rows.select(F.size("features")).first()[0], sample_cells)
+def fit_by_screening(rows: DataFrame, searches: DataFrame, keys: Sequence[str], max_scans: int) -> DataFrame:
+    """Carry all of :func:`first_searches` through to their optima, in the scans that the slowest takes."""
+    identity = [*keys, *LABELS]
     schema, arrow_schema = searches.schema, to_arrow_schema(searches.schema)
 
     def solve(summary: pa.Table, search: pa.Table) -> pa.Table:
@@ -60,7 +61,7 @@ def fit_by_screening(
     finished, n_open = [], searches.count()
     for _ in range(max_scans):
         open_rows = lookup(rows, searches.select(*keys), keys, "semi", computed=True) if keys else rows
-        entries = map_chunks(open_rows, searches, screen, "slot int, row binary, amount double", keys, ["tau"])
+        entries = map_chunks(open_rows, searches, screen, "slot int, row binary, amount double", keys, LABELS)
         # Adding up by the row's bytes also merges copies, so a much repeated row reaches the solver once.
         summaries = add_up(entries, [*identity, "row"])
         paired = _by_search(summaries, identity, n_open).cogroup(_by_search(searches, identity, n_open))
@@ -84,6 +85,7 @@ class Search:
     """Where the fit of one group at one level stands between scans."""
 
     tau: float
+    omitted: Sequence[int]
     n_rows: int
     sample_rows: float
     scans: int
@@ -94,9 +96,11 @@ class Search:
     # A flattened whitening matrix, by which rows' leverage and the length of a move are measured.
     metric: Sequence[float] | None
     radius: float
-    # Rows whose residual is no larger than ``noise`` are ties. All are taken, unless a ``tie_rate`` is set.
+    # Rows whose residual is no larger than ``noise`` are ties, and all reach the solver.
     noise: float
-    tie_rate: float | None
+    jitter: float
+    # The fit to the true responses that the next scan is to verify, once ``beta`` is optimal for the jittered ones.
+    landed: Sequence[float] | None
 
     @classmethod
     def of(cls, model: Model) -> Search:
@@ -113,6 +117,16 @@ class Search:
         """The length of a change in the coefficients. No residual shifts by more than this times its leverage."""
         return np.linalg.norm(np.linalg.solve(np.reshape(self.metric, (len(move), -1)), move))
 
+    def jittered(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The responses that the search works on. Copies of a row stay copies."""
+        if not self.jitter:
+            return y
+        hashes = np.zeros(len(y), np.uint64)
+        for values in (*x.T, y, y):
+            hashes = (hashes ^ values.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> np.uint64(29)
+        return y + self.jitter * (hashes.view(np.int64) / 2**63)
+
     def pulls(self, residuals: np.ndarray) -> np.ndarray:
         """The slope of each row's loss. Ties pull neither way."""
         return np.where(np.abs(residuals) > self.noise, self.tau - (residuals < 0), 0)
@@ -120,15 +134,15 @@ class Search:
     def chances(self, residuals: np.ndarray, leverage: np.ndarray) -> np.ndarray:
         """Each row's chance of reaching the solver: 1 within the radius, and falling with distance beyond it."""
         distances = np.abs(residuals)
-        nearness = np.full(len(residuals), self.tie_rate or UNBOUNDED)
+        nearness = np.full(len(residuals), UNBOUNDED if self.scans else self.sample_rows / self.n_rows)
         np.divide(self.radius, distances, out=nearness, where=distances > self.noise)
         return np.minimum(leverage * np.maximum(nearness, self.sample_rows / self.n_rows / 4), 1)
 
 
-def _first_searches(sizes: DataFrame, taus: Sequence[float], n_terms: int, sample_cells: int) -> DataFrame:
+def first_searches(problems: DataFrame, n_terms: int, sample_cells: int) -> DataFrame:
     """Before the first fit every row counts as a tie, which makes the first sample uniform."""
     wanted = f"greatest(8 * sqrt({n_terms} * n_rows), {20 * n_terms} / (tau * (1 - tau)))"
-    return sizes.selectExpr("*", f"explode({sql.array(map(sql.number, taus), 'double')}) AS tau").selectExpr(
+    return problems.selectExpr(
         "*",
         f"greatest(least({wanted}, {sample_cells // n_terms}), {MIN_ROWS_PER_TERM * n_terms}) AS sample_rows",
         "0 AS scans",
@@ -139,7 +153,8 @@ def _first_searches(sizes: DataFrame, taus: Sequence[float], n_terms: int, sampl
         "CAST(NULL AS array<double>) AS metric",
         "0D AS radius",
         "double('inf') AS noise",
-        "sample_rows / n_rows AS tie_rate",
+        "0D AS jitter",
+        "CAST(NULL AS array<double>) AS landed",
     )
 
 
@@ -156,38 +171,51 @@ def screen(x: np.ndarray, y: np.ndarray, group: list[Model]) -> Iterator[tuple[M
     gram, response_size = pack(reweighted.T @ reweighted), np.abs(y).sum()
     draws = np.random.default_rng([zlib.crc32(y.tobytes() + gram.tobytes()), searches[0].scans]).random(len(y))
     for model, search in zip(group, searches):
-        residuals = y - x @ search.beta
+        residuals = search.jittered(x, y) - x @ search.beta
         chances = search.chances(residuals, leverage)
         taken = np.flatnonzero(draws < chances)
         loss_sum = check_loss(residuals, search.tau).sum()
-        sums = np.concatenate([[loss_sum, response_size], search.pulls(residuals) @ x, gram])
+        scalars = [loss_sum, response_size, *_verify_landing(search, x, y, residuals)]
+        sums = np.concatenate([scalars, search.pulls(residuals) @ x, gram])
         yield model, {"slot": np.arange(len(sums)), "row": [None] * len(sums), "amount": sums}
         sample = opaque_rows(np.column_stack([y[taken], x[taken]])).tolist()
         yield model, {"slot": np.full(len(taken), -1), "row": sample, "amount": 1 / chances[taken]}
 
 
+def _verify_landing(search: Search, x: np.ndarray, y: np.ndarray, jittered: np.ndarray) -> tuple[float, float]:
+    """The landed fit's summed loss, and by how much at most that exceeds the least possible.
+
+    At the jittered optimum, weights in [tau - 1, tau] cancel the pull of all rows, so the weighted sum of any fit's
+    residuals bounds the loss of every fit from below. A row's weight is its pull, and the worst case for a tie.
+    """
+    if search.landed is None:
+        return 0.0, 0.0
+    residuals = y - x @ search.landed
+    losses, pulls = check_loss(residuals, search.tau), search.pulls(jittered)
+    return losses.sum(), np.where(pulls == 0, np.abs(residuals), losses - pulls * residuals).sum()
+
+
 def advance(search: Search, summary: pa.Table) -> Search:
     """Solve the reduced problem of one scan, test the result for optimality, and plan the next scan."""
     tau, n_terms = search.tau, len(search.beta)
     summary = summary.sort_by([("slot", "ascending"), ("row", "ascending")])
     sample = np.frombuffer(b"".join(summary["row"].drop_null().to_pylist())).reshape(-1, 1 + n_terms)
-    cuts = np.cumsum([len(sample), 2, n_terms])
-    weights, (loss_sum, response_size), pull, gram = np.split(summary["amount"].to_numpy(), cuts)
-    x, residuals = sample[:, 1:], sample[:, 0] - sample[:, 1:] @ search.beta
+    weights, scalars, pull, gram = np.split(summary["amount"].to_numpy(), np.cumsum([len(sample), 4, n_terms]))
+    loss_sum, response_size, landed_loss_sum, gap = scalars
+    if search.landed is not None and gap <= search.noise * search.n_rows:
+        return replace(search, beta=search.landed, loss=landed_loss_sum / search.n_rows, optimal=True)
+
+    x, y, used = sample[:, 1:], sample[:, 0], ~np.isin(np.arange(n_terms), search.omitted)
+    residuals = search.jittered(x, y) - x @ search.beta
     missed_pull = pull - (weights * search.pulls(residuals)) @ x
 
     # The summed row lies so far above the fit that it stays there unless the loss would fall below zero.
     height = 2 * loss_sum / tau if search.scans else 0.0
     reduced_x, reduced_y = np.vstack([x * weights[:, None], missed_pull / tau]), np.append(residuals * weights, height)
-    (fit,) = minimise(reduced_x[None], reduced_y[None], [tau], near_zero=search.scans > 0)
+    (fit,) = minimise((reduced_x * used)[None], reduced_y[None], [tau], near_zero=search.scans > 0)
     move, shifts = fit.beta[0], x @ fit.beta[0]
 
-    optimal = (
-        search.scans > 0
-        and search.length(move) <= search.radius
-        and fit.residuals[0, -1] >= height / 4
-        and (search.tie_rate is None or np.abs(shifts).max(initial=0) <= search.noise)
-    )
+    proven = search.scans > 0 and search.length(move) <= search.radius and fit.residuals[0, -1] >= height / 4
     loss_sum += weights @ (check_loss(residuals - shifts, tau) - check_loss(residuals, tau)) - missed_pull @ move
     moved = replace(
         search,
@@ -195,12 +223,26 @@ def advance(search: Search, summary: pa.Table) -> Search:
         beta=search.beta + move,
         loss=max(loss_sum, 0) / search.n_rows,
         rank=fit.rank[0],
-        optimal=bool(optimal),
+        optimal=bool(proven and not search.jitter),
         metric=_whitening(unpack(gram) / search.n_rows),
-        noise=1e-12 * response_size / search.n_rows,
+        noise=NOISE * (response_size / search.n_rows or 1),
+        landed=None,
     )
+    if search.landed is not None:
+        # The jitter has mixed up responses that differ by less than it does.
+        moved = replace(moved, jitter=search.jitter / 30)
+    elif proven and search.jitter:
+        moved = replace(moved, landed=_landed(moved, x * used, y, residuals - shifts))
     drawn_once = weights * search.chances(residuals, search.leverage(x)) < 1.5
-    return _with_radius(moved, residuals - shifts, moved.leverage(x), np.where(drawn_once, weights, 1))
+    return _with_radius(moved, x, y, np.where(drawn_once, weights, 1))
+
+
+def _landed(search: Search, x: np.ndarray, y: np.ndarray, jittered: np.ndarray) -> np.ndarray:
+    """The fit through the true responses of the rows that the jittered fit passes most closely."""
+    near = np.abs(jittered) <= max(2 * search.jitter, np.abs(jittered).min())
+    x, y, closeness = x[near], y[near], search.noise / np.maximum(np.abs(jittered[near]), search.noise)
+    (fit,) = minimise((x * closeness[:, None])[None], ((y - x @ search.beta) * closeness)[None], [0.5])
+    return search.beta + fit.beta[0]
 
 
 def _whitening(mean_products: np.ndarray) -> np.ndarray:
@@ -209,18 +251,19 @@ def _whitening(mean_products: np.ndarray) -> np.ndarray:
     return (directions / lengths[:, None] / np.sqrt(np.maximum(spreads, 1e-14) * len(scaled))).ravel()
 
 
-def _with_radius(search: Search, residuals: np.ndarray, leverage: np.ndarray, stands_for: np.ndarray) -> Search:
+def _with_radius(search: Search, x: np.ndarray, y: np.ndarray, stands_for: np.ndarray) -> Search:
     """Choose the widest radius whose sample is expected to hold ``sample_rows`` distinct rows.
 
     ``stands_for`` estimates how many distinct rows each row of the last sample represents. Any fit passes
     through as many rows as it has terms; only further ties show that a whole part of the group lies on it.
     """
+    residuals, leverage = search.jittered(x, y) - x @ search.beta, search.leverage(x)
     tied = np.abs(residuals) <= search.noise
-    further_ties = np.sort(stands_for[tied])[: -len(search.beta)].sum()
+    if not search.jitter and np.sort(stands_for[tied])[: -len(search.beta)].sum() > search.sample_rows:
+        return _with_radius(replace(search, jitter=search.noise * JITTER / NOISE), x, y, stands_for)
     narrow, wide = 1 / UNBOUNDED, UNBOUNDED
     while wide > 1.01 * narrow:
         radius = math.sqrt(narrow * wide)
         chances = replace(search, radius=radius).chances(residuals[~tied], leverage[~tied])
         narrow, wide = (narrow, radius) if stands_for[~tied] @ chances > search.sample_rows else (radius, wide)
-    tie_rate = search.sample_rows / further_ties if further_ties > search.sample_rows else None
-    return replace(search, radius=narrow, tie_rate=tie_rate)
+    return replace(search, radius=narrow)

@@ -1,15 +1,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from tauline.operators.exact_fit import Limits, fit_exact
+from tauline.operators.exact_fit import IN_PLACE, Limits, fit_exact
 from tauline.operators.interior_point import minimise
 from tauline.operators.one_step import fit_pilot
-from tauline.operators.screening import ConvergenceError
+from tauline.operators.screening import ConvergenceError, Search, advance, first_searches, screen
 from tauline.plans import chunks, joins
 from tests import by_hand
 from tests.frames import frame
@@ -38,6 +39,13 @@ def awkward_problems(n_rows: int = 6000) -> dict[str | None, tuple[np.ndarray, n
     }
 
 
+def list_prices(seed: int, prices=(9995, 14995, 19995)) -> tuple[np.ndarray, np.ndarray]:
+    """Three prices, of which the highest is the median by a margin that no sample could show."""
+    random, n_rows = np.random.default_rng(seed), 60_000
+    terms = [random.integers(low, high, n_rows) for low, high in ((0, 200_000), (100, 400), (2005, 2021))]
+    return np.column_stack([np.ones(n_rows), *terms]), np.log(np.repeat(prices, [12_000, 17_940, 30_060]))
+
+
 def as_table(spark, problems):
     groups = [name for name, (_, y) in problems.items() for _ in y]
     x, y = map(np.concatenate, zip(*problems.values()))
@@ -61,14 +69,16 @@ def test_solver_matches_simplex_on_heavy_tails(tau):
     assert minimise(x[None], y[None], [tau])[0].beta[0] == approx(by_hand.simplex_fit(x, y, tau), abs=1e-9)
 
 
-@pytest.mark.parametrize("side_tables", ["broadcast", "shuffled"])
-def test_groups_beyond_one_task_reach_the_least_loss(spark, monkeypatch, side_tables):
+@pytest.mark.parametrize(
+    ("side_tables", "limits"), [("broadcast", SMALL_TASKS), ("shuffled", SMALL_TASKS), ("broadcast", IN_PLACE)]
+)
+def test_groups_beyond_one_task_reach_the_least_loss(spark, monkeypatch, side_tables, limits):
     if side_tables == "shuffled":
         monkeypatch.setattr(chunks, "SHIPPED_CELLS", 0)
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2000)
     problems = awkward_problems()
-    result = fit_exact(as_table(spark, problems), [0.1, 0.5], ["group"], limits=SMALL_TASKS).collect()
+    result = fit_exact(as_table(spark, problems), [0.1, 0.5], ["group"], limits=limits).collect()
     assert len(result) == len({(row.group, row.tau) for row in result}) == 2 * len(problems)
     for row in result:
         x, y = problems[row.group]
@@ -92,6 +102,29 @@ def test_more_ties_than_a_sample_holds_in_a_far_larger_table(spark):
     assert fit.beta == approx([0.99, 0, 0], abs=1e-12)
 
 
+@pytest.mark.parametrize(
+    "problem", [*((seed,) for seed in range(20)), (0, (19994.998, 19994.999, 19995))], ids=str
+)
+def test_tied_prices_reach_the_least_loss(spark, problem):
+    x, y = list_prices(*problem)
+    posed = spark.sql(f"SELECT 0.5D AS tau, array() AS omitted, {len(y)} AS n_rows")
+    search = Search.of(first_searches(posed, x.shape[1], Limits().sample_cells).first())
+    while not search.optimal and search.scans < Limits().max_scans:
+        parts = [pa.table(columns) for _, columns in screen(x, y, [vars(search)])]
+        search = advance(search, pa.concat_tables(parts, promote_options="default"))
+    best = by_hand.loss(x, y, minimise(x[None], y[None], [0.5])[0].beta[0], 0.5)
+    assert search.optimal and [search.loss, by_hand.loss(x, y, search.beta, 0.5)] == approx([best] * 2, abs=1e-11)
+
+
+@pytest.mark.parametrize("limits", [Limits(), Limits(whole_group_cells=1000)], ids=["whole", "too wide"])
+def test_variants_equal_fits_without_their_terms(spark, limits):
+    x, y = awkward_problems(2000)[None]
+    full, reduced = fit_exact(frame(spark, y=y, features=x), [0.3], limits=limits, variants=[[], [1, 2]]).sort("variant").collect()
+    assert full.beta == approx(by_hand.simplex_fit(x, y, 0.3), abs=1e-9)
+    assert reduced.beta == approx(np.insert(by_hand.simplex_fit(x[:, [0, 3]], y, 0.3), 1, [0, 0]), abs=1e-9)
+    assert (full.spread is None) == (limits != Limits())
+
+
 @pytest.mark.parametrize("limits", [Limits(), SMALL_TASKS], ids=["whole", "screened"])
 def test_a_pilot_of_any_size_gets_the_same_bandwidth(spark, limits):
     x, y = awkward_problems()[None]
