@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,16 +19,12 @@ from pyspark.sql import types as T
 from tauline.functions import sql
 from tauline.operators.levels import OTHERS
 from tauline.plans.joins import lookup
-from tauline.plans.materialize import checkpoint
+from tauline.plans.materialize import checkpoint, literal_table
 
-# The most indexed levels, over all categories, that are written into a plan as literals.
+# Up to this many indexed levels, over all categories, are written into a plan as literals. More are joined.
 INLINE_LEVELS = 2000
 
 
-class TooManyLevelsError(ValueError):
-    """The dictionary indexes more levels than a dense encoding can hold."""
-
-
 @dataclass(frozen=True)
 class Encoding:
     """The indexed levels of each category, in index order. Any other value counts as ``others``."""
@@ -43,7 +40,7 @@ class Encoding:
 
     @classmethod
     def from_dictionary(cls, dictionary: DataFrame, columns: Sequence[str], others: str = OTHERS) -> Encoding:
-        """Read the indexed levels of a dictionary table. Raises ``TooManyLevelsError`` if they are too many."""
+        """Read the indexed levels of a dictionary table."""
         return cls.from_rows(indexed_levels(dictionary, columns), columns, others)
 
     def indicators(self, drop_last: bool) -> list[tuple[str, str]]:
@@ -56,7 +53,12 @@ class Encoding:
 
     def index(self, df: DataFrame) -> DataFrame:
         """Add a working column with each category's level number; null for an unknown value if nothing was lumped."""
-        return df.selectExpr("*", *(f"{self._index_sql(df.schema[c])} AS {_index_name(c)}" for c in self.levels))
+        if self._is_narrow:
+            return df.selectExpr("*", *(f"{self._index_sql(df.schema[c])} AS {_index_name(c)}" for c in self.levels))
+        for column, numbers in self._numbers.items():
+            side = literal_table(df.sparkSession, numbers.items(), "level_name string, level_index int")
+            df = _join_index(df, column, side, numbers.get(self.others))
+        return df
 
     def without_indexes(self, df: DataFrame) -> DataFrame:
         """Remove the working columns that :meth:`index` added."""
@@ -64,9 +66,8 @@ class Encoding:
 
     def indicator_sql(self, column: str, level: str) -> str:
         """SQL for one indicator over the columns that :meth:`index` adds."""
-        if level not in self.levels[column]:
-            return "0D"
-        return f"double({_index_name(column)} <=> {self.levels[column].index(level)})"
+        number = self._numbers[column].get(level)
+        return "0D" if number is None else f"double({_index_name(column)} <=> {number})"
 
     def effect_sql(self, column: str, effects: Mapping[str, float]) -> str:
         """SQL that picks the number given for a row's level, or 0, over the columns that :meth:`index` adds."""
@@ -81,15 +82,23 @@ class Encoding:
 
     def assemble(self, df: DataFrame, output: str, drop_last: bool = False) -> DataFrame:
         """Add all indicators as one dense array."""
+        if not self._is_narrow:
+            return self.assemble_vector(df, output, drop_last).withColumn(output, vector_to_array(F.col(sql.name(output))))
         values = sql.array((self.indicator_sql(*indicator) for indicator in self.indicators(drop_last)), "double")
         return self.without_indexes(self.index(df).withColumn(output, F.expr(values)))
 
     def assemble_vector(self, df: DataFrame, output: str, drop_last: bool = False) -> DataFrame:
-        """Add all indicators as one ``pyspark.ml`` vector, which is sparse wherever that is smaller."""
-        values = {f"_indicator_{n}": self.indicator_sql(*pair) for n, pair in enumerate(self.indicators(drop_last))}
-        spelled_out = self.index(df).selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
-        assembled = VectorAssembler(inputCols=list(values), outputCol=output).transform(spelled_out)
-        return self.without_indexes(assembled).drop(*values)
+        """Add all indicators as one sparse ``pyspark.ml`` vector."""
+        n_features, active = _active_places({column: len(levels) for column, levels in self.levels.items()}, drop_last)
+        return self.without_indexes(self.index(df).withColumn(output, sparse_vector(active, n_features)))
+
+    @property
+    def _is_narrow(self) -> bool:
+        return sum(map(len, self.levels.values())) <= INLINE_LEVELS
+
+    @cached_property
+    def _numbers(self) -> dict[str, dict[str, int]]:
+        return {column: {level: n for n, level in enumerate(levels)} for column, levels in self.levels.items()}
 
     def _index_sql(self, field: T.StructField) -> str:
         levels = list(self.levels[field.name])
@@ -104,11 +113,8 @@ def index_column(column: str) -> str:
 
 
 def indexed_levels(dictionary: DataFrame, columns: Sequence[str]) -> list[Row]:
-    """The dictionary's rows that have an index, for categories few and narrow enough to encode densely."""
-    found = _indexed(dictionary, columns).take(INLINE_LEVELS + 1)
-    if len(found) > INLINE_LEVELS:
-        raise TooManyLevelsError(f"more than {INLINE_LEVELS} levels are indexed; lower keep_top")
-    return found
+    """The dictionary's rows that have an index, one for each indicator of a model or a fitted encoder."""
+    return _indexed(dictionary, columns).collect()
 
 
 def index_levels(df: DataFrame, dictionary: DataFrame, columns: Sequence[str], others: str = OTHERS) -> DataFrame:
@@ -122,13 +128,15 @@ def encode_sparse(
 ) -> DataFrame:
     """Lump the categories, and add the number of indicators ``n_features`` and the places ``active`` of the 1s."""
     indexed, n_levels = _lump_and_index(df, dictionary, columns, others)
-    widths = [max(n_levels[column] - drop_last, 0) for column in columns]
-    places = [
-        f"IF({_index_name(column)} < {width}, {_index_name(column)} + {offset}, NULL)"
-        for column, width, offset in zip(columns, widths, accumulate(widths, initial=0))
-    ]
-    sparse = {"n_features": F.lit(sum(widths)), "active": F.array_compact(F.expr(sql.array(places, "int")))}
-    return indexed.withColumns(sparse).drop(*map(_working_index, columns))
+    n_features, active = _active_places(n_levels, drop_last)
+    return indexed.withColumns({"n_features": n_features, "active": active}).drop(*map(_working_index, columns))
+
+
+def sparse_vector(active: Column, n_features: Column) -> Column:
+    """The result of :func:`encode_sparse` as a ``pyspark.ml`` vector. Parsing is SQL's only way to make that type."""
+    ones = F.array_repeat(F.lit(1), F.size(active))
+    parts = F.struct(F.lit(0).alias("type"), n_features.alias("size"), active.alias("indices"), ones.alias("values"))
+    return F.from_json(F.to_json(F.array(parts)), T.ArrayType(VectorUDT()))[0]
 
 
 def dense_indicators(active: str = "active", n_features: str = "n_features") -> Column:
@@ -146,6 +154,16 @@ def expand_features(df: DataFrame, column: str, names: Sequence[str] | int) -> D
     return df.selectExpr(*sql.names(other for other in df.columns if other != column), *elements)
 
 
+def _active_places(n_levels: Mapping[str, int], drop_last: bool) -> tuple[Column, Column]:
+    """The number of indicators, and the places of a row's 1s by its working columns."""
+    widths = [max(count - drop_last, 0) for count in n_levels.values()]
+    places = [
+        f"IF({_index_name(column)} < {width}, {_index_name(column)} + {offset}, NULL)"
+        for column, width, offset in zip(n_levels, widths, accumulate(widths, initial=0))
+    ]
+    return F.lit(sum(widths)), F.array_compact(F.expr(sql.array(places, "int")))
+
+
 def _working_index(column: str) -> str:
     return f"_index_of_{column}"
 
@@ -165,10 +183,10 @@ def _lump_and_index(
     df: DataFrame, dictionary: DataFrame, columns: Sequence[str], others: str
 ) -> tuple[DataFrame, dict[str, int]]:
     """The lumped and indexed table, and each category's number of levels. A long dictionary is joined."""
-    try:
-        encoding = Encoding.from_dictionary(dictionary, columns, others)
-    except TooManyLevelsError:
+    found = _indexed(dictionary, columns).take(INLINE_LEVELS + 1)
+    if len(found) > INLINE_LEVELS:
         return _lump_and_index_by_joins(df, checkpoint(_indexed(dictionary, columns)), columns, others)
+    encoding = Encoding.from_rows(found, columns, others)
     indexed = encoding.index(df)
     lumped = {
         column: f"coalesce(get({sql.array(map(sql.text, levels), 'string')}, {_index_name(column)}), "
@@ -187,11 +205,14 @@ def _lump_and_index_by_joins(
     n_levels = {}
     for column in columns:
         n_levels[column], fallback = summary.get(column, (0, None))
-        index = F.col(_index_name(column))
-        side = indexed.where(F.col("column_name") == column).selectExpr(
-            f"level_name AS {sql.name(column)}", f"level_index AS {_index_name(column)}"
-        )
-        df = lookup(df.withColumn(column, F.expr(sql.level_text(df.schema[column]))), side, [column], "left")
-        level = F.when(index.isNotNull(), F.col(sql.name(column))).otherwise(others)
-        df = df.withColumns({column: level, _working_index(column): F.coalesce(index, F.lit(fallback))})
+        df = _join_index(df, column, indexed.where(F.col("column_name") == column), fallback)
+        is_kept = F.col(_index_name(column)) != (-1 if fallback is None else fallback)
+        df = df.withColumn(column, F.when(is_kept, F.expr(sql.level_text(df.schema[column]))).otherwise(others))
     return df, n_levels
+
+
+def _join_index(df: DataFrame, column: str, levels: DataFrame, fallback: int | None) -> DataFrame:
+    """Add a category's working column from a table of its levels."""
+    side = levels.selectExpr("level_name AS _level", f"level_index AS {_index_name(column)}")
+    joined = lookup(df.withColumn("_level", F.expr(sql.level_text(df.schema[column]))), side, ["_level"], "left")
+    return joined.withColumn(_working_index(column), F.coalesce(_index_name(column), F.lit(fallback))).drop("_level")

@@ -14,6 +14,8 @@ from tauline.sources.versions import publish, read_latest
 
 # Text columns with many values that might become categories.
 WIDE_COLUMNS = ["city", "model_name", "sp_id", "trim_name"]
+# Columns with up to thousands of levels, all of which get an indicator.
+WIDE_CATEGORIES = ["sp_id", "model_name", "trimid", "city", "exterior_color", "interior_color"]
 THRESHOLDS = (0.3, 0.5, 0.9, 1.0)
 EMBEDDING_WIDTH = 64
 
@@ -84,6 +86,27 @@ def encode_categoricals(
     return sparse.select("listing_id", encoding.dense_indicators().alias("indicators")) if dense else sparse
 
 
+def encode_wide_categories(
+    spark: SparkSession, data_dir: str, output: str | None = None, form: str = "places"
+) -> DataFrame:
+    """Give every seller, model, trim, city and colour of the listings an indicator, and encode the feed alike.
+
+    The dictionary is saved as ``levels`` and applied as loaded. Every row's sparse ML vector is published as
+    ``vectors``. The result has the indicators in the ``form`` of ``places``, a ``vector`` or a ``dense`` array.
+    """
+    forms = {"places": ["n_features", "active"], "vector": ["features"], "dense": [encoding.dense_indicators().alias("features")]}
+    if form not in forms:
+        raise ValueError(f"the form must be one of {', '.join(forms)}, not {form}")
+    output, columns = output_folder(spark, output), ["listing_id", *WIDE_CATEGORIES]
+    listings = project_columns(table(spark, data_dir, "listings"), columns)
+    counts = statistics.level_counts(listings, WIDE_CATEGORIES)
+    dictionary = publish(levels.level_dictionary(counts, 1.0, drop_last=False), f"{output}/levels")
+    feed = project_columns(table(spark, data_dir, "listing_feed"), ["feed_id", *columns]).distinct()
+    encoded = encoding.encode_sparse(feed.unionByName(listings, allowMissingColumns=True), dictionary, WIDE_CATEGORIES)
+    vectors = encoded.withColumn("features", encoding.sparse_vector(F.col("active"), F.col("n_features")))
+    return publish(vectors.drop(*WIDE_CATEGORIES), f"{output}/vectors").select("feed_id", "listing_id", *forms[form])
+
+
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named indicator column for each saved level of the wheel system and the body type but the baseline."""
     columns = ["wheel_system", "body_type"]

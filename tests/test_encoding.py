@@ -2,13 +2,22 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from tauline.ml import CategoryEncoder
 from tauline.operators import encoding, levels
+from tauline.operators.design import Preparation
 from tauline.operators.encoding import Encoding
 from tauline.operators.levels import OTHERS
+from tauline.operators.prepare import Formula
 from tauline.operators.statistics import level_counts
 from tauline.plans import ordering
+from tauline.queries import categories
+from tauline.sources.versions import read_latest
+from tests import by_hand
+from tests.compare import assert_same_rows
 from tests.frames import frame
 
 LETTERS = list("a" * 50 + "b" * 20 + "c" * 12 + "d" * 8 + "e" * 6 + "f" * 4)
@@ -71,3 +80,37 @@ def test_arrays_and_vectors_expand_to_the_one_hot_columns(spark):
     for assembled in (fitted.assemble(table, "x"), fitted.assemble_vector(table, "x")):
         expanded = encoding.expand_features(assembled, "x", fitted.indicator_names(drop_last=False))
         assert (expanded.columns, expanded.collect()) == (named.columns, named.collect())
+
+
+def test_thousands_of_levels_encode_sparse_and_dense_and_can_be_scored(spark):
+    table = spark.range(5000).selectExpr("id", "lpad(id, 4, '0') AS c", "1D AS y")
+    some, model = table.where("id % 999 = 0"), CategoryEncoder(inputCols=["c"], keepTop=1.0, sparse=True).fit(table)
+    assert all((row.indicators.size, *row.indicators.indices) == (5000, row.id) for row in model.transform(some).collect())
+    dense = model.transform(some, {model.sparse: False}).collect()
+    assert all(np.array_equal(row.indicators, np.arange(5000) == row.id) for row in dense)
+    design = Preparation.fit(table, Formula("y", categories=["c"], keep_top=1.0, intercept=False)).design
+    assert all(row.fitted == row.id for row in design.predict(some, {"fitted": range(5000)}).collect())
+    assert all(np.array_equal(row.features, np.arange(5000) == row.id) for row in design.matrix(some, ["id"]).collect())
+
+
+def test_the_dense_encoding_has_its_ones_at_the_sparse_places(spark, small_dir):
+    sparse, dense = (categories.encode_categoricals(spark, small_dir, dense=dense).collect() for dense in (False, True))
+    assert_same_rows([(row[0], len(row.indicators), np.flatnonzero(row.indicators).tolist()) for row in dense], sparse)
+
+
+@pytest.mark.parametrize("inline_levels", [encoding.INLINE_LEVELS, 1])
+def test_wide_categories_keep_every_level_of_the_listings(spark, odd_dir, output, monkeypatch, inline_levels):
+    monkeypatch.setattr(encoding, "INLINE_LEVELS", inline_levels)
+    listings, feed = by_hand.read(odd_dir, "listings"), by_hand.read(odd_dir, "listing_feed").drop_duplicates("feed_id")
+    places = {}
+    for column in categories.WIDE_CATEGORIES:
+        for _, level in sorted((-n, level) for level, n in listings[column].fillna(OTHERS).value_counts().items()):
+            places[column, level] = len(places)
+    expected = []
+    for row in [*listings.assign(feed_id=None).to_dict("records"), *feed.to_dict("records")]:
+        active = [places.get((c, row[c]), places.get((c, OTHERS))) for c in categories.WIDE_CATEGORIES]
+        listing_id = None if pd.isna(row["listing_id"]) else row["listing_id"]
+        expected.append((row["feed_id"], listing_id, len(places), [place for place in active if place is not None]))
+    assert_same_rows(categories.encode_wide_categories(spark, odd_dir, output).collect(), expected)
+    for row in read_latest(spark, f"{output}/vectors").take(50):
+        assert (row.features.size, row.features.indices.tolist()) == (row.n_features, row.active)
