@@ -1,10 +1,8 @@
-"""The normal and Student distributions as Spark SQL fragments, through the Commons Math that ships with Spark."""
+"""The normal and Student distributions as Spark SQL fragments."""
 
 from __future__ import annotations
 
-# Above this many degrees of freedom ``df / (df + t^2)`` is too close to 1 for the incomplete beta
-# function, while the corrected normal tail is right to about nine digits.
-LARGE_DEGREES = 1_000_000
+TAIL_NODES = 320
 
 
 def normal_density(z: str) -> str:
@@ -15,16 +13,19 @@ def normal_density(z: str) -> str:
 def normal_quantile(probability: str) -> str:
     """The standard normal quantile; null unless the probability is strictly between 0 and 1."""
     centred = f"2 * double({probability}) - 1"
-    return f"IF(abs({centred}) < 1, sqrt(2) * {_special('Erf', 'erfInv', centred)}, NULL)"
+    inverse = f"double(reflect('org.apache.commons.math3.special.Erf', 'erfInv', {centred}))"
+    return f"IF(abs({centred}) < 1, sqrt(2) * {inverse}, NULL)"
 
 
 def two_sided_p_value(t_value: str, degrees: str) -> str:
-    """``P(|T| > |t|)`` under Student's t; null without positive degrees of freedom."""
-    t, df = f"abs({t_value})", f"double({degrees})"
-    exact = _special("Beta", "regularizedBeta", f"{df} / ({df} + {t} * {t}), {df} / 2, 0.5D")
-    near_normal = _special("Erf", "erfc", f"{t} * (1 - 0.25D / {df}) / sqrt(2 + {t} * {t} / {df})")
-    return f"IF({t} IS NOT NULL AND {df} > 0, IF({df} > {LARGE_DEGREES}, {near_normal}, {exact}), NULL)"
-
-
-def _special(class_name: str, method: str, arguments: str) -> str:
-    return f"double(reflect('org.apache.commons.math3.special.{class_name}', '{method}', {arguments}))"
+    """``P(|T| > |t|)`` under Student's t; null without positive degrees of freedom.
+
+    This is ``2 / pi`` times the integral of ``(1 + t^2 cosh(u)^2 / df)^(-df / 2) / cosh(u)`` over positive u, which
+    follows from Craig's form of the normal tail. The trapezoid rule gives it to about twelve digits for every df,
+    whereas the usual incomplete beta function loses them once ``df / (df + t^2)`` is close to 1.
+    """
+    squared, df = f"pow({t_value}, 2)", f"double({degrees})"
+    step = f"0.125D / sqrt(1 + least({squared}, {df}) / 25)"
+    height = f"exp(-{df} / 2 * log1p({squared} * pow(cosh(node * {step}), 2) / {df})) / cosh(node * {step})"
+    area = f"aggregate(sequence(0, {TAIL_NODES}), 0D, (area, node) -> area + IF(node = 0, 0.5D, 1D) * {height})"
+    return f"IF({df} > 0 AND {squared} IS NOT NULL, least(2 / pi() * {step} * {area}, 1D), NULL)"

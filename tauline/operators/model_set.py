@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,8 +19,8 @@ from tauline.operators.reshape import stack
 from tauline.operators.statistics import statistics_of
 from tauline.plans.materialize import concurrently, literal_table
 
-# The most models whose coefficients are written into one plan.
-MAX_MODELS = 500
+# A store of any size is applied this many models at a time, since their coefficients are written into the plan.
+MODELS_PER_PLAN = 50
 
 MODEL_SCHEMA = "model_id bigint, tau double, bandwidth double, beta array<double>, free array<int>"
 
@@ -46,16 +47,25 @@ class ModelSet:
         """Models whose statistics and level dictionary are kept as side tables."""
         loaded = concurrently(
             models.sparkSession,
-            lambda: _few(models.select("model_id", "tau", "bandwidth", "terms")),
+            lambda: _by_tau(models.select("model_id", "tau", "bandwidth", "terms").collect()),
             lambda: statistics_of(statistics, formula.numeric_columns),
             lambda: indexed_levels(dictionary, formula.categories),
         )
         return cls._of(formula, *loaded)
 
+    @classmethod
+    def in_batches(
+        cls, models: DataFrame, statistics: DataFrame, dictionary: DataFrame, formula: Formula
+    ) -> Iterator[ModelSet]:
+        """Like :meth:`from_tables` for any number of models, of which one partition at a time is loaded."""
+        side_rows = statistics_of(statistics, formula.numeric_columns), indexed_levels(dictionary, formula.categories)
+        for batch in batched(models.select("model_id", "tau", "bandwidth", "terms").toLocalIterator(), MODELS_PER_PLAN):
+            yield cls._of(formula, _by_tau(batch), *side_rows)
+
     @classmethod
     def from_records(cls, records: DataFrame) -> ModelSet:
         """Models as the store holds them."""
-        found = _few(records.drop("covariance"))
+        found = _by_tau(records.drop("covariance").collect())
         first, formula = found[0], json.loads(found[0].settings)["formula"]
         for other in found:
             alike = (other.statistics, other.levels) == (first.statistics, first.levels)
@@ -66,7 +76,7 @@ class ModelSet:
     @classmethod
     def from_fit(cls, design: Design, models: DataFrame) -> ModelSet:
         """Models that were just fitted to ``design``."""
-        found, free = _few(models.select("tau", "bandwidth", "beta")), list(range(len(design.terms)))
+        found, free = _by_tau(models.select("tau", "bandwidth", "beta").collect()), list(range(len(design.terms)))
         return cls(design, [SavedModel(number, *model, free) for number, model in enumerate(found)])
 
     @classmethod
@@ -126,8 +136,7 @@ class ModelSet:
         return self.stacked(self.residual_columns(df, keep), keep)
 
 
-def _few(models: DataFrame) -> list[Row]:
-    found = models.take(MAX_MODELS + 1)
-    if not 0 < len(found) <= MAX_MODELS:
-        raise ValueError(f"between 1 and {MAX_MODELS} models can be applied at once")
-    return sorted(found, key=lambda model: model.tau)
+def _by_tau(models: Iterable[Row]) -> list[Row]:
+    if ordered := sorted(models, key=lambda model: model.tau):
+        return ordered
+    raise ValueError("there is no model to apply")

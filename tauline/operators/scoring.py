@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,12 +79,19 @@ def best_constants(responses: DataFrame, taus: Sequence[float]) -> dict[float, f
     return dict(zip(taus, found.quantiles)) if found else dict.fromkeys(taus)
 
 
-def rank_models(df: DataFrame, models: ModelSet) -> DataFrame:
-    """Each model's mean ``loss`` beside that of the best constant, and whether it ``is_best`` at its ``tau``."""
-    with cached(models.residual_columns(df)) as columns:
-        constants = best_constants(columns, sorted({model.tau for model in models.models}))
-        by_model = models.stacked(columns).groupBy("model_id", "tau")
-        losses = checkpoint(by_model.agg(F.count("*").alias("n_rows"), *_mean_losses(constants)))
+def rank_models(df: DataFrame, batches: Iterable[ModelSet]) -> DataFrame:
+    """Each model's mean ``loss`` beside that of the best constant, and whether it ``is_best`` at its ``tau``.
+
+    The table is scanned once for each batch of models.
+    """
+    constants: dict[float, float | None] = {}
+    losses = literal_table(df.sparkSession, [], "model_id long, tau double, n_rows long, loss double, baseline_loss double")
+    for models in batches:
+        with cached(models.residual_columns(df)) as columns:
+            if new_taus := sorted({model.tau for model in models.models} - set(constants)):
+                constants |= best_constants(columns, new_taus)
+            by_model = models.stacked(columns).groupBy("model_id", "tau")
+            losses = losses.union(checkpoint(by_model.agg(F.count("*"), *_mean_losses(constants))))
     return losses.selectExpr(
         "*",
         "1 - try_divide(loss, baseline_loss) AS pseudo_r1",

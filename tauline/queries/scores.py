@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tauline.listings import CATEGORIES, MEASURES, MEDIAN, PRICE_MODEL, TAUS
 from tauline.operators import records, scoring
 from tauline.operators.design import Design
+from tauline.operators.model_set import ModelSet
 from tauline.operators.prepare import drop_incomplete
-from tauline.queries.tables import output_folder, price_models, table, with_side_tables
+from tauline.queries.tables import output_folder, price_models, side_tables, table
 from tauline.sources.model_store import load_models, save_models
 
 
 def model_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every saved model with the statistics and levels that it needs, and list the terms as loaded."""
     folder = f"{output_folder(spark, output)}/models"
-    saved = Design.load(PRICE_MODEL, table(spark, data_dir, "saved_stats"), table(spark, data_dir, "saved_levels"))
+    saved = Design.load(PRICE_MODEL, *side_tables(spark, data_dir))
     save_models(records.with_preparation(table(spark, data_dir, "saved_models"), saved), folder)
     return records.term_definitions(load_models(spark, folder))
 
@@ -47,7 +48,7 @@ def quantile_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_check_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models, older ones too, ranked by their loss on the current listings against the best constant."""
-    models = with_side_tables(table(spark, data_dir, "saved_models"), data_dir)
+    models = ModelSet.in_batches(table(spark, data_dir, "saved_models"), *side_tables(spark, data_dir), PRICE_MODEL)
     return scoring.rank_models(table(spark, data_dir, "listings"), models)
 
 

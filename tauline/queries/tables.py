@@ -81,13 +81,13 @@ def complete_feed(spark: SparkSession, data_dir: str, keep: Sequence[str] = ())
 def price_models(spark: SparkSession, data_dir: str, taus: Sequence[float] | None = None) -> ModelSet:
     """The current saved model of each quantile level, or of the given ones."""
     models = current_models(table(spark, data_dir, "saved_models"))
-    return with_side_tables(models if taus is None else models.where(F.col("tau").isin(list(taus))), data_dir)
+    models = models if taus is None else models.where(F.col("tau").isin(list(taus)))
+    return ModelSet.from_tables(models, *side_tables(spark, data_dir), listings.PRICE_MODEL)
 
 
-def with_side_tables(models: DataFrame, data_dir: str) -> ModelSet:
-    """The given saved models with the folder's statistics and levels."""
-    statistics, levels = (table(models.sparkSession, data_dir, name) for name in ("saved_stats", "saved_levels"))
-    return ModelSet.from_tables(models, statistics, levels, listings.PRICE_MODEL)
+def side_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The statistics and levels that the saved models were fitted with."""
+    return table(spark, data_dir, "saved_stats"), table(spark, data_dir, "saved_levels")
 
 
 def study_samples(spark: SparkSession, data_dir: str, keys: Sequence[str] = (), min_rows: int = 1) -> Samples:

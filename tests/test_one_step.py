@@ -107,3 +107,10 @@ def test_student_tails_at_all_degrees_of_freedom(spark):
 def test_normal_quantiles_exist_only_inside_the_unit_interval(spark):
     found = spark.range(1).selectExpr(*map(normal_quantile, ["0.975", "0", "1.2"])).first()
     assert list(found) == [approx(1.959963984540054), None, None]
+
+
+def test_one_tail_formula_keeps_ten_digits_from_one_to_a_trillion_degrees(spark):
+    grid = spark.sql("SELECT explode(array(0D, 1e-7, 0.3, 2, 6, 30)) AS t")
+    grid = grid.selectExpr("t", "explode(array(1D, 2, 7, 999999, 1000001, 1e12)) AS degrees")
+    for t, degrees, p_value in grid.selectExpr("*", two_sided_p_value("t", "degrees")).collect():
+        assert p_value == approx(by_hand.t_tail(t, degrees), rel=1e-10, abs=0)

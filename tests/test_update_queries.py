@@ -7,7 +7,10 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tauline.queries import preparation, scores, streams, updates
+from tauline.listings import PRICE_MODEL
+from tauline.operators.model_set import ModelSet
+from tauline.operators.scoring import rank_models
+from tauline.queries import preparation, scores, streams, tables, updates
 from tests import by_hand
 
 
@@ -132,3 +135,14 @@ def test_design_collinearity(spark, odd_dir, rows):
         earlier, own = x.values[:, : row.term_no], x.values[:, row.term_no]
         share = np.sum((own - earlier @ np.linalg.lstsq(earlier, own, rcond=1e-10)[0]) ** 2) / np.sum(own**2)
         assert (row.dependent, row.unexplained) == ((True, 0) if share < 1e-8 else (False, approx(share)))
+
+
+def test_a_store_of_hundreds_of_models_is_ranked_whole(spark, small_dir):
+    term = "struct('Intercept' AS term, string(NULL) AS column_name, string(NULL) AS level_name, 9 + id / 300 AS beta)"
+    store = spark.range(600).selectExpr("id AS model_id", "0.25D + id % 2 / 2 AS tau", "1D AS bandwidth", f"array({term}) AS terms")
+    batches = ModelSet.in_batches(store, *tables.side_tables(spark, small_dir), PRICE_MODEL)
+    ranked = rank_models(tables.table(spark, small_dir, "listings"), batches).toPandas().sort_values("model_id")
+    y = np.log(by_hand.complete(by_hand.read(small_dir, "listings")).price)
+    losses = [by_hand.loss(np.ones((len(y), 1)), y, [9 + n / 300], 0.25 + n % 2 / 2) for n in range(600)]
+    assert ranked.loss.values == approx(losses)
+    assert set(ranked.model_id[ranked.is_best]) == {2 * np.argmin(losses[odd::2]) + odd for odd in (0, 1)}
