@@ -122,7 +122,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, complete: DataFrame, formula: Formula) -> Preparation:
-        """Measure the scales and choose the levels of ``complete`` rows, in one scan."""
+        """Measure the scales and choose the levels of ``complete`` rows."""
         return cls.from_profile(formula, *profile_columns(complete, formula.numeric_columns, formula.categories))
 
     @classmethod

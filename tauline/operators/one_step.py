@@ -25,7 +25,9 @@ from tauline.plans.materialize import cached, settle
 from tauline.plans.sizes import GroupSizes
 from tauline.plans.totals import finish_models
 
-STEP_SCHEMA = "beta array<double>, beta_start array<double>, n_rows bigint, density double, loss double"
+STEP_SCHEMA = """
+    beta array<double>, beta_start array<double>, n_rows bigint, density double, loss double, gram array<double>
+"""
 
 
 def fit_pilot(
@@ -71,7 +73,7 @@ def take_step(
     """Replace ``beta`` by its correction, given the models' ``sums.score_entries``.
 
     The old coefficients become ``beta_start``, and ``n_rows``, ``density`` and ``loss`` describe them. Only
-    ``free`` terms move. The new ``beta`` is null if their cross-products are singular or the density is zero.
+    ``free`` terms move. The new ``beta`` is null if their part of ``gram`` is singular or the density is zero.
     """
 
     def finish(model: Model, totals: np.ndarray) -> Model:

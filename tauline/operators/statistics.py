@@ -11,7 +11,7 @@ from tauline.functions import sql
 from tauline.operators.prepare import Scale
 from tauline.operators.reshape import column_name, stack
 from tauline.plans.joins import lookup
-from tauline.plans.materialize import checkpoint
+from tauline.plans.materialize import checkpoint, concurrently, settle
 
 STATISTICS_SCHEMA = (
     "column_name string, row_count bigint, mean double, std_dev double, min_value double, max_value double"
@@ -24,7 +24,8 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Works on streams too, where a column gets its row once any input has arrived.
     """
     values = stack(df, {"value": [sql.finite_or_null(column) for column in columns]}, padded=not df.isStreaming)
-    return _summarize(values, columns).drop("slot")
+    summary = values.groupBy("slot").agg(*map(F.expr, ["count(value) AS row_count", *_moments("value")]))
+    return summary.select(column_name(columns), "*").drop("slot")
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,21 +34,16 @@ def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checkpoint(counts.select(column_name(columns), "level_name", "n_rows"))
 
 
-def profile_columns(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The results of :func:`describe_columns` and :func:`level_counts`, computed now from one scan."""
-    cells = {
-        "value": [sql.finite_or_null(column) for column in measures] + ["0D"] * len(categories),
-        "level_name": ["NULL"] * len(measures) + [sql.level_text(df.schema[column]) for column in categories],
-    }
-    # A null key would send the measures, padding included, past the aggregate's fast hash table.
-    level = F.expr(f"IF(slot < {len(measures)}, '', level_name)")
-    stacked = stack(df, cells, padded=True).withColumn("level_name", level)
-    summary = checkpoint(_summarize(stacked, [*measures, *categories], "level_name"))
-    counts = summary.where(f"slot >= {len(measures)} AND row_count > 0")
-    return (
-        summary.where(f"slot < {len(measures)}").drop("slot", "level_name"),
-        counts.selectExpr("column_name", "level_name", "row_count AS n_rows"),
-    )
+def profile_columns(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> list[DataFrame]:
+    """The results of :func:`describe_columns` and :func:`level_counts`, computed now and side by side.
+
+    The measures take one wide aggregate, and only the categories are stacked.
+    """
+    values = df.selectExpr(*(f"{sql.finite_or_null(column)} AS v{n}" for n, column in enumerate(measures)))
+    rows = (_described(column, f"v{n}") for n, column in enumerate(measures))
+    statistics = values.selectExpr(f"inline(array({', '.join(rows)}))")
+    counted = df if categories else df.limit(0)
+    return concurrently(df.sparkSession, lambda: settle(statistics, []), lambda: level_counts(counted, categories))
 
 
 def stack_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -85,10 +81,7 @@ def standardize_within(df: DataFrame, columns: Sequence[str], keys: Sequence[str
 
 def group_scales(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per group, ``n_rows`` and an array ``scales`` with the statistics of each column."""
-    described = [
-        f"struct({sql.text(column)} AS column_name, count(*) AS row_count, {', '.join(_moments(sql.name(column)))})"
-        for column in columns
-    ]
+    described = [_described(column, sql.name(column)) for column in columns]
     return df.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.expr(f"array({', '.join(described)}) AS scales"))
 
 
@@ -102,6 +95,5 @@ def _moments(value: str) -> list[str]:
     ]
 
 
-def _summarize(stacked: DataFrame, columns: Sequence[str], *also_by: str) -> DataFrame:
-    summary = stacked.groupBy("slot", *also_by).agg(*map(F.expr, ["count(value) AS row_count", *_moments("value")]))
-    return summary.select(column_name(columns), "*")
+def _described(column: str, value: str) -> str:
+    return f"struct({sql.text(column)} AS column_name, count({value}) AS row_count, {', '.join(_moments(value))})"

@@ -90,18 +90,20 @@ def score_entries(
     keys: Sequence[str] = (),
     labels: Sequence[str] = LABELS,
     zero_is_below: bool = False,
+    with_gram: bool = True,
 ) -> DataFrame:
     """The entries behind :func:`score_sums`, for jobs that store or stream them. :func:`named_sums` reads them.
 
     A few narrow models of a whole table are summed by one SQL aggregate, and all others by matrix products.
+    A caller that has the cross-products from an earlier scan turns ``with_gram`` off.
     """
     models = essentials(models, keys, labels).where("beta IS NOT NULL")
     few = [] if keys else models.collect()
-    if few and triangle_size(len(few[0].beta)) + len(few) * (4 + len(few[0].beta)) <= MAX_SQL_SUMS:
-        return _score_entries_in_sql(rows, few, models.select(*labels).schema, zero_is_below)
+    if few and with_gram * triangle_size(len(few[0].beta)) + len(few) * (4 + len(few[0].beta)) <= MAX_SQL_SUMS:
+        return _score_entries_in_sql(rows, few, models.select(*labels).schema, zero_is_below, with_gram)
 
     def amounts(x: np.ndarray, y: np.ndarray, group: list[Model]) -> Iterator[np.ndarray]:
-        gram = pack(x.T @ x)
+        gram = pack(x.T @ x) if with_gram else []
         for model in group:
             residuals, tau, bandwidth = snapped_residuals(x, y, model), model["tau"], model["bandwidth"]
             below = residuals <= 0 if zero_is_below else residuals < 0
@@ -113,10 +115,10 @@ def score_entries(
 
 
 def _score_entries_in_sql(
-    rows: DataFrame, models: Sequence[Row], labels: T.StructType, zero_is_below: bool
+    rows: DataFrame, models: Sequence[Row], labels: T.StructType, zero_is_below: bool, with_gram: bool
 ) -> DataFrame:
     x = [f"x{place}" for place in range(len(models[0].beta))]
-    gram = [f"sum({x[i]} * {x[j]})" for i in range(len(x)) for j in range(i + 1)]
+    gram = [f"sum({x[i]} * {x[j]})" for i in range(len(x)) for j in range(i + 1) if with_gram]
     residuals, vectors = [], []
     for n, model in enumerate(models):
         fitted = " + ".join(f"{term} * {sql.number(beta)}" for term, beta in zip(x, model.beta))
