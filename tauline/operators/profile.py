@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tauline.functions import sql
 from tauline.functions.text import format_bytes
 from tauline.operators.reshape import column_name, stack
-from tauline.operators.sampling import DEFAULT_SEED, copies_drawn, fingerprint
+from tauline.operators.sampling import DEFAULT_SEED, copies_drawn, fingerprint, mark_frequent
 from tauline.operators.statistics import stack_levels, statistics_of
+from tauline.plans.joins import lookup
+from tauline.plans.materialize import checkpoint
 from tauline.plans.quantiles import discrete_quantiles
 
 # Population skewness and kurtosis of ``value``. The kurtosis is not the excess: a normal sample has 3.
@@ -76,15 +79,24 @@ def histograms(df: DataFrame, n_bins: Mapping[str, int | None]) -> DataFrame:
     )
 
 
-def table_footprint(df: DataFrame, percents: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
-    """The rows and logical bytes of nested repeatable samples of the table, from one scan.
+def table_footprint(
+    df: DataFrame, percents: Sequence[int], seed: int = DEFAULT_SEED, row_key: Column | None = None
+) -> DataFrame:
+    """The rows and logical bytes of nested repeatable samples of the table.
 
-    Copies of a row are counted by their hash, so a much repeated row does not enter a sample all at once.
+    With a unique ``row_key`` this is one aggregate. Without one, copies of a row share their fate, unless they are
+    so many that they could sway a sample; those rows are found first and get their fair share.
     """
-    sized = df.selectExpr(f"{fingerprint(df.columns, seed)} AS hash", f"{sql.row_bytes(df.schema)} AS size")
-    taken = {percent: copies_drawn("count", "hash", f"{percent} / 100") for percent in percents}
+    hashed = F.expr(fingerprint(df.columns, seed)) if row_key is None else F.xxhash64(F.lit(seed), row_key)
+    sized = df.select(hashed.alias("_hash"), F.expr(f"{sql.row_bytes(df.schema)} AS size"), F.lit(1).alias("count"))
+    if row_key is None:
+        many = max(math.isqrt(df.count()) // 4, 2)
+        frequent = mark_frequent(sized, str(many)).where("_frequent").groupBy("_hash", "size").count()
+        repeated = checkpoint(frequent.where(F.col("count") >= many))
+        sized = lookup(sized, repeated.select("_hash"), ["_hash"], "anti", computed=True).union(repeated)
+    taken = {percent: copies_drawn("count", "_hash", f"{percent} / 100") for percent in percents}
     rows = [[str(percent), f"zeroifnull(sum({n}))", f"zeroifnull(sum({n} * size))"] for percent, n in taken.items()]
-    totals = sized.groupBy("hash", "size").count().selectExpr(sql.as_rows(rows, "sample_pct, n_rows, n_bytes"))
+    totals = sized.selectExpr(sql.as_rows(rows, "sample_pct, n_rows, n_bytes"))
     return totals.withColumn("size_text", format_bytes(F.col("n_bytes")))
 
 

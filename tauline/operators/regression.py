@@ -107,8 +107,8 @@ def corrected(fit: Fit) -> Fit:
 def quantile_regression(df: DataFrame, model: Formula | Design, taus: Sequence[float], pilot: Pilot = Pilot()) -> Fit:
     """Fit, correct and test the model at every level in ``taus``.
 
-    The table is scanned five times however many levels there are: for statistics and levels, twice for the
-    pilot, for the correction, and for the density at the result. Only row hashes and sums are shuffled.
+    The table is scanned six times however many levels there are: for statistics, for levels, twice for the
+    pilot, for the correction, and for the density at the result. Only samples and sums are shuffled.
     """
     fit = start_fit(df, model, taus, pilot)
     tested = with_sandwich_variance(fit.pilot, fit.models).withColumnRenamed("variance", "variance_pilot")

@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 from tauline.functions import sql
 from tauline.plans import ordering
 from tauline.plans.joins import lookup
+from tauline.plans.materialize import checkpoint
 from tauline.plans.sizes import GroupSizes
 
 DEFAULT_SEED = 1
+# A sample without a row key shuffles this many times its size, in order to count the copies of those rows.
+OVERDRAW = 4
+# The largest share of such a sample that the copies of one row may take at once.
+CLUMP_SHARE = 0.02
 
 
 def fingerprint(columns: Sequence[str], seed: int) -> str:
@@ -40,6 +45,18 @@ def copies_drawn(copies: str, hashed: str, rate: str) -> str:
     return f"least(ceil({copies} * ({rate}) - {uniform(hashed)}), {copies})"
 
 
+def mark_frequent(hashed: DataFrame, min_copies: str) -> DataFrame:
+    """Add ``_frequent``, which is true at least for every ``_hash`` that ``min_copies`` rows have.
+
+    They are found in a thin sample that expects sixty of those rows. Ten are enough, so the chance of missing one is
+    below 1e-15. Which rarer hashes are marked too is left to chance, so callers decide on exact counts.
+    """
+    seen = hashed.where(f"rand(0) * ({min_copies}) < 60").groupBy("_hash")
+    often = seen.agg(F.expr(f"count(*) >= least(10, min({min_copies})) AS _frequent")).where("_frequent")
+    marked = lookup(hashed, checkpoint(often), ["_hash"], "left", computed=True)
+    return marked.withColumn("_frequent", F.col("_frequent").isNotNull())
+
+
 def sample_bernoulli(
     df: DataFrame, fraction: float, seed: int = DEFAULT_SEED, identity: Sequence[str] | None = None
 ) -> DataFrame:
@@ -79,8 +96,9 @@ def sample_fixed_size(
     """Draw exactly ``factor`` times :func:`pilot_size` rows, or all, of each group. Every row is equally likely.
 
     The result has an extra column ``draw``: the rows with the lowest draws are again a random sample. With a
-    unique ``row_key`` the table is read once. Without one, copies of a row are first counted by their hash,
-    and the chosen rows are fetched in a second scan.
+    unique ``row_key`` the table is read once. Without one, copies of a row have the same hash and are counted,
+    so that they do not all share its fate. Only a few times the sample is shuffled for that: the rows of lowest
+    hash, and the much repeated ones that an earlier scan has found.
     """
     sizes = sizes or GroupSizes.count(df, keys)
     wanted = pilot_size_sql(factor)
@@ -99,15 +117,14 @@ def sample_fixed_size(
         drawn = lookup(df, plan, keys, computed=True).withColumn("draw", F.expr(uniform(fingerprint(row_key, seed))))
         return lowest_draws(drawn.where("draw < _rate"), row_key).selectExpr(*sql.names(df.columns), "draw")
 
-    hashed = df.withColumn("_hash", F.expr(fingerprint(df.columns, seed)))
-    counted = hashed.groupBy(*keys, "_hash").agg(F.count("*").alias("_copies"))
-    distinct = lookup(counted, plan, keys, computed=True)
-    candidates = _one_row_per_draw(distinct, copies_drawn("_copies", "_hash", "_rate"))
-    picks = lowest_draws(candidates, ["_hash"]).groupBy(*keys, "_hash", "_copies").agg(F.count("*").alias("_taken"))
-    fetched = lookup(hashed, picks, [*keys, "_hash"]).distinct()
-    return _one_row_per_draw(fetched, "_taken").selectExpr(*sql.names(df.columns), "draw")
-
-
-def _one_row_per_draw(distinct: DataFrame, taken: str) -> DataFrame:
-    copies = distinct.where(f"{taken} > 0").selectExpr("*", f"explode(sequence(0, {taken} - 1)) AS _copy")
-    return copies.selectExpr("*", f"(_copy + {uniform('_hash')}) / _copies AS draw")
+    share = f"least({OVERDRAW} * _rate, 1D)"
+    many = f"greatest({OVERDRAW * CLUMP_SHARE} * _wanted, 2)"
+    hashed = lookup(df, plan, keys, computed=True).withColumn("_hash", F.expr(fingerprint(df.columns, seed)))
+    passed = mark_frequent(hashed, many).where(f"_frequent OR {uniform('_hash')} < {share}")
+    counted = passed.groupBy(*sql.names(hashed.columns)).agg(F.count("*").alias("_copies"))
+    # The copies of a row that had only a ``share`` of a chance to get here spread their draws over that share.
+    spans = counted.selectExpr("*", f"IF(_copies >= {many}, 1D, {share}) AS _span", f"{uniform('_hash')} AS _first")
+    taken = "least(ceil((_copies * _rate - _first) / _span), _copies)"
+    copies = spans.where(f"_first < _span AND {taken} > 0").selectExpr("*", f"explode(sequence(0, {taken} - 1)) AS _copy")
+    candidates = copies.selectExpr("*", "(_first + _copy * _span) / _copies AS draw")
+    return lowest_draws(candidates, ["_hash"]).selectExpr(*sql.names(df.columns), "draw")

@@ -76,7 +76,8 @@ def row_and_block_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and bytes of samples of 10, 20, ... 100 percent of the listings, for sizing a pilot."""
-    return profile.table_footprint(table(spark, data_dir, "listings"), range(10, 101, 10))
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    return profile.table_footprint(table(spark, data_dir, "listings"), range(10, 101, 10), row_key=place)
 
 
 def format_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

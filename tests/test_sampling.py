@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tauline.operators import blocks
+from tauline.operators.profile import table_footprint
 from tauline.operators.sampling import sample_bernoulli, sample_fixed_size
 from tauline.plans import ordering
 from tauline.queries import preparation
@@ -71,3 +73,21 @@ def test_only_the_last_block_is_short(spark):
     assert [row.block_id for row in cut] == [place // 3 + 1 for place in range(24)]
     dealt = blocks.blocks_systematic(spark.range(-2, 2), F.col("id"), 3).collect()
     assert [row.block_id for row in dealt] == [1, 2, 0, 1]
+
+
+def test_a_keyless_sample_of_a_large_table_shuffles_only_a_small_share(spark):
+    drawn = sample_fixed_size(spark.range(4_000_000))
+    assert len(drawn.collect()) == by_hand.pilot_size(4_000_000)
+    assert 0 < max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(drawn)))) < 0.04 * 4_000_000
+
+
+def test_rows_with_a_moderate_number_of_copies_are_drawn_as_often_as_others(spark):
+    drawn = sample_fixed_size(spark.range(200_000).selectExpr("IF(id % 2 = 0, -1 - id DIV 40, id) AS value"))
+    assert drawn.selectExpr("avg(int(value < 0))").first()[0] == approx(0.5, abs=0.06)
+
+
+def test_the_footprint_of_a_much_repeated_row_is_fair_whatever_the_layout(spark):
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, -1, id) AS value")
+    sizes = table_footprint(rows, [10, 50, 100]).collect()
+    assert [row.n_rows for row in sizes] == approx([9000, 45_000, 90_000], rel=0.03)
+    assert table_footprint(rows.repartition(3), [10, 50, 100]).collect() == sizes
