@@ -15,7 +15,7 @@ from tauline.operators.cleaning import ExportFormat, clean_lines
 from tauline.plans.joins import lookup
 from tauline.plans.materialize import cached, concurrently
 from tauline.sources.archives import passage_lines, unzip
-from tauline.sources.csv_files import read_csv, write_csv
+from tauline.sources.csv_files import read_written_csv, write_csv
 from tauline.sources.lines import malformed_lines, with_field_count
 from tauline.sources.versions import finished_versions, new_version, publish, read_all
 
@@ -48,7 +48,7 @@ def clean_archives(archives: DataFrame, export: ExportFormat, output: str) -> No
 def read_clean_rows(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """The clean rows of all finished runs, typed by ``schema``."""
     folders = [f"{version}/clean" for version in finished_versions(spark, output, "ledger")]
-    return read_csv(spark, folders, schema, line_end="\n")
+    return read_written_csv(spark, folders, schema)
 
 
 def read_skipped_lines(spark: SparkSession, output: str) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tauline.functions import csv_fields, sql
-from tauline.sources.versions import latest_version, new_version
+from tauline.sources.lines import typed_fields
+from tauline.sources.versions import latest_version, publishing
 
 # Files whose fields may hold line breaks cannot be split for reading, so none is allowed to grow large.
 ROWS_PER_FILE = 500_000
+# Unicode reserves these code points for internal use. As separator and quote they make the CSV reader leave lines whole.
+_WHOLE_LINES = {"sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd1"}
 
 
 def read_csv(
@@ -19,20 +22,29 @@ def read_csv(
     paths: str | Sequence[str],
     schema: T.StructType,
     multi_line: bool = False,
-    line_end: str | None = None,
     with_file: bool = False,
 ) -> DataFrame:
     """Read files as one table, taking fields by position.
 
     A value that does not fit its column's type is null, and leaves the rest of its row intact. Missing
-    fields are null and extra ones are ignored. ``multi_line`` allows line breaks inside quoted fields.
+    fields are null and extra ones are ignored. Lines are split by the rule of ``csv_fields``, as line tables are.
+    ``multi_line`` allows line breaks inside quoted fields, which takes well-formed CSV and Spark's own parser.
     ``with_file`` puts first each row's ``file_name`` and a ``file_id``, which is a hash of that name.
     """
-    as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
     paths = [paths] if isinstance(paths, str) else list(paths)
-    text = spark.read.csv(paths, as_text, header=True, escape='"', multiLine=multi_line, lineSep=line_end)
-    origin = ["_metadata.file_path AS file_name", f"{sql.stable_id('_metadata.file_path')} AS file_id"]
-    return text.selectExpr(*(origin if with_file else []), *csv_fields.typed_columns(schema))
+    origin = {"file_name": "_metadata.file_path", "file_id": sql.stable_id("_metadata.file_path")} if with_file else {}
+    named = [f"{value} AS {name}" for name, value in origin.items()]
+    if multi_line:
+        return _parsed(spark, paths, schema, multiLine=True).selectExpr(*named, *csv_fields.typed_columns(schema))
+    lines = spark.read.csv(paths, "line string", header=True, **_WHOLE_LINES)
+    return typed_fields(lines.selectExpr(*named, "line"), schema, list(origin))
+
+
+def read_written_csv(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType, multi_line: bool = False
+) -> DataFrame:
+    """Read what :func:`write_csv` wrote. Those files are well-formed, so Spark's faster parser splits them alike."""
+    return _parsed(spark, paths, schema, multiLine=multi_line, lineSep="\n").selectExpr(*csv_fields.typed_columns(schema))
 
 
 def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
@@ -58,9 +70,15 @@ def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None) ->
 
 def publish_csv(df: DataFrame, folder: str, header: Sequence[str] | None = None) -> None:
     """Replace the CSV table in ``folder`` by writing its next version."""
-    write_csv(df, new_version(df.sparkSession, folder), header)
+    with publishing(df.sparkSession, folder) as path:
+        write_csv(df, path, header)
 
 
 def read_published_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The table that :func:`publish_csv` last wrote."""
-    return read_csv(spark, latest_version(spark, folder), schema, multi_line=True, line_end="\n")
+    return read_written_csv(spark, [latest_version(spark, folder)], schema, multi_line=True)
+
+
+def _parsed(spark: SparkSession, paths: Sequence[str], schema: T.StructType, **options) -> DataFrame:
+    as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
+    return spark.read.csv(list(paths), as_text, header=True, escape='"', **options)

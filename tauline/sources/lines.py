@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from tauline.functions import csv_fields, sql
 from tauline.plans.joins import lookup
 from tauline.plans.materialize import checkpoint
-from tauline.plans.ordering import number_rows, running_totals_by_piece
+from tauline.plans.ordering import number_rows
 
 LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
-LINES_PER_PIECE = 20_000
+# Ranges of lines are joined to their text in pieces of this many.
+LINES_PER_PIECE = 256
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -80,20 +81,21 @@ def malformed_lines(lines: DataFrame, n_fields: int, file_key: str = "file_id")
 def multiline_records(lines: DataFrame, header: Sequence[str], wanted: Sequence[str]) -> DataFrame:
     """The records that a quoted line break spreads over several lines, from ``first_line`` to ``last_line``.
 
-    Lines with an odd number of quotes open and close such records in turn. Fields are counted line by line
-    before any text is gathered, so a stray quote cannot pull the rest of its file into one row.
+    Lines with an odd number of quotes open and close such records in turn. Only their numbers are sorted, and
+    only the text between them is fetched. Fields are counted line by line before that text is gathered, so a stray
+    quote cannot pull the rest of its file into one row.
     """
-    flagged = lines.where("line_no > 1").withColumn("odd", F.expr(f"int({csv_fields.has_odd_quotes('line')})"))
-    piece = F.expr(f"line_no DIV {LINES_PER_PIECE}")
-    counted = running_totals_by_piece(flagged, {"odd_so_far": F.col("odd")}, ["line_no"], ["file_id"], piece)
-    parts = checkpoint(
-        counted.where("odd = 1 OR odd_so_far % 2 = 1").selectExpr(
-            "file_id", "(odd_so_far + 1) DIV 2 AS record_no", "odd_so_far % 2 = 0 AS closes", "line_no", "line"
-        )
-    )
     record = ["file_id", "record_no"]
-    separators = csv_fields.field_count("""IF(closes, line, concat(line, '"'))""") + " - 1"
-    is_whole = F.expr(f"bool_or(closes) AND sum({separators}) = {len(header) - 1}").alias("is_whole")
+    odd = checkpoint(lines.where(f"line_no > 1 AND {csv_fields.has_odd_quotes('line')}").select("file_id", "line_no"))
+    paired = number_rows(odd, ["line_no"], ["file_id"], odd.count()).withColumn("record_no", F.expr("(row_no + 1) DIV 2"))
+    spans = paired.groupBy(*record).agg(F.min("line_no").alias("opens"), F.max("line_no").alias("closes"))
+    pieces = spans.where("opens < closes").selectExpr(
+        "*", f"explode(sequence(opens DIV {LINES_PER_PIECE}, closes DIV {LINES_PER_PIECE})) AS piece"
+    )
+    near = lookup(lines.selectExpr("*", f"line_no DIV {LINES_PER_PIECE} AS piece"), pieces, ["file_id", "piece"])
+    parts = checkpoint(near.where("line_no BETWEEN opens AND closes"))
+    separators = csv_fields.field_count("""IF(line_no = closes, line, concat(line, '"'))""") + " - 1"
+    is_whole = F.expr(f"sum({separators}) = {len(header) - 1}").alias("is_whole")
     whole = parts.groupBy(*record).agg(is_whole).where("is_whole")
     in_order = r"sort_array(collect_list(struct(line_no, regexp_replace(line, '\\r\\z', '') AS line))).line"
     joined = lookup(parts, whole, record, "semi").groupBy(*record).agg(
@@ -108,8 +110,13 @@ def multiline_records(lines: DataFrame, header: Sequence[str], wanted: Sequence[
 
 
 def typed_csv_rows(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """The non-blank lines after the header, typed by position as ``csv_files.read_csv`` types files."""
-    body = with_fields(lines.where(f"line_no > 1 AND NOT {csv_fields.is_blank('line')}"))
+    """:func:`typed_fields` of the lines after the header, as ``csv_files.read_csv`` gives them for files."""
+    return typed_fields(lines.where("line_no > 1"), schema, keep)
+
+
+def typed_fields(lines: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of each non-blank ``line``, and its fields typed by position."""
+    body = with_fields(lines.where(f"NOT {csv_fields.is_blank('line')}"))
     fields = {name: csv_fields.field_at("fields", place) for place, name in enumerate(sql.names(schema.names))}
     text = [f"{csv_fields.unquoted(field)} AS {name}" for name, field in fields.items()]
     return body.selectExpr(*sql.names(keep), *text).selectExpr(*sql.names(keep), *csv_fields.typed_columns(schema))

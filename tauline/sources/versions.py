@@ -1,14 +1,17 @@
 """Folders whose contents are replaced by adding a version, never by deleting.
 
-Each write goes to a new ``version=N`` subfolder and counts once Spark has marked it with ``_SUCCESS``. A job
-that stops half way thus leaves the earlier data readable, and a job may read the folder that it writes.
-A folder takes one writer at a time. Old versions stay until the folder's owner removes them.
+Each write goes to a new subfolder such as ``v000002`` and counts once Spark has marked it with ``_SUCCESS``. A job
+that stops half way thus leaves the earlier data readable, and a job may read the folder that it writes. The file
+``_CURRENT`` names the version that was published last. Spark does not take these names for partitions, so a plain
+read of the folder cannot mix versions. A folder takes one writer at a time, and old versions stay until its owner
+removes them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +19,13 @@ from pyspark.sql import types as T
 
 from tauline.plans.ordering import first_per_group
 
-_VERSION = re.compile(r"version=(\d+)")
+POINTER = "_CURRENT"
+_VERSION = re.compile(r"v(\d{6,})")
 
 
 def new_version(spark: SparkSession, folder: str) -> str:
     """The path of the next version, after all finished and unfinished ones."""
-    return _version_path(folder, max(_version_numbers(spark, folder), default=0) + 1)
+    return _version_path(folder, _newest_number(spark, folder) + 1)
 
 
 def finished_versions(spark: SparkSession, folder: str, last_table: str = ".") -> list[str]:
@@ -32,19 +36,28 @@ def finished_versions(spark: SparkSession, folder: str, last_table: str = ".") -
 
 def latest_version(spark: SparkSession, folder: str) -> str:
     """The newest finished version. A path without any versions is taken to hold the data itself."""
-    paths = [_version_path(folder, number) for number in _version_numbers(spark, folder)]
-    if not paths:
+    if not (newest := _newest_number(spark, folder)):
         return folder
-    for path in reversed(paths):
-        if _exists(spark, f"{path}/_SUCCESS"):
-            return path
+    for number in range(newest, 0, -1):
+        if _exists(spark, f"{_version_path(folder, number)}/_SUCCESS"):
+            return _version_path(folder, number)
     raise FileNotFoundError(f"{folder} holds no finished version")
 
 
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path of the next version, to which ``_CURRENT`` is pointed once the block has written it."""
+    path = new_version(spark, folder)
+    yield path
+    file_system, pointer = _locate(spark, f"{folder}/{POINTER}")
+    with closing(file_system.create(pointer, True)) as stream:
+        stream.write(path.rpartition("/")[2].encode())
+
+
 def publish(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as the folder's next Parquet version, and return the written rows."""
-    path = new_version(df.sparkSession, folder)
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    with publishing(df.sparkSession, folder) as path:
+        df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
@@ -60,8 +73,8 @@ def read_all(spark: SparkSession, folder: str, table: str, schema: str | T.Struc
 
 def read_upserted(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
     """For each key, its row in the newest version that has one."""
-    reader = spark.read.schema(f"{schema}, version int").option("basePath", folder)
-    rows = reader.parquet(*_readable(spark, folder))
+    rows = spark.read.schema(schema).parquet(*_readable(spark, folder), recursiveFileLookup=True)
+    rows = rows.withColumn("version", F.regexp_extract("_metadata.file_path", f".*/{_VERSION.pattern}/", 1).cast("long"))
     return first_per_group(rows, 1, [F.desc("version")], keys).select(T.StructType.fromDDL(schema).names)
 
 
@@ -72,7 +85,7 @@ def _readable(spark: SparkSession, folder: str, last_table: str = ".") -> list[s
 
 
 def _version_path(folder: str, number: int) -> str:
-    return f"{folder.rstrip('/')}/version={number:06d}"
+    return f"{folder.rstrip('/')}/v{number:06d}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -85,7 +98,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _newest_number(spark: SparkSession, folder: str) -> int:
+    """The highest version, finished or not, or 0. Starting from the pointer saves listing all the earlier ones."""
+    file_system, pointer = _locate(spark, f"{folder}/{POINTER}")
+    current = None
+    if file_system.exists(pointer):
+        with closing(file_system.open(pointer)) as stream:
+            current = _VERSION.fullmatch(stream.readLine() or "")
+    number = int(current[1]) if current else max(_version_numbers(spark, folder), default=0)
+    while _exists(spark, _version_path(folder, number + 1)):
+        number += 1
+    return number
+
+
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
-    file_system, pattern = _locate(spark, f"{folder}/version=*")
+    file_system, pattern = _locate(spark, f"{folder}/v[0-9]*")
     matches = (_VERSION.fullmatch(status.getPath().getName()) for status in file_system.globStatus(pattern) or ())
     return sorted(int(match[1]) for match in matches if match)

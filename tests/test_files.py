@@ -30,13 +30,16 @@ def test_a_csv_rerun_replaces_the_table_and_missing_values_come_back_null(spark,
     csv_files.publish_csv(frame(spark, text=["old"], number=[1.0]), output)
     csv_files.publish_csv(missing, output)
     assert csv_files.read_published_csv(spark, output, missing.schema).collect() == [(None, None)] * 3
+    assert spark.read.csv(output, "text string, number double", header=True).where("text = 'old'").isEmpty()
+    assert spark.read.csv(f"{output}/{Path(output, versions.POINTER).read_text()}", header=True).count() == 3
 
 
 def test_files_and_line_tables_are_typed_alike(spark, tmp_path):
     schema = T.StructType.fromDDL("a string, b double, c double")
     (tmp_path / "1.csv").write_text('any,header\n"x ""y"", z", 1e2 ,unknown\n\n  \n A ,nan\n,"12,500",.5,extra\n')
-    (tmp_path / "2.csv").write_text("a,b,c\nq,1d,-3.\n")
+    (tmp_path / "2.csv").write_text('a,b,c\nq,1d,-3.\nx"y,z"w,q,2\n"cut,off,3\n#\\,\0\n')
     expected = {('x "y", z', 100.0, None), (" A ", None, None), (None, None, 0.5), ("q", None, -3.0)}
+    expected |= {('x"y,z"w', None, 2.0), ('"cut', None, 3.0), ("#\\", None, None)}
     paths = [str(path) for path in tmp_path.iterdir()]
     from_lines = lines.typed_csv_rows(lines.read_lines(spark, paths), schema, [])
     for table in (csv_files.read_csv(spark, paths, schema), from_lines):
@@ -65,3 +68,11 @@ def test_a_folder_with_only_unfinished_versions_is_not_read(spark, output):
     Path(versions.new_version(spark, output)).mkdir(parents=True)
     with pytest.raises(FileNotFoundError):
         versions.read_latest(spark, output)
+
+
+def test_later_writes_and_reads_do_not_list_the_earlier_versions(spark, output, monkeypatch):
+    versions.publish(spark.range(1), output)
+    monkeypatch.setattr(versions, "_version_numbers", None)
+    for n_rows in (2, 3):
+        versions.publish(spark.range(n_rows), output)
+        assert versions.read_latest(spark, output).count() == n_rows
