@@ -7,7 +7,6 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,8 +58,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn zipped exports into clean CSV files. Archives that are done already are skipped."""
-    for paths in batched(options.input, options.commit_every or len(options.input)):
-        clean.clean_archives(read_zip_files(spark, paths), EXPORT, options.output)
+    clean.clean_archives(read_zip_files(spark, options.input), EXPORT, options.output, options.commit_every)
     named = "IF(problem IS NULL, '', concat(file_name, ': ', problem)) AS problem"
     ledger = clean.read_ledger(spark, options.output).selectExpr("status", named, "1 AS archives", "n_kept", "n_bad")
     return ledger.groupBy("status", "problem").sum().toDF(*ledger.columns).orderBy("status", "problem")
@@ -153,7 +151,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     intake = command("clean", _clean, "input", "--output")
-    intake.add_argument("--commit-every", type=int, metavar="N", help="save progress after every N input paths")
+    intake.add_argument("--commit-every", type=int, metavar="N", help="save progress after every N archives")
+    intake.set_defaults(commit_every=clean.ARCHIVES_PER_SLICE)
     fitting = command("fit", _fit, *listings, "--tau", "--seed")
     fitting.add_argument("--pilot-fraction", type=float, nargs="?", const=0.01, help="default: sqrt(N) ln(N) rows")
     fitting.add_argument("--preparation", help="output folder of an earlier fit whose statistics and levels to reuse")

@@ -1,24 +1,28 @@
 """From zipped exports to clean CSV files, with a log of skipped lines and a ledger of archives.
 
-Each run adds one version to the output folder, with the tables ``clean``, ``skipped`` and ``ledger``. The
-ledger is written last and commits the version. A restart therefore ignores half-written rows and takes only
-the archives that no ledger lists, so every row is there exactly once.
+Archives are taken in slices. Each slice adds one version to the output folder, with the tables ``clean``,
+``skipped`` and ``ledger``. The ledger is written last and commits the version. A restart therefore ignores
+half-written rows and opens only the archives that no ledger lists, so every row is there exactly once.
 """
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tauline.operators.cleaning import ExportFormat, clean_lines
 from tauline.plans.joins import lookup
-from tauline.plans.materialize import cached, concurrently
-from tauline.sources.archives import passage_lines, unzip
+from tauline.plans.materialize import concurrently, scratch_tables
+from tauline.sources.archives import SMALL_ROW_GROUPS, intact, passage_lines, unzip
 from tauline.sources.csv_files import read_written_csv, write_csv
 from tauline.sources.lines import malformed_lines, with_field_count
 from tauline.sources.versions import finished_versions, new_version, publish, read_all
 
+ARCHIVES_PER_SLICE = 5000
+
 LEDGER_SCHEMA = """
     archive_id bigint, file_name string, status string, n_lines bigint, n_kept bigint, n_bad bigint,
     first_bad_line bigint, problem string
@@ -26,15 +30,26 @@ LEDGER_SCHEMA = """
 SKIPPED_SCHEMA = "archive_id bigint, line_no bigint, field_count int, bad_so_far bigint, line string"
 
 
-def clean_archives(archives: DataFrame, export: ExportFormat, output: str) -> None:
+def clean_archives(
+    archives: DataFrame, export: ExportFormat, output: str, archives_per_slice: int = ARCHIVES_PER_SLICE
+) -> None:
     """Clean the archives that ``output`` does not hold yet. Unreadable ones are entered in the ledger."""
-    spark = archives.sparkSession
+    spark, waiting = archives.sparkSession, archives.select("archive_id")
     if finished_versions(spark, output, "ledger"):
-        archives = lookup(archives, read_ledger(spark, output).select("archive_id"), ["archive_id"], "anti")
-        if archives.isEmpty():
-            return
+        waiting = lookup(waiting, read_ledger(spark, output).select("archive_id"), ["archive_id"], "anti")
+    ids = (row.archive_id for row in waiting.orderBy("archive_id").toLocalIterator())
+    for chosen in batched(ids, archives_per_slice):
+        _clean_slice(archives.where(f"archive_id IN ({', '.join(f'{n}L' for n in chosen)})"), export, output)
+    if not finished_versions(spark, output, "ledger"):
+        # Without any archives, an empty version gives readers empty tables.
+        _clean_slice(archives, export, output)
+
+
+def _clean_slice(archives: DataFrame, export: ExportFormat, output: str) -> None:
+    spark = archives.sparkSession
     version = new_version(spark, output)
-    with cached(unzip(archives)) as passages:
+    with scratch_tables(spark, **SMALL_ROW_GROUPS) as stage:
+        passages = intact(stage(unzip(archives)))
         lines = passage_lines(passages)
         concurrently(
             spark,

@@ -50,21 +50,21 @@ def settle(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     return checkpoint(models) if keys else models.sparkSession.createDataFrame(models.toArrow(), models.schema)
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, **options: str) -> DataFrame:
     """Write ``df`` to the shared folder as Parquet. This is the better choice for whole tables.
 
     The copy is removed when the application ends.
     """
     spark = df.sparkSession
     folder = fresh_folder(spark, "staged")
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+def scratch_tables(spark: SparkSession, **options: str) -> Iterator[Stage]:
     """A function that writes a table to the shared folder and reads it back, for jobs of several large steps.
 
     A step's shuffle files are released as soon as its table is written, and the tables go when the block ends.
@@ -74,7 +74,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
 
     def stage(df: DataFrame) -> DataFrame:
         path = f"{folder}/{uuid.uuid4().hex}"
-        df.write.parquet(path, compression="zstd")
+        df.write.options(**options).parquet(path, compression="zstd")
         return spark.read.schema(df.schema).parquet(path)
 
     try:

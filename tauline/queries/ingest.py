@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tauline.jobs import clean, merge
 from tauline.listings import EXPORT, SCHEMA
 from tauline.operators import reshape
-from tauline.plans.materialize import spread
+from tauline.plans.materialize import spread, staged
 from tauline.queries.tables import listing_archives, output_folder, table
 from tauline.sources import archives, csv_files, lines
 from tauline.sources.versions import publish
@@ -19,9 +19,9 @@ TIMING_SCHEMA = "probe_no bigint, seconds double, sample_size bigint, byte_size
 
 def zip_line_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The numbered lines of every zipped export. Archives that cannot be read are listed in ``unreadable``."""
-    passages = archives.unzip(listing_archives(spark, data_dir))
+    passages = staged(archives.unzip(listing_archives(spark, data_dir)), **archives.SMALL_ROW_GROUPS)
     publish(archives.unreadable_archives(passages), f"{output_folder(spark, output)}/unreadable")
-    return archives.passage_lines(passages)
+    return archives.passage_lines(archives.intact(passages))
 
 
 def clean_listing_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

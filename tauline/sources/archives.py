@@ -1,8 +1,7 @@
 """Zip archives as numbered lines of text.
 
-A zip member cannot be split, so one task inflates it. That task only cuts the text into passages of whole
-lines. Those of a large archive are then dealt out over the cluster, so that all executors parse it. Those of
-small archives stay where they are.
+A zip member cannot be split, so one task inflates it, once. That task only cuts the text into passages of whole
+lines and writes them down in small row groups, from which all executors then parse it.
 """
 
 from __future__ import annotations
@@ -14,23 +13,23 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from typing import IO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tauline.functions import csv_fields, sql
+from tauline.plans.joins import lookup
+from tauline.sources.storage import Storage
 
 PASSAGE_SCHEMA = "archive_id bigint, file_name string, first_line bigint, n_lines bigint, text string, problem string"
-PASSAGE_BYTES = 2**18
-PASSAGES_PER_BATCH = 32
+PASSAGE_BYTES = 2**15
+PASSAGES_PER_BATCH = 256
+# Options for writing passages as Parquet.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
 
-# The text of a larger archive is shuffled.
-SHARED_ARCHIVE_BYTES = 2 * 2**20
 # Larger files are streamed from storage inside the task, not loaded into a binary column.
 LOADED_FILE_BYTES = 256 * 2**20
 
@@ -40,10 +39,11 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFErro
 def read_zip_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The ``*.zip`` files at the paths as ``archive_id``, ``file_name`` and ``content``.
 
-    The id is a hash of the path, and so the same in every run. ``content`` is null for large files.
+    The id is a hash of the path, and so the same in every run. A filter on it keeps the other files from being
+    opened. ``content`` is null for large files.
     """
     files = spark.read.load(paths if isinstance(paths, str) else list(paths), "binaryFile", pathGlobFilter="*.zip")
-    named = files.selectExpr(f"{sql.stable_id('path')} AS archive_id", "path AS file_name", "*")
+    named = files.selectExpr(f"{sql.stable_id('_metadata.file_path')} AS archive_id", "path AS file_name", "*")
     loaded = named.where(F.col("length") <= LOADED_FILE_BYTES).select("archive_id", "file_name", "content")
     streamed = named.where(F.col("length") > LOADED_FILE_BYTES).select("archive_id", "file_name")
     return loaded.unionByName(streamed, allowMissingColumns=True)
@@ -52,10 +52,10 @@ def read_zip_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 def unzip(archives: DataFrame) -> DataFrame:
     """The first member of each archive as passages of ``n_lines`` lines, starting at ``first_line``.
 
-    Every archive also gets one row without text, whose ``problem`` says why it is unreadable, if it is.
-    An unreadable archive gives no text at all, even if the damage lies near its end.
+    Every archive ends with one row without text, whose ``problem`` says why it is unreadable, if it is. Damage may
+    show only in the checksum at the end, so write the result down and take the :func:`intact` part of that.
     """
-    schema = T.StructType.fromDDL(PASSAGE_SCHEMA)
+    schema, storage = T.StructType.fromDDL(PASSAGE_SCHEMA), Storage.of(archives.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,19 +63,20 @@ def unzip(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for archive in batch.to_pylist():
                 content = archive.pop("content")
-                for passage in _passages(archive["file_name"], content):
+                for passage in _passages(storage, archive["file_name"], content):
                     pending.append(archive | passage)
                     if len(pending) == PASSAGES_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                         pending = []
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    spark = archives.sparkSession
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    archives = archives.select("archive_id", "file_name", "content")
-    is_large = F.expr(f"content IS NULL OR octet_length(content) > {SHARED_ARCHIVE_BYTES}")
-    shared = archives.where(is_large).mapInArrow(inflate, schema).repartition(n_tasks, "archive_id", "first_line")
-    return archives.where(~is_large).mapInArrow(inflate, schema).union(shared)
+    return archives.select("archive_id", "file_name", "content").mapInArrow(inflate, schema)
+
+
+def intact(passages: DataFrame) -> DataFrame:
+    """The result of :func:`unzip` without the text of archives that turned out to be unreadable."""
+    text = lookup(passages.where("n_lines > 0"), unreadable_archives(passages).select("archive_id"), ["archive_id"], "anti")
+    return text.union(passages.where("n_lines = 0"))
 
 
 def passage_lines(passages: DataFrame) -> DataFrame:
@@ -89,36 +90,28 @@ def unreadable_archives(passages: DataFrame) -> DataFrame:
     return passages.where("problem IS NOT NULL").select("archive_id", "file_name", "problem")
 
 
-def _passages(file_name: str, content: bytes | None) -> Iterator[dict]:
-    with _open(file_name, content) as file:
-        # An I/O error in memory means damage. From storage it may pass, so it fails the task, which is retried.
-        problem = _find_damage(file, _DAMAGE if content is None else (*_DAMAGE, OSError))
-        yield {"first_line": 0, "n_lines": 0, "problem": problem}
-        first_line = 1
-        for block in () if problem else _blocks_of_lines(file):
-            text = block.removesuffix(b"\n").decode("utf-8", errors="replace")
-            n_lines = text.count("\n") + 1
-            yield {"first_line": first_line, "n_lines": n_lines, "text": text}
-            first_line += n_lines
+def _passages(storage: Storage, file_name: str, content: bytes | None) -> Iterator[dict]:
+    # An I/O error in memory means damage. From storage it may pass, so it fails the task, which is retried.
+    damage, first_line, problem = _DAMAGE if content is None else (*_DAMAGE, OSError), 1, None
+    with _open(storage, file_name, content) as file:
+        try:
+            for block in _blocks_of_lines(file):
+                text = block.removesuffix(b"\n").decode("utf-8", errors="replace")
+                n_lines = text.count("\n") + 1
+                yield {"first_line": first_line, "n_lines": n_lines, "text": text}
+                first_line += n_lines
+        except damage as error:
+            problem = f"{type(error).__name__}: {error}"
+    yield {"first_line": 0, "n_lines": 0, "problem": problem}
 
 
-def _open(file_name: str, content: bytes | None) -> IO[bytes]:
+def _open(storage: Storage, file_name: str, content: bytes | None) -> IO[bytes]:
     if content is not None:
         return io.BytesIO(content)
-    file_system, path = fs.FileSystem.from_uri(quote(file_name, safe="/:@"))
+    file_system, path = storage.locate(file_name)
     return file_system.open_input_file(path)
 
 
-def _find_damage(file: IO[bytes], errors: tuple[type[Exception], ...]) -> str | None:
-    """Read the first member to its end, where its checksum is tested."""
-    try:
-        for _ in _blocks_of_lines(file):
-            pass
-    except errors as error:
-        return f"{type(error).__name__}: {error}"
-    return None
-
-
 def _blocks_of_lines(file: IO[bytes]) -> Iterator[bytes]:
     with zipfile.ZipFile(file) as archive:
         if not archive.infolist():

@@ -9,11 +9,15 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyarrow import fs
 
 from tauline.jobs import clean
 from tauline.listings import EXPORT, SCHEMA
+from tauline.plans.materialize import staged
 from tauline.queries import cleaning_sql, ingest, ingest_sql, tables
 from tauline.sources import archives
+from tauline.sources.storage import Storage
+from tauline.sources.versions import read_latest
 from tests import by_hand
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -37,14 +41,18 @@ def unzipped(data_dir) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["file_id", "line_no", "line"])
 
 
-def test_zip_line_scan(spark, data_dir, unzipped):
-    assert_same_rows(ingest.zip_line_scan(spark, data_dir).collect(), unzipped.values.tolist())
+def test_zip_line_scan(spark, data_dir, unzipped, output):
+    assert_same_rows(ingest.zip_line_scan(spark, data_dir, output).collect(), unzipped.values.tolist())
+    reported = {row.archive_id for row in read_latest(spark, f"{output}/unreadable").collect()}
+    assert reported == set(by_hand.read(data_dir, "listing_archives").archive_id) - set(unzipped.file_id) != set()
 
 
-@pytest.mark.parametrize("exceeded_limit", [None, "SHARED_ARCHIVE_BYTES", "LOADED_FILE_BYTES"])
-def test_a_folder_of_awkward_archives(spark, tmp_path, monkeypatch, exceeded_limit):
-    if exceeded_limit:
-        monkeypatch.setattr(archives, exceeded_limit, 0)
+@pytest.mark.parametrize("loaded_file_bytes", [archives.LOADED_FILE_BYTES, 0], ids=["loaded", "streamed"])
+@pytest.mark.parametrize("mounted", [False, True], ids=["local path", "mount table"])
+def test_a_folder_of_awkward_archives(spark, tmp_path, monkeypatch, loaded_file_bytes, mounted):
+    spark, store = spark.newSession(), f"store{loaded_file_bytes}"
+    spark.conf.set(f"fs.viewfs.mounttable.{store}.link./exports", tmp_path.as_uri())
+    monkeypatch.setattr(archives, "LOADED_FILE_BYTES", loaded_file_bytes)
     monkeypatch.setattr(archives, "PASSAGE_BYTES", 4)
     files = {
         "good 100%": zipped(b"head\r\n\n a\rb \xff\n\n\nlast", b"ignored"),
@@ -55,8 +63,8 @@ def test_a_folder_of_awkward_archives(spark, tmp_path, monkeypatch, exceeded_lim
     }
     for name, content in files.items():
         (tmp_path / f"{name}.zip").write_bytes(content)
-    passages = archives.unzip(archives.read_zip_files(spark, str(tmp_path)))
-    found = archives.passage_lines(passages).orderBy("line_no").select("line_no", "line").collect()
+    passages = staged(archives.unzip(archives.read_zip_files(spark, f"viewfs://{store}/exports" if mounted else str(tmp_path))))
+    found = archives.passage_lines(archives.intact(passages)).orderBy("line_no").select("line_no", "line").collect()
     assert found == list(enumerate(["head", "", "a\rb �", "", "", "last"], start=1))
     unreadable = {Path(row.file_name).stem for row in archives.unreadable_archives(passages).collect()}
     assert unreadable == {"no member", "cut", "bad checksum"}
@@ -92,3 +100,32 @@ def test_a_restart_after_a_crash_writes_no_row_twice(spark, data_dir, tmp_path,
         clean.clean_archives(everything, EXPORT, folder)
     for read in (clean.read_ledger, lambda session, folder: clean.read_clean_rows(session, folder, SCHEMA)):
         assert Counter(read(spark, output).collect()) == Counter(read(spark, unbroken).collect())
+
+
+def test_a_restart_does_not_open_the_archives_of_finished_slices(spark, tmp_path, output, monkeypatch):
+    (exports := tmp_path / "exports").mkdir()
+    for number in range(4):
+        (exports / f"{number}.zip").write_bytes(zipped(b"header\n" + b"," * 65))
+    listed, clean_slice = archives.read_zip_files(spark, str(exports)), clean._clean_slice
+
+    def stop_after_one_slice(*arguments):
+        clean_slice(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as stop, pytest.raises(InterruptedError):
+        stop.setattr(clean, "_clean_slice", stop_after_one_slice)
+        clean.clean_archives(listed, EXPORT, output, archives_per_slice=2)
+    finished = clean.read_ledger(spark, output).collect()
+    # These files are still listed, so opening one of them again would fail.
+    for entry in finished:
+        (exports / Path(entry.file_name).name).unlink()
+    clean.clean_archives(listed, EXPORT, output, archives_per_slice=2)
+    assert len(finished) == 2 and [entry.n_kept for entry in clean.read_ledger(spark, output).collect()] == [1] * 4
+
+
+def test_object_store_paths_get_the_sessions_credentials(monkeypatch):
+    # The keys and the address are made up for the test.
+    settings = {"fs.s3a.access.key": "shared", "fs.s3a.bucket.cars.access.key": "own", "fs.s3a.endpoint": "s3.example"}
+    monkeypatch.setattr(fs, "S3FileSystem", dict)
+    options = {"access_key": "own", "endpoint_override": "s3.example"}
+    assert Storage(settings).locate("s3a://cars/a b/100%.zip") == (options, "cars/a b/100%.zip")
