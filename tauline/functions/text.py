@@ -46,8 +46,8 @@ def recode_values(value: Column | str, old: str, new: str) -> Column:
 
 
 def erase_pattern(value: Column | str, pattern: str) -> Column:
-    """Empty text if the whole value matches the regular expression, else the value."""
-    return F.regexp_replace(value, whole_match(pattern), "")
+    """The value without any of the regular expression's matches."""
+    return F.regexp_replace(value, pattern, "")
 
 
 def whole_match(pattern: str) -> str:

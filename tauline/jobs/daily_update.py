@@ -6,6 +6,8 @@ coefficients up to any day then follow from a running total of those.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tauline.operators.model_set import ModelSet
 from tauline.operators.one_step import take_step
 from tauline.operators.sums import score_entries
 from tauline.plans.materialize import checkpoint
-from tauline.sources.versions import publish, read_upserted
+from tauline.sources.versions import finished_versions, publish, read_upserted
 
 # The sums of the base table are stored under a null day.
 SUMS_SCHEMA = "day date, model_id bigint, slot int, amount double"
@@ -32,11 +34,23 @@ def store_daily_sums(df: DataFrame, models: ModelSet, folder: str) -> None:
     publish(score_entries(models.matrix(df, ["day"]), models.for_each(days), ["day"], _LABELS), folder)
 
 
+def stored_days(spark: SparkSession, models: ModelSet, folder: str) -> set[date | None]:
+    """The days that have sums for all of these models. None stands for the base table."""
+    if not finished_versions(spark, folder):
+        return set()
+    counted = _stored_sums(spark, models, folder).where("slot = 0").groupBy("day").count()
+    return {day for day, n_models in counted.collect() if n_models == len(models.models)}
+
+
 def daily_models(spark: SparkSession, models: ModelSet, folder: str) -> DataFrame:
     """For each stored ``day``, the models after one step over the base table and all days up to that one."""
-    stored = read_upserted(spark, folder, ["day", "model_id", "slot"], SUMS_SCHEMA)
-    stored = stored.where(F.col("model_id").isin([model.model_id for model in models.models]))
+    stored = _stored_sums(spark, models, folder)
     so_far = F.sum("amount").over(Window.partitionBy("model_id", "slot").orderBy(F.asc_nulls_first("day")))
     running = stored.withColumn("amount", so_far).where("day IS NOT NULL")
     days = stored.where("day IS NOT NULL AND slot = 0").select("day").distinct()
     return take_step(running, models.for_each(days), ["day"], _LABELS)
+
+
+def _stored_sums(spark: SparkSession, models: ModelSet, folder: str) -> DataFrame:
+    stored = read_upserted(spark, folder, ["day", "model_id", "slot"], SUMS_SCHEMA)
+    return stored.where(F.col("model_id").isin([model.model_id for model in models.models]))

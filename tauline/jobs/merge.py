@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tauline.listings import FEED_SCHEMA
 from tauline.plans.joins import lookup
+from tauline.plans.materialize import literal_table
 from tauline.plans.ordering import first_per_group
-from tauline.sources.versions import new_version, publish, read_all
+from tauline.sources.versions import finished_versions, new_version, publish, read_all
 
 
 def newest_observations(feed: DataFrame) -> DataFrame:
@@ -39,10 +40,16 @@ def take_in(batch: DataFrame, output: str) -> None:
 
 def publish_merged(listings: DataFrame, output: str) -> DataFrame:
     """Merge all logged batches into the original ``listings``, publish that as ``merged``, and return it."""
-    logged = read_all(listings.sparkSession, f"{output}/log", "newest", FEED_SCHEMA, "newest")
-    return publish(merge(listings, logged), f"{output}/merged")
+    return publish(merge(listings, _logged(listings.sparkSession, output, "newest")), f"{output}/merged")
 
 
 def read_set_aside(spark: SparkSession, output: str) -> DataFrame:
     """The feed rows that could not be merged for lack of a ``listing_id``, each once."""
-    return read_all(spark, f"{output}/log", "set_aside", FEED_SCHEMA, "newest").distinct()
+    return _logged(spark, output, "set_aside").distinct()
+
+
+def _logged(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """A log to which nothing has been added yet is an empty feed."""
+    if not finished_versions(spark, f"{output}/log", "newest"):
+        return literal_table(spark, [], FEED_SCHEMA)
+    return read_all(spark, f"{output}/log", table, FEED_SCHEMA, "newest")

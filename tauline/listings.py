@@ -73,6 +73,9 @@ EXPORT = ExportFormat(
     },
 )
 
+# What cleaning erases from a description: each pair of double quotes, and all between them.
+QUOTED_TEXT = '"[^"]*"'
+
 STRINGS = [column for column in EXPORT.columns if column not in DOUBLES]
 SCHEMA = T.StructType([T.StructField(c, T.DoubleType() if c in DOUBLES else T.StringType()) for c in EXPORT.columns])
 FEED_SCHEMA = T.StructType(

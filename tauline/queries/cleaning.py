@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tauline import listings
 from tauline.functions import csv_fields, text
-from tauline.listings import CODES, COLOURS, ENGINE_FIELDS, EXPORT, UNIT_FIELDS
+from tauline.listings import CODES, COLOURS, ENGINE_FIELDS, EXPORT, QUOTED_TEXT, UNIT_FIELDS
 from tauline.operators import cleaning
 from tauline.queries.tables import table
-from tauline.sources.lines import split_records
+from tauline.sources.lines import quoted_field, split_records, well_formed
 
 PLACE = ["file_id", "line_no"]
 
@@ -82,8 +82,22 @@ def lowercase_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of the options, power and torque once quoted lists and ratings are erased."""
-    return clean_listings(spark, data_dir).select(*PLACE, *EXPORT.erased)
+    """What is left of the description, options, power and torque once quoted text, lists and ratings are erased."""
+    patterns = {"description": QUOTED_TEXT} | {column: text.whole_match(whole) for column, whole in EXPORT.erased.items()}
+    left = {column: text.null_if_empty(text.erase_pattern(column, pattern)) for column, pattern in patterns.items()}
+    return _quoted_fields(spark, data_dir, list(patterns)).withColumns(left)
+
+
+def erase_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw description without its quoted text, and how many characters that removes."""
+    erased = _quoted_fields(spark, data_dir, ["description"]).withColumn("left", text.erase_pattern("description", QUOTED_TEXT))
+    n_erased = (F.length("description") - F.length("left")).cast("long")
+    return erased.select(*PLACE, text.null_if_empty("left").alias("description"), n_erased.alias("n_erased"))
+
+
+def _quoted_fields(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    lines = well_formed(table(spark, data_dir, "raw_lines"), len(EXPORT.header))
+    return lines.selectExpr(*PLACE, *(f"{quoted_field(EXPORT.fields, column)} AS {column}" for column in columns))
 
 
 def _apply_rule(spark: SparkSession, data_dir: str, rule: cleaning.Rule, columns: Sequence[str]) -> DataFrame:

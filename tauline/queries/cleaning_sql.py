@@ -13,6 +13,16 @@ _without_spaces = "replace({0}, ' ', '')".format
 _or_unknown = "coalesce(nullif({0}, ''), 'unknown')".format
 _as_awd = "replace({0}, '4WD', 'AWD')".format
 _month = "split_part({0}, '-', 2)".format
+_UNQUOTED_PART = """array_to_string(list_slice(string_split(f[13], '"'), 1, -1, 2), '')"""
+
+
+def _is_erased(column: str) -> str:
+    pattern = EXPORT.erased[column].replace("'", "''")
+    return f"regexp_full_match(f[{EXPORT.fields.index(column) + 1}], '(?s){pattern}')"
+
+
+def _unless_erased(column: str) -> str:
+    return f"CASE WHEN NOT {_is_erased(column)} THEN nullif(f[{EXPORT.fields.index(column) + 1}], '') END AS {column}"
 
 
 def _figure(value: str) -> str:
@@ -22,9 +32,7 @@ def _figure(value: str) -> str:
 def _cleaned(column: str) -> str:
     value = raw(column)
     if column in EXPORT.erased:
-        pattern = EXPORT.erased[column].replace("'", "''")
-        is_erased = f"regexp_full_match(f[{EXPORT.fields.index(column) + 1}], '(?s){pattern}')"
-        value = f"CASE WHEN {is_erased} THEN '' ELSE {value} END"
+        value = f"CASE WHEN {_is_erased(column)} THEN '' ELSE {value} END"
     for columns, rule in (
         (UNIT_FIELDS, _figure),
         (ENGINE_FIELDS, _first_word),
@@ -88,4 +96,12 @@ FILL_UNKNOWN = _per_line(_or_unknown, [*CODES, "owner_count"])
 RECODE_VALUES = _per_line(_as_awd, ["wheel_system"])
 MONTH_OF_DATE = _per_line(_month, ["listed_date"])
 LOWERCASE_VALUES = _per_line("lower({0})".format, STRINGS)
-ERASE_PATTERN = f"SELECT file_id, line_no, major_options, power, torque FROM ({CLEAN_LISTINGS})"
+ERASE_PATTERN = f"""
+    SELECT file_id, line_no, nullif({_UNQUOTED_PART}, '') AS description, {", ".join(map(_unless_erased, EXPORT.erased))}
+    FROM {WELL_FORMED}
+"""
+ERASE_DESCRIPTION = f"""
+    SELECT file_id, line_no, nullif({_UNQUOTED_PART}, '') AS description,
+           length(f[13]) - length({_UNQUOTED_PART}) AS n_erased
+    FROM {WELL_FORMED}
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,12 +115,24 @@ def sandwich_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.with_t_tests(terms, SMALLEST_P_VALUE).select("tau", "term", "beta", "std_error", "p_value")
 
 
-def incremental_daily_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the sums of the listings and of each delivery day, and give the median coefficients after each day."""
+def incremental_daily_update(
+    spark: SparkSession, data_dir: str, output: str | None = None, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Store the sums of the listings and of each delivery day, and give the median coefficients after each day.
+
+    The listings are read only if ``output`` lacks their sums. Of the feed, only the given ``days`` are read, or by
+    default those from the last stored day on, which may have been incomplete.
+    """
     median, folder = price_models(spark, data_dir, MEDIAN), f"{output_folder(spark, output)}/sums"
-    feed = complete_feed(spark, data_dir, ["received_at"]).withColumn("day", F.to_date("received_at")).distinct()
-    daily_update.store_base_sums(table(spark, data_dir, "listings"), median, folder)
-    daily_update.store_daily_sums(feed, median, folder)
+    stored = daily_update.stored_days(spark, median, folder)
+    if None not in stored:
+        daily_update.store_base_sums(table(spark, data_dir, "listings"), median, folder)
+    feed = complete_feed(spark, data_dir, ["received_at"]).withColumn("day", F.to_date("received_at"))
+    if first_day := min(days) if days else max(stored - {None}, default=None):
+        feed = feed.where(f"received_at >= TIMESTAMP_NTZ '{first_day}'")
+    if days is not None:
+        feed = feed.where(F.col("day").isin(list(days)))
+    daily_update.store_daily_sums(feed.distinct(), median, folder)
     terms = by_term(daily_update.daily_models(spark, median, folder), median.design.names, ["beta"])
     return terms.selectExpr("day AS received_on", "term", "beta", "density", "n_rows")
 

@@ -6,6 +6,7 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tauline.operators.design import Design
 from tauline.operators.model_set import ModelSet, SavedModel
 from tauline.operators.one_step import one_step_update
 from tauline.operators.prepare import Formula
-from tauline.queries import ingest_sql, streams, tables
+from tauline.queries import ingest_sql, streams, tables, updates
 from tauline.sources.versions import read_latest
 from tauline.streaming.feed import one_step_stream
 from tauline.streaming.runs import catch_up
@@ -76,3 +77,19 @@ def test_processing_a_day_again_replaces_its_sums(spark, small_dir, output):
         daily_update.store_daily_sums(rows.limit(n_rows).withColumn("day", F.to_date(F.lit(day))), median, output)
     by_day = daily_update.daily_models(spark, median, output).orderBy("day").collect()
     assert [model.n_rows for model in by_day] == [700, 730]
+
+
+def test_a_daily_update_reads_neither_the_listings_nor_finished_days_again(spark, small_dir, tmp_path, output):
+    feed = pq.read_table(f"{small_dir}/listing_feed.parquet").sort_by("received_at")
+    day = feed["received_at"].cast("date32")
+    first, second = tmp_path / "first", tmp_path / "second"
+    for folder, rows in ((first, feed[: len(feed) // 2]), (second, feed.filter(pc.greater_equal(day, day[len(feed) // 2 - 1])))):
+        folder.mkdir()
+        pq.write_table(rows, folder / "listing_feed.parquet")
+        for side_table in Path(small_dir).glob("saved_*.parquet"):
+            shutil.copyfile(side_table, folder / side_table.name)
+    shutil.copyfile(f"{small_dir}/listings.parquet", first / "listings.parquet")
+    updates.incremental_daily_update(spark, str(first), output)
+    expected = updates.incremental_daily_update(spark, small_dir).collect()
+    for days in (None, [day[-1].as_py()]):
+        assert_same_rows(updates.incremental_daily_update(spark, str(second), output, days).collect(), expected)
