@@ -12,7 +12,7 @@ from tauline.jobs import clean, fit
 from tauline.listings import EXPORT, MEASURES_MODEL, MEDIAN, PRICE_MODEL, SCHEMA, TAUS
 from tauline.operators import estimators, regression, scoring
 from tauline.operators.design import Design, Preparation, by_term
-from tauline.operators.exact_fit import fit_exact
+from tauline.operators.exact_fit import Limits, fit_exact
 from tauline.operators.inference import with_sandwich_variance, with_t_tests
 from tauline.operators.model_set import ModelSet
 from tauline.operators.prepare import Formula, project_columns
@@ -88,10 +88,16 @@ def global_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_term(fits, preparation.design.names, ["beta"]).select("tau", "term", "beta", "loss", "n_rows")
 
 
-def grouped_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median model's loss without each measure and category in turn, to see which are worth keeping."""
+    losses = regression.column_importance(table(spark, data_dir, "listings"), PRICE_MODEL, 0.5)
+    return losses.withColumns({c: F.expr(f"IF({c} < {ZERO_LOSS}, 0D, {c})") for c in ("loss_full", "loss_without")})
+
+
+def grouped_fits(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """An exact median model of log price on mileage, horsepower and year for every seller, of whatever size."""
     complete = SELLER_MODEL.complete_rows(table(spark, data_dir, "listings"), ["sp_id"])
-    fits = fit_exact(Design.of(SELLER_MODEL).matrix(complete, ["sp_id"]), MEDIAN, ["sp_id"])
+    fits = fit_exact(Design.of(SELLER_MODEL).matrix(complete, ["sp_id"]), MEDIAN, ["sp_id"], limits=limits)
     slopes = [f"beta[{place}] AS beta_{measure}" for place, measure in enumerate(SELLER_MODEL.measures, start=1)]
     loss = f"IF(loss < {ZERO_LOSS}, 0D, loss) AS loss"
     return fits.selectExpr("sp_id", "n_rows", loss, "beta[0] AS intercept", *slopes)

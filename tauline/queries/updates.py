@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tauline.functions import matrices
-from tauline.jobs import daily_update
-from tauline.listings import MEDIAN
+from tauline.jobs import daily_update, refresh
+from tauline.listings import CATEGORIES, MEASURES, MEDIAN
 from tauline.operators import bandwidth, blocks, inference, one_step, scoring, sums
 from tauline.operators.design import by_term, by_term_pair
+from tauline.operators.prepare import INTERCEPT, drop_incomplete
+from tauline.queries import ingest
 from tauline.queries.categories import EMBEDDING_WIDTH
 from tauline.queries.tables import complete_feed, complete_listings, output_folder, price_models, table
 
@@ -20,6 +22,8 @@ from tauline.queries.tables import complete_feed, complete_listings, output_fold
 SMALLEST_P_VALUE = 1e-10
 # A score this close to zero is what is left of adding up terms that cancel.
 ZERO_SCORE = 1e-6
+# The half-width of a 95% confidence interval, in standard errors.
+INTERVAL_ERRORS = 1.96
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +109,37 @@ def coefficient_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.select("tau", "term", "beta", "std_error", "t_value", "p_value")
 
 
+def quantile_effect_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each term moves cheap and dear cars differently: a t test for every two updated models."""
+    models, names = _updated_with_covariance(spark, data_dir)
+    return inference.effect_differences(models, names, SMALLEST_P_VALUE).where(F.col("term") != INTERCEPT)
+
+
+def fitted_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scorable listing's updated median price with its 95% interval, and how unlike the others the listing is."""
+    median, listings = price_models(spark, data_dir, MEDIAN), table(spark, data_dir, "listings")
+    rows = median.matrix(listings)
+    model = inference.with_covariance(rows, one_step.one_step_update(rows, median.table(spark))).first().asDict()
+    scorable = median.design.matrix(drop_incomplete(listings, MEASURES + CATEGORIES), ["listing_id"])
+    return inference.with_fitted_errors(scorable, model).selectExpr(
+        "listing_id",
+        "exp(fitted) AS fitted_price",
+        "std_error",
+        f"exp(fitted - {INTERVAL_ERRORS}D * std_error) AS lower_price",
+        f"exp(fitted + {INTERVAL_ERRORS}D * std_error) AS upper_price",
+        "leverage",
+    )
+
+
+def refresh_price_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the feed into the listings, correct every current model on them, and save those whose loss falls."""
+    output, saved = output_folder(spark, output), price_models(spark, data_dir)
+    merged = ingest.merge_listing_feed(spark, data_dir, output)
+    ((feed_version,),) = merged.where("feed_id IS NOT NULL").selectExpr("zeroifnull(bit_xor(xxhash64(feed_id)))").collect()
+    terms = by_term(refresh.refresh_models(merged, saved, feed_version, f"{output}/models"), saved.design.names, ["beta"])
+    return terms.select("tau", "term", "from_model_id", "beta", "loss_saved", "loss_candidate", "accepted", "n_rows")
+
+
 def sandwich_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sandwich standard errors and tests of the saved coefficients as they are, on the current listings."""
     saved, listings = price_models(spark, data_dir), table(spark, data_dir, "listings")

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tauline.listings import MEASURES, TAUS
+from tauline.listings import CATEGORIES, MEASURES, TAUS
+from tauline.operators.exact_fit import Limits
 from tauline.operators.interior_point import minimise
 from tauline.operators.sampling import sample_fixed_size
 from tauline.queries import fits, ingest, ingest_sql, tables
@@ -129,10 +130,22 @@ def test_global_fit_is_optimal(spark, odd_dir, rows, terms):
         assert got.loss.values == approx(by_hand.loss(x[got.term], y, got.beta, tau), rel=1e-10)
 
 
-def test_every_seller_gets_an_optimal_fit(spark, odd_dir):
+def test_each_column_is_judged_by_an_exact_refit_without_it(spark, small_dir):
+    listings = by_hand.complete(by_hand.read(small_dir, "listings"))
+    terms = by_hand.Terms.fitted(listings)
+    x, y, result = terms.values(listings), np.log(listings.price), fits.column_importance(spark, small_dir).collect()
+    assert sorted(row.column_name for row in result) == sorted(MEASURES + CATEGORIES)
+    full = least_loss(x, y, 0.5)
+    for column, *found in result:
+        own = [f"{column}_{level}" for level in terms.levels[column][:-1]] if column in CATEGORIES else [column]
+        assert found == approx([len(own), full, least_loss(x.drop(columns=own), y, 0.5), len(y)], rel=1e-9)
+
+
+@pytest.mark.parametrize("limits", [Limits(), Limits(whole_group_rows=100)], ids=["whole", "large ones screened"])
+def test_every_seller_gets_an_optimal_fit(spark, odd_dir, limits):
     covariates = ["mileage", "horsepower", "year"]
     usable = by_hand.complete(by_hand.read(odd_dir, "listings"), covariates).assign(one=1.0)
-    result = fits.grouped_fits(spark, odd_dir).collect()
+    result = fits.grouped_fits(spark, odd_dir, limits).collect()
     assert {row.sp_id for row in result} == set(usable.sp_id)
     for sp_id, n_rows, loss, *beta in result:
         own = usable[usable.sp_id.isna() if sp_id is None else usable.sp_id == sp_id]

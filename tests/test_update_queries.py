@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+from pathlib import Path
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 import pytest
 from pytest import approx
 
+from tauline.jobs.refresh import refresh_models
 from tauline.listings import PRICE_MODEL
 from tauline.operators.model_set import ModelSet
 from tauline.operators.scoring import rank_models
-from tauline.queries import preparation, scores, streams, tables, updates
+from tauline.queries import ingest_sql, preparation, scores, streams, tables, updates
+from tauline.sources.model_store import load_models
 from tests import by_hand
+from tests.compare import assert_same_rows, duck
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +92,8 @@ def test_bandwidth_hall_sheather(spark, odd_dir, models):
     for tau, model in models.items():
         expected = by_hand.hall_sheather(model.y, model.y - model.x @ model.beta, tau)
         assert result.bandwidth[tau] == approx(expected, rel=1e-10)
+        low, high = (NormalDist().inv_cdf(tau + side * result.half_width[tau]) for side in (-1, 1))
+        assert result.spread[tau] * (high - low) == approx(expected, rel=1e-10)
 
 
 def test_sandwich_inference(spark, odd_dir, models):
@@ -146,3 +155,58 @@ def test_a_store_of_hundreds_of_models_is_ranked_whole(spark, small_dir):
     losses = [by_hand.loss(np.ones((len(y), 1)), y, [9 + n / 300], 0.25 + n % 2 / 2) for n in range(600)]
     assert ranked.loss.values == approx(losses)
     assert set(ranked.model_id[ranked.is_best]) == {2 * np.argmin(losses[odd::2]) + odd for odd in (0, 1)}
+
+
+def test_quantile_effect_tests(spark, odd_dir, models):
+    def influence(model):
+        density = by_hand.density(by_hand.residuals(model.x, model.y, stepped(model)), model.bandwidth)
+        return pd.DataFrame(model.x @ np.linalg.inv(model.x.T @ model.x) / density, columns=model.names)
+
+    expected = []
+    for low, high in combinations([models[tau] for tau in sorted(models)], 2):
+        a, b = influence(low), influence(high)
+        differences = (pd.Series(stepped(high), high.names) - pd.Series(stepped(low), low.names)).dropna()
+        for term, difference in differences.drop("Intercept").items():
+            covariance = low.tau * (1 - high.tau) * a[term] @ b[term]
+            variances = sum(m.tau * (1 - m.tau) * own[term] @ own[term] for m, own in ((low, a), (high, b)))
+            error = np.sqrt(variances - 2 * covariance)
+            p_value = by_hand.t_tail(difference / error, len(a) - max(a.shape[1], b.shape[1]))
+            expected.append((low.tau, high.tau, term, difference, covariance, error, float(p_value * (p_value >= 1e-10))))
+    assert_same_rows(updates.quantile_effect_tests(spark, odd_dir).collect(), expected)
+
+
+def test_fitted_price_intervals(spark, odd_dir, models):
+    model, scorable = models[0.5], by_hand.complete(by_hand.read(odd_dir, "listings").assign(price=1.0))
+    x, beta = by_hand.current_models(odd_dir, scorable)[0.5].x, stepped(model)
+    error = np.sqrt((x @ by_hand.covariance(model.x, model.y, beta, 0.5, model.bandwidth) * x).sum(axis=1))
+    leverage = (x @ np.linalg.inv(model.x.T @ model.x) * x).sum(axis=1)
+    prices = np.exp(x @ beta + np.outer([0, -1.96, 1.96], error))
+    expected = np.column_stack([prices[0], error, *prices[1:], leverage])[np.argsort(prices[0])]
+    result = updates.fitted_price_intervals(spark, odd_dir).toPandas().sort_values("fitted_price")
+    assert np.allclose(result.drop(columns="listing_id"), expected, rtol=1e-8, atol=0)
+
+
+def test_a_refresh_saves_each_better_model_once(spark, small_dir, output):
+    with duck(small_dir) as connection:
+        merged = by_hand.complete(connection.sql(ingest_sql.MERGE_LISTING_FEED).df())
+    updates.refresh_price_models(spark, small_dir, output)
+    result = updates.refresh_price_models(spark, small_dir, output).toPandas()
+    stored = {record.tau: record for record in load_models(spark, f"{output}/models").collect()}
+    assert len(list(Path(output).glob("models/*/name=*"))) == len(stored) > 0
+    for tau, model in by_hand.current_models(small_dir, merged).items():
+        got = in_term_order(result[result.tau == tau], model)
+        before, after = (by_hand.loss(model.x, model.y, beta, tau) for beta in (model.beta, stepped(model)))
+        assert np.allclose(got[["loss_saved", "loss_candidate", "n_rows"]], [before, after, len(merged)])
+        assert set(got.accepted) == {after < before} == {tau in stored}
+        assert got.beta.values == approx(stepped(model) if after < before else model.beta, abs=1e-9)
+        if tau in stored:
+            assert {term.term: term.beta for term in stored[tau].terms} == approx(got.beta.to_dict())
+            assert stored[tau].statistics and stored[tau].levels
+
+
+def test_a_refresh_rejects_a_step_that_overshoots(spark, small_dir, output):
+    saved = tables.price_models(spark, small_dir, [0.5])
+    too_wide = saved.with_bandwidths({saved.models[0].model_id: 50.0})
+    (judged,) = refresh_models(tables.table(spark, small_dir, "listings"), too_wide, 1, output).collect()
+    assert judged.loss_candidate > judged.loss_saved and judged.beta == saved.models[0].beta
+    assert not judged.accepted and not Path(output).exists()
