@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tauline.functions import matrices, sql
-from tauline.operators.encoding import Encoding, indexed_levels
+from tauline.operators.encoding import SPELLED_OUT_ELEMENTS, Encoding, indexed_levels
 from tauline.operators.levels import level_dictionary
 from tauline.operators.prepare import INTERCEPT, Formula, Scale
 from tauline.operators.statistics import profile_columns, scales_from, statistics_of
@@ -87,7 +87,20 @@ class Design:
                 return _scaled_sql(term.column, scales[term.column], 1.0)
             return encoding.indicator_sql(term.column, term.level)
 
-        features = F.expr(sql.array(map(value, self.terms), "double")).alias("features", metadata={"terms": self.names})
+        def by_loop() -> str:
+            plain, places = ["0, 0D"], defaultdict(dict)
+            for place, term in enumerate(self.terms, start=1):
+                if term.level is None:
+                    plain.append(f"{place}, {value(term)}")
+                else:
+                    places[term.column][term.level] = place
+            ones = sql.array((f"int({encoding.effect_sql(*own)})" for own in places.items()), "int")
+            element = "coalesce(try_element_at(own.plain, place), double(array_contains(own.ones, place)))"
+            row = f"array(struct(map({', '.join(plain)}) AS plain, {ones} AS ones))"
+            return f"transform({row}, own -> transform(sequence(1, {len(self.terms)}), place -> {element}))[0]"
+
+        values = by_loop() if len(self.terms) > SPELLED_OUT_ELEMENTS else sql.array(map(value, self.terms), "double")
+        features = F.expr(values).alias("features", metadata={"terms": self.names})
         return encoding.index(complete).select(*keep, self.formula.y().alias("y"), features)
 
     def predict(self, df: DataFrame, betas: Mapping[str, Sequence[float]]) -> DataFrame:

@@ -23,6 +23,8 @@ from tauline.plans.materialize import checkpoint, literal_table
 
 # Up to this many indexed levels, over all categories, are written into a plan as literals. More are joined.
 INLINE_LEVELS = 2000
+# Longer arrays are filled by a loop, since code with an expression for each element takes too long to compile.
+SPELLED_OUT_ELEMENTS = 300
 
 
 @dataclass(frozen=True)
@@ -82,8 +84,9 @@ class Encoding:
 
     def assemble(self, df: DataFrame, output: str, drop_last: bool = False) -> DataFrame:
         """Add all indicators as one dense array."""
-        if not self._is_narrow:
-            return self.assemble_vector(df, output, drop_last).withColumn(output, vector_to_array(F.col(sql.name(output))))
+        if len(self.indicators(drop_last)) > SPELLED_OUT_ELEMENTS:
+            sparse = self.assemble_vector(df, output, drop_last)
+            return sparse.withColumn(output, vector_to_array(F.col(sql.name(output))))
         values = sql.array((self.indicator_sql(*indicator) for indicator in self.indicators(drop_last)), "double")
         return self.without_indexes(self.index(df).withColumn(output, F.expr(values)))
 

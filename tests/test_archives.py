@@ -116,9 +116,10 @@ def test_a_restart_does_not_open_the_archives_of_finished_slices(spark, tmp_path
         stop.setattr(clean, "_clean_slice", stop_after_one_slice)
         clean.clean_archives(listed, EXPORT, output, archives_per_slice=2)
     finished = clean.read_ledger(spark, output).collect()
-    # These files are still listed, so opening one of them again would fail.
+    # These archives are still listed, but can no longer be opened.
     for entry in finished:
         (exports / Path(entry.file_name).name).unlink()
+        (exports / Path(entry.file_name).name).mkdir()
     clean.clean_archives(listed, EXPORT, output, archives_per_slice=2)
     assert len(finished) == 2 and [entry.n_kept for entry in clean.read_ledger(spark, output).collect()] == [1] * 4
 

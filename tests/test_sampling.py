@@ -76,7 +76,7 @@ def test_only_the_last_block_is_short(spark):
 
 
 def test_a_keyless_sample_of_a_large_table_shuffles_only_a_small_share(spark):
-    drawn = sample_fixed_size(spark.range(4_000_000))
+    drawn = sample_fixed_size(spark.range(4_000_000).selectExpr("sqrt(id) AS value"))
     assert len(drawn.collect()) == by_hand.pilot_size(4_000_000)
     assert 0 < max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(drawn)))) < 0.04 * 4_000_000
 
