@@ -116,8 +116,8 @@ class Filters:
                 units = unit_rows(as_matrix(alike["vector"]))
                 for number, code in enumerate(codes[length]):
                     row, direction = code.decode(units)
-                    columns = [alike["node"].take(row), alike["stratum"].take(row), np.full(len(row), number), direction]
-                    yield pa.record_batch(columns, ["node", "stratum", "code", "direction"])
+                    owners = {name: alike[name].take(row) for name in ("node", "stratum")}
+                    yield pa.record_batch(owners | {"code": np.full(len(row), number), "direction": direction})
 
 
 class ProductCode:

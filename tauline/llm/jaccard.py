@@ -90,8 +90,9 @@ def _classes(
 
         first = F.min(F.struct("text_hash", "size", "group", "digest")).alias("first")
         rows = stage(_with_nodes(stage(signed.groupBy("id").agg(first).select("id", "first.*"))))
-        traits = f"{similarity.min_shared} AS min_shared", "int(log2(size)) AS stratum", f"size / {BLOCK_SHINGLES} AS load"
-        blocks = stage(tiles.deal_blocks(rows.where("id = node").selectExpr("*", *traits), shared))
+        traits = {"min_shared": similarity.min_shared, "stratum": "int(log2(size))", "load": f"size / {BLOCK_SHINGLES}"}
+        nodes = rows.where("id = node").withColumns({name: F.expr(value) for name, value in traits.items()})
+        blocks = stage(tiles.deal_blocks(nodes, shared))
 
         def links_in(dealt: DataFrame, paired: DataFrame) -> DataFrame:
             sets = stage(_with_sets(tiles.in_tiles(dealt, paired), texts, order))
@@ -162,7 +163,8 @@ class Similarity:
         sizes = np.array([len(keys) for keys in sets])
         sums = offsets_of(mix(np.concatenate(sets).view(np.uint64)).view(np.int64))
         prefixes = _lists([keys[:length] for keys, length in zip(sets, self.prefix_length(sizes))])
-        return pa.StructArray.from_arrays([sizes, np.diff(sums[offsets_of(sizes)]), prefixes], ["size", "digest", "prefix"])
+        digests = np.diff(sums[offsets_of(sizes)])
+        return pa.StructArray.from_arrays([sizes, digests, prefixes], ["size", "digest", "prefix"])
 
     def compare(self, left_block: pa.Table, right_block: pa.Table) -> np.ndarray:
         """Filter the group pairs of two blocks, then expand those that pass and verify their members."""

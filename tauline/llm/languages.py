@@ -112,13 +112,15 @@ def fit_languages(
     def train(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {(place, label): (profile(text), side) for _, place, label, side, text in rows_of(batches)}
         profiles, sides = zip(*(seen[example] for example in sorted(seen)))
-        yield pa.record_batch({"machine": [key[0].as_py()], "weights": [train_machine(profiles, sides, cost).tobytes()]})
+        learned = train_machine(profiles, sides, cost)
+        yield pa.record_batch({"machine": [key[0].as_py()], "weights": [learned.tobytes()]})
 
     roles = [(number, *role) for number, machine in enumerate(machines) for role in machine.items()]
     roles = literal_table(documents.sparkSession, roles, "machine long, label string, side int")
-    cast = sample.join(F.broadcast(roles), "label").selectExpr("machine", "place", "label", "side", "binary(item) AS text")
+    sided = sample.join(F.broadcast(roles), "label")
+    by_machine = sided.selectExpr("machine", "place", "label", "side", "binary(item) AS text").groupBy("machine")
     weights = np.zeros((2**CELL_BITS, len(machines)), np.float32)
-    for number, learned in cast.groupBy("machine").applyInArrow(train, "machine long, weights binary").collect():
+    for number, learned in by_machine.applyInArrow(train, "machine long, weights binary").collect():
         weights[:, number] = np.frombuffer(learned, np.float32)
     ends = np.cumsum([len(members), *(len(own) * (len(own) - 1) // 2 for own in members.values())])
     family_weights, *pair_weights = map(np.ascontiguousarray, np.split(weights, ends, axis=1))
@@ -155,7 +157,7 @@ def profile(text: bytes) -> Profile:
 
 
 def train_machine(profiles: Sequence[Profile], sides: Sequence[int], cost: float) -> np.ndarray:
-    """A linear machine with squared hinge loss for sides of 1 and -1, by dual coordinate descent (Hsieh et al. 2008)."""
+    """A linear machine with squared hinge loss for sides 1 and -1, by dual coordinate descent (Hsieh et al. 2008)."""
     weights, duals, ridge = np.zeros(2**CELL_BITS, np.float32), [0.0] * len(sides), 0.5 / cost
     random = np.random.default_rng(0)
     for _ in range(MAX_EPOCHS):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -153,7 +154,10 @@ def _spans(text: Column, model: PiiModel, threshold: float) -> Column:
         return F.struct(names[candidate.kind].alias("kind"), *fields, model.probability(candidate).alias("probability"))
 
     def without_echoes(spans: Column) -> Column:
-        return let(_covered_before(spans), lambda ends: F.filter(spans, lambda span, i: span.base | (span.start >= ends[i])))
+        def apart(ends: Column) -> Column:
+            return F.filter(spans, lambda span, i: span.base | (span.start >= ends[i]))
+
+        return let(_covered_before(spans), apart)
 
     every = F.transform(F.sort_array(candidates(text)), scored)
     return let(F.filter(every, lambda span: span.base | (span.probability > threshold)), without_echoes)
@@ -177,7 +181,7 @@ def _mask(text: Column, spans: Column) -> Column:
 
         return F.concat(F.array_join(F.transform(spans, up_to_tag), ""), kept(F.array_max(ends), F.size(characters)))
 
-    masked = let(F.split(text, ""), lambda characters: let(_covered_before(spans), lambda ends: rebuilt(characters, ends)))
+    masked = let(F.split(text, ""), lambda characters: let(_covered_before(spans), partial(rebuilt, characters)))
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 

@@ -16,7 +16,7 @@ CELLS_PER_KIND = 2**10
 NEVER = "^(?!)"
 
 # Gazetteers: common given names, titles, words that make a capitalised phrase the name of a thing, mail providers
-# for private people, shared mailboxes, country calling codes, IBAN countries and the prefixes of well-known access keys.
+# for private people, shared mailboxes, country calling codes, IBAN countries and prefixes of well-known access keys.
 GIVEN_NAMES = """
     Ahmed Alice Ana Andrew Anna Antonio Barbara Camille Carlos Carmen Charles Chen Claire Daniel David Elena Elizabeth
     Emily Emma Fatima Francisco Hans Isabel James Javier Jean Jennifer John José Juan Julia Jürgen Karen Klaus Laura

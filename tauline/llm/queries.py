@@ -81,7 +81,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of a quarter are held out of training, to measure accuracy on."""
     held_out = _fold(4) == 2
-    model = toxicity.fit_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out))
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity(table(spark, data_dir, "documents"), labels)
     scored = toxicity.score_toxicity(_documents(spark, data_dir), model, threshold=0.3)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

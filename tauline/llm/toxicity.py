@@ -141,7 +141,8 @@ def fit_toxicity(
             model = learner.fit(examples, np.array(classes))
             clean_rate, toxic_rate = (classes.count(label) / n_labelled[label] for label in (0, 1))
             bias = model.bias + math.log(clean_rate / toxic_rate)
-            yield pa.record_batch({"features": [model.features.astype(np.int64)], "weights": [model.weights], "bias": [bias]})
+            features = model.features.astype(np.int64)
+            yield pa.record_batch({"features": [features], "weights": [model.weights], "bias": [bias]})
 
     texts = documents.select(column(id_col).alias("item"), text_of(text_col).cast("binary").alias("text"))
     drawn = texts.join(F.broadcast(sample), "item").groupBy("place", "label").agg(F.min("text").alias("text"))

@@ -34,6 +34,7 @@ FEISTEL_STEPS = 8
 # Shards are written in this many waves, so that only a part of the tokens is in shuffle files at any time.
 N_WAVES = 4
 LAYOUT_FILE = "layout.json"
+FRAGMENT_SCHEMA = "shard int, slot long, start long, ids binary"
 INDEX_SCHEMA = "slot long, sequence_no long, shard long, byte_offset long, n_tokens long, sha256 string"
 
 
@@ -65,7 +66,7 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     """
     half = np.uint64(max(((size - 1).bit_length() + 1) // 2, 1))
     mask = (np.uint64(1) << half) - np.uint64(1)
-    step_keys = mix(mix(np.full(FEISTEL_STEPS, key % 2**64, np.uint64)) + GOLDEN * np.arange(FEISTEL_STEPS, dtype=np.uint64))
+    step_keys = mix(mix(np.array([key % 2**64], np.uint64)) + GOLDEN * np.arange(FEISTEL_STEPS, dtype=np.uint64))
     slots, walking = numbers.astype(np.uint64), np.arange(len(numbers))
     while len(walking):
         left, right = slots[walking] >> half, slots[walking] & mask
@@ -92,9 +93,9 @@ def write_training_shards(
     ``byte_offset``, its ``n_tokens`` and the ``sha256`` of its bytes. Only the last sequence is padded, with end ids.
 
     The files depend on the rows and the key, not on the table's layout: null ids come first, and rows with the same id
-    go by the hash of their text. Repeated rows are written as often as they occur, and long texts run on through as many
-    sequences as they need. Null and empty texts add nothing, other columns are ignored, and an empty table gives no
-    shards. A shard gets its name once it is complete, so a task that is run again is harmless.
+    go by the hash of their text. Repeated rows are written as often as they occur, and long texts run on through as
+    many sequences as they need. Null and empty texts add nothing, other columns are ignored, and an empty table gives
+    no shards. A shard gets its name once it is complete, so a task that is run again is harmless.
     """
     if min(sequence_length, sequences_per_shard) < 1:
         raise ValueError("sequence_length and sequences_per_shard must be positive")
@@ -120,7 +121,7 @@ def write_training_shards(
         per_wave = max(math.ceil(layout.n_shards / N_WAVES), 1)
         for first in range(0, max(layout.n_shards, 1), per_wave):
             place = partial(_place_runs, layout, part_starts, range(first, first + per_wave))
-            fragments = runs.select("part", "start", "ids").mapInArrow(place, "shard int, slot long, start long, ids binary")
+            fragments = runs.select("part", "start", "ids").mapInArrow(place, FRAGMENT_SCHEMA)
             shards = fragments.repartitionById(per_wave, F.col("shard") - first).sortWithinPartitions("slot", "start")
             written = shards.mapInArrow(partial(_write_shards, layout, storage, output), INDEX_SCHEMA)
             written.write.parquet(f"{output}/index", mode="append")
@@ -155,7 +156,8 @@ def _token_runs(
             stream = np.insert(ids, offsets[1:], pieces.end_id).astype(f"<u{id_bytes}")
             starts = np.arange(0, len(stream), run_length)
             runs = [stream[start : start + run_length].tobytes() for start in starts]
-            yield pa.record_batch({"start": position + starts, "n_tokens": np.diff(starts, append=len(stream)), "ids": runs})
+            n_tokens = np.diff(starts, append=len(stream))
+            yield pa.record_batch({"start": position + starts, "n_tokens": n_tokens, "ids": runs})
             position += len(stream)
 
 

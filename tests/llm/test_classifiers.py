@@ -67,7 +67,8 @@ def test_the_toxicity_query_is_accurate_on_held_out_labels(spark, large_dir):
 
 def test_closely_related_languages_are_told_apart_within_their_families(spark):
     rows = [(n, prose(n, 25, sounds.split()), code) for code, sounds in SOUNDS.items() for n in range(60)]
-    table = rows_table(spark, [*rows, (99, prose(0, 50_000, SOUNDS["sv"].split()), "sv")], "n int, text string, lang string")
+    rows.append((99, prose(0, 50_000, SOUNDS["sv"].split()), "sv"))
+    table = rows_table(spark, rows, "n int, text string, lang string")
     model = languages.fit_languages(table.where("n < 40"), per_language=30)
     assert model.families == {"germanic": ["da", "nb", "sv"], "romance": ["es", "pt-BR"], "xx": ["xx"]}
     assert [weights.shape[1] for weights in model.pair_weights.values()] == [3, 1, 0]
@@ -93,7 +94,7 @@ def test_the_language_query_is_accurate_on_held_out_documents(spark, data_dir):
 
 
 def test_training_samples_are_bounded_distinct_and_independent_of_layout(spark):
-    rows = spark.range(30_000).select((F.col("id") % 1000 == 0).alias("label"), F.least("id", F.lit(20_000)).alias("item"))
+    rows = spark.range(30_000).selectExpr("id % 1000 = 0 AS label", "least(id, 20000) AS item")
     sample, counts = sample_per_class(rows, per_class=100, total=1000)
     assert counts == {True: 30, False: 29_970}
     assert dict(sample.groupBy("label").agg(F.count_distinct("item")).collect()) == {True: 21, False: 100}

@@ -50,7 +50,8 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (30, None, 1), (31, [1e300, 2e300], 1)]
     table = with_clashes(rows_table(spark, rows, SCHEMA), "vector", "node", "kept")
     found = cap_filters.near_duplicate_vectors(table, label_col="label").collect()
-    assert sorted(found) == [*((n, 0, n, True) for n in [*range(12), 20, 21, 22]), (30, 1, 30, True), (31, 1, 30, False)]
+    alone = [(n, 0, n, True) for n in [*range(12), 20, 21, 22]]
+    assert sorted(found) == [*alone, (30, 1, 30, True), (31, 1, 30, False)]
 
 
 def test_estimates_are_unbiased_and_their_errors_are_as_stated():
@@ -58,7 +59,8 @@ def test_estimates_are_unbiased_and_their_errors_are_as_stated():
     vectors = random.standard_normal((4000, 50)) * random.uniform(0.2, 3, (4000, 1)) + 1
     quantizer = neighbours.Quantizer(vectors.mean(axis=0), random_rotation(50, 128, random))
     query = random.standard_normal(50)
-    estimate, error = neighbours.CodeBlock(quantizer, pa.Table.from_struct_array(quantizer.encode(vectors))).estimate(query)
+    codes = neighbours.CodeBlock(quantizer, pa.Table.from_struct_array(quantizer.encode(vectors)))
+    estimate, error = codes.estimate(query)
     deviation = (estimate - vectors @ query) / error
     assert abs(deviation.mean()) < 0.25 and 0.8 < deviation.std() < 1.2
     assert error.mean() < 0.6 * (vectors @ query).std()

@@ -48,7 +48,8 @@ def by_trying_all_substrings(data: bytes, vocabulary: dict[bytes, int], scores:
 def test_ids_are_the_best_segmentation_and_decode_to_the_text(model, library, vocabulary, texts):
     ids, offsets = model.encode([text.encode() for text in texts])
     each = [part.tolist() for part in np.split(ids, offsets[1:-1])]
-    assert each == [by_trying_all_substrings((text and " " + text).encode(), vocabulary, model.scores) for text in texts]
+    padded = [(text and " " + text).encode() for text in texts]
+    assert each == [by_trying_all_substrings(data, vocabulary, model.scores) for data in padded]
     assert model.decode(ids, offsets) == texts == [library.decode(part) for part in each]
 
 
@@ -64,6 +65,8 @@ def test_odd_and_long_texts_survive_the_round_trip(spark, tokenizer):
     rows = table.orderBy("doc_id").select(tokenizer.decode(ids), F.array_size(ids), tokenizer.count(text)).collect()
     assert [row[0] for row in rows] == texts
     assert [row[1] for row in rows] == [row[2] for row in rows] and [row[1] for row in rows[:2]] == [None, 0]
+    checked = table.orderBy("doc_id").select(tokenizer.encode_checked(text).round_trip).collect()
+    assert [row[0] for row in checked] == [None] + [True] * 8
     assert documents(spark, []).select(tokenizer.encode(text)).collect() == []
 
 

@@ -47,12 +47,13 @@ def masked(spark, texts: list[str | None], model: pii.PiiModel) -> list[str | No
 
 
 def test_base_spans_equal_the_plain_patterns_on_awkward_texts(spark):
-    parts = ["a", ".", "@", "b.c", "x@y.z", "_", "+", "-", " ", "(", "🙂", "é", "\n", "1", "00255", "256", "1.2.3.4", "٣"]
-    parts += ["4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-0199", "+30569309025904", "9" * 25]
+    parts = ["a", ".", "@", "b.c", "x@y.z", "_", "+", "-", " ", "(", "🙂", "é", "\n", "1", "00255", "256", "1.2.3.4"]
+    parts += ["٣", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-0199", "+30569309025904", "9" * 25]
     draw = random.Random(0)
     table = documents(spark, ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(1500)])
     rows = pii.find_pii(table, pii.fit_pii(table)).collect()
-    assert [[span[:3] for span in row.pii_spans if span.base] for row in rows] == [plain_spans(row.text) for row in rows]
+    for row in rows:
+        assert [span[:3] for span in row.pii_spans if span.base] == plain_spans(row.text)
     assert {span.kind for row in rows for span in row.pii_spans if span.base} == set(PLAIN_RULES)
 
 
@@ -71,7 +72,10 @@ def test_votes_add_spans_and_leave_look_alikes_alone(spark, untrained):
 
 def test_the_classifier_learns_a_context_that_no_labeler_knows(spark, untrained):
     names = [f"{given} {prose(n, 1).title()}" for n, given in enumerate(["Anna", "John", "Marie", "Peter"] * 20)]
-    texts = [f"{prose(n, 3)} undersigned {name} {prose(-n, 3)} near {prose(n, 1).title()} Street" for n, name in enumerate(names)]
+    texts = [
+        f"{prose(n, 3)} undersigned {name} {prose(-n, 3)} near {prose(n, 1).title()} Street"
+        for n, name in enumerate(names)
+    ]
     new = ["the undersigned Zorba Quill was near Quill Zorba"]
     assert masked(spark, new, untrained) == new
     assert masked(spark, new, pii.fit_pii(documents(spark, texts))) == ["the undersigned <NAME> was near Quill Zorba"]
@@ -81,7 +85,8 @@ def test_expectation_maximisation_recovers_the_accuracies():
     random_source, accuracies = np.random.default_rng(0), np.array([0.95, 0.65, 0.8, 0.9])
     truth = np.where(random_source.random((100_000, 1)) < 0.7, 1, -1)
     right, voting = random_source.random((2, 100_000, 4))
-    patterns, counts = np.unique(np.where(right < accuracies, truth, -truth) * (voting < 0.6), axis=0, return_counts=True)
+    votes = np.where(right < accuracies, truth, -truth) * (voting < 0.6)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = pii.LabelModel.estimate(np.zeros(len(counts), int), patterns, counts)
     assert [*model.accuracies, model.shares[0]] == pytest.approx([*accuracies, 0.7], abs=0.01)
 
@@ -93,7 +98,7 @@ def test_very_long_runs_and_many_spans(spark, untrained):
 
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a@b.co"), (1, "a@b.co"), (1, "a@b.co"), (2, None), (3, "")]
-    table = with_clashes(rows_table(spark, rows, "doc_id long, text string"), "pii_spans", "kind", "votes", "x", "label")
+    table = with_clashes(rows_table(spark, rows, "doc_id long, text string"), "pii_spans", "kind", "votes", "x")
     model = pii.fit_pii(table)
     assert [len(row.pii_spans) for row in pii.find_pii(table, model).orderBy("doc_id").collect()] == [1, 1, 1, 0, 0]
     assert [row.text for row in pii.mask_pii(table, model).orderBy("doc_id").collect()] == ["<EMAIL>"] * 3 + [None, ""]

@@ -12,9 +12,9 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_takes_effect_and_leaves_clean_and_odd_documents_alone(spark, data_dir):
     # The insults and the address are made up for the test.
     clean, original, passage = prose(1, 200), prose(2, 200), prose(3, 51)
-    texts = {1: clean, 2: f"{prose(4, 50)} stupid idiot, worthless trash", 3: original, 4: original, 5: original + " end"}
+    texts = {1: clean, 2: f"{prose(4, 50)} stupid idiot, worthless trash", 3: original, 4: original}
     texts |= {6: f"A:{passage}+", 7: f"B;{passage}-", 8: "write to jo@mail.example.org", 9: None, 10: "", None: "no id"}
-    texts |= {11: prose(5, 60_000), 12: "again " * 100}
+    texts |= {5: original + " end", 11: prose(5, 60_000), 12: "again " * 100}
     rows = [(doc_id, text, None, "src", text and len(text) or None) for doc_id, text in texts.items()]
     docs, seen = rows_table(spark, rows + rows[:1], SCHEMA), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
