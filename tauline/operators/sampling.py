@@ -125,6 +125,7 @@ def sample_fixed_size(
     # The copies of a row that had only a ``share`` of a chance to get here spread their draws over that share.
     spans = counted.selectExpr("*", f"IF(_copies >= {many}, 1D, {share}) AS _span", f"{uniform('_hash')} AS _first")
     taken = "least(ceil((_copies * _rate - _first) / _span), _copies)"
-    copies = spans.where(f"_first < _span AND {taken} > 0").selectExpr("*", f"explode(sequence(0, {taken} - 1)) AS _copy")
+    hopeful = spans.where(f"_first < _span AND {taken} > 0")
+    copies = hopeful.selectExpr("*", f"explode(sequence(0, {taken} - 1)) AS _copy")
     candidates = copies.selectExpr("*", "(_first + _copy * _span) / _copies AS draw")
     return lowest_draws(candidates, ["_hash"]).selectExpr(*sql.names(df.columns), "draw")

@@ -85,7 +85,8 @@ def rank_models(df: DataFrame, batches: Iterable[ModelSet]) -> DataFrame:
     The table is scanned once for each batch of models.
     """
     constants: dict[float, float | None] = {}
-    losses = literal_table(df.sparkSession, [], "model_id long, tau double, n_rows long, loss double, baseline_loss double")
+    schema = "model_id bigint, tau double, n_rows bigint, loss double, baseline_loss double"
+    losses = literal_table(df.sparkSession, [], schema)
     for models in batches:
         with cached(models.residual_columns(df)) as columns:
             if new_taus := sorted({model.tau for model in models.models} - set(constants)):

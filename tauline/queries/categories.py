@@ -94,7 +94,8 @@ def encode_wide_categories(
     The dictionary is saved as ``levels`` and applied as loaded. Every row's sparse ML vector is published as
     ``vectors``. The result has the indicators in the ``form`` of ``places``, a ``vector`` or a ``dense`` array.
     """
-    forms = {"places": ["n_features", "active"], "vector": ["features"], "dense": [encoding.dense_indicators().alias("features")]}
+    dense = encoding.dense_indicators().alias("features")
+    forms = {"places": ["n_features", "active"], "vector": ["features"], "dense": [dense]}
     if form not in forms:
         raise ValueError(f"the form must be one of {', '.join(forms)}, not {form}")
     output, columns = output_folder(spark, output), ["listing_id", *WIDE_CATEGORIES]

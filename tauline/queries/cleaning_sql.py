@@ -97,7 +97,8 @@ RECODE_VALUES = _per_line(_as_awd, ["wheel_system"])
 MONTH_OF_DATE = _per_line(_month, ["listed_date"])
 LOWERCASE_VALUES = _per_line("lower({0})".format, STRINGS)
 ERASE_PATTERN = f"""
-    SELECT file_id, line_no, nullif({_UNQUOTED_PART}, '') AS description, {", ".join(map(_unless_erased, EXPORT.erased))}
+    SELECT file_id, line_no, nullif({_UNQUOTED_PART}, '') AS description,
+           {", ".join(map(_unless_erased, EXPORT.erased))}
     FROM {WELL_FORMED}
 """
 ERASE_DESCRIPTION = f"""

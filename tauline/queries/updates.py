@@ -135,8 +135,9 @@ def refresh_price_models(spark: SparkSession, data_dir: str, output: str | None
     """Merge the feed into the listings, correct every current model on them, and save those whose loss falls."""
     output, saved = output_folder(spark, output), price_models(spark, data_dir)
     merged = ingest.merge_listing_feed(spark, data_dir, output)
-    ((feed_version,),) = merged.where("feed_id IS NOT NULL").selectExpr("zeroifnull(bit_xor(xxhash64(feed_id)))").collect()
-    terms = by_term(refresh.refresh_models(merged, saved, feed_version, f"{output}/models"), saved.design.names, ["beta"])
+    feed_version = merged.selectExpr("zeroifnull(bit_xor(xxhash64(feed_id)))").first()[0]
+    refreshed = refresh.refresh_models(merged, saved, feed_version, f"{output}/models")
+    terms = by_term(refreshed, saved.design.names, ["beta"])
     return terms.select("tau", "term", "from_model_id", "beta", "loss_saved", "loss_candidate", "accepted", "n_rows")
 
 

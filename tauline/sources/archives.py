@@ -75,8 +75,8 @@ def unzip(archives: DataFrame) -> DataFrame:
 
 def intact(passages: DataFrame) -> DataFrame:
     """The result of :func:`unzip` without the text of archives that turned out to be unreadable."""
-    text = lookup(passages.where("n_lines > 0"), unreadable_archives(passages).select("archive_id"), ["archive_id"], "anti")
-    return text.union(passages.where("n_lines = 0"))
+    damaged = unreadable_archives(passages).select("archive_id")
+    return lookup(passages.where("n_lines > 0"), damaged, ["archive_id"], "anti").union(passages.where("n_lines = 0"))
 
 
 def passage_lines(passages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tauline.sources.versions import latest_version, publishing
 
 # Files whose fields may hold line breaks cannot be split for reading, so none is allowed to grow large.
 ROWS_PER_FILE = 500_000
-# Unicode reserves these code points for internal use. As separator and quote they make the CSV reader leave lines whole.
+# Unicode reserves these code points for internal use. As separator and quote they leave lines whole.
 _WHOLE_LINES = {"sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd1"}
 
 
@@ -44,7 +44,8 @@ def read_written_csv(
     spark: SparkSession, paths: Sequence[str], schema: T.StructType, multi_line: bool = False
 ) -> DataFrame:
     """Read what :func:`write_csv` wrote. Those files are well-formed, so Spark's faster parser splits them alike."""
-    return _parsed(spark, paths, schema, multiLine=multi_line, lineSep="\n").selectExpr(*csv_fields.typed_columns(schema))
+    text = _parsed(spark, paths, schema, multiLine=multi_line, lineSep="\n")
+    return text.selectExpr(*csv_fields.typed_columns(schema))
 
 
 def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None) -> None:

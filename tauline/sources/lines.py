@@ -87,7 +87,8 @@ def multiline_records(lines: DataFrame, header: Sequence[str], wanted: Sequence[
     """
     record = ["file_id", "record_no"]
     odd = checkpoint(lines.where(f"line_no > 1 AND {csv_fields.has_odd_quotes('line')}").select("file_id", "line_no"))
-    paired = number_rows(odd, ["line_no"], ["file_id"], odd.count()).withColumn("record_no", F.expr("(row_no + 1) DIV 2"))
+    numbered = number_rows(odd, ["line_no"], ["file_id"], largest_group=odd.count())
+    paired = numbered.withColumn("record_no", F.expr("(row_no + 1) DIV 2"))
     spans = paired.groupBy(*record).agg(F.min("line_no").alias("opens"), F.max("line_no").alias("closes"))
     pieces = spans.where("opens < closes").selectExpr(
         "*", f"explode(sequence(opens DIV {LINES_PER_PIECE}, closes DIV {LINES_PER_PIECE})) AS piece"

@@ -74,7 +74,8 @@ def read_all(spark: SparkSession, folder: str, table: str, schema: str | T.Struc
 def read_upserted(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
     """For each key, its row in the newest version that has one."""
     rows = spark.read.schema(schema).parquet(*_readable(spark, folder), recursiveFileLookup=True)
-    rows = rows.withColumn("version", F.regexp_extract("_metadata.file_path", f".*/{_VERSION.pattern}/", 1).cast("long"))
+    version = F.regexp_extract("_metadata.file_path", f".*/{_VERSION.pattern}/", 1)
+    rows = rows.withColumn("version", version.cast("long"))
     return first_per_group(rows, 1, [F.desc("version")], keys).select(T.StructType.fromDDL(schema).names)
 
 

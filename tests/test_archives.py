@@ -63,7 +63,8 @@ def test_a_folder_of_awkward_archives(spark, tmp_path, monkeypatch, loaded_file_
     }
     for name, content in files.items():
         (tmp_path / f"{name}.zip").write_bytes(content)
-    passages = staged(archives.unzip(archives.read_zip_files(spark, f"viewfs://{store}/exports" if mounted else str(tmp_path))))
+    folder = f"viewfs://{store}/exports" if mounted else str(tmp_path)
+    passages = staged(archives.unzip(archives.read_zip_files(spark, folder)))
     found = archives.passage_lines(archives.intact(passages)).orderBy("line_no").select("line_no", "line").collect()
     assert found == list(enumerate(["head", "", "a\rb �", "", "", "last"], start=1))
     unreadable = {Path(row.file_name).stem for row in archives.unreadable_archives(passages).collect()}

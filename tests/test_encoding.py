@@ -85,7 +85,8 @@ def test_arrays_and_vectors_expand_to_the_one_hot_columns(spark):
 def test_thousands_of_levels_encode_sparse_and_dense_and_can_be_scored(spark):
     table = spark.range(5000).selectExpr("id", "lpad(id, 4, '0') AS c", "1D AS y")
     some, model = table.where("id % 999 = 0"), CategoryEncoder(inputCols=["c"], keepTop=1.0, sparse=True).fit(table)
-    assert all((row.indicators.size, *row.indicators.indices) == (5000, row.id) for row in model.transform(some).collect())
+    sparse = model.transform(some).collect()
+    assert all((row.indicators.size, *row.indicators.indices) == (5000, row.id) for row in sparse)
     dense = model.transform(some, {model.sparse: False}).collect()
     assert all(np.array_equal(row.indicators, np.arange(5000) == row.id) for row in dense)
     design = Preparation.fit(table, Formula("y", categories=["c"], keep_top=1.0, intercept=False)).design

@@ -119,7 +119,8 @@ def test_tied_prices_reach_the_least_loss(spark, problem):
 @pytest.mark.parametrize("limits", [Limits(), Limits(whole_group_cells=1000)], ids=["whole", "too wide"])
 def test_variants_equal_fits_without_their_terms(spark, limits):
     x, y = awkward_problems(2000)[None]
-    full, reduced = fit_exact(frame(spark, y=y, features=x), [0.3], limits=limits, variants=[[], [1, 2]]).sort("variant").collect()
+    fits = fit_exact(frame(spark, y=y, features=x), [0.3], limits=limits, variants=[[], [1, 2]])
+    full, reduced = fits.orderBy("variant").collect()
     assert full.beta == approx(by_hand.simplex_fit(x, y, 0.3), abs=1e-9)
     assert reduced.beta == approx(np.insert(by_hand.simplex_fit(x[:, [0, 3]], y, 0.3), 1, [0, 0]), abs=1e-9)
     assert (full.spread is None) == (limits != Limits())

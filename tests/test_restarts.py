@@ -83,7 +83,8 @@ def test_a_daily_update_reads_neither_the_listings_nor_finished_days_again(spark
     feed = pq.read_table(f"{small_dir}/listing_feed.parquet").sort_by("received_at")
     day = feed["received_at"].cast("date32")
     first, second = tmp_path / "first", tmp_path / "second"
-    for folder, rows in ((first, feed[: len(feed) // 2]), (second, feed.filter(pc.greater_equal(day, day[len(feed) // 2 - 1])))):
+    from_last_day = feed.filter(pc.greater_equal(day, day[len(feed) // 2 - 1]))
+    for folder, rows in ((first, feed[: len(feed) // 2]), (second, from_last_day)):
         folder.mkdir()
         pq.write_table(rows, folder / "listing_feed.parquet")
         for side_table in Path(small_dir).glob("saved_*.parquet"):

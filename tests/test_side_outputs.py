@@ -36,7 +36,8 @@ def test_an_empty_feed_leaves_the_listings_as_they_are(spark, small_dir, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "query", [fits.column_importance, fits.global_fit, fits.grouped_fits, ingest.archive_intake_ledger, ingest.zip_line_scan]
+    "query",
+    [fits.column_importance, fits.global_fit, fits.grouped_fits, ingest.archive_intake_ledger, ingest.zip_line_scan],
 )
 def test_no_rows_in_give_no_rows_out(spark, small_dir, tmp_path, query):
     assert query(spark, emptied(small_dir, tmp_path, "listings", "listing_archives")).collect() == []

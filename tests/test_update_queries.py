@@ -148,7 +148,9 @@ def test_design_collinearity(spark, odd_dir, rows):
 
 def test_a_store_of_hundreds_of_models_is_ranked_whole(spark, small_dir):
     term = "struct('Intercept' AS term, string(NULL) AS column_name, string(NULL) AS level_name, 9 + id / 300 AS beta)"
-    store = spark.range(600).selectExpr("id AS model_id", "0.25D + id % 2 / 2 AS tau", "1D AS bandwidth", f"array({term}) AS terms")
+    store = spark.range(600).selectExpr(
+        "id AS model_id", "0.25D + id % 2 / 2 AS tau", "1D AS bandwidth", f"array({term}) AS terms"
+    )
     batches = ModelSet.in_batches(store, *tables.side_tables(spark, small_dir), PRICE_MODEL)
     ranked = rank_models(tables.table(spark, small_dir, "listings"), batches).toPandas().sort_values("model_id")
     y = np.log(by_hand.complete(by_hand.read(small_dir, "listings")).price)
@@ -170,8 +172,8 @@ def test_quantile_effect_tests(spark, odd_dir, models):
             covariance = low.tau * (1 - high.tau) * a[term] @ b[term]
             variances = sum(m.tau * (1 - m.tau) * own[term] @ own[term] for m, own in ((low, a), (high, b)))
             error = np.sqrt(variances - 2 * covariance)
-            p_value = by_hand.t_tail(difference / error, len(a) - max(a.shape[1], b.shape[1]))
-            expected.append((low.tau, high.tau, term, difference, covariance, error, float(p_value * (p_value >= 1e-10))))
+            p_value = float(by_hand.t_tail(difference / error, len(a) - max(a.shape[1], b.shape[1])))
+            expected.append((low.tau, high.tau, term, difference, covariance, error, p_value * (p_value >= 1e-10)))
     assert_same_rows(updates.quantile_effect_tests(spark, odd_dir).collect(), expected)
 
 
