@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tauline.llm.arrays import rows_of, sigmoid, text_chunks
+from tauline.llm.arrays import CHUNK_BYTES, rows_of, sigmoid, text_chunks
 from tauline.llm.frames import column, sample_per_class, shipped, text_of, with_fields
 from tauline.llm.words import word_rule
 from tauline.plans.materialize import literal_table
@@ -148,12 +148,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
 def profile(text: bytes) -> Profile:
     """The hash cells of a text's byte n-grams of one to four, and the roots of their shares: a unit vector."""
     padded = (b" " + text + b"   ").translate(LETTERS_ONLY)
-    grams = np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,)).copy() & GRAM_MASKS
-    grams *= np.uint32(0x9E3779B1)
-    grams >>= 32 - CELL_BITS
-    counts = np.bincount(grams.ravel())
+    quads, counts = np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,)), 0
+    for first in range(0, len(quads), CHUNK_BYTES):
+        grams = quads[first : first + CHUNK_BYTES].copy() & GRAM_MASKS
+        grams *= np.uint32(0x9E3779B1)
+        grams >>= 32 - CELL_BITS
+        counts += np.bincount(grams.ravel(), minlength=2**CELL_BITS)
     cells = np.flatnonzero(counts > 0)
-    return cells.astype(np.int16), np.sqrt(counts[cells] / grams.size, dtype=np.float32)
+    return cells.astype(np.int16), np.sqrt(counts[cells] / (len(quads) * len(GRAM_MASKS)), dtype=np.float32)
 
 
 def train_machine(profiles: Sequence[Profile], sides: Sequence[int], cost: float) -> np.ndarray:

@@ -99,9 +99,8 @@ def _removed_edges(rows: DataFrame, window: int) -> DataFrame:
             .groupBy(*ROW_KEY)
             .agg(F.collect_set(F.struct("anchor", "start", "n_windows")).alias("runs"))
         )
-        text = F.substring("text", F.col("start") + 1, F.col("n_windows") + window - 1)
-        pieces = rows.join(suspects, ROW_KEY).select(*ROW_KEY, "text", F.inline("runs"))
-        pieces = pieces.withColumns({"text": text, "copies": F.lit(1)})
+        under_runs = let(F.col("text"), lambda text: F.transform("runs", partial(_piece, text, window)))
+        pieces = rows.join(suspects, ROW_KEY).select(*ROW_KEY, F.lit(1).alias("copies"), F.inline(under_runs))
         unique = (
             _in_bounded_groups(pieces, window, longer, stage)
             .repartition("anchor")
@@ -117,6 +116,11 @@ def _removed_edges(rows: DataFrame, window: int) -> DataFrame:
         return checkpoint(starts.withColumn("edges", _covered(F.col("edges"), window)))
 
 
+def _piece(text: Column, window: int, run: Column) -> Column:
+    covered = F.substring(text, run.start + 1, run.n_windows + window - 1)
+    return F.struct(run.anchor.alias("anchor"), run.start.alias("start"), covered.alias("text"))
+
+
 def _anchor_lengths(window: int) -> list[int]:
     """Substring lengths from a third of the window to all of it. Each cuts runs six times shorter than the last."""
     lengths = [max(window // 3, 1)]
