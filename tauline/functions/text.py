@@ -45,9 +45,9 @@ def recode_values(value: Column | str, old: str, new: str) -> Column:
     return F.replace(value, F.lit(old), F.lit(new))
 
 
-def erase_pattern(value: Column | str, pattern: str) -> Column:
-    """The value without any of the regular expression's matches."""
-    return F.regexp_replace(value, pattern, "")
+def erase_pattern(value: Column | str, pattern: str, anywhere: bool = False) -> Column:
+    """Empty text if the whole value matches the regular expression, else the value. ``anywhere`` erases every match."""
+    return F.regexp_replace(value, pattern if anywhere else whole_match(pattern), "")
 
 
 def whole_match(pattern: str) -> str:

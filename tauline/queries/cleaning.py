@@ -83,16 +83,16 @@ def lowercase_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of the description, options, power and torque once quoted text, lists and ratings are erased."""
-    patterns = {"description": QUOTED_TEXT}
-    patterns |= {column: text.whole_match(whole) for column, whole in EXPORT.erased.items()}
-    left = {column: text.null_if_empty(text.erase_pattern(column, pattern)) for column, pattern in patterns.items()}
-    return _quoted_fields(spark, data_dir, list(patterns)).withColumns(left)
+    left = {"description": text.erase_pattern("description", QUOTED_TEXT, anywhere=True)}
+    left |= {column: text.erase_pattern(column, pattern) for column, pattern in EXPORT.erased.items()}
+    raw = _quoted_fields(spark, data_dir, list(left))
+    return raw.withColumns({column: text.null_if_empty(value) for column, value in left.items()})
 
 
 def erase_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw description without its quoted text, and how many characters that removes."""
     raw = _quoted_fields(spark, data_dir, ["description"])
-    erased = raw.withColumn("left", text.erase_pattern("description", QUOTED_TEXT))
+    erased = raw.withColumn("left", text.erase_pattern("description", QUOTED_TEXT, anywhere=True))
     n_erased = (F.length("description") - F.length("left")).cast("long")
     return erased.select(*PLACE, text.null_if_empty("left").alias("description"), n_erased.alias("n_erased"))
 
