@@ -34,12 +34,19 @@ def top_k_levels(counts: DataFrame, k: int) -> DataFrame:
     return top.selectExpr("column_name", "place", "level_name", "n_rows", "n_rows / total AS share")
 
 
-def select_top_levels(counts: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """For each column and ``keep_top`` threshold, the levels that would be kept and how much would be lumped."""
+def judge_levels(counts: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """One row per level and ``keep_top`` threshold, with the level's ``place`` and whether it would be ``kept``."""
     ranked, _ = _rank(counts)
     choices = [[sql.number(share), _is_kept(sql.exact_number(share))] for share in thresholds]
-    judged = ranked.selectExpr("*", sql.as_rows(choices, "keep_top, kept"))
-    return judged.groupBy("column_name", "keep_top").agg(
+    return ranked.selectExpr("column_name", "level_name", "place", "n_rows", sql.as_rows(choices, "keep_top, kept"))
+
+
+def select_top_levels(counts: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """For each column and ``keep_top`` threshold, the levels that would be kept and how much would be lumped.
+
+    The kept levels come as one list. Where they may be very many, take the long form :func:`judge_levels`.
+    """
+    return judge_levels(counts, thresholds).groupBy("column_name", "keep_top").agg(
         F.expr("sort_array(collect_list(IF(kept, struct(place, level_name), NULL))).level_name AS kept_levels"),
         F.expr("count_if(NOT kept AND level_name IS NOT NULL) AS n_dropped"),
         F.expr("sum(IF(kept, 0, n_rows)) AS lumped_rows"),

@@ -87,7 +87,7 @@ def scratch_tables(spark: SparkSession, **options: str) -> Iterator[Stage]:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a session setting this value inside the block."""
+    """Give a session setting this value inside the block. Of blocks that overlap, the first restores it."""
     before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -95,7 +95,7 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     finally:
         if before is None:
             spark.conf.unset(key)
-        else:
+        elif before != value:
             spark.conf.set(key, before)
 
 
