@@ -40,7 +40,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, with labeler reliabilities learned from these documents."""
-    docs = spread(docs.select(COLUMNS)).withColumn("masked", F.col("text"))
+    docs = docs.select(COLUMNS).withColumn("masked", F.col("text"))
     return _with_text(pii.mask_pii(docs, pii.fit_pii(docs), text_col="masked"), "masked")
 
 
