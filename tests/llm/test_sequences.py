@@ -13,6 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tauline.llm import packing, queries, training_order
+from tauline.llm.__main__ import main
+from tauline.sources.versions import read_latest
 from tests.llm.corpus import documents, prose, rows_table, with_clashes
 
 COSTS = {8: 10.0, 16: 18.0, 32: 40.0}
@@ -122,3 +124,9 @@ def test_an_empty_table_gives_no_shards(spark, tokenizer, output):
 def test_the_shard_query_writes_every_token(spark, small_dir, tokenizer):
     total = spark.read.parquet(f"{small_dir}/documents.parquet").select(F.sum(tokenizer.count(F.col("text")) + 1))
     assert queries.training_shards(spark, small_dir).select(F.sum("n_tokens")).first()[0] == total.first()[0]
+
+
+def test_the_command_line_publishes_the_index_beside_the_shards(spark, small_dir, output):
+    main(["training_shards", "--data", small_dir, "--output", output])
+    n_written = len(list(training_order.read_sequences(f"{output}/files")))
+    assert read_latest(spark, f"{output}/result").count() == n_written > 0
