@@ -49,13 +49,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def salt_hot_keys(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column that splits each hot key of ``rows``, and repeat the side's rows to match.
 
-    A row's salt comes from its input partition, so copies of one row are spread too, and a task that is
-    run again salts its rows the same way.
+    A row's salt comes from its values and its input partition, so both a key that lies in one partition and copies
+    of one row are spread, and a task that is run again salts its rows the same way. A key that is not among the
+    ``MAX_HOT_KEYS`` hottest has less than one in that many rows.
     """
     key_hash = F.xxhash64(*sql.names(keys))
     n_salts = _salts_per_key(rows, key_hash)
+    hashable = sql.names(name for name, type_name in rows.dtypes if "map<" not in type_name)
+    salt = F.when(n_salts > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), n_salts)).otherwise(0)
     return (
-        rows.withColumn(SALT, F.pmod(F.spark_partition_id(), n_salts)),
+        rows.withColumn(SALT, salt),
         side.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )
 
