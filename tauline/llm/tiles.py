@@ -66,7 +66,7 @@ def settle_crowds(
     those links, and the blocks dealt anew so that each large component has its own. These name it as their
     ``clan``, and need not be compared with each other.
     """
-    spokes = blocks.where("hub IS NOT NULL").selectExpr("least(hub, block) AS low", "greatest(hub, block) AS high")
+    spokes = blocks.where("hub IS NOT NULL").selectExpr("block AS guest", "hub AS host")
     links = links_in(blocks, checkpoint(spokes.distinct()))
     members = connected_components(links.select("node", "reaches")).toDF("node", "clan")
     large = members.groupBy("clan").count().where(F.col("count") >= BLOCK_ITEMS)
@@ -75,7 +75,7 @@ def settle_crowds(
 
 
 def pair_blocks(blocks: DataFrame, shared: DataFrame, size: str = "0", reach: str = "0") -> DataFrame:
-    """The tiles ``(low, high)`` whose blocks have enough keys in common to hold a link.
+    """The tiles ``(guest, host)`` whose blocks have enough keys in common to hold a link. The fuller one is host.
 
     A common key counts if on each side some posting's ``reach`` is at least the ``size`` of some posting on the
     other. Both are SQL over the columns of a posting and its item. Blocks of one ``clan`` never meet in the join.
@@ -92,14 +92,16 @@ def pair_blocks(blocks: DataFrame, shared: DataFrame, size: str = "0", reach: st
         seeking = join_totals(bounds, present, "key").where("clan IS NULL OR clan IS DISTINCT FROM sought")
         paired += " AND a.sought <=> b.clan"
     pairs = seeking.alias("a").join(bounds.alias("b"), F.expr(paired))
-    tiles = pairs.groupBy(F.col("a.block").alias("low"), F.col("b.block").alias("high"))
-    enough = tiles.agg(F.expr("count(*) >= min(greatest(a.min_shared, b.min_shared)) AS enough"))
-    return enough.where("enough").select("low", "high")
+    tiles = pairs.groupBy(F.col("a.block").alias("low"), F.col("b.block").alias("high")).agg(
+        F.expr("count(*) >= min(greatest(a.min_shared, b.min_shared)) AS enough"),
+        F.expr("max(a.n_items) > max(b.n_items) AS swap"),
+    )
+    return tiles.where("enough").selectExpr("IF(swap, high, low) AS guest", "IF(swap, low, high) AS host")
 
 
 def in_tiles(blocks: DataFrame, tiles: DataFrame) -> DataFrame:
     """The items whose block is in some tile. It ``travels`` if it is paired with another block."""
-    sides = tiles.selectExpr("explode(array(low, high)) AS block", "low < high AS travels")
+    sides = tiles.selectExpr("explode(array(guest, host)) AS block", "guest != host AS travels")
     return blocks.join(sides.groupBy("block").agg(F.max("travels").alias("travels")), "block")
 
 
@@ -109,6 +111,7 @@ def compare_tiles(tiles: DataFrame, items: DataFrame, compare: Comparison) -> Da
     ``items`` are :func:`in_tiles`, with the number of ``copies`` that each node stands for and whatever ``compare``
     needs to tell, as a matrix, which items of one block link with which of another. A block is compared with itself
     where it is gathered. To other tiles it travels compressed, which takes little more than one of its near copies.
+    A guest is sent once for each tile, and a host only once.
     """
 
     def gather(block: pa.Table) -> pa.Table:
@@ -124,7 +127,8 @@ def compare_tiles(tiles: DataFrame, items: DataFrame, compare: Comparison) -> Da
     schema = f"block long, packed binary, links array<struct<{LINK_SCHEMA}>>"
     gathered = checkpoint(items.groupBy("block").applyInArrow(gather, schema))
     packed = gathered.where("packed IS NOT NULL").select("block", "packed")
-    pairs = tiles.where("low < high").join(packed.toDF("low", "left"), "low").join(packed.toDF("high", "right"), "high")
+    guests = tiles.where("guest != host").join(packed.toDF("guest", "left"), "guest")
+    pairs = guests.join(packed.toDF("host", "right"), "host")
     return gathered.select(F.inline("links")).union(pairs.mapInArrow(compare_pairs, LINK_SCHEMA))
 
 
