@@ -65,16 +65,16 @@ def near_duplicate_vectors(
         filters = Filters.planned(nodes.count(), threshold, miss_rate, seed)
         passed = nodes.select("node", "stratum", "vector").mapInArrow(filters.passed, Filters.SCHEMA)
         postings = passed.selectExpr("xxhash64(stratum, code, direction) AS key", "node AS group", "false AS several")
-        shared = stage(tiles.shared_postings(stage(postings)))
+        shared = stage(tiles.shared_postings(stage(postings), stage))
         slim = nodes.selectExpr("node", "node AS group", "1 AS min_shared", "stratum", "0D AS load")
-        blocks = stage(tiles.deal_blocks(slim, shared))
-        paired = stage(tiles.pair_blocks(blocks, shared))
+        blocks = stage(tiles.deal_blocks(slim, shared, stage))
+        paired = stage(tiles.pair_blocks(blocks, shared, stage))
         items = tiles.in_tiles(blocks.select("block", "node"), paired).join(nodes.drop("label"), "node")
-        links = stage(tiles.compare_tiles(paired, items, partial(_close, threshold)))
+        links = stage(tiles.compare_tiles(paired, items, partial(_close, threshold), stage))
 
         placed = rows.join(nodes, ["vector", "label"], "left")
         placed = placed.selectExpr("id", "coalesce(node, id) AS node", "coalesce(copies, 1) AS copies")
-        classes = tiles.with_classes(placed, links).withColumn("kept", F.col("id") == F.col("component_id"))
+        classes = tiles.with_classes(placed, links, stage).withColumn("kept", F.col("id") == F.col("component_id"))
         return checkpoint(classes.select(F.col("id").alias(id_col), "n_links", "component_id", "kept"))
 
 

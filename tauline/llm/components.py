@@ -5,40 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tauline.llm.frames import join_totals
-from tauline.plans.materialize import checkpoint
+from tauline.plans.materialize import Stage, checkpoint
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, stage: Stage = checkpoint) -> DataFrame:
     """``(node, component_id)`` for every linked node but the smallest of its component, which gives the id.
 
-    ``links`` has two id columns. Large-star and small-star steps (Kiveris et al. 2014) alternate until only stars
-    are left, which takes a logarithmic number of passes. Both are a partial aggregate and an equi-join, so a node
-    with very many neighbours is never gathered in one task.
+    ``links`` has two id columns. In each pass a node's edge to its lowest neighbour jumps on to that one's lowest, and
+    its other edges move to the lowest neighbours of their ends (after Liu and Tarjan 2019). Paths halve, until only
+    stars are left. A pass is a partial aggregate and two joins with stored tables, whose hot keys adaptive execution
+    splits, so a node with very many neighbours is never gathered in one task.
     """
-    edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = checkpoint(edges.distinct())
-    while not _only_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))).distinct())
-    return edges.toDF("node", "component_id")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move every edge on to the lowest parent of its parent."""
-    lowest = _lowest_parents(edges).toDF("parent", "lowest")
-    return join_totals(edges, lowest, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node, and all its other parents, under its lowest parent."""
-    joined = join_totals(edges, _lowest_parents(edges), "node")
-    return joined.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
-
-
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS inner")).where("inner").isEmpty()
+    edges = stage(_downward(links))
+    while True:
+        ends = edges.selectExpr("stack(2, node, parent, parent, parent) AS (node, neighbour)")
+        nodes = stage(ends.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("n_edges")))
+        if nodes.where("lowest < node AND n_edges > 1").isEmpty():
+            return edges.toDF("node", "component_id")
+        lowest = nodes.drop("n_edges")
+        both = edges.join(lowest, "node").join(lowest.toDF("parent", "beyond"), "parent")
+        edges = stage(_downward(both.selectExpr("IF(parent = lowest, node, lowest)", "beyond")))
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Each distinct link once, from the higher ``node`` to the lower ``parent``."""
+    return links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct()

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tauline.functions import sql
-from tauline.plans.materialize import checkpoint
 from tauline.plans.ordering import first_per_group
 
 MAX_CLASSES = 10_000
@@ -49,15 +48,6 @@ def mapped(key: Column, values: Mapping) -> Column:
     return F.try_element_at(F.create_map(*entries), key) if entries else F.lit(None)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows with an aggregate that has one row per key and may be of any size.
-
-    The aggregate is computed first. Adaptive execution splits the hot keys of a join between two stored tables, but
-    not when a side comes straight from an aggregation.
-    """
-    return rows.join(checkpoint(totals), keys, how)
-
-
 def shipped[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a dataclass of bounded size. Tasks call the result to get their copy.
 

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tauline.llm import tiles
 from tauline.llm.arrays import changes, flat_values, list_array, mix, offsets_of, ranges, text_chunks
-from tauline.llm.frames import column, join_totals, shipped, spare_name, text_of, with_fields
+from tauline.llm.frames import column, shipped, spare_name, text_of, with_fields
 from tauline.llm.shingles import ShingleOrder
-from tauline.plans.materialize import checkpoint, scratch_tables, spread
+from tauline.plans.materialize import Stage, checkpoint, scratch_tables, spread
 
 # Prefixes are long enough that similar sets must share this many of their keys (Wang et al. 2012). The pairs that
 # share a single key by chance grow with the square of the corpus.
@@ -86,23 +86,23 @@ def _classes(
         signed = stage(_signed(scan, order, similarity))
         groups = signed.groupBy("group", "prefix").agg((F.min("digest") != F.max("digest")).alias("several"))
         postings = stage(groups).select("group", "several", F.posexplode("prefix").alias("position", "key"))
-        shared = stage(tiles.shared_postings(postings))
+        shared = stage(tiles.shared_postings(postings, stage))
 
         first = F.min(F.struct("text_hash", "size", "group", "digest")).alias("first")
-        rows = stage(_with_nodes(stage(signed.groupBy("id").agg(first).select("id", "first.*"))))
+        rows = stage(_with_nodes(stage(signed.groupBy("id").agg(first).select("id", "first.*")), stage))
         traits = {"min_shared": similarity.min_shared, "stratum": "int(log2(size))", "load": f"size / {BLOCK_SHINGLES}"}
         nodes = rows.where("id = node").withColumns({name: F.expr(value) for name, value in traits.items()})
-        blocks = stage(tiles.deal_blocks(nodes, shared))
+        blocks = stage(tiles.deal_blocks(nodes, shared, stage))
 
         def links_in(dealt: DataFrame, paired: DataFrame) -> DataFrame:
             sets = stage(_with_sets(tiles.in_tiles(dealt, paired), texts, order))
-            return stage(tiles.compare_tiles(paired, sets, similarity.compare))
+            return stage(tiles.compare_tiles(paired, sets, similarity.compare, stage))
 
         links = []
         if not count_links and not blocks.where("hub IS NOT NULL").isEmpty():
-            *links, blocks = tiles.settle_crowds(blocks, shared, links_in)
-        links.append(links_in(blocks, stage(tiles.pair_blocks(blocks, shared, size="size", reach=similarity.reach))))
-        classes = tiles.with_classes(rows, reduce(DataFrame.union, links))
+            *links, blocks = tiles.settle_crowds(blocks, shared, links_in, stage)
+        links.append(links_in(blocks, stage(tiles.pair_blocks(blocks, shared, stage, "size", similarity.reach))))
+        classes = tiles.with_classes(rows, reduce(DataFrame.union, links), stage)
         return checkpoint(classes.select("id", "text_hash", "size", "component_id", "n_links"))
 
 
@@ -127,11 +127,11 @@ def _with_sets(items: DataFrame, texts: DataFrame, order: Callable[[], ShingleOr
     return fetched.select("block", "travels", "node", "copies", "group", shingles("text").alias("shingles"))
 
 
-def _with_nodes(rows: DataFrame) -> DataFrame:
+def _with_nodes(rows: DataFrame, stage: Stage) -> DataFrame:
     """Documents with equal sets are ``copies`` of one ``node``, which is named by the smallest of them."""
     alike = rows.where("size > 0").groupBy("group", "digest")
     nodes = alike.agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    joined = join_totals(rows, nodes, ["group", "digest"], "left")
+    joined = rows.join(stage(nodes), ["group", "digest"], "left")
     return joined.withColumns({"node": F.coalesce("node", "id"), "copies": F.coalesce("copies", F.lit(1))})
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tauline.llm.arrays import GOLDEN, changes, ranges, rows_of, text_chunks
-from tauline.llm.frames import column, join_totals, let, spare_name, text_of, with_fields
+from tauline.llm.frames import column, let, spare_name, text_of, with_fields
 from tauline.llm.suffix_arrays import Shard
 from tauline.plans.joins import lookup
 from tauline.plans.materialize import Stage, checkpoint, scratch_tables, spread
@@ -94,8 +94,9 @@ def _removed_edges(rows: DataFrame, window: int) -> DataFrame:
         first_length, *longer = _anchor_lengths(window)
         runs = stage(whole.mapInArrow(Anchoring(window, first_length).runs, RUN_SCHEMA))
         sightings = runs.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("n"))
+        # Staging the aggregate first lets adaptive execution split the hot anchors of this join.
         suspects = stage(
-            join_totals(runs, sightings.where("n > 1").select("anchor"), "anchor", "semi")
+            runs.join(stage(sightings.where("n > 1").select("anchor")), "anchor", "semi")
             .groupBy(*ROW_KEY)
             .agg(F.collect_set(F.struct("anchor", "start", "n_windows")).alias("runs"))
         )

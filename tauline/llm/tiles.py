@@ -8,6 +8,9 @@ such home is cut into *blocks* of bounded size. The join on keys then pairs bloc
 Two paired blocks, or a block with itself, make a *tile*. Every pair of items lies in exactly one tile. A task
 compares a tile as a matrix and returns one row per item: its number of links there, and the smallest item that it
 reaches.
+
+Aggregates are written down by ``stage`` before they are joined. Adaptive execution splits the hot keys of a join
+between stored tables, but not when a side comes straight from an aggregation.
 """
 
 from __future__ import annotations
@@ -21,8 +24,7 @@ from pyspark.sql import functions as F
 
 from tauline.llm.arrays import list_array
 from tauline.llm.components import connected_components
-from tauline.llm.frames import join_totals
-from tauline.plans.materialize import checkpoint
+from tauline.plans.materialize import Stage
 
 BLOCK_ITEMS = 256
 # A home of more blocks than this is a crowd, whose tiles are worth avoiding.
@@ -32,33 +34,33 @@ LINK_SCHEMA = "node long, reaches long, n_links long"
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
 
-def shared_postings(postings: DataFrame) -> DataFrame:
+def shared_postings(postings: DataFrame, stage: Stage) -> DataFrame:
     """The postings ``(key, group, several)`` whose key has two items or more, with that key's ``crowd``.
 
     ``several`` tells that the group itself has more than one item.
     """
     crowds = postings.groupBy("key").agg(F.sum(F.col("several").cast("int") + 1).alias("crowd"))
-    return join_totals(postings.drop("several"), crowds.where("crowd > 1"), "key")
+    return postings.drop("several").join(stage(crowds.where("crowd > 1")), "key")
 
 
-def deal_blocks(items: DataFrame, shared: DataFrame) -> DataFrame:
+def deal_blocks(items: DataFrame, shared: DataFrame, stage: Stage) -> DataFrame:
     """Add a ``block`` to those items ``(node, group, min_shared, stratum, load)`` that may have a link.
 
     An item can link only with one whose group has ``min_shared`` of its keys. Items of different strata never share
     a block, and ``load`` is the share of a block that an item's data fills.
     """
     homes = shared.groupBy("group").agg(F.max(F.struct("crowd", "key")).key.alias("home"), F.count("*").alias("n"))
-    housed = join_totals(items, homes, "group").where("n >= min_shared")
-    housed = checkpoint(housed.withColumn("home", F.xxhash64("home", "stratum")))
+    housed = items.join(stage(homes), "group").where("n >= min_shared")
+    housed = stage(housed.withColumn("home", F.xxhash64("home", "stratum")))
     n_blocks = F.ceil(F.sum(F.greatest("load", F.lit(1 / BLOCK_ITEMS))))
-    sized = join_totals(housed, housed.groupBy("home").agg(n_blocks.alias("n_blocks")), "home")
+    sized = housed.join(stage(housed.groupBy("home").agg(n_blocks.alias("n_blocks"))), "home")
     block, first_block = (F.xxhash64("home", F.pmod(draw, "n_blocks")) for draw in (F.xxhash64("node"), F.lit(0)))
     hub = F.when(F.col("n_blocks") > CROWD_BLOCKS, first_block)
     return sized.select(*items.columns, block.alias("block"), hub.alias("hub"))
 
 
 def settle_crowds(
-    blocks: DataFrame, shared: DataFrame, links_in: Callable[[DataFrame, DataFrame], DataFrame]
+    blocks: DataFrame, shared: DataFrame, links_in: Callable[[DataFrame, DataFrame], DataFrame], stage: Stage
 ) -> tuple[DataFrame, DataFrame]:
     """Connect most of each crowd in linear time, for callers that need components but not the number of links.
 
@@ -67,14 +69,14 @@ def settle_crowds(
     ``clan``, and need not be compared with each other.
     """
     spokes = blocks.where("hub IS NOT NULL").selectExpr("block AS guest", "hub AS host")
-    links = links_in(blocks, checkpoint(spokes.distinct()))
-    members = connected_components(links.select("node", "reaches")).toDF("node", "clan")
+    links = links_in(blocks, stage(spokes.distinct()))
+    members = connected_components(links.select("node", "reaches"), stage).toDF("node", "clan")
     large = members.groupBy("clan").count().where(F.col("count") >= BLOCK_ITEMS)
-    items = blocks.drop("block", "hub").join(join_totals(members, large, "clan", "semi"), "node", "left")
-    return links, checkpoint(deal_blocks(items.withColumn("stratum", F.xxhash64("stratum", "clan")), shared))
+    items = blocks.drop("block", "hub").join(members.join(stage(large), "clan", "semi"), "node", "left")
+    return links, stage(deal_blocks(items.withColumn("stratum", F.xxhash64("stratum", "clan")), shared, stage))
 
 
-def pair_blocks(blocks: DataFrame, shared: DataFrame, size: str = "0", reach: str = "0") -> DataFrame:
+def pair_blocks(blocks: DataFrame, shared: DataFrame, stage: Stage, size: str = "0", reach: str = "0") -> DataFrame:
     """The tiles ``(guest, host)`` whose blocks have enough keys in common to hold a link. The fuller one is host.
 
     A common key counts if on each side some posting's ``reach`` is at least the ``size`` of some posting on the
@@ -82,14 +84,14 @@ def pair_blocks(blocks: DataFrame, shared: DataFrame, size: str = "0", reach: st
     """
     totals = [f"min({size}) AS size", f"max({reach}) AS reach", "min(min_shared) AS min_shared", "count(*) AS n_items"]
     clan = ["clan"] if "clan" in blocks.columns else []
-    seeking = bounds = checkpoint(shared.join(blocks, "group").groupBy("key", "block", *clan).agg(*map(F.expr, totals)))
+    seeking = bounds = stage(shared.join(blocks, "group").groupBy("key", "block", *clan).agg(*map(F.expr, totals)))
     paired = """
         a.key = b.key AND a.size <= b.reach AND b.size <= a.reach
         AND (a.block < b.block OR a.block = b.block AND a.n_items > 1)
     """
     if clan:
         present = bounds.selectExpr("key", "clan AS sought").distinct()
-        seeking = join_totals(bounds, present, "key").where("clan IS NULL OR clan IS DISTINCT FROM sought")
+        seeking = bounds.join(stage(present), "key").where("clan IS NULL OR clan IS DISTINCT FROM sought")
         paired += " AND a.sought <=> b.clan"
     pairs = seeking.alias("a").join(bounds.alias("b"), F.expr(paired))
     tiles = pairs.groupBy(F.col("a.block").alias("low"), F.col("b.block").alias("high")).agg(
@@ -105,7 +107,7 @@ def in_tiles(blocks: DataFrame, tiles: DataFrame) -> DataFrame:
     return blocks.join(sides.groupBy("block").agg(F.max("travels").alias("travels")), "block")
 
 
-def compare_tiles(tiles: DataFrame, items: DataFrame, compare: Comparison) -> DataFrame:
+def compare_tiles(tiles: DataFrame, items: DataFrame, compare: Comparison, stage: Stage) -> DataFrame:
     """``(node, reaches, n_links)`` for each item of each tile in which it has a link.
 
     ``items`` are :func:`in_tiles`, with the number of ``copies`` that each node stands for and whatever ``compare``
@@ -125,18 +127,18 @@ def compare_tiles(tiles: DataFrame, items: DataFrame, compare: Comparison) -> Da
                 yield _compare_tile(compare, *(pa.ipc.open_stream(side.as_buffer()).read_all() for side in pair))
 
     schema = f"block long, packed binary, links array<struct<{LINK_SCHEMA}>>"
-    gathered = checkpoint(items.groupBy("block").applyInArrow(gather, schema))
+    gathered = stage(items.groupBy("block").applyInArrow(gather, schema))
     packed = gathered.where("packed IS NOT NULL").select("block", "packed")
     guests = tiles.where("guest != host").join(packed.toDF("guest", "left"), "guest")
     pairs = guests.join(packed.toDF("host", "right"), "host")
     return gathered.select(F.inline("links")).union(pairs.mapInArrow(compare_pairs, LINK_SCHEMA))
 
 
-def with_classes(rows: DataFrame, links: DataFrame) -> DataFrame:
+def with_classes(rows: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to rows that name their ``node`` and its number of ``copies``."""
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(links.select("node", "reaches"))
-    joined = join_totals(rows, totals.join(components, "node", "left"), "node", "left")
+    components = connected_components(links.select("node", "reaches"), stage)
+    joined = rows.join(stage(totals.join(components, "node", "left")), "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     return joined.withColumns({"n_links": n_links, "component_id": F.coalesce("component_id", "node")})
 
