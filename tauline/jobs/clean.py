@@ -7,8 +7,6 @@ half-written rows and opens only the archives that no ledger lists, so every row
 
 from __future__ import annotations
 
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +14,7 @@ from pyspark.sql import types as T
 from tauline.operators.cleaning import ExportFormat, clean_lines
 from tauline.plans.joins import lookup
 from tauline.plans.materialize import concurrently, scratch_tables
-from tauline.sources.archives import SMALL_ROW_GROUPS, intact, passage_lines, unzip
+from tauline.sources.archives import SMALL_ROW_GROUPS, intact, is_among, passage_lines, unzip
 from tauline.sources.csv_files import read_written_csv, write_csv
 from tauline.sources.lines import malformed_lines, with_field_count
 from tauline.sources.versions import finished_versions, new_version, publish, read_all
@@ -37,9 +35,9 @@ def clean_archives(
     spark, waiting = archives.sparkSession, archives.select("archive_id")
     if finished_versions(spark, output, "ledger"):
         waiting = lookup(waiting, read_ledger(spark, output).select("archive_id"), ["archive_id"], "anti")
-    ids = (row.archive_id for row in waiting.orderBy("archive_id").toLocalIterator())
-    for chosen in batched(ids, archives_per_slice):
-        _clean_slice(archives.where(f"archive_id IN ({', '.join(f'{n}L' for n in chosen)})"), export, output)
+    while chosen := [row.archive_id for row in waiting.orderBy("archive_id").take(archives_per_slice)]:
+        _clean_slice(archives.where(is_among(chosen)), export, output)
+        waiting = waiting.where(F.col("archive_id") > chosen[-1] if len(chosen) == archives_per_slice else "false")
     if not finished_versions(spark, output, "ledger"):
         # Without any archives, an empty version gives readers empty tables.
         _clean_slice(archives, export, output)

@@ -30,6 +30,8 @@ PASSAGES_PER_BATCH = 256
 # Options for writing passages as Parquet.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
 
+# Up to this many unreadable archives are named in a filter, and more are joined.
+LISTED_IDS = 10_000
 # Larger files are streamed from storage inside the task, not loaded into a binary column.
 LOADED_FILE_BYTES = 256 * 2**20
 
@@ -76,9 +78,16 @@ def unzip(archives: DataFrame) -> DataFrame:
 def intact(passages: DataFrame) -> DataFrame:
     """The result of :func:`unzip` without the text of archives that turned out to be unreadable."""
     damaged = unreadable_archives(passages).select("archive_id")
+    if len(few := damaged.limit(LISTED_IDS + 1).toArrow()["archive_id"].to_pylist()) <= LISTED_IDS:
+        return passages.where(f"n_lines = 0 OR NOT {is_among(few)}")
     return lookup(passages.where("n_lines > 0"), damaged, ["archive_id"], "anti").union(passages.where("n_lines = 0"))
 
 
+def is_among(ids: Sequence[int]) -> str:
+    """SQL for whether ``archive_id`` is one of a few ids."""
+    return f"archive_id IN ({', '.join(f'{archive_id}L' for archive_id in ids)})" if ids else "false"
+
+
 def passage_lines(passages: DataFrame) -> DataFrame:
     """``archive_id``, ``line_no`` from 1, and each ``line`` without white space at its ends."""
     lines = passages.selectExpr("archive_id", "first_line", r"posexplode(split(text, '\n', -1)) AS (place, line)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -26,7 +27,9 @@ class Storage:
 
     @classmethod
     def of(cls, spark: SparkSession) -> Storage:
-        return cls(dict(_hadoop_settings(spark).getValByRegex(r"^(fs|dfs|hadoop\.security)\.")))
+        settings = _hadoop_settings(spark).getValByRegex(r"^(fs|dfs|hadoop\.security)\.")
+        # As JSON they take one call into the JVM rather than several for each setting.
+        return cls(json.loads(spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(settings)))
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The file system of a Hadoop path, and the path within it. Without a scheme it is a local path.

@@ -53,6 +53,7 @@ def test_a_folder_of_awkward_archives(spark, tmp_path, monkeypatch, loaded_file_
     spark, store = spark.newSession(), f"store{loaded_file_bytes}"
     spark.conf.set(f"fs.viewfs.mounttable.{store}.link./exports", tmp_path.as_uri())
     monkeypatch.setattr(archives, "LOADED_FILE_BYTES", loaded_file_bytes)
+    monkeypatch.setattr(archives, "LISTED_IDS", 1 if mounted else archives.LISTED_IDS)
     monkeypatch.setattr(archives, "PASSAGE_BYTES", 4)
     files = {
         "good 100%": zipped(b"head\r\n\n a\rb \xff\n\n\nlast", b"ignored"),
