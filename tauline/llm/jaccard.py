@@ -4,7 +4,8 @@ Two sorted sets that are similar enough share several keys among their first few
 same prefix and size look alike to that filter, so they form one group, and only groups are indexed and paired. The
 members of the group pairs that pass are then expanded and verified on their whole sets.
 
-Only prefixes leave the scan. Whole sets are computed again for the few documents that have a candidate.
+Only prefixes leave the first scan. A join with the texts, which shuffles them, then fetches the few documents that
+have a candidate, and their whole sets are computed again.
 """
 
 from __future__ import annotations
