@@ -2,12 +2,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tauline.llm import jaccard, queries, tiles
 from tauline.llm.components import connected_components
+from tauline.plans.materialize import shared_folder
 from tests.llm.corpus import classes_of, documents, prose, rows_table, with_clashes
 
 
@@ -74,6 +78,46 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     assert found == by_all_pairs(texts, 1, 90)
 
 
+def test_long_sets_link_at_the_threshold_when_their_differences_sort_first(spark):
+    texts = []
+    for pair, extras in enumerate([(0, 100), (0, 101), (50, 50), (50, 51), (3, 97), (4, 97)]):
+        common = [f"{pair}-{n}" for n in range(900)]
+        for side, n_extra in enumerate(extras):
+            texts.append(" ".join(common + [f"a-very-long-word-{pair}-{side}-{n}" for n in range(n_extra)]))
+    found = sorted(jaccard.jaccard_join(documents(spark, texts), 1, 0.9).collect())
+    assert [row.n_links for row in found] == [1, 1, 0, 0] * 3
+    assert found == by_all_pairs(texts, 1, 90)
+
+
+def test_neither_whole_sets_nor_prefixes_lie_on_disk_while_texts_are_compared(spark, monkeypatch):
+    stored, compare_tiles = set(), tiles.compare_tiles
+
+    def inspecting(*arguments):
+        for file in Path(urlparse(shared_folder(spark)).path).glob("scratch-*/*/*.parquet"):
+            stored.update(pq.read_schema(file).names)
+        return compare_tiles(*arguments)
+
+    monkeypatch.setattr(tiles, "compare_tiles", inspecting)
+    kept = jaccard.drop_near_copies(documents(spark, [prose(1, 200), prose(1, 201), prose(2, 200)]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    assert "block" in stored and not stored & {"shingles", "prefix"}
+
+
+def test_many_tiles_move_in_waves_and_lose_no_link(spark, monkeypatch):
+    for name, value in {"BLOCK_ITEMS": 4, "WAVE_BYTES": 1, "WAVE_PAIRS": 1}.items():
+        monkeypatch.setattr(tiles, name, value)
+    loads, in_waves = [], tiles._in_waves
+
+    def recording(part, load, stage):
+        loads.append(load)
+        return in_waves(part, load, stage)
+
+    monkeypatch.setattr(tiles, "_in_waves", recording)
+    texts = [f"{prose(0, 50)} {prose(n + 1, 1 + n % 8)}" for n in range(24)]
+    assert sorted(jaccard.jaccard_join(documents(spark, texts)).collect()) == by_all_pairs(texts, 5, 80)
+    assert len(loads) == 2 and min(loads) > 1
+
+
 def test_one_row_stays_of_near_copies_and_of_repeated_ids(spark):
     a, b = prose(1, 80), prose(2, 80)
     rows = [(4, a), (4, a), (7, a + " more"), (9, a), (None, a), (5, b), (1, None), (2, None), (2, None), (3, "")]
