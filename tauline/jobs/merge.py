@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tauline.listings import FEED_SCHEMA
-from tauline.plans.joins import lookup
+from tauline.plans.joins import without_keys
 from tauline.plans.materialize import literal_table
 from tauline.plans.ordering import first_per_group
 from tauline.sources.versions import finished_versions, new_version, publish, read_all
@@ -25,8 +25,7 @@ def newest_observations(feed: DataFrame) -> DataFrame:
 
 def merge(listings: DataFrame, feed: DataFrame) -> DataFrame:
     """The listings, with all rows of each fed ``listing_id`` replaced by its newest observation."""
-    fed_ids = feed.where("listing_id IS NOT NULL").select("listing_id").distinct()
-    untouched = lookup(listings, fed_ids, ["listing_id"], "anti")
+    untouched = without_keys(listings, feed.where("listing_id IS NOT NULL"), ["listing_id"])
     newest = newest_observations(feed).select(*listings.columns, "feed_id", "scraped_at")
     return untouched.unionByName(newest, allowMissingColumns=True)
 
