@@ -6,6 +6,7 @@ import pytest
 
 from tauline.jobs import merge
 from tauline.plans import joins
+from tauline.queries import tables, updates
 from tests.compare import assert_same_rows
 from tests.frames import frame
 
@@ -34,6 +35,12 @@ def test_untouched_listings_are_not_shuffled(spark, shuffled):
     assert sum(shuffled) < 200
 
 
+def test_a_refresh_shuffles_little_more_than_the_replaced_listings(spark, small_dir, shuffled):
+    listings, feed = (tables.table(spark, small_dir, name) for name in ("listings", "listing_feed"))
+    assert updates.refresh_price_models(spark, small_dir).first().n_rows > 0
+    assert sum(shuffled) < listings.join(feed, "listing_id", "semi").count() + listings.count() / 20
+
+
 @pytest.mark.parametrize("max_words", [1, 2**20])
 @pytest.mark.parametrize("key_type", ["long", "int"])
 def test_keys_are_removed_exactly_however_full_the_filter_is(spark, monkeypatch, max_words, key_type):
