@@ -23,3 +23,11 @@ def plan_of(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The bytes that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(False)
+    return sum(executors.apply(place).totalShuffleWrite() for place in range(executors.size()))
