@@ -11,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tauline.listings import FEED_SCHEMA
-from tauline.plans.joins import without_keys
+from tauline.plans.joins import sift_repeated, without_keys
 from tauline.plans.materialize import literal_table
 from tauline.plans.ordering import first_per_group
 from tauline.sources.versions import finished_versions, new_version, publish, read_all
 
 
 def newest_observations(feed: DataFrame) -> DataFrame:
-    """For each ``listing_id``, the row scraped last; among equals, the one with the highest ``feed_id``."""
+    """For each ``listing_id``, the row scraped last; among equals, the one with the highest ``feed_id``.
+
+    A listing's only observation wins where it lies, without a shuffle. ``feed`` is read several times, and must give
+    the same rows each time.
+    """
+    only, rivals = sift_repeated(feed.where("listing_id IS NOT NULL"), ["listing_id"])
     newest_first = [F.desc("scraped_at"), F.desc("feed_id")]
-    return first_per_group(feed.where("listing_id IS NOT NULL"), 1, newest_first, ["listing_id"]).drop("place")
+    return only.union(first_per_group(rivals, 1, newest_first, ["listing_id"]).drop("place"))
 
 
 def merge(listings: DataFrame, feed: DataFrame) -> DataFrame:

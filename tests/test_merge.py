@@ -8,7 +8,7 @@ from tauline.jobs import merge
 from tauline.plans import joins
 from tauline.queries import tables, updates
 from tests.compare import assert_same_rows
-from tests.frames import frame
+from tests.frames import frame, shuffled_bytes
 
 
 @pytest.fixture
@@ -48,3 +48,29 @@ def test_keys_are_removed_exactly_however_full_the_filter_is(spark, monkeypatch,
     rows = frame(spark, key=[*range(600), 0, 1, None])
     side = frame(spark, key=[*range(0, 900, 2), 0, None]).selectExpr(f"CAST(key AS {key_type}) AS key")
     assert_same_rows(joins.without_keys(rows, side, ["key"]).collect(), [(key,) for key in [1, *range(1, 600, 2)]])
+
+
+def test_only_observations_with_a_rival_are_shuffled(spark):
+    # The options are made up for the test: a kilobyte of digests, which does not compress.
+    options = "array_join(transform(sequence(1, 8), n -> sha2(concat(id, '-', n), 512)), '') AS major_options"
+    feed = spark.range(5000).selectExpr("string(id % 4900) AS listing_id", options, "id AS feed_id", "5 AS scraped_at")
+    listings = frame(spark, listing_id=["7", "old"], major_options=["none", "none"])
+    before = shuffled_bytes(spark)
+    merged = merge.merge(listings, feed).collect()
+    assert shuffled_bytes(spark) - before < 5000 * 1024 / 5
+    assert_same_rows(merged, [("old", "none", None, None), *feed.where("feed_id >= 100").collect()])
+
+
+def test_ten_million_keys_do_not_clog_the_filter(spark):
+    _, doubtful = joins.sift(spark.range(-50_000, 1000), spark.range(10_000_000), ["id"])
+    found = [row.id for row in doubtful.collect()]
+    assert set(range(1000)) <= set(found) and len(found) < 1000 + 50_000 / 100
+
+
+@pytest.mark.parametrize("max_words", [1, 2**20])
+def test_the_rows_of_a_repeated_key_stay_together(spark, monkeypatch, max_words):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_words)
+    keys = [*range(900), *range(300), None, None]
+    once, others = (part.collect() for part in joins.sift_repeated(frame(spark, key=keys), ["key"]))
+    assert {row.key for row in once} <= set(range(300, 900))
+    assert_same_rows(once + others, [(key,) for key in keys])
